@@ -1,0 +1,28 @@
+"""Plain Parquet folders for tools outside the warehouse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from reelmart.sources import files
+
+
+def replace_export(rows: DataFrame, folder: str) -> DataFrame:
+    """Make ``folder`` hold exactly ``rows``, and return what it holds.
+
+    The rows are written beside the folder and swapped in once complete, so a failed export leaves
+    the earlier one in place. What was there is kept as ``<folder>.replaced-<id>``, not deleted.
+    """
+    spark, folder = rows.sparkSession, folder.rstrip("/")
+    parent, slash, name = folder.rpartition("/")
+    parent = parent + slash or "."
+    incoming = files.new_folder(parent, f"{name}.incoming")
+    try:
+        rows.write.parquet(incoming)
+    except Exception:
+        files.remove_if_own(spark, incoming)
+        raise
+    if files.exists(spark, folder):
+        files.move(spark, folder, files.new_folder(parent, f"{name}.replaced"))
+    files.move(spark, incoming, folder)
+    return spark.read.schema(rows.schema).parquet(folder)

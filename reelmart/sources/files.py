@@ -1,0 +1,79 @@
+"""Folder operations through Hadoop's file API, so they work on any storage that Spark can read.
+
+The library deletes nothing but folders that :func:`new_folder` named in this process.
+"""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+_own_folders: set[str] = set()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is missing."""
+    storage, location = _locate(spark, folder)
+    if not storage.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in storage.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fail if the path is taken."""
+    storage, location = _locate(spark, path)
+    storage.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; fail if the target is taken."""
+    storage, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if storage.exists(destination):
+        raise FileExistsError(target)
+    storage.mkdirs(destination.getParent())
+    if not storage.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def new_folder(parent: str, label: str) -> str:
+    """A path under ``parent`` that nobody has used, and that this process may later remove."""
+    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex[:16]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that came from :func:`new_folder`; leave any other path alone."""
+    if folder in _own_folders:
+        storage, location = _locate(spark, folder)
+        storage.delete(location, True)
+        gone = [path for path in tuple(_own_folders) if f"{path}/".startswith(f"{folder}/")]
+        _own_folders.difference_update(gone)
+
+
+def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a new folder under ``parent`` that is deleted when the application exits."""
+    folder = new_folder(parent, label)
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+    return folder

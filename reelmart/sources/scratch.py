@@ -1,0 +1,95 @@
+"""Working space in the shared folder that ``spark.checkpoint.dir`` names."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from reelmart.sources import files
+
+_lock = Lock()
+_scratch_roots: dict[str, str] = {}
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's place in the shared folder.
+
+    Only a single-machine session may leave ``spark.checkpoint.dir`` unset.
+    """
+    context = spark.sparkContext
+    with _lock:
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+            shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/reelmart-{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in shared storage, which is cleared when the application exits."""
+    parent = application_folder(spark)
+    with _lock:
+        if parent not in _scratch_roots:
+            _scratch_roots[parent] = files.new_temporary_folder(spark, parent, "scratch")
+    return files.new_folder(_short_lived_root.get() or _scratch_roots[parent], label)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Clear the scratch folders made inside a ``with`` block when it ends, as streams must."""
+    root = scratch_folder(spark, "short-lived")
+    token = _short_lived_root.set(root)
+    try:
+        yield
+    finally:
+        _short_lived_root.reset(token)
+        files.remove_if_own(spark, root)
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a folder that must not exist yet, and return its contents."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into shared storage.
+
+    This cuts the lineage, survives the loss of executors, and shows Spark the true size, by which
+    it decides whether the result may be broadcast.
+    """
+    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Iterations:
+    """Materializes the successive states of a loop and keeps only the last two on disk."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folders: list[str] = []
+
+    def keep(self, state: DataFrame) -> DataFrame:
+        """Store the next state and return it."""
+        spark = state.sparkSession
+        self._folders.append(scratch_folder(spark, self._label))
+        stored = write_and_read(state, self._folders[-1])
+        if len(self._folders) > 2:
+            files.remove_if_own(spark, self._folders.pop(0))
+        return stored
+
+    def keep_and_measure(self, state: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """Store the next state; return it with the values of aggregates taken while writing."""
+        measured = Observation()
+        named = (aggregate.alias(f"_{no}") for no, aggregate in enumerate(aggregates))
+        stored = self.keep(state.observe(measured, *named))
+        values = measured.get
+        return stored, [values[f"_{no}"] for no in range(len(aggregates))]

@@ -1,0 +1,159 @@
+"""Parquet tables whose writes either happen completely or not at all.
+
+Every write goes to a new subfolder and takes effect when an empty marker of the same name appears
+in ``_commits``. Nothing is changed in place, so a failed write leaves the table as it was, a job
+may replace a table that it is reading, and running queries keep their files. A table has one
+writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelmart.sources import files
+from reelmart.sources.scratch import scratch_folder, write_and_read
+
+FULL, ADDED = "full", "added"
+
+
+class Commit(NamedTuple):
+    """One write: its load number, whether it is ``FULL`` or ``ADDED``, and its folder."""
+
+    load_no: int
+    kind: str
+    path: str
+
+
+class Commits:
+    """The sequence of completed writes under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def current(self) -> list[Commit]:
+        """The last full write and all later ones, oldest first."""
+        commits = []
+        for name in files.list_names(self.spark, f"{self.folder}/_commits"):
+            load_no, kind, _ = name.split("-")
+            if kind == FULL:
+                commits.clear()
+            commits.append(Commit(int(load_no), kind, f"{self.folder}/{name}"))
+        return commits
+
+    def last_load(self) -> int | None:
+        """The number of the latest write; ``None`` before the first."""
+        return max((commit.load_no for commit in self.current()), default=None)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or unfinished writes."""
+        used = {commit.path for commit in self.current()}
+        names = files.list_names(self.spark, self.folder)
+        paths = (f"{self.folder}/{name}" for name in names if name[0].isdigit())
+        return [path for path in paths if path not in used]
+
+    @contextmanager
+    def write(self, kind: str, load_no: int | None = None) -> Iterator[str]:
+        """Yield a new folder to fill, and commit it if the ``with`` block ends without an error."""
+        if load_no is None:
+            load_no = (self.last_load() or 0) + 1
+        path = files.new_folder(self.folder, f"{load_no:012d}-{kind}")
+        try:
+            yield path
+        except Exception:
+            files.remove_if_own(self.spark, path)
+            raise
+        files.touch(self.spark, f"{self.folder}/_commits/{path.rpartition('/')[2]}")
+
+
+class StoredTable:
+    """A table that is replaced as a whole or extended load by load.
+
+    Loads carry rising numbers. Writing a load whose number the table has already passed does
+    nothing, which makes retries and replayed stream batches harmless.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.commits = Commits(spark, folder)
+        self._schema: StructType | None = None
+
+    @property
+    def folder(self) -> str:
+        """Where the table lives."""
+        return self.commits.folder
+
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return bool(self.commits.current())
+
+    def has_load(self, load_no: int | None) -> bool:
+        """Whether the load with this number has been applied."""
+        last = self.commits.last_load()
+        return load_no is not None and last is not None and load_no <= last
+
+    def read(self) -> DataFrame:
+        """The rows stored now. Later writes do not affect the returned DataFrame."""
+        paths = [commit.path for commit in self.commits.current()]
+        if not paths:
+            raise FileNotFoundError(f"no table is stored in {self.folder}")
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*paths)
+
+    def replace(self, rows: DataFrame, load_no: int | None = None) -> DataFrame:
+        """Make ``rows`` the table's contents, and return them as stored."""
+        if self.has_load(load_no):
+            return self.read()
+        with self.commits.write(FULL, load_no) as path:
+            stored = write_and_read(rows, path)
+        self._schema = rows.schema
+        return stored
+
+    def append(self, rows: DataFrame, load_no: int | None = None) -> None:
+        """Add ``rows`` without touching what is stored."""
+        if self.has_load(load_no):
+            return
+        with self.commits.write(ADDED, load_no) as path:
+            rows.write.parquet(path)
+        self._schema = rows.schema
+
+
+class UpsertTable:
+    """A keyed table for which a load costs as much as the load, not as the table.
+
+    ``merge`` must reduce any rows of the table to one per key, and give the same result however
+    they were grouped into loads. Loads are appended and merged when read; after ``max_loads`` of
+    them the merged rows are written out in their place.
+    """
+
+    def __init__(
+        self, table: StoredTable, merge: Callable[[DataFrame], DataFrame], max_loads: int = 16
+    ):
+        self.table = table
+        self._merge = merge
+        self._max_loads = max_loads
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._merge(self.table.read())
+
+    def upsert(self, changes: DataFrame, load_no: int | None = None) -> None:
+        """Merge ``changes``, which have the table's columns, into the table."""
+        if len(self.table.commits.current()) < self._max_loads:
+            self.table.append(changes, load_no)
+        elif not self.table.has_load(load_no):
+            # Only what the previous rewrite superseded goes: running queries keep their files.
+            outdated = self.table.commits.unused_folders()
+            self.table.replace(self._merge(self.table.read().unionByName(changes)), load_no)
+            for folder in outdated:
+                files.remove_if_own(self.table.spark, folder)
+
+
+def scratch_table(spark: SparkSession, name: str) -> StoredTable:
+    """An empty table in shared storage that lasts as long as the application."""
+    return StoredTable(spark, scratch_folder(spark, name))

@@ -1,0 +1,95 @@
+"""A database of stored tables, visible to SQL users through Spark's catalog."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelmart.sources import files
+from reelmart.sources.scratch import application_folder, write_and_read
+from reelmart.sources.stored import Commits, StoredTable
+
+_STAGING_AREA = "_staging"
+
+
+class Warehouse:
+    """The target of loads and builds. The database is created if it is absent.
+
+    Catalog entries only point at folders under ``location``, which defaults to the database's own
+    folder. Replacing or dropping an entry therefore never deletes data, and a session without a
+    lasting catalog finds the tables again by their location.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+        if not re.fullmatch(r"\w+", database, re.ASCII):
+            raise ValueError(f"not a valid database name: {database!r}")
+        self.spark = spark
+        self.database = database
+        create = f"CREATE DATABASE IF NOT EXISTS `{database}`"
+        if location:
+            spark.sql(f"{create} LOCATION :location", args={"location": location})
+        else:
+            spark.sql(create)
+        self.location = (location or spark.catalog.getDatabase(database).locationUri).rstrip("/")
+
+    def table(self, name: str) -> StoredTable:
+        """The stored table of that name, which need not exist yet."""
+        return StoredTable(self.spark, f"{self.location}/{name}")
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of the table's earlier contents, and return them as stored."""
+        table = self.table(name)
+        stored = table.replace(rows)
+        self.register(name, table.commits.current()[0].path, stored.schema)
+        return stored
+
+    def register(self, name: str, folder: str, schema: StructType) -> None:
+        """Let ``<database>.<name>`` stand for the Parquet files in ``folder``."""
+        self.unregister(name)
+        self.spark.catalog.createTable(self._qualified(name), folder, "parquet", schema)
+
+    def unregister(self, name: str) -> None:
+        """Take a table out of the catalog. Managed tables are refused, as they would lose data."""
+        catalog, qualified = self.spark.catalog, self._qualified(name)
+        if not catalog.tableExists(qualified):
+            return
+        if catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} was not made by this library; drop or rename it first")
+        self.spark.sql(f"DROP TABLE {qualified}")
+
+    def stage(self, feed: str, rows: DataFrame) -> DataFrame:
+        """Replace the short-lived table ``<feed>_staging``, and return it as stored."""
+        folder = files.new_folder(f"{self.location}/{_STAGING_AREA}", feed)
+        stored = write_and_read(rows, folder)
+        self.register(f"{feed}_staging", folder, stored.schema)
+        return stored
+
+    def drop_staging(self, feed: str) -> None:
+        """Drop ``<feed>_staging`` together with all files that this process wrote for it."""
+        self.unregister(f"{feed}_staging")
+        for folder in self._staging_folders():
+            if folder.rpartition("/")[2].startswith(f"{feed}-"):
+                files.remove_if_own(self.spark, folder)
+
+    def unused_folders(self) -> list[str]:
+        """What a retention job may delete while nothing runs: old versions and staging files."""
+        unused = self._staging_folders()
+        for name in files.list_names(self.spark, self.location):
+            commits = Commits(self.spark, f"{self.location}/{name}")
+            if commits.current():
+                unused += commits.unused_folders()
+        return unused
+
+    def _staging_folders(self) -> list[str]:
+        area = f"{self.location}/{_STAGING_AREA}"
+        return [f"{area}/{name}" for name in files.list_names(self.spark, area)]
+
+    def _qualified(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
+
+
+def default_warehouse(spark: SparkSession, purpose: str = "tables") -> Warehouse:
+    """Where jobs store tables when the caller names no target: ``reelmart_<purpose>``."""
+    return Warehouse(spark, f"reelmart_{purpose}", f"{application_folder(spark)}/{purpose}")

@@ -1,0 +1,147 @@
+"""Dimensions and charts that streams keep current, instead of a rebuild.
+
+These jobs hold no streaming state: each batch is reduced and merged into the stored table. Their
+joins run per batch as ordinary batch joins, so hot users and movies are split like anywhere else.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from reelmart.functions.demographics import age_band
+from reelmart.functions.measures import (
+    TOTALS,
+    mean_rating,
+    rating_totals,
+    rounded_mean_rating,
+    summed,
+)
+from reelmart.functions.predicates import present
+from reelmart.operators.joins import skew_join
+from reelmart.operators.ranking import greatest_per_key
+from reelmart.plans.common import distinct_ids, movie_genres, user_demographics, with_occupation
+from reelmart.sources.scratch import materialize
+from reelmart.sources.stored import StoredTable, UpsertTable, scratch_table
+from reelmart.sources.tables import Tables, open_tables
+from reelmart.streaming.replay import replay
+from reelmart.streaming.sinks import upsert_into
+
+
+class GenreDashboard:
+    """Ratings by genre, gender and age band. Users and genres are read once, at construction."""
+
+    KEYS = ("genre", "gender", "age_group")
+
+    def __init__(self, table: StoredTable, tables: Tables):
+        self._target = UpsertTable(table, self._add_up)
+        profiles = user_demographics(with_occupation(tables.users, tables.occupations))
+        self._profiles = materialize(profiles.distinct(), "profiles")
+        self._genres = materialize(movie_genres(tables), "movie-genres")
+
+    def _add_up(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*self.KEYS).agg(*summed(*TOTALS))
+
+    def _totals(self, ratings: DataFrame) -> DataFrame:
+        enriched = skew_join(skew_join(ratings, self._profiles, "user_id"), self._genres, "movie_id")
+        return enriched.groupBy(*self.KEYS).agg(*rating_totals())
+
+    def start(self, ratings: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of ratings."""
+        return upsert_into(ratings, self._target, self._totals, every)
+
+    def read(self) -> DataFrame:
+        """The chart as it stands."""
+        return self._target.read().select(*self.KEYS, "rating_count", mean_rating())
+
+
+class MovieAverages:
+    """The count, mean and latest time of each catalogued movie's ratings."""
+
+    def __init__(self, table: StoredTable, movies: DataFrame):
+        self._target = UpsertTable(table, self._add_up)
+        self._movies = materialize(distinct_ids(movies, "movie_id"), "movie-ids")
+        nothing = F.lit(None)
+        unrated = self._movies.withColumns(
+            {"rating": nothing.cast("long"), "rated_at": nothing.cast("timestamp_ntz")}
+        )
+        self._target.upsert(self._totals(unrated), load_no=0)
+
+    @staticmethod
+    def _totals(ratings: DataFrame) -> DataFrame:
+        latest = F.max("rated_at").alias("last_rated_at")
+        return ratings.groupBy("movie_id").agg(*rating_totals(exact=True), latest)
+
+    @staticmethod
+    def _add_up(totals: DataFrame) -> DataFrame:
+        latest = F.max("last_rated_at").alias("last_rated_at")
+        return totals.groupBy("movie_id").agg(*summed(*TOTALS), latest)
+
+    def _changes(self, ratings: DataFrame) -> DataFrame:
+        totals = self._totals(ratings.where(present("rating")))
+        return totals.join(self._movies, "movie_id", "left_semi")
+
+    def start(self, ratings: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of ratings."""
+        return upsert_into(ratings, self._target, self._changes, every)
+
+    def read(self) -> DataFrame:
+        """One row per movie, unrated ones included."""
+        return self._target.read().select(
+            F.col("movie_id").alias("dim_movie_id"),
+            F.col("rated").alias("rating_count"),
+            rounded_mean_rating(),
+            "last_rated_at",
+        )
+
+
+class CurrentUsers:
+    """Each user's newest snapshot. One that arrives late never replaces a newer one."""
+
+    PRECEDENCE = ("as_of", "delivered_on", "age", "occupation_id", "gender", "zip_code")
+
+    def __init__(self, table: StoredTable, occupations: DataFrame):
+        self._target = UpsertTable(table, self._newest)
+        self._occupations = occupations
+
+    def _newest(self, snapshots: DataFrame) -> DataFrame:
+        return greatest_per_key(snapshots, ["user_id"], self.PRECEDENCE)
+
+    def _changes(self, snapshots: DataFrame) -> DataFrame:
+        newest = self._newest(snapshots.where(present("user_id")))
+        described = with_occupation(newest, self._occupations, "left")
+        return described.withColumn("age_group", age_band("age"))
+
+    def start(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of user snapshots."""
+        return upsert_into(snapshots, self._target, self._changes, every)
+
+    def read(self) -> DataFrame:
+        """One row per user."""
+        attributes = ("as_of", "gender", "zip_code", "age_group", "occupation")
+        return self._target.read().select("user_id", *attributes)
+
+
+def stream_genre_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the genre charts live by enriching streamed ratings with users and genres."""
+    tables = open_tables(spark, data_dir)
+    dashboard = GenreDashboard(scratch_table(spark, "genre_dashboard"), tables)
+    replay(dashboard.start, tables.ratings)
+    return dashboard.read()
+
+
+def stream_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every movie's mean rating current from the ratings stream."""
+    tables = open_tables(spark, data_dir)
+    averages = MovieAverages(scratch_table(spark, "movie_averages"), tables.movies)
+    replay(averages.start, tables.ratings)
+    return averages.read()
+
+
+def stream_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each user's current attributes from a stream of snapshots that arrive in any order."""
+    tables = open_tables(spark, data_dir)
+    users = CurrentUsers(scratch_table(spark, "current_users"), tables.occupations)
+    replay(users.start, tables.user_snapshots)
+    return users.read()
