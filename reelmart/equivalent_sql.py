@@ -28,6 +28,11 @@ def _gather_inputs(name: str, inputs: dict[str, str]) -> None:
             inputs.setdefault(alias or source, _statements()[source])
 
 
+def has_equivalent_sql(name: str) -> bool:
+    """Whether SQL can state the job's result. It cannot for estimates and most models."""
+    return name in _statements()
+
+
 def equivalent_sql(name: str) -> str:
     """One self-contained statement over the source tables that computes ``name``."""
     inputs: dict[str, str] = {}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.common import movie_genres
@@ -45,6 +46,7 @@ def sample_per_genre(
     return top_per_group(copies.withColumn("time", finish), ["genre"], ["time"], size).select(*row)
 
 
+@job
 def sampled_genre_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each genre's mean rating from a stored sample that covers rare genres equally."""
     tables = open_tables(spark, data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.jobs import job
 from reelmart.operators.similar_sets import similar_sets
 from reelmart.sources.tables import open_tables
 
@@ -16,6 +17,7 @@ def find_similar_users(
     return pairs.toDF("user_a", "user_b", "shared_movies", "similarity")
 
 
+@job
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find users with nearly the same movies: taste neighbours, shared or cloned accounts."""
     return find_similar_users(open_tables(spark, data_dir).ratings)

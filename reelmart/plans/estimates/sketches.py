@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import summed
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import year_of
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.sequences import consecutive_pairs
 from reelmart.plans.common import movie_genres
@@ -71,6 +72,7 @@ def frequent_tags(tags: DataFrame, min_share: float = 0.005) -> DataFrame:
     return with_total.where(present("tag") & (F.col("uses") / F.col("total_uses") >= min_share))
 
 
+@job
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many people rate each genre, per year and overall, from stored sketches."""
     tables = open_tables(spark, data_dir)
@@ -78,11 +80,13 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_audiences(default_warehouse(spark).replace("audience_sketches", sketches))
 
 
+@job
 def approx_return_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per year, the distribution of the time between a user's consecutive ratings."""
     return return_gap_quantiles(open_tables(spark, data_dir).ratings)
 
 
+@job
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most used tags in a very large, long-tailed vocabulary."""
     return frequent_tags(open_tables(spark, data_dir).tags)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.ordering import Numbering, dense_keys, number_rows
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.star.dimensions import build_tags
@@ -69,6 +70,7 @@ def _created_before(day: date) -> Column:
     return present("created_at") & (F.col("created_at") < F.lit(day).cast("timestamp_ntz"))
 
 
+@job
 def scd0_movies_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply catalogue deliveries to the movie dimension: add new movies, change no known one."""
     tables = open_tables(spark, data_dir)
@@ -78,6 +80,7 @@ def scd0_movies_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.read()
 
 
+@job
 def scd0_tags_append(
     spark: SparkSession, data_dir: str, new_from: date = date(2024, 1, 1)
 ) -> DataFrame:
@@ -89,6 +92,7 @@ def scd0_tags_append(
     return dimension.read()
 
 
+@job
 def tag_key_drift(
     spark: SparkSession, data_dir: str, built_on: date = date(2024, 1, 1)
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.ordering import number_few_rows, number_rows
 from reelmart.plans.history.fixed_members import new_members
 from reelmart.plans.star import dimensions
@@ -77,6 +78,7 @@ class CurrentRatings:
         return self._table.read()
 
 
+@job
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first four fifths of the ratings, then append the rest without renumbering keys."""
     arrivals = number_rows(selected_ratings(open_tables(spark, data_dir)), ["id"], "arrival")
@@ -87,6 +89,7 @@ def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.facts.read()
 
 
+@job
 def current_ratings_upsert(spark: SparkSession, data_dir: str, new_from: int = 2024) -> DataFrame:
     """Store each user's current rating of each movie, then upsert the ratings from a year on."""
     ratings = open_tables(spark, data_dir).ratings

@@ -16,6 +16,7 @@ from reelmart.functions.demographics import age_band
 from reelmart.functions.measures import TOTALS, mean_rating, rating_totals, summed
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import date_of
+from reelmart.jobs import job
 from reelmart.operators.joins import stack
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.plans.common import with_occupation
@@ -120,6 +121,7 @@ def ratings_by_version(ratings: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+@job
 def scd2_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the type 2 history of each user's age band and occupation."""
     tables = open_tables(spark, data_dir)
@@ -127,6 +129,7 @@ def scd2_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_warehouse(spark).replace("user_history", history)
 
 
+@job
 def scd2_users_merge(
     spark: SparkSession, data_dir: str, new_from: date = date(2023, 1, 1)
 ) -> DataFrame:
@@ -139,6 +142,7 @@ def scd2_users_merge(
     return history_changes(before, after)
 
 
+@job
 def ratings_by_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each rating to the age band and occupation its user had when giving it."""
     tables = open_tables(spark, data_dir)

@@ -5,27 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.jobs import job
 from reelmart.operators.joins import stack
+from reelmart.sources.csv_feeds import read_records
+from reelmart.sources.landing import delivered_name, feed_paths
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.tables import open_tables
 from reelmart.sources.validation import rejected, validate_records
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.sources.warehouse import Warehouse, default_warehouse
 
+_VERDICT = ("reason", "column_name", "record_text")
 
-def find_rejects(records: DataFrame) -> DataFrame:
-    """Keep the bad ones among rows with ``feed`` and ``record_text``, and say what is wrong."""
-    return stack(
-        rejected(validate_records(records.where(F.col("feed") == feed), feed)).select(
-            *records.columns, "reason", "column_name"
-        )
-        for feed in FEEDS
-    )
 
+def find_rejects(records: DataFrame, feed: str) -> DataFrame:
+    """Keep the rows whose ``record_text`` does not load as the feed, and say what is wrong."""
+    place = [name for name in records.columns if name not in _VERDICT]
+    return rejected(validate_records(records, feed)).select(*place, *_VERDICT)
 
+
+def quarantine_landed(warehouse: Warehouse, landing_dir: str, crlf: bool = False) -> DataFrame:
+    """Store the bad records of all landed files, each with its file and the line it starts on."""
+    spark = warehouse.spark
+
+    def rejects_of(feed: str) -> DataFrame:
+        records = read_records(spark, feed_paths(spark, landing_dir, feed), crlf)
+        place = (F.lit(feed).alias("feed"), delivered_name("file").alias("file_name"), "line_no")
+        return find_rejects(records.select(*place, "record_text"), feed)
+
+    return warehouse.replace("quarantine", stack(map(rejects_of, FEEDS)))
+
+
+@job
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every exported CSV record that the load skips."""
     records = open_tables(spark, data_dir).landing_records.where(F.col("record_no") != 1)
-    rejects = find_rejects(records).select(
-        "record_id", "feed", "file_name", "record_no", "reason", "column_name", "record_text"
-    )
+    rejects = stack(find_rejects(records.where(F.col("feed") == feed), feed) for feed in FEEDS)
     return default_warehouse(spark, "staging").replace("quarantine", rejects)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.jobs import job
 from reelmart.operators.joins import stack
 from reelmart.session import side_by_side
 from reelmart.sources.csv_feeds import read_feed
@@ -28,11 +29,11 @@ class FeedLoad:
     rejected: int
 
 
-def load_feed(warehouse: Warehouse, landing_dir: str, feed: str, line_end: str = "\n") -> FeedLoad:
+def load_feed(warehouse: Warehouse, landing_dir: str, feed: str, crlf: bool = False) -> FeedLoad:
     """Replace the feed's staging table with its good records, carrying on past bad ones."""
     spark = warehouse.spark
     paths = feed_paths(spark, landing_dir, feed)
-    validated = read_feed(spark, paths, feed, line_end)
+    validated = read_feed(spark, paths, feed, crlf)
     seen = Observation()
     watched = validated.observe(seen, F.count("*").alias("all"), F.count("reason").alias("bad"))
     table = warehouse.stage(feed, accepted(watched, feed))
@@ -40,11 +41,11 @@ def load_feed(warehouse: Warehouse, landing_dir: str, feed: str, line_end: str =
 
 
 def load_feeds(
-    warehouse: Warehouse, landing_dir: str, feeds: Iterable[str] = FEEDS, line_end: str = "\n"
+    warehouse: Warehouse, landing_dir: str, feeds: Iterable[str] = FEEDS, crlf: bool = False
 ) -> dict[str, FeedLoad]:
     """Load several feeds at once."""
     return side_by_side(
-        warehouse.spark, lambda feed: load_feed(warehouse, landing_dir, feed, line_end), feeds
+        warehouse.spark, lambda feed: load_feed(warehouse, landing_dir, feed, crlf), feeds
     )
 
 
@@ -72,22 +73,26 @@ def _load_exported_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFr
     return load_feed(default_warehouse(spark, "staging"), landing_dir, feed).table
 
 
+@job
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight CSV feeds into typed staging tables and report the counts."""
     landing_dir = land_export(spark, data_dir)
     return load_report(load_feeds(default_warehouse(spark, "staging"), landing_dir))
 
 
+@job
 def load_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ratings feed, skipping records with bad numbers or timestamps."""
     return _load_exported_feed(spark, data_dir, "ratings")
 
 
+@job
 def load_tags_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tags feed, keeping commas, quotes and line breaks in the text as they are."""
     return _load_exported_feed(spark, data_dir, "tags")
 
 
+@job
 def load_users_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the users feed, enforcing text widths and keeping postal codes as text."""
     return _load_exported_feed(spark, data_dir, "users")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import or_zero
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import HOUR, at_time, date_of, hour_start
+from reelmart.jobs import job
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
 
@@ -59,6 +60,7 @@ def backtest(ratings: DataFrame, held_out_days: int = 364) -> DataFrame:
     return forecast_hours(hours.where(~held_out), hours.where(held_out))
 
 
+@job
 def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last 364 days of rating activity hour by hour from the time before them."""
     return backtest(open_tables(spark, data_dir).ratings)

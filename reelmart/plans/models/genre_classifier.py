@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import in_test_fold, present
 from reelmart.functions.text import normal_form
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.common import movie_genres
@@ -59,6 +60,7 @@ def propose_genres(tags: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
+@job
 def genre_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn genres from tags, and propose one for movies that have none or are held out."""
     tables = open_tables(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import HIGHEST_STARS, LOWEST_STARS, mean_rating, rating_totals
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import repeated_join, skew_join, stack
 from reelmart.plans.models.holdout import hold_out_latest
 from reelmart.sources.scratch import Iterations
@@ -87,11 +88,13 @@ def adjusted_scores(ratings: DataFrame, iterations: int = 10, damping: float = 5
     )
 
 
+@job
 def rater_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score movies fairly by separating their quality from the generosity of their raters."""
     return adjusted_scores(open_tables(spark, data_dir).ratings)
 
 
+@job
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a rating model, and score each user's held-out latest rating with it."""
     split = hold_out_latest(open_tables(spark, data_dir).ratings)

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.common import movie_genres, seen_movies
 from reelmart.session import side_by_side
@@ -98,6 +99,7 @@ def segment_users(
     )
 
 
+@job
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster users into six taste segments, and store each segment's mean mix of genres."""
     segmentation = segment_users(open_tables(spark, data_dir))

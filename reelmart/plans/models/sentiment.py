@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import is_disliked, is_liked, summed
 from reelmart.functions.predicates import in_test_fold, present
 from reelmart.functions.text import words
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.sources.scratch import materialize
@@ -76,6 +77,7 @@ def score_sentiment(tags: DataFrame, model: DataFrame) -> DataFrame:
     return keyed.join(scores, "digest").drop("digest")
 
 
+@job
 def tag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store how positive tag terms are, holding out a fifth of users; score all tags."""
     tables = open_tables(spark, data_dir)

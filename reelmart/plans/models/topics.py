@@ -1,24 +1,18 @@
-"""Themes in the free-text tags, found by latent Dirichlet allocation with a movie as the document.
-
-Words are hashed into a fixed number of slots. Every word of every tag takes part, yet neither the
-model nor the document of the most tagged movie can outgrow that number.
-"""
+"""Themes in the free-text tags, from a non-negative factorization of movies by words."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import present
 from reelmart.functions.text import words
+from reelmart.jobs import job
+from reelmart.operators.factorization import factorize
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
-from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
 from reelmart.sources.warehouse import default_warehouse
@@ -31,81 +25,65 @@ class Topics(NamedTuple):
     mixes: DataFrame
 
 
-def _documents(usage: DataFrame, slots: int) -> DataFrame:
-    """A vector per movie. Counts enter by their logarithm, so no campaign outshouts the rest."""
-    mentions = F.array_repeat("token", F.floor(F.log2(F.col("taggers") + 1)).cast("int"))
-    tokens = (
-        usage.groupBy("movie_id", "token")
-        .agg(F.sum("taggers").alias("taggers"))
-        .repartition(shuffle_partitions(usage.sparkSession), "movie_id")
-        .groupBy("movie_id")
-        .agg(F.flatten(F.collect_list(mentions)).alias("tokens"))
-    )
-    hashing = HashingTF(numFeatures=slots, inputCol="tokens", outputCol="features")
-    return hashing.transform(tokens).select("movie_id", "features").sortWithinPartitions("movie_id")
-
+def _weighted_words(tags: DataFrame) -> DataFrame:
+    """TF-IDF per movie and word, counting a user once per word.
 
-def _leading_words(usage: DataFrame, slot_weights: DataFrame, slots: int, k: int) -> DataFrame:
-    """Name each weighty slot by its most used word. ``HashingTF`` and ``hash`` agree on slots."""
-    vocabulary = usage.groupBy(F.pmod(F.hash("token"), F.lit(slots)).alias("slot"), "word").agg(
-        F.sum("taggers").alias("taggers")
-    )
-    names = top_per_group(vocabulary, ["slot"], [F.desc("taggers"), "word"], 1)
-    named = slot_weights.join(names.select("slot", "word"), "slot")
-    return top_per_group(named, ["topic"], [F.desc("weight"), "word"], k).select(
-        F.col("topic").cast("long"), "position", "word", "weight"
-    )
-
-
-def discover_topics(
-    tags: DataFrame,
-    count: int = 12,
-    leading_words: int = 6,
-    slots: int = 1 << 14,
-    iterations: int = 20,
-    seed: int = 0,
-) -> Topics:
-    """Learn ``count`` topics from the words that different users put on each movie."""
+    A movie's weights are then scaled to a length that grows only slowly with its vocabulary. So
+    neither a blockbuster nor the many movies with one stray tag can claim the topics.
+    """
     usage = materialize(
         tags.where(present("movie_id"))
-        .select("movie_id", "user_id", F.explode(F.array_distinct(words("tags"))).alias("word"))
+        .select("movie_id", "user_id", F.explode(words("tags")).alias("word"))
         .distinct()
         .groupBy("movie_id", "word")
-        .agg(F.count("*").alias("taggers"))
-        .withColumn("token", F.pmod(F.xxhash64("word"), F.lit(8 * slots))),
+        .agg(F.count("*").alias("taggers")),
         "word-usage",
     )
-    if usage.isEmpty():
-        no_weights = usage.selectExpr("0 AS topic", "0 AS slot", "0D AS weight")
-        no_mixes = usage.selectExpr("movie_id", "0L AS topic", "0D AS share")
-        return Topics(_leading_words(usage, no_weights, slots, leading_words), no_mixes)
-
-    documents = materialize(_documents(usage, slots), "documents")
-    model = LDA(
-        k=count,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        topicDistributionCol="mix",
-    ).fit(documents)
-    slot_weights = model.describeTopics(leading_words).select(
-        "topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight")
+    all_movies = usage.agg(F.count_distinct("movie_id")).scalar()
+    rarity = usage.groupBy("word").count().withColumn("rarity", F.log1p(all_movies / F.col("count")))
+    weighted = skew_join(usage, rarity, "word").select(
+        "movie_id", "word", (F.col("taggers") * F.col("rarity")).alias("weight")
+    )
+    scales = weighted.groupBy("movie_id").agg(
+        (F.pow(F.count("*"), 0.25) / F.sqrt(F.sum(F.pow("weight", 2)))).alias("scale")
+    )
+    return skew_join(weighted, scales, "movie_id").select(
+        "movie_id", "word", (F.col("weight") * F.col("scale")).alias("weight")
     )
-    mixes = model.transform(documents).select(
-        "movie_id", F.posexplode(vector_to_array("mix")).alias("topic", "share")
+
+
+def _by_topic(loadings: DataFrame) -> DataFrame:
+    exploded = loadings.select("*", F.posexplode("loadings").alias("topic", "loading"))
+    return exploded.withColumn("topic", F.col("topic").cast("long")).drop("loadings")
+
+
+def discover_topics(
+    tags: DataFrame, count: int = 12, leading_words: int = 6, iterations: int = 6, seed: int = 0
+) -> Topics:
+    """Learn ``count`` topics from every word of every tag."""
+    factors = factorize(materialize(_weighted_words(tags), "word-weights"), count, iterations, seed)
+    of_movies, of_words = _by_topic(factors.rows), _by_topic(factors.columns)
+    # One row per topic, so it is safe to broadcast.
+    masses = F.broadcast(of_words.groupBy("topic").agg(F.sum("loading").alias("mass")))
+
+    weights = of_words.where(F.col("loading") > 0).join(masses, "topic")
+    leading = top_per_group(weights, ["topic"], [F.desc("loading"), "word"], leading_words).select(
+        "topic", "position", "word", (F.col("loading") / F.col("mass")).alias("weight")
     )
-    return Topics(
-        _leading_words(usage, slot_weights, slots, leading_words),
-        mixes.withColumn("topic", F.col("topic").cast("long")),
+    explained = F.col("loading") * F.col("mass")
+    share = F.try_divide(explained, F.sum(explained).over(Window.partitionBy("movie_id")))
+    mixes = of_movies.join(masses, "topic").select(
+        "movie_id", "topic", F.coalesce(share, F.lit(1 / count)).alias("share")
     )
+    return Topics(leading, mixes)
 
 
+@job
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover and store themes in the tags, and describe each tagged movie as a mix of them.
 
-    One row per movie and topic, with the topic's ``share`` and its leading words as ``theme``.
+    One row per movie and topic, with the topic's ``share`` and its leading words as ``theme``. A
+    movie whose words belong to no topic gets equal shares.
     """
     topics = discover_topics(open_tables(spark, data_dir).tags)
     stored = default_warehouse(spark).replace("topic_words", topics.words)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import or_zero
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.cooccurrence import Baskets, jaccard
 from reelmart.operators.graphs import bipartite_core, connected_components, page_rank
 from reelmart.operators.joins import skew_join
@@ -63,16 +64,19 @@ def find_core(ratings: DataFrame, min_connections: int = 10) -> DataFrame:
     )
 
 
+@job
 def movie_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank movies by how central they are in the paths from one rated movie to the next."""
     return rank_by_viewing_paths(open_tables(spark, data_dir).ratings)
 
 
+@job
 def tag_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group tags that people use together into families, as extra categories for movies."""
     return group_tags(open_tables(spark, data_dir).tags)
 
 
+@job
 def engaged_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the site's dense core: the users and movies that keep each other well connected."""
     return find_core(open_tables(spark, data_dir).ratings)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions import wall_clock
 from reelmart.functions.demographics import age_band
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
 from reelmart.operators.ordering import with_max_before
 from reelmart.operators.profiling import profile_columns
@@ -162,11 +163,13 @@ def measure_lateness(ratings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count violations of the declared primary and foreign keys, which loads do not enforce."""
     return count_key_violations(open_tables(spark, data_dir))
 
 
+@job
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the eight staging tables: nulls, distinct values and ranges."""
     tables = open_tables(spark, data_dir)
@@ -181,17 +184,20 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def fact_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many ratings each join of the legacy fact table drops or multiplies."""
     return trace_fact_joins(open_tables(spark, data_dir))
 
 
+@job
 def age_band_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the age bands coded in the warehouse with those of the source's lookup table."""
     tables = open_tables(spark, data_dir)
     return compare_age_bands(tables.users, tables.age_group)
 
 
+@job
 def late_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late ratings arrive, to decide how far back loads and streams must reach."""
     return measure_lateness(open_tables(spark, data_dir).ratings)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import mean_rating, rating_totals
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import date_of
+from reelmart.jobs import job
 from reelmart.sources.tables import open_tables
 
 
@@ -37,6 +38,7 @@ def find_bursts(
     )
 
 
+@job
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a movie drew far more ratings than usual: premieres and campaigns."""
     return find_bursts(open_tables(spark, data_dir).ratings)

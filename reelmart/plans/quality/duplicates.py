@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import or_zero
 from reelmart.functions.predicates import present
 from reelmart.functions.text import comparable_title, normal_form
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.sources.tables import open_tables
 
@@ -49,12 +50,14 @@ def find_tag_variants(tags: DataFrame) -> DataFrame:
     )
 
 
+@job
 def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find films that the catalogue lists under several ids, which splits their ratings."""
     tables = open_tables(spark, data_dir)
     return find_duplicate_movies(tables.movies, tables.ratings)
 
 
+@job
 def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each spelling of a tag to the most used one that differs only in case or spacing."""
     return find_tag_variants(open_tables(spark, data_dir).tags)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelmart.functions import wall_clock
 from reelmart.functions.measures import HIGHEST_STARS, LOWEST_STARS
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.similar_sets import fingerprint
 from reelmart.plans.common import distinct_ids, seen_movies
@@ -137,12 +138,14 @@ def averages_without(ratings: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def suspicious_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts for bot-like or coordinated rating behaviour."""
     tables = open_tables(spark, data_dir)
     return score_accounts(tables.ratings, tables.users)
 
 
+@job
 def trusted_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each movie's mean rating with and without the accounts flagged as suspicious."""
     tables = open_tables(spark, data_dir)

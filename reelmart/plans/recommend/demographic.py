@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.demographics import age_band
 from reelmart.functions.measures import is_liked
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.operators.unseen import best_unseen
@@ -31,6 +32,7 @@ def recommend_by_segment(users: DataFrame, ratings: DataFrame, k: int = 5) -> Da
     return best.select("user_id", "position", "movie_id", "fans")
 
 
+@job
 def demographic_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to every user, newcomers included, five movies that people like them enjoy."""
     tables = open_tables(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import is_liked
+from reelmart.jobs import job
 from reelmart.operators.cooccurrence import Baskets, jaccard
 from reelmart.operators.joins import skew_join, stack
 from reelmart.operators.ranking import top_per_group
@@ -53,11 +54,13 @@ def recommend_neighbours(ratings: DataFrame, neighbours: DataFrame, k: int = 5)
     )
 
 
+@job
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each movie the ten movies whose audiences overlap most with its own."""
     return nearest_movies(open_tables(spark, data_dir).ratings)
 
 
+@job
 def neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend five unseen movies to each user from the neighbours of movies they liked."""
     ratings = open_tables(spark, data_dir).ratings

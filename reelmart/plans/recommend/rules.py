@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import is_liked
+from reelmart.jobs import job
 from reelmart.operators.cooccurrence import Baskets
 from reelmart.operators.joins import skew_join, stack
 from reelmart.sources.scratch import materialize
@@ -47,6 +48,7 @@ def mine_rules(ratings: DataFrame, min_support: int = 15, min_confidence: float
     )
 
 
+@job
 def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine rules of the form: people who like these one or two movies also like that one."""
     return mine_rules(open_tables(spark, data_dir).ratings)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions import wall_clock
 from reelmart.functions.measures import TOTALS, mean_rating, or_zero, rating_totals, summed
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
 from reelmart.plans.common import user_demographics
 from reelmart.sources.tables import open_tables
@@ -111,18 +112,21 @@ def split_into_sessions(ratings: DataFrame, max_pause_minutes: int = 30) -> Data
     )
 
 
+@job
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily, weekly and four-weekly active users for every calendar day."""
     tables = open_tables(spark, data_dir)
     return count_active_users(tables.ratings, tables.tags)
 
 
+@job
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate rating activity by hour and weekday for each age band, to time campaigns."""
     tables = open_tables(spark, data_dir)
     return build_heatmap(tables.ratings, tables.users)
 
 
+@job
 def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each user's ratings into sittings, to study how people rate."""
     return split_into_sessions(open_tables(spark, data_dir).ratings)

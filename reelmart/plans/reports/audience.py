@@ -16,7 +16,8 @@ from reelmart.functions.measures import (
 )
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import date_of, month_start
-from reelmart.operators.joins import skew_join
+from reelmart.jobs import job
+from reelmart.operators.joins import skew_join, stack
 from reelmart.plans.common import distinct_ids, movie_genres, seen_movies
 from reelmart.sources.tables import Tables, open_tables
 
@@ -33,16 +34,16 @@ def roll_up_regions(users: DataFrame, ratings: DataFrame) -> DataFrame:
         .fillna(UNPLACED, ["zone", "area"])
     )
     totals = ratings.where(present("rating")).groupBy("user_id").agg(*rating_totals())
-    return (
-        placed.join(totals, "user_id", "left")
-        .rollup("zone", "area")
-        .agg(
-            F.bit_count(F.grouping_id()).cast("long").alias("level"),
-            F.count("*").alias("user_count"),
-            *summed(*TOTALS),
-        )
-        .select("level", "zone", "area", "user_count", or_zero("rating_count"), mean_rating())
+    measures = summed("user_count", *TOTALS)
+    per_user = placed.join(totals, "user_id", "left").withColumn("user_count", F.lit(1))
+    areas = per_user.groupBy("zone", "area").agg(*measures)
+    # Unlike `rollup`, this gives a grand total even when there are no users.
+    levels = stack(
+        areas.groupBy(*keys).agg(*measures).withColumn("level", F.lit(level).cast("long"))
+        for level, keys in enumerate((["zone", "area"], ["zone"], []))
     )
+    counts = map(or_zero, ("user_count", "rating_count"))
+    return levels.select("level", "zone", "area", *counts, mean_rating())
 
 
 def build_user_profiles(tables: Tables) -> DataFrame:
@@ -102,17 +103,20 @@ def retention_by_cohort(ratings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def zip_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise audience size and ratings by postal area, with subtotals and a grand total."""
     tables = open_tables(spark, data_dir)
     return roll_up_regions(tables.users, tables.ratings)
 
 
+@job
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each user's activity, generosity and favourite genre for segmentation."""
     return build_user_profiles(open_tables(spark, data_dir))
 
 
+@job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many users keep rating in the months after their first rating."""
     return retention_by_cohort(open_tables(spark, data_dir).ratings)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import mean_rating, or_zero, rating_totals
 from reelmart.functions.predicates import present
 from reelmart.functions.text import normal_form
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.common import distinct_ids, movie_genres
 from reelmart.sources.tables import Tables, open_tables
@@ -53,6 +54,7 @@ def search_movies(tables: Tables, genres: Sequence[str], tags: Sequence[str]) ->
     )
 
 
+@job
 def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each movie's genres and tags as lists, and return them counted and joined by ``|``."""
     profiles = build_movie_profiles(open_tables(spark, data_dir))
@@ -68,6 +70,7 @@ def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def movie_search(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import TOTALS, mean_rating, rating_totals, summed
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import month_start, year_of
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
 from reelmart.plans.common import movie_genres, user_demographics, with_occupation
 from reelmart.sources.tables import Tables, open_tables
@@ -102,6 +103,7 @@ def lift_by_occupation(tables: Tables) -> DataFrame:
     return cells.select("occupation", "genre", "rating_count", mean_rating(), lift.alias("lift"))
 
 
+@job
 def ratings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store counts and means for every combination of gender, age band, genre and year."""
     tables = open_tables(spark, data_dir)
@@ -109,12 +111,14 @@ def ratings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_warehouse(spark).replace("ratings_cube", cube)
 
 
+@job
 def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each genre month by month, against the same month a year earlier."""
     tables = open_tables(spark, data_dir)
     return monthly_trend(tables.ratings, movie_genres(tables))
 
 
+@job
 def occupation_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which genres each occupation rates more often than the audience as a whole."""
     return lift_by_occupation(open_tables(spark, data_dir))

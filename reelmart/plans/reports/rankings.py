@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import mean_rating, rating_totals
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import week_start, year_of
+from reelmart.jobs import job
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.common import movie_genres
 from reelmart.sources.tables import open_tables
@@ -62,18 +63,21 @@ def fastest_rising_per_week(ratings: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+@job
 def top_movies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 most popular movies of each year by the number of people who rated them."""
     tables = open_tables(spark, data_dir)
     return most_rated_per_year(tables.ratings, tables.movies)
 
 
+@job
 def best_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten best-rated movies of each genre, damping the means of rarely rated ones."""
     tables = open_tables(spark, data_dir)
     return best_rated_per_genre(tables.ratings, movie_genres(tables))
 
 
+@job
 def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each week's five fastest-rising movies."""
     return fastest_rising_per_week(open_tables(spark, data_dir).ratings)

@@ -16,6 +16,7 @@ from reelmart.functions.measures import (
 )
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import year_of
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.sources.tables import open_tables
 
@@ -111,17 +112,20 @@ def ratings_by_age_of_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+@job
 def movie_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each movie's rating distribution, to tell divisive movies from agreed ones."""
     return describe_rating_spread(open_tables(spark, data_dir).ratings)
 
 
+@job
 def gender_gap_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how differently women and men rate each movie, and how strong the evidence is."""
     tables = open_tables(spark, data_dir)
     return compare_genders(tables.ratings, tables.users)
 
 
+@job
 def rating_by_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether recent films are rated lower, by a film's age when it was rated."""
     tables = open_tables(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import is_disliked, is_liked
 from reelmart.functions.predicates import present
 from reelmart.functions.text import normal_form
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.sequences import as_of_join
@@ -56,11 +57,13 @@ def ratings_behind_tags(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def movie_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the five tags that best characterise each movie: common on it and rare elsewhere."""
     return characteristic_tags(open_tables(spark, data_dir).tags)
 
 
+@job
 def tag_rating_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each tag to the rating its user had given the movie, as a measure of sentiment."""
     tables = open_tables(spark, data_dir)

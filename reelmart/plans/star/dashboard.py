@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import TOTALS, rating_totals, rounded_mean_rating, summed
 from reelmart.functions.wall_clock import hour_of, month_name
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
 from reelmart.operators.ordering import number_few_rows
 from reelmart.plans.star.dimensions import build_genres, build_movies
@@ -133,28 +134,33 @@ def _facts_users_genres(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return facts, joins.dim_users, build_genres(tables.genres)
 
 
+@job
 def count_by_gender_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart how many legacy fact rows each gender has in each genre."""
     return gender_genre_chart(*_facts_users_genres(spark, data_dir)).ordered()
 
 
+@job
 def avg_by_genre_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the mean rating of legacy fact rows by genre and age band."""
     return genre_age_chart(*_facts_users_genres(spark, data_dir)).ordered()
 
 
+@job
 def avg_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the mean of movie averages for each release year."""
     tables = open_tables(spark, data_dir)
     return release_year_chart(build_movies(tables.movies, tables.ratings)).ordered()
 
 
+@job
 def activity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the number of legacy fact rows by hour of day."""
     facts, _, _ = _facts_users_genres(spark, data_dir)
     return hour_chart(_totals(facts, hour_of("rated_at").alias("hour"))).ordered()
 
 
+@job
 def avg_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the mean rating of legacy fact rows by month of the year."""
     facts, _, _ = _facts_users_genres(spark, data_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.functions import wall_clock
 from reelmart.functions.demographics import age_band
 from reelmart.functions.measures import rating_totals, rounded_mean_rating
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ordering import dense_keys, number_few_rows
 from reelmart.plans.common import with_occupation
@@ -121,6 +122,7 @@ def with_calendar_keys(ratings: DataFrame, times: DataFrame, dates: DataFrame) -
     return keyed.select(*ratings.columns, "dim_time_id", "dim_date_id")
 
 
+@job
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the user dimension, with age band and occupation name."""
     tables = open_tables(spark, data_dir)
@@ -128,6 +130,7 @@ def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_warehouse(spark).replace("dim_users", users)
 
 
+@job
 def dim_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the movie dimension, with each movie's mean rating."""
     tables = open_tables(spark, data_dir)
@@ -135,24 +138,28 @@ def dim_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_warehouse(spark).replace("dim_movies", movies)
 
 
+@job
 def dim_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the tag dimension."""
     tags = build_tags(open_tables(spark, data_dir).tags)
     return default_warehouse(spark).replace("dim_tags", tags)
 
 
+@job
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the time-of-day dimension."""
     times = build_times(open_tables(spark, data_dir).ratings)
     return default_warehouse(spark).replace("dim_time", times)
 
 
+@job
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the date dimension."""
     dates = build_dates(open_tables(spark, data_dir).ratings)
     return default_warehouse(spark).replace("dim_date", dates)
 
 
+@job
 def dim_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the genre dimension."""
     genres = build_genres(open_tables(spark, data_dir).genres)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.star.dimensions import (
     build_dates,
@@ -99,6 +100,7 @@ def build_fact(joins: LegacyJoins, times: DataFrame, dates: DataFrame) -> DataFr
     return joins.multiply(keyed).select(*fact_columns(), "dim_genres_id", "dim_tags_id")
 
 
+@job
 def fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the legacy fact table, mismatched tag and genre joins included."""
     tables = open_tables(spark, data_dir)

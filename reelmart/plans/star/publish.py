@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.wall_clock import at_time
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import LegacyJoins, build_fact
@@ -111,6 +112,7 @@ def resolve_facts(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+@job
 def star_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seven star tables, then read the fact back through its dimensions."""
     tables = open_tables(spark, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions import wall_clock
 from reelmart.functions.measures import TOTALS, mean_rating, rating_totals, summed
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.plans.common import movie_genres
@@ -135,6 +136,7 @@ def wide_ratings(tables: Tables) -> DataFrame:
     )
 
 
+@job
 def rating_grain_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the fact table with exactly one row per rating."""
     tables = open_tables(spark, data_dir)
@@ -143,6 +145,7 @@ def rating_grain_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_warehouse(spark).replace("rating_grain_fact", fact)
 
 
+@job
 def genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the bridge from movies to genres."""
     tables = open_tables(spark, data_dir)
@@ -150,6 +153,7 @@ def genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_warehouse(spark).replace("genre_bridge", bridge)
 
 
+@job
 def tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the bridge from ratings to the tags their user put on the same movie."""
     tables = open_tables(spark, data_dir)
@@ -158,11 +162,13 @@ def tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_warehouse(spark).replace("tag_bridge", bridge)
 
 
+@job
 def rating_grain_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the four fact-based charts on the sound model, where every eligible rating counts."""
     return sound_charts(open_tables(spark, data_dir))
 
 
+@job
 def ratings_wide_export(
     spark: SparkSession, data_dir: str, export_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.jobs import job
 from reelmart.operators.profiling import profile_columns
 from reelmart.plans.ingest.staging import land_export, load_feeds
 from reelmart.plans.star.dashboard import as_one_table, charts_of
@@ -19,9 +20,9 @@ from reelmart.sources.warehouse import Warehouse, default_warehouse
 
 
 def rebuild(
-    landing_dir: str,
     warehouse: Warehouse,
-    line_end: str = "\n",
+    landing_dir: str,
+    crlf: bool = False,
     rating_grain: bool = False,
     progress: Progress = lambda step: None,
 ) -> Star:
@@ -31,7 +32,7 @@ def rebuild(
     files and unrelated tables are never touched. ``progress`` is told when ``staging``,
     ``dimensions`` and ``facts`` are written.
     """
-    loads = load_feeds(warehouse, landing_dir, line_end=line_end)
+    loads = load_feeds(warehouse, landing_dir, crlf=crlf)
     progress("staging")
     staged = Tables.of({feed: load.table for feed, load in loads.items()})
     star = publish_star(warehouse, staged, rating_grain, progress)
@@ -45,14 +46,16 @@ def manifest(star: Mapping[str, DataFrame]) -> DataFrame:
     return profile_columns(star).drop("low", "high")
 
 
+@job
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole star from the exported CSV feeds, and return its manifest."""
-    return manifest(rebuild(land_export(spark, data_dir), default_warehouse(spark, "star")))
+    return manifest(rebuild(default_warehouse(spark, "star"), land_export(spark, data_dir)))
 
 
+@job
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the exported CSV feeds to the five ordered charts, all from the same build."""
-    star = rebuild(land_export(spark, data_dir), default_warehouse(spark, "star"))
+    star = rebuild(default_warehouse(spark, "star"), land_export(spark, data_dir))
     return as_one_table(charts_of(star))
 
 
@@ -65,6 +68,7 @@ def _stop_before_facts(step: str) -> None:
         raise RebuildStopped(step)
 
 
+@job
 def warehouse_rebuild_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop a rebuild half-way, run it again, and return the stored fact table.
 
@@ -77,8 +81,8 @@ def warehouse_rebuild_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     first_files = F.broadcast(records.groupBy("feed").agg(F.min("file_name").alias("file_name")))
 
     landing_dir = lay_out(records.join(first_files, ["feed", "file_name"], "left_semi"))
-    rebuild(landing_dir, warehouse)
+    rebuild(warehouse, landing_dir)
     lay_out(records.join(first_files, ["feed", "file_name"], "left_anti"), landing_dir)
     with suppress(RebuildStopped):
-        rebuild(landing_dir, warehouse, progress=_stop_before_facts)
-    return rebuild(landing_dir, warehouse)["fact_ratings"]
+        rebuild(warehouse, landing_dir, progress=_stop_before_facts)
+    return rebuild(warehouse, landing_dir)["fact_ratings"]

@@ -29,6 +29,11 @@ def _unbalanced(line: Column) -> Column:
     return quotes.bitwiseAND(1) == 1
 
 
+def _without_line_end(text: Column, crlf: bool) -> Column:
+    # Lines are always cut at LF: Hadoop misreads a longer separator that straddles two splits.
+    return F.regexp_replace(text, r"\r\z", "") if crlf else text
+
+
 def _defeats_csv_reader(line: Column) -> Column:
     blank = line.rlike(r"^[\x00-\x20]*\z")
     return _unbalanced(line) | line.contains(f'"{NULL_MARKER}"') | line.contains("\r") | blank
@@ -78,7 +83,7 @@ def _with_counts_before(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_lines(lines: DataFrame, line_end: str = "\n") -> DataFrame:
+def join_lines(lines: DataFrame, crlf: bool = False) -> DataFrame:
     """Turn :func:`with_origin` lines into ``file``, ``line_no``, ``record_text``, without headers.
 
     Unbalanced lines come in pairs, the first and last line of a longer record, so counting them
@@ -91,20 +96,28 @@ def join_lines(lines: DataFrame, line_end: str = "\n") -> DataFrame:
     spanning = (
         counted.where(~stands_alone)
         .groupBy("file", F.shiftright("flips_before", 1))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, line_end).alias("line"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
         .select(single.columns)
     )
-    records = single.unionByName(spanning).withColumnRenamed("line", "record_text")
-    return records.where(F.col("line_no") > 1)
+    records = single.unionByName(spanning).where(F.col("line_no") > 1)
+    text = _without_line_end(F.col("line"), crlf)
+    return records.select("file", "line_no", text.alias("record_text"))
 
 
-def _csv_source(spark: SparkSession, paths: list[str], feed: str, line_end: str) -> DataFrame:
+def read_records(spark: SparkSession, paths: Sequence[str], crlf: bool = False) -> DataFrame:
+    """The unparsed data records of the files or folders at ``paths``; see :func:`join_lines`."""
+    if not paths:
+        return spark.range(0).selectExpr("'' AS file", "id AS line_no", "'' AS record_text")
+    return join_lines(with_origin(spark.read.text(list(paths), lineSep="\n")), crlf)
+
+
+def _csv_source(spark: SparkSession, paths: list[str], feed: str, crlf: bool) -> DataFrame:
     names = [field.name for field in FEEDS[feed]]
     return spark.read.options(columnPruning=False).csv(
         paths,
         schema=", ".join(f"{name} string" for name in [*names, "_misfit"]),
         header=True,
-        lineSep=line_end,
+        lineSep=None if crlf else "\n",
         escape='"',
         nullValue=NULL_MARKER,
         mode="PERMISSIVE",
@@ -113,25 +126,28 @@ def _csv_source(spark: SparkSession, paths: list[str], feed: str, line_end: str)
 
 
 def read_feed(
-    spark: SparkSession, paths: Sequence[str], feed: str, line_end: str = "\n"
+    spark: SparkSession, paths: Sequence[str], feed: str, crlf: bool = False
 ) -> DataFrame:
-    """Every data record in the files or folders at ``paths``, validated as the given feed."""
+    """Every data record in the files or folders at ``paths``, validated as the given feed.
+
+    Records end in LF, or with ``crlf`` in either LF or CR LF.
+    """
     names = [field.name for field in FEEDS[feed]]
     if not paths:
-        no_records = spark.range(0).select(F.lit("").alias("record_text"))
-        return validate(split_fields(no_records, feed).drop("record_text"), feed)
+        no_records = split_fields(read_records(spark, paths), feed)
+        return validate(no_records.select(*names, "well_formed"), feed)
 
-    text = spark.read.text(list(paths), lineSep=line_end)
-    found = text.where(_defeats_csv_reader(F.col("value"))).select(_FILE).distinct()
-    awkward = [path for (path,) in found.collect()]
+    text = spark.read.text(list(paths), lineSep="\n")
+    found = text.where(_defeats_csv_reader(_without_line_end(F.col("value"), crlf)))
+    awkward = [path for (path,) in found.select(_FILE).distinct().collect()]
     is_awkward = F.col(_FILE).isin(awkward)
 
     fields = (
-        _csv_source(spark, list(paths), feed, line_end)
+        _csv_source(spark, list(paths), feed, crlf)
         .where(~is_awkward)
         .select(*names, F.col("_misfit").isNull().alias("well_formed"))
     )
     if awkward:
-        records = join_lines(with_origin(text.where(is_awkward)), line_end)
+        records = join_lines(with_origin(text.where(is_awkward)), crlf)
         fields = fields.unionByName(split_fields(records, feed).select(fields.columns))
     return validate(fields, feed)

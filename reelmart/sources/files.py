@@ -31,12 +31,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder with its parents, unless it exists."""
-    storage, location = _locate(spark, folder)
-    storage.mkdirs(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if the path is taken."""
     storage, location = _locate(spark, path)

@@ -19,6 +19,7 @@ from reelmart.functions.measures import (
     summed,
 )
 from reelmart.functions.predicates import present
+from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.plans.common import distinct_ids, movie_genres, user_demographics, with_occupation
@@ -123,6 +124,7 @@ class CurrentUsers:
         return self._target.read().select("user_id", *attributes)
 
 
+@job
 def stream_genre_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the genre charts live by enriching streamed ratings with users and genres."""
     tables = open_tables(spark, data_dir)
@@ -131,6 +133,7 @@ def stream_genre_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.read()
 
 
+@job
 def stream_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every movie's mean rating current from the ratings stream."""
     tables = open_tables(spark, data_dir)
@@ -139,6 +142,7 @@ def stream_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.read()
 
 
+@job
 def stream_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's current attributes from a stream of snapshots that arrive in any order."""
     tables = open_tables(spark, data_dir)

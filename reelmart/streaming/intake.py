@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.jobs import job
 from reelmart.operators.joins import stack
 from reelmart.plans.ingest.staging import land_export
 from reelmart.sources import files
@@ -27,7 +28,7 @@ def start_feed_load(
     feed: str,
     staging: StoredTable,
     quarantine: StoredTable,
-    line_end: str = "\n",
+    crlf: bool = False,
     max_files_per_batch: int = 1000,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -47,12 +48,12 @@ def start_feed_load(
 
     def load(lines: DataFrame, load_no: int) -> None:
         with short_lived(spark):
-            store(join_lines(lines, line_end), load_no)
+            store(join_lines(lines, crlf), load_no)
 
     reader = spark.readStream.options(
         maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_FILE_AGE
     )
-    lines = with_origin(reader.text(feed_dir, lineSep=line_end))
+    lines = with_origin(reader.text(feed_dir, lineSep="\n"))
     return for_each_load(lines, load, staging.folder, every)
 
 
@@ -75,6 +76,7 @@ def start_deduplication(ratings: DataFrame, folder: str, every: str | None = Non
     return append_to_folder(ratings.dropDuplicates(), folder, every)
 
 
+@job
 def stream_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ratings files as they land, stopping and resuming half-way; report on each file."""
     waiting = f"{land_export(spark, data_dir, ['ratings'])}/ratings"
@@ -90,6 +92,7 @@ def stream_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_by_file(staging.read(), quarantine.read())
 
 
+@job
 def stream_distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered rows from the ratings stream before they reach the warehouse."""
     ratings, folder = open_tables(spark, data_dir).ratings, scratch_folder(spark, "distinct")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import MINUTE, epoch_micros, whole_units
+from reelmart.jobs import job
 from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.tables import open_tables
 from reelmart.streaming.replay import replay
@@ -48,6 +49,7 @@ def start_tag_matching(
     return append_to_folder(match_tags(tags, ratings), folder, every)
 
 
+@job
 def stream_tag_rating_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair streamed tags with the streamed ratings that were given within an hour of them."""
     tables, folder = open_tables(spark, data_dir), scratch_folder(spark, "tag-matches")

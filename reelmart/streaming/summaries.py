@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import date_of, hour_start
+from reelmart.jobs import job
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.sources.stored import StoredTable, UpsertTable, scratch_table
 from reelmart.sources.tables import open_tables
@@ -63,6 +64,7 @@ def start_busy_movies(
     return upsert_into(windows, summary_table(table), every=every)
 
 
+@job
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts and mean ratings per clock hour as ratings stream in."""
     table = scratch_table(spark, "hourly_activity")
@@ -70,6 +72,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(table).read()
 
 
+@job
 def stream_busy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a sliding week of streamed ratings for movies that are drawing attention."""
     table = scratch_table(spark, "busy_movies")

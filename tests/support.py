@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmart.sources.schemas import DATE, INTEGER, SOURCES, TEXT, TIMESTAMP, schema_of
 from reelmart.sources.tables import Tables
@@ -48,7 +51,20 @@ def tables_of(spark: SparkSession, rows: Mapping[str, Rows]) -> Tables:
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame with the space-separated ``columns``, typed by its values."""
-    return spark.createDataFrame(pa.table(dict(zip(columns.split(), map(list, zip(*rows))))))
+    table = pa.table(dict(zip(columns.split(), map(list, zip(*rows)))))
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, except that computing it raises the error ``made to fail``."""
+    return rows.where("assert_true(rand() < 0, 'made to fail') IS NULL")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan; after an action, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def write_sources(folder: Path, rows: Mapping[str, Rows]) -> str:
