@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -14,6 +15,11 @@ def present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def is_before(time_column: str, day: date) -> Column:
+    """Whether a timestamp lies before ``day`` begins; false, not null, if it is missing."""
+    return present(time_column) & (F.col(time_column) < F.lit(str(day)).cast("timestamp_ntz"))
+
+
 def in_test_fold(id_column: str) -> Column:
     """Whether an id belongs to the fifth that models must not learn from, but still score."""
     return F.pmod(id_column, F.lit(5)) == 0

@@ -1 +1 @@
-"""DataFrame operators that know nothing about movies, and that keep hot keys out of single tasks."""
+"""DataFrame operators that know nothing about movies and keep hot keys out of single tasks."""

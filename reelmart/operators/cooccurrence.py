@@ -1,11 +1,13 @@
 """Exact counts of the items that occur together in baskets.
 
-No basket is capped or sampled. Three exact measures keep large ones affordable:
+No basket is capped or sampled, and baskets are never joined with themselves. These exact measures
+keep the work affordable and even:
 
 * Items too rare to reach the threshold are removed first.
 * A set found in ``n`` baskets must occur outside any ``n - 1`` of them. So the largest ``n - 1``
-  are never expanded into pairs; their share is added afterwards from a bit mask per item.
+  are not expanded at all; their share is added afterwards from a bit mask per item.
 * Any other basket is cut into tiles of bounded size, which are spread over all tasks.
+* Partners travel as arrays. Sorted, they show which ones recur, and only those become rows.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join
@@ -24,37 +26,52 @@ TILE_SIDE = 256
 _MASK_BITS = 63
 
 
-def tiled_pairs(
-    members: DataFrame, group: Sequence[str], item: str, tile_side: int = TILE_SIDE
-) -> DataFrame:
-    """The pairs ``item_1 < item_2`` of each group, with about ``tile_side ** 2`` at most per tile.
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group without letting Spark merge partitions that are small now but about to expand."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
-    Items must be distinct within a group.
-    """
+
+def _partner_lists(
+    members: DataFrame, group: Sequence[str], item: str, tile_side: int
+) -> DataFrame:
+    """Each ``item_1`` with the greater items of its group, in lists of about ``tile_side``."""
     sizes = members.groupBy(*group).count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / tile_side)
     own, other = F.col("_own_block"), F.col("_other_block")
-    tile = [*group, "_row", "_column"]
-    tiles = (
+    placed = (
         skew_join(members.select(*group, item), sizes, group)
         .withColumn("_own_block", F.pmod(F.xxhash64(item), blocks))
         .withColumn("_other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"_row": F.least(own, other), "_column": F.greatest(own, other)})
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.collect_list(F.when(own == F.col("_row"), F.col(item))).alias("_row_items"),
-            F.collect_list(F.when(own == F.col("_column"), F.col(item))).alias("_column_items"),
-        )
     )
+    row_items, column_items = (
+        F.sort_array(F.collect_list(F.when(own == F.col(by), F.col(item))))
+        for by in ("_row", "_column")
+    )
+    tiles = _spread(placed, *group, "_row", "_column").agg(
+        F.array(row_items, column_items).alias("_sides"),
+        F.sort_array(F.collect_list(item)).alias("_merged"),
+    )
+    side, own_place = F.col("_side"), F.col("_at") + 1
+    off_diagonal = F.col("_row") != F.col("_column")
+    opposite = F.col("_sides")[1 - side]
+    not_greater = F.when(off_diagonal, F.array_position("_merged", F.col("item_1")) - own_place)
+    greater = F.slice(opposite, not_greater.otherwise(own_place).cast("int") + 1, F.size(opposite))
     return (
-        tiles.withColumn("_a", F.explode("_row_items"))
-        .withColumn("_b", F.explode("_column_items"))
-        .where((F.col("_row") != F.col("_column")) | (F.col("_a") < F.col("_b")))
-        .select(*group, F.least("_a", "_b").alias("item_1"), F.greatest("_a", "_b").alias("item_2"))
+        tiles.withColumn("_side", F.explode(F.sequence(F.lit(0), off_diagonal.cast("int"))))
+        .select("*", F.posexplode(F.col("_sides")[side]).alias("_at", "item_1"))
+        .select(*group, "item_1", greater.alias("partners"))
     )
 
 
+def tiled_pairs(
+    members: DataFrame, group: Sequence[str], item: str, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """The pairs ``item_1 < item_2`` among each group's distinct items, made in bounded tiles."""
+    lists = _partner_lists(members, group, item, tile_side)
+    return lists.select(*group, "item_1", F.explode("partners").alias("item_2"))
+
+
 class Baskets:
     """The sets of one, two and three items that at least ``min_support`` baskets hold."""
 
@@ -70,43 +87,67 @@ class Baskets:
         self._basket, self._min_support, self._tile_side = list(basket), min_support, tile_side
         placed = rows.select(*basket, F.col(item).alias("item")).dropna()
         self.members = materialize(placed.distinct(), "baskets")
-        supports = self.members.groupBy("item").agg(F.count("*").alias("support"))
-        self.items = materialize(supports.where(F.col("support") >= min_support), "frequent-items")
-
-        giants = (
-            self.members.groupBy(*basket)
-            .count()
-            .where(F.col("count") > 4 * tile_side)
-            .orderBy(F.desc("count"), *basket)
-            .take(min(min_support - 1, _MASK_BITS))
-        )
+        sizes = materialize(self.members.groupBy(*basket).count(), "basket-sizes")
+
+        largest = sizes.where(F.col("count") > 4 * tile_side).orderBy(F.desc("count"), *basket)
+        giants = largest.take(min(min_support - 1, _MASK_BITS))
         self._giants = len(giants)
         bit = F.lit(0).cast("long")
         for no, giant in enumerate(giants):
             is_giant = reduce(Column.__and__, (F.col(name) == giant[name] for name in basket))
-            bit = F.when(is_giant, 1 << no).otherwise(bit)
-        frequent = skew_join(self.members, self.items, "item", "left_semi")
-        self._ordinary = frequent.where(bit == 0)
-        self._masks = frequent.where(bit != 0).groupBy("item").agg(F.bit_or(bit).alias("mask"))
-
-    def _count(self, occurrences: DataFrame, items: Sequence[str]) -> DataFrame:
-        """Count the item sets found in ordinary baskets, add the giants, and keep frequent ones."""
-        counts = occurrences.groupBy(*items).agg(F.count("*").alias("support"))
+            bit = bit + F.when(is_giant, 1 << no).otherwise(0)
+
+        partners = F.sum(F.when(bit == 0, F.col("count")))
+        self._items = materialize(
+            skew_join(self.members, sizes, basket)
+            .groupBy("item")
+            .agg(
+                F.count("*").alias("support"),
+                F.bit_or(bit).alias("mask"),
+                F.ceil(partners / (4 * tile_side**2)).alias("salts"),
+            )
+            .where(F.col("support") >= min_support),
+            "frequent-items",
+        )
+        self.items = self._items.select("item", "support")
+        self._ordinary = skew_join(self.members.where(bit == 0), self.items, "item", "left_semi")
+
+    def _frequent(self, counts: DataFrame) -> DataFrame:
+        """Add the giants to each item set's ``support`` in ordinary baskets; keep frequent sets."""
+        *items, _ = counts.columns
         counts = counts.where(F.col("support") >= self._min_support - self._giants)
         if self._giants:
+            masks = self._items.select("item", "mask")
             for name in items:
-                counts = skew_join(counts, self._masks.toDF(name, f"mask_{name}"), name, "left")
+                counts = skew_join(counts, masks.toDF(name, f"mask_{name}"), name)
             shared = reduce(Column.bitwiseAND, (F.col(f"mask_{name}") for name in items))
-            in_giants = F.zeroifnull(F.bit_count(shared))
-            counts = counts.withColumn("support", F.col("support") + in_giants)
+            counts = counts.withColumn("support", F.col("support") + F.bit_count(shared))
         return counts.where(F.col("support") >= self._min_support).select(*items, "support")
 
-    def _ordinary_pairs(self) -> DataFrame:
-        return tiled_pairs(self._ordinary, self._basket, "item", self._tile_side)
+    def _recurring_pairs(self) -> DataFrame:
+        """The pairs that may be frequent, with their ``support`` in ordinary baskets.
+
+        In a sorted array a value occurs more than ``lead`` times exactly if it is found again
+        ``lead`` places on. An item with too many partners for one array is salted, and as its
+        arrays then hold only parts of each count, nothing is skipped in them.
+        """
+        salted = self._items.where(F.col("salts") > 1).selectExpr("item AS item_1", "salts")
+        lead = F.when(F.col("salts").isNull(), self._min_support - self._giants - 1).otherwise(0)
+        salt = F.pmod(F.xxhash64(*self._basket, F.array_min("partners")), "salts")
+        lists = _partner_lists(self._ordinary, self._basket, "item", self._tile_side)
+        lists = skew_join(lists, salted, "item_1", "left").withColumns({"salt": salt, "lead": lead})
+        return (
+            _spread(lists, "item_1", "salt", "lead")
+            .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
+            .select("*", F.posexplode("partners").alias("at", "item_2"))
+            .where(F.get("partners", F.col("at") + F.col("lead")) == F.col("item_2"))
+            .groupBy("item_1", "item_2")
+            .agg((F.count("*") + F.max("lead")).alias("support"))
+        )
 
     def pairs(self) -> DataFrame:
         """``item_1 < item_2`` with their joint ``support`` and own ``support_1``, ``support_2``."""
-        pairs = self._count(self._ordinary_pairs(), ["item_1", "item_2"])
+        pairs = self._frequent(self._recurring_pairs())
         for no in (1, 2):
             pairs = skew_join(pairs, self.items.toDF(f"item_{no}", f"support_{no}"), f"item_{no}")
         return pairs.select("item_1", "item_2", "support", "support_1", "support_2")
@@ -119,7 +160,8 @@ class Baskets:
         """
         first_is_rarer = F.col("support_1") <= F.col("support_2")
         ends = ["item_1", "item_2"]
-        anchored = skew_join(self._ordinary_pairs(), pairs, ends).select(
+        held = tiled_pairs(self._ordinary, self._basket, "item", self._tile_side)
+        anchored = skew_join(held, pairs, ends).select(
             *self._basket,
             F.when(first_is_rarer, F.col("item_1")).otherwise(F.col("item_2")).alias("rarest"),
             F.when(first_is_rarer, F.col("item_2")).otherwise(F.col("item_1")).alias("partner"),
@@ -131,11 +173,12 @@ class Baskets:
             self._tile_side,
         )
         in_order = F.sort_array(F.array("rarest", *ends))
-        names = [*ends, "item_3"]
-        closed = skew_join(wedges, pairs, ends, "left_semi").select(
-            *(in_order[at].alias(name) for at, name in enumerate(names))
+        return self._frequent(
+            skew_join(wedges, pairs, ends, "left_semi")
+            .groupBy("rarest", *ends)
+            .agg(F.count("*").alias("support"))
+            .select(*(in_order[at].alias(f"item_{at + 1}") for at in range(3)), "support")
         )
-        return self._count(closed, names)
 
 
 def jaccard() -> Column:

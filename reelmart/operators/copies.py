@@ -1,0 +1,31 @@
+"""Shrinking repeated rows before a shuffle that Spark does not pre-aggregate, as in streams."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def fold_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Replace identical rows that lie near each other by one row with their number in ``copies``.
+
+    Nothing is shuffled, so a row may still occur several times, but only once per Arrow batch.
+    """
+    names = rows.columns
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(names, use_threads=False)
+            counted = grouped.aggregate([([], "count_all")]).select([*names, "count_all"])
+            yield from counted.rename_columns([*names, copies]).to_batches()
+
+    return rows.mapInArrow(fold, StructType([*rows.schema, StructField(copies, LongType())]))
+
+
+def unfold_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """The inverse of :func:`fold_copies`."""
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)

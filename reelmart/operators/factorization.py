@@ -1,20 +1,19 @@
 """Non-negative factorization of a sparse matrix by alternating least squares.
 
-Each half-step is one join and one aggregation over the matrix's entries. Only a ``rank`` by ``rank``
-table of sums is ever collected.
+Each half-step is one pass over the matrix's entries. Only a ``rank`` by ``rank`` table of sums is
+ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import repeated_join
+from reelmart.operators.propagation import Links
 from reelmart.sources.scratch import Iterations
 
 
@@ -25,41 +24,41 @@ class Factors(NamedTuple):
     columns: DataFrame
 
 
-class _Side(NamedTuple):
-    table: DataFrame
-    gram: np.ndarray
+def _weighted_sum(weight: str, rank: int) -> Column:
+    return F.array(*(F.sum(F.col(weight) * F.col("loadings")[at]) for at in range(rank)))
 
 
-def factorize(entries: DataFrame, rank: int, iterations: int, seed: int = 0) -> Factors:
-    """Factor a stored table of row key, column key and value. Absent entries count as zero."""
-    row_key, column_key, value = entries.columns
-    names = [f"factor_{no}" for no in range(rank)]
-    products = [F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(names, 2)]
-    states = Iterations("factors")
+def _gram_matrix(side: DataFrame, rank: int) -> np.ndarray:
+    spread = side.select("loadings", F.posexplode("loadings").alias("at", "loading"))
+    gram = np.zeros((rank, rank))
+    for at, sums in spread.groupBy("at").agg(_weighted_sum("loading", rank)).collect():
+        gram[at] = sums
+    return gram
+
+
+def _fit_other_side(matrix: Links, value: str, side: DataFrame, rank: int) -> DataFrame:
+    """The least-squares loadings given one side, with negative ones set to zero."""
+    inverse = np.linalg.pinv(_gram_matrix(side, rank), 1e-10, hermitian=True)
+
+    @F.pandas_udf("array<double>")
+    def solve(moments: pd.Series) -> pd.Series:
+        return pd.Series(list(np.maximum(np.stack(moments) @ inverse, 0)))
 
-    def keep(table: DataFrame) -> _Side:
-        stored, sums = states.keep_and_measure(table, *products)
-        upper = np.zeros((rank, rank))
-        upper[np.triu_indices(rank)] = [total or 0.0 for total in sums]
-        return _Side(stored, upper + np.triu(upper, 1).T)
-
-    def fit(key: str, join: Callable[[DataFrame], DataFrame], other: _Side) -> _Side:
-        """The least-squares loadings given the other side, with negative ones set to zero."""
-        moments = (F.expr(f"sum(`{value}` * {name}) AS {name}") for name in names)
-        solutions = (
-            " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, names))
-            for weights in np.linalg.pinv(other.gram, 1e-10, hermitian=True).tolist()
-        )
-        clipped = (f"greatest({fitted}, 0D) AS {name}" for fitted, name in zip(solutions, names))
-        return keep(join(other.table).groupBy(key).agg(*moments).selectExpr(key, *clipped))
+    moments = matrix.send(side, _weighted_sum(value, rank).alias("loadings"), width=rank)
+    return moments.withColumn("loadings", solve("loadings"))
 
+
+def factorize(entries: DataFrame, rank: int, iterations: int, seed: int = 0) -> Factors:
+    """Factor a stored table of row key, column key and value. Absent entries count as zero."""
+    row_key, _, value = entries.columns
     # Uniform numbers to a high power let each row start with a clear leaning.
-    uniform = (F.xxhash64(row_key, F.lit(name), F.lit(seed)) / 2.0**63 for name in names)
-    start = {name: F.pow(number, 4) for name, number in zip(names, uniform)}
-    rows = keep(entries.select(row_key).distinct().withColumns(start))
-    with repeated_join(entries, row_key) as by_row, repeated_join(entries, column_key) as by_column:
+    uniform = (F.xxhash64(row_key, F.lit(at), F.lit(seed)) / 2.0**63 for at in range(rank))
+    start = F.array(*(F.pow(number, 4) for number in uniform))
+
+    states = Iterations("factors")
+    rows = states.keep(entries.select(row_key).distinct().withColumn("loadings", start))
+    with Links(entries) as matrix:
         for _ in range(iterations):
-            columns = fit(column_key, by_row, rows)
-            rows = fit(row_key, by_column, columns)
-    loadings = F.array(*names).alias("loadings")
-    return Factors(rows.table.select(row_key, loadings), columns.table.select(column_key, loadings))
+            columns = states.keep(_fit_other_side(matrix, value, rows, rank))
+            rows = states.keep(_fit_other_side(matrix, value, columns, rank))
+    return Factors(rows, columns)

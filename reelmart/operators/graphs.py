@@ -1,11 +1,12 @@
-"""Iterative graph algorithms. Every iteration ends in shared storage, so none depends on a cache."""
+"""Iterative graph algorithms. Each iteration is stored, so a lost executor costs at most one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import repeated_join, skew_join, stack
+from reelmart.operators.joins import skew_join, stack
+from reelmart.operators.propagation import Links
 from reelmart.sources.scratch import Iterations, materialize
 
 
@@ -50,8 +51,8 @@ def page_rank(
     A node without outgoing links passes its score on to all nodes evenly.
     """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = skew_join(links, outgoing, "source").select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing")).alias("share")
+    shares = skew_join(links, outgoing, "source").selectExpr(
+        "source AS node", "target", "weight / outgoing AS share"
     )
     # An empty link to itself keeps a node that nothing points to among the receivers.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
@@ -65,14 +66,15 @@ def page_rank(
 
     def scores(received: DataFrame, along_links: float) -> DataFrame:
         # Scores add up to 1, so whatever did not travel along a link is spread evenly.
-        return received.select("node", (F.col("received") + (1 - along_links) / size).alias("score"))
+        spread = (1 - along_links) / size
+        return received.select("node", (F.col("received") + spread).alias("score"))
 
     along_links = 0.0
-    with repeated_join(shares, "node") as join:
+    received = (damping * F.sum(F.col("score") * F.col("share"))).alias("received")
+    with Links(shares) as graph:
         for _ in range(iterations):
-            sent = join(scores(state, along_links)).groupBy(F.col("target").alias("node"))
-            received = (damping * F.sum(F.col("score") * F.col("share"))).alias("received")
-            state, (along_links,) = states.keep_and_measure(sent.agg(received), F.sum("received"))
+            state = graph.send(scores(state, along_links), received).toDF("node", "received")
+            state, (along_links,) = states.keep_and_measure(state, F.sum("received"))
     return scores(state, along_links)
 
 

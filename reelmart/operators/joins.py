@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import shuffle_partitions
-from reelmart.sources.scratch import materialize
-
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -20,58 +16,23 @@ def skew_join(
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle and
     the next step does not reuse the join's partitioning. A side that was just grouped by the key,
-    or a grouping by the key afterwards, silently leaves the hot key in one task. Joining on a hash
-    of the key as well gives the join a partitioning of its own, which rules out both cases.
+    or a grouping by the key afterwards, silently leaves the hot key in one task. Joining on an
+    equivalent key that Spark does not recognise gives the join a partitioning of its own, which
+    rules out both cases: the complement of a bigint key, or else the keys together with their hash.
 
     Nothing is hinted: Spark still broadcasts a side if, and only if, it finds it small enough.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    types, right_types = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
-        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
-            raise TypeError(f"the join key {key!r} must have the same type on both sides")
-    key_hash = F.hash(*keys)
-    return (
-        left.withColumn("_key_hash", key_hash)
-        .join(right.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
-    )
-
-
-@contextmanager
-def repeated_join(
-    rows: DataFrame, key: str, rows_per_salt: int = 1_000_000
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins ``rows`` with a table of one row per ``key``, for use in a loop.
-
-    ``rows`` is shuffled once and cached, so that each iteration moves only the other table. A key
-    with more than ``rows_per_salt`` rows is salted, and its partner row is copied for each salt.
-    Pass stored rows: a lost executor's part of the cache is then rebuilt from files.
-    """
-    hot_keys = materialize(
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1),
-        "hot-keys",
-    )
-    salted = not hot_keys.isEmpty()
-    keys = [key, "_salt"] if salted else [key]
-    salts = F.coalesce("_salts", F.lit(1))
-    if salted:
-        salt = F.pmod(F.xxhash64(*rows.columns), salts)
-        rows = skew_join(rows, hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
-    placed = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    placed = placed.sortWithinPartitions(*keys).persist()
-
-    def join(other: DataFrame) -> DataFrame:
-        if salted:
-            every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-            other = other.join(hot_keys, key, "left").withColumn("_salt", every_salt)
-        return placed.join(other, keys).drop("_salt", "_salts")
-
-    try:
-        yield join
-    finally:
-        placed.unpersist()
+        if types[key] != right_types[key]:
+            raise TypeError(f"the join key {key!r} is {types[key]} and {right_types[key]}")
+    if types[keys[0]] == "bigint":
+        flip = {keys[0]: F.bitwise_not(keys[0])}
+        return left.withColumns(flip).join(right.withColumns(flip), keys, how).withColumns(flip)
+    hashed = {"_key_hash": F.hash(*keys)}
+    joined = left.withColumns(hashed).join(right.withColumns(hashed), [*keys, *hashed], how)
+    return joined.drop(*hashed)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

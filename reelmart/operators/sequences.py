@@ -53,7 +53,7 @@ def as_of_join(
     Both tables name their timestamp ``time``. Among states of equal time the greatest value wins.
     Null keys, times and values never match, and a probe without a match gets null.
     """
-    usable = states.select(*keys, time, value).dropna()
+    usable = states.groupBy(*keys, time).agg(F.max(value).alias(value)).dropna()
     events = stack(
         [usable.withColumn("_probe", F.lit(False)), probes.withColumn("_probe", F.lit(True))]
     ).withColumn("_hour", hour_start(time))

@@ -106,7 +106,8 @@ def similar_sets(
 
     sizes = owners.where(F.col("owner") == F.col("original")).select("owner", "size")
     bands = bands_needed(threshold, min_size, miss_rate)
-    buckets = materialize(_buckets(skew_join(members, sizes, "owner"), bands, chunk_size), "buckets")
+    searched = skew_join(members, sizes, "owner")
+    buckets = materialize(_buckets(searched, bands, chunk_size), "buckets")
     candidates = tiled_pairs(buckets, ["bucket"], "owner").drop("bucket").distinct().toDF("a", "b")
     similar = _verified(candidates, members, sizes, threshold)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.demographics import age_band
 from reelmart.functions.predicates import present
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables
 
 
@@ -16,10 +17,15 @@ def distinct_ids(table: DataFrame, name: str) -> DataFrame:
 
 
 def movie_genres(tables: Tables) -> DataFrame:
-    """Each ``movie_id`` with each distinct ``genre`` name that is linked to it."""
+    """Each ``movie_id`` with each distinct ``genre`` name that is linked to it.
+
+    The result is stored: Spark overestimates the size of a join, and would otherwise shuffle all
+    ratings to meet a table that is often small enough to broadcast.
+    """
     names = tables.genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre"))
     links = tables.genres_movies.where(present("movie_id"))
-    return links.join(names, "genre_id").select("movie_id", "genre").distinct()
+    named = links.join(names, "genre_id").select("movie_id", "genre")
+    return materialize(named.distinct(), "movie-genres")
 
 
 def with_occupation(people: DataFrame, occupations: DataFrame, how: str = "inner") -> DataFrame:

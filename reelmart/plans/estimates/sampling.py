@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.common import movie_genres
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
 from reelmart.sources.warehouse import default_warehouse
 
@@ -20,10 +23,16 @@ def _waiting_time(*identity: Column | str) -> Column:
     return -F.ln(uniform)
 
 
+def genre_populations(ratings: DataFrame, genres: DataFrame) -> DataFrame:
+    """The number of ratings rows in each genre."""
+    per_movie = ratings.groupBy("movie_id").count().join(genres, "movie_id")
+    return materialize(per_movie.groupBy("genre").agg(F.sum("count").alias("population")), "sizes")
+
+
 def sample_per_genre(
     ratings: DataFrame, genres: DataFrame, size: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """``size`` rows of each genre, drawn uniformly without replacement; all if there are fewer.
+    """``size`` rows of each ``genre``, drawn uniformly without replacement, and its ``population``.
 
     Every row runs a race with a random waiting time, and the first to finish are taken. Times come
     from a hash of the row, so neither partitioning nor retries change the sample. Identical rows
@@ -32,34 +41,37 @@ def sample_per_genre(
     row = ["genre", *ratings.columns]
     # The hash skips nulls, so their places are hashed as well.
     identity = [F.lit(seed), *row, *(F.isnull(name) for name in row)]
+    first_copy = F.lit(0).cast("long")
 
     def wait(copy: Column) -> Column:
         return _waiting_time(*identity, copy) / (F.col("count") - copy)
 
-    entrants = skew_join(ratings.groupBy(*ratings.columns).count(), genres, "movie_id")
-    first_copy = F.lit(0).cast("long")
-    leaders = top_per_group(entrants.withColumn("time", wait(first_copy)), ["genre"], ["time"], size)
-    copies = leaders.withColumn(
+    # By the deadline far more than `size` rows have finished: the odds of too few are below 1e-30.
+    expected = size + 12 * math.sqrt(size) + 144
+    share = F.lit(expected) / F.col("population")
+    deadline = F.when(share < 1, -F.log1p(-share)).otherwise(math.inf)
+    entrants = (
+        skew_join(ratings.groupBy(*ratings.columns).count(), genres, "movie_id")
+        .join(genre_populations(ratings, genres), "genre")
+        .withColumn("time", wait(first_copy))
+        .where(F.col("time") <= deadline)
+    )
+    copies = top_per_group(entrants, ["genre"], ["time"], size).withColumn(
         "copy", F.explode(F.sequence(first_copy, F.least("count", F.lit(size)) - 1))
     )
-    finish = F.sum(wait(F.col("copy"))).over(Window.partitionBy("genre", "position").orderBy("copy"))
-    return top_per_group(copies.withColumn("time", finish), ["genre"], ["time"], size).select(*row)
+    so_far = Window.partitionBy("genre", "position").orderBy("copy")
+    finishers = copies.withColumn("time", F.sum(wait(F.col("copy"))).over(so_far))
+    return top_per_group(finishers, ["genre"], ["time"], size).select(*row, "population")
 
 
 @job
 def sampled_genre_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each genre's mean rating from a stored sample that covers rare genres equally."""
     tables = open_tables(spark, data_dir)
-    rated, genres = tables.ratings.where(present("rating")), movie_genres(tables)
-    sample = default_warehouse(spark).replace("genre_sample", sample_per_genre(rated, genres))
-    populations = (
-        rated.groupBy("movie_id")
-        .count()
-        .join(genres, "movie_id")
-        .groupBy("genre")
-        .agg(F.sum("count").alias("population"))
-    )
-    estimates = sample.groupBy("genre").agg(
-        F.count("*").alias("sample_size"), F.avg("rating").alias("avg_estimate")
+    sample = sample_per_genre(tables.ratings.where(present("rating")), movie_genres(tables))
+    return (
+        default_warehouse(spark)
+        .replace("genre_sample", sample)
+        .groupBy("genre", "population")
+        .agg(F.count("*").alias("sample_size"), F.avg("rating").alias("avg_estimate"))
     )
-    return populations.join(estimates, "genre")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.predicates import present
+from reelmart.functions.predicates import is_before, present
 from reelmart.jobs import job
 from reelmart.operators.ordering import Numbering, dense_keys, number_rows
 from reelmart.operators.ranking import top_per_group
@@ -66,10 +66,6 @@ def key_drift(old_build: DataFrame, new_build: DataFrame) -> DataFrame:
     return both.select("new_id", "old_id", "tag", status.alias("status"))
 
 
-def _created_before(day: date) -> Column:
-    return present("created_at") & (F.col("created_at") < F.lit(day).cast("timestamp_ntz"))
-
-
 @job
 def scd0_movies_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply catalogue deliveries to the movie dimension: add new movies, change no known one."""
@@ -87,8 +83,8 @@ def scd0_tags_append(
     """Extend the tag dimension with the texts used from a date on, keeping all earlier keys."""
     tags = open_tables(spark, data_dir).tags
     dimension = scratch_table(spark, "dim_tags")
-    add_tags(dimension, tags.where(_created_before(new_from)), load_no=1)
-    add_tags(dimension, tags.where(~_created_before(new_from)), load_no=2)
+    add_tags(dimension, tags.where(is_before("created_at", new_from)), load_no=1)
+    add_tags(dimension, tags.where(~is_before("created_at", new_from)), load_no=2)
     return dimension.read()
 
 
@@ -98,4 +94,4 @@ def tag_key_drift(
 ) -> DataFrame:
     """Map tag keys from an earlier full rebuild to today's, so old extracts can be repaired."""
     tags = open_tables(spark, data_dir).tags
-    return key_drift(build_tags(tags.where(_created_before(built_on))), build_tags(tags))
+    return key_drift(build_tags(tags.where(is_before("created_at", built_on))), build_tags(tags))

@@ -1,4 +1,4 @@
-"""Adding newly arrived ratings to stored tables instead of rebuilding them."""
+"""Adding newly arrived ratings to a stored fact table instead of rebuilding it."""
 
 from __future__ import annotations
 
@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.ordering import number_few_rows, number_rows
 from reelmart.plans.history.fixed_members import new_members
 from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import fact_columns
 from reelmart.plans.star.rating_grain import selected_ratings
-from reelmart.sources.stored import StoredTable, UpsertTable, scratch_table
+from reelmart.sources.stored import StoredTable, scratch_table
 from reelmart.sources.tables import open_tables
 
 
@@ -52,32 +51,6 @@ class GrowingStar:
         return ratings.join(recent.select(F.col("fact_rating_id").alias("id")), "id", "left_anti")
 
 
-def _first_and_latest(rows: DataFrame) -> DataFrame:
-    ends = rows.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("latest"),
-        F.min(F.struct("first_rated_at", "first_rating")).alias("first"),
-    )
-    return ends.select("user_id", "movie_id", "latest.*", "first.*").select(*rows.columns)
-
-
-class CurrentRatings:
-    """Each user's first and latest rating of each movie, in whatever order ratings arrive."""
-
-    def __init__(self, table: StoredTable):
-        self._table = UpsertTable(table, _first_and_latest)
-
-    def upsert(self, ratings: DataFrame) -> None:
-        """Merge ratings in. An older rating never replaces a newer one."""
-        columns = ("user_id", "movie_id", "rating", "rated_at")
-        complete = ratings.where(present(*columns)).select(*columns)
-        firsts = {"first_rating": F.col("rating"), "first_rated_at": F.col("rated_at")}
-        self._table.upsert(complete.withColumns(firsts))
-
-    def read(self) -> DataFrame:
-        """One row per user and movie."""
-        return self._table.read()
-
-
 @job
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first four fifths of the ratings, then append the rest without renumbering keys."""
@@ -87,14 +60,3 @@ def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     star.load(arrivals.where(in_first_load), load_no=1)
     star.load(arrivals.where(~in_first_load), load_no=2)
     return star.facts.read()
-
-
-@job
-def current_ratings_upsert(spark: SparkSession, data_dir: str, new_from: int = 2024) -> DataFrame:
-    """Store each user's current rating of each movie, then upsert the ratings from a year on."""
-    ratings = open_tables(spark, data_dir).ratings
-    is_new = F.col("rated_at") >= F.lit(f"{new_from}-01-01").cast("timestamp_ntz")
-    current = CurrentRatings(scratch_table(spark, "current_ratings"))
-    current.upsert(ratings.where(~is_new))
-    current.upsert(ratings.where(is_new))
-    return current.read()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.jobs import job
 from reelmart.operators.joins import stack
+from reelmart.plans.ingest.staging import land_export
+from reelmart.session import side_by_side
 from reelmart.sources.csv_feeds import read_records
 from reelmart.sources.landing import delivered_name, feed_paths
 from reelmart.sources.schemas import FEEDS
@@ -32,7 +34,7 @@ def quarantine_landed(warehouse: Warehouse, landing_dir: str, crlf: bool = False
         place = (F.lit(feed).alias("feed"), delivered_name("file").alias("file_name"), "line_no")
         return find_rejects(records.select(*place, "record_text"), feed)
 
-    return warehouse.replace("quarantine", stack(map(rejects_of, FEEDS)))
+    return warehouse.replace("quarantine", stack(side_by_side(spark, rejects_of, FEEDS).values()))
 
 
 @job
@@ -41,3 +43,11 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     records = open_tables(spark, data_dir).landing_records.where(F.col("record_no") != 1)
     rejects = stack(find_rejects(records.where(F.col("feed") == feed), feed) for feed in FEEDS)
     return default_warehouse(spark, "staging").replace("quarantine", rejects)
+
+
+@job
+def landed_rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bad records in each landed file by cause, to report back to whoever sent it."""
+    rejects = quarantine_landed(default_warehouse(spark), land_export(spark, data_dir))
+    causes = rejects.groupBy("feed", "file_name", "reason", "column_name")
+    return causes.agg(F.count("*").alias("rejected"))

@@ -70,7 +70,7 @@ def land_export(spark: SparkSession, data_dir: str, feeds: Iterable[str] = FEEDS
 
 def _load_exported_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     landing_dir = land_export(spark, data_dir, [feed])
-    return load_feed(default_warehouse(spark, "staging"), landing_dir, feed).table
+    return load_feed(default_warehouse(spark), landing_dir, feed).table
 
 
 @job

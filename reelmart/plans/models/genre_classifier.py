@@ -31,7 +31,6 @@ def propose_genres(tags: DataFrame, genres: DataFrame) -> DataFrame:
     texts = materialize(
         tags.where(present("movie_id", "tags")).groupBy("movie_id", "tags").count(), "movie-texts"
     )
-    genres = materialize(genres, "movie-genres")
     terms = texts.groupBy("movie_id", normal_form("tags").alias("term")).agg(
         F.log1p(F.sum("count")).alias("emphasis")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import HIGHEST_STARS, LOWEST_STARS, mean_rating, rating_totals
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
-from reelmart.operators.joins import repeated_join, skew_join, stack
+from reelmart.operators.joins import skew_join, stack
+from reelmart.operators.propagation import Links
 from reelmart.plans.models.holdout import hold_out_latest
 from reelmart.sources.scratch import Iterations
 from reelmart.sources.tables import open_tables
@@ -69,10 +70,9 @@ def fit_offsets(ratings: DataFrame, iterations: int, damping: float) -> OffsetMo
 
     states = Iterations("offsets")
     movies = states.keep(rows.withColumn("offset", F.lit(0.0)).groupBy("movie_id").agg(offset))
-    with repeated_join(rows, "movie_id") as by_movie, repeated_join(rows, "user_id") as by_user:
+    with Links(rows) as links:
         for _ in range(iterations - 1):
-            users = by_movie(movies).groupBy("user_id").agg(offset)
-            movies = states.keep(by_user(users).groupBy("movie_id").agg(offset))
+            movies = states.keep(links.send(links.send(movies, offset), offset))
     users = skew_join(rows, movies, "movie_id").groupBy("user_id").agg(offset)
     return OffsetModel(mean, movies, users)
 

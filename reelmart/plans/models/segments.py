@@ -75,7 +75,7 @@ def _with_distance(assigned: DataFrame, centres: DataFrame) -> DataFrame:
 def segment_users(
     tables: Tables, k: int = 6, min_movies: int = 5, restarts: int = 3
 ) -> Segmentation:
-    """Cluster users with ``min_movies``. All ``k`` segments are used if there are ``k`` profiles."""
+    """Cluster users with ``min_movies``. Given ``k`` different profiles, no segment is empty."""
     genres = sorted(name for (name,) in tables.genres.select("name").dropna().distinct().collect())
     profiles = materialize(_profiles(tables, genres, min_movies), "genre-profiles")
     assigned = _best_k_means(profiles, k, restarts)

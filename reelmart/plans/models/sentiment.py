@@ -29,7 +29,8 @@ def _with_terms(texts: DataFrame) -> DataFrame:
     before = F.slice(F.array_prepend("words", "^"), 1, F.size("words"))
     pairs = F.zip_with(before, "words", lambda first, second: F.concat_ws(" ", first, second))
     terms = F.array_distinct(F.concat(F.array(F.lit(_ANY_TEXT)), "words", pairs))
-    return texts.withColumn("words", words("tag")).withColumn("term", F.explode(terms)).drop("words")
+    split = texts.withColumn("words", words("tag"))
+    return split.select(*texts.columns, F.explode(terms).alias("term"))
 
 
 def label_tags(tags: DataFrame, ratings: DataFrame) -> DataFrame:

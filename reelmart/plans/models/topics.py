@@ -40,7 +40,8 @@ def _weighted_words(tags: DataFrame) -> DataFrame:
         "word-usage",
     )
     all_movies = usage.agg(F.count_distinct("movie_id")).scalar()
-    rarity = usage.groupBy("word").count().withColumn("rarity", F.log1p(all_movies / F.col("count")))
+    spread = usage.groupBy("word").count()
+    rarity = spread.withColumn("rarity", F.log1p(all_movies / F.col("count")))
     weighted = skew_join(usage, rarity, "word").select(
         "movie_id", "word", (F.col("taggers") * F.col("rarity")).alias("weight")
     )

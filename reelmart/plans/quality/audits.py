@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions import wall_clock
 from reelmart.functions.demographics import age_band
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
-from reelmart.operators.joins import skew_join, stack
+from reelmart.operators.constraints import ForeignKey, count_key_violations
+from reelmart.operators.joins import skew_join
 from reelmart.operators.ordering import with_max_before
 from reelmart.operators.profiling import profile_columns
 from reelmart.plans.star.legacy_fact import LegacyJoins
@@ -25,55 +26,16 @@ LATENESS = (
 )
 
 
-def count_key_violations(tables: Tables) -> DataFrame:
-    """Null and surplus rows per primary key, and dangling rows per foreign key.
-
-    All key columns go through one shuffle, in which a foreign key's values meet the ids they refer
-    to, so no join is needed.
-    """
-    # Each key column as (table, column, the table whose ids it holds).
-    keys = [(table, PRIMARY_KEY, table) for table in FEEDS] + [
-        (table, field.name, field.references)
-        for table, fields in FEEDS.items()
+def audit_declared_keys(tables: Tables) -> DataFrame:
+    """Violations of the primary and foreign keys that the eight feeds declare."""
+    references = [
+        ForeignKey(feed, field.name, field.references)
+        for feed, fields in FEEDS.items()
         for field in fields
         if field.references
     ]
-    is_primary = F.col("key_no") < len(FEEDS)
-    values = stack(
-        tables[table].select(
-            F.lit(key_no).alias("key_no"),
-            F.lit(list(FEEDS).index(parent)).alias("parent_no"),
-            F.col(column).alias("value"),
-        )
-        for key_no, (table, column, parent) in enumerate(keys)
-    )
-    tallies = values.groupBy("parent_no", "value").agg(
-        F.count_if(is_primary).alias("holders"),
-        *(
-            F.count_if(F.col("key_no") == key_no).alias(f"references_{key_no}")
-            for key_no in range(len(FEEDS), len(keys))
-        ),
-    )
-
-    def finding(key_no: int, kind: str, applies: Column, rows: Column) -> Column:
-        table, column, _ = keys[key_no]
-        return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(kind).alias("kind"),
-            F.zeroifnull(F.sum(F.when(applies, rows))).alias("violations"),
-        )
-
-    holders, filled = F.col("holders"), present("value")
-    findings = []
-    for key_no in range(len(FEEDS)):
-        own = (F.col("parent_no") == key_no) & (holders > 0)
-        findings.append(finding(key_no, "null_key", own & ~filled, holders))
-        findings.append(finding(key_no, "duplicate_key", own & filled, holders - 1))
-    for key_no in range(len(FEEDS), len(keys)):
-        references = F.col(f"references_{key_no}")
-        findings.append(finding(key_no, "orphan", filled & (holders == 0), references))
-    return tallies.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    staged = {feed: tables[feed] for feed in FEEDS}
+    return count_key_violations(staged, dict.fromkeys(FEEDS, PRIMARY_KEY), references)
 
 
 def trace_fact_joins(tables: Tables) -> DataFrame:
@@ -166,7 +128,7 @@ def measure_lateness(ratings: DataFrame) -> DataFrame:
 @job
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count violations of the declared primary and foreign keys, which loads do not enforce."""
-    return count_key_violations(open_tables(spark, data_dir))
+    return audit_declared_keys(open_tables(spark, data_dir))
 
 
 @job

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import or_zero
+from reelmart.functions.measures import TOTALS, mean_rating, or_zero, rating_totals, summed
 from reelmart.functions.predicates import present
 from reelmart.functions.text import comparable_title, normal_form
 from reelmart.jobs import job
+from reelmart.operators.graphs import connected_components
 from reelmart.operators.joins import skew_join
+from reelmart.plans.common import distinct_ids
 from reelmart.sources.tables import open_tables
 
 
-def find_duplicate_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def _repeated_listings(movies: DataFrame) -> DataFrame:
     """Ids that share a title and year with another id, each with the least such id to keep."""
     # Structs compare nulls as equal, so films without a year still meet.
     film = F.struct(comparable_title("title").alias("match_title"), "release_year")
@@ -28,11 +30,31 @@ def find_duplicate_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(F.min("movie_id").alias("keep_id"), F.count("*").alias("ids"))
         .where(F.col("ids") > 1)
     )
+    return skew_join(listings, repeated, "film")
+
+
+def find_duplicate_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Every listing of a film that has several ids, with the id to keep and its own ratings."""
     counts = ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
-    duplicates = skew_join(skew_join(listings, repeated, "film"), counts, "movie_id", "left")
+    duplicates = skew_join(_repeated_listings(movies), counts, "movie_id", "left")
     return duplicates.select("film.*", "movie_id", "keep_id", or_zero("rating_count"))
 
 
+def pool_duplicate_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per film under its least id. An id with several titles joins all their groups."""
+    same_film = _repeated_listings(movies).select("movie_id", "keep_id")
+    films = connected_components(same_film).toDF("movie_id", "keep_id")
+    totals = ratings.where(present("rating")).groupBy("movie_id").agg(*rating_totals())
+    return (
+        distinct_ids(movies, "movie_id")
+        .join(totals, "movie_id", "left")
+        .join(films, "movie_id", "left")
+        .groupBy(F.coalesce("keep_id", "movie_id").alias("keep_id"))
+        .agg(F.count("*").alias("pooled_ids"), *summed(*TOTALS))
+        .select("keep_id", "pooled_ids", or_zero("rating_count"), mean_rating())
+    )
+
+
 def find_tag_variants(tags: DataFrame) -> DataFrame:
     """Each tag text with the most used text that differs from it only in case or spacing."""
     spellings = (
@@ -57,6 +79,13 @@ def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_duplicate_movies(tables.movies, tables.ratings)
 
 
+@job
+def pooled_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each film one mean rating, pooled over all the ids it is listed under."""
+    tables = open_tables(spark, data_dir)
+    return pool_duplicate_ratings(tables.movies, tables.ratings)
+
+
 @job
 def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each spelling of a tag to the most used one that differs only in case or spacing."""

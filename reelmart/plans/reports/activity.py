@@ -47,9 +47,8 @@ def count_active_users(
             *(F.sum(F.when(days_later < n, F.col("users"))).alias(f"users_{n}d") for n in spans),
         )
     )
-    calendar = events.agg(F.min("active_on").alias("first"), F.max("active_on").alias("last")).select(
-        F.explode(F.sequence("first", "last")).alias("day")
-    )
+    period = events.agg(F.sequence(F.min("active_on"), F.max("active_on")).alias("days"))
+    calendar = period.select(F.explode("days").alias("day"))
     return calendar.join(days, "day", "left").select("day", *map(or_zero, days.columns[1:]))
 
 

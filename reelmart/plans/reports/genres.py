@@ -11,6 +11,7 @@ from reelmart.functions.wall_clock import month_start, year_of
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
 from reelmart.plans.common import movie_genres, user_demographics, with_occupation
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import default_warehouse
 
@@ -33,14 +34,10 @@ def build_cube(ratings: DataFrame, users: DataFrame, genres: DataFrame) -> DataF
         .groupingSets([[*cell, "year"], cell], *cell, "year")
         .agg(F.grouping("year").alias("all_years"), *rating_totals())
     )
+    subsets = ([], ["gender"], ["age_group"], ["gender", "age_group"])
     audiences = (
         user_demographics(users)
-        .groupingSets(
-            [["user_id", *kept] for kept in ([], ["gender"], ["age_group"], ["gender", "age_group"])],
-            "user_id",
-            "gender",
-            "age_group",
-        )
+        .groupingSets([["user_id", *kept] for kept in subsets], "user_id", "gender", "age_group")
         .agg((F.grouping_id() * 4).alias("audience_level"))
     )
     keys = ["level", "gender", "age_group", "genre", "year"]
@@ -83,11 +80,10 @@ def monthly_trend(ratings: DataFrame, genres: DataFrame) -> DataFrame:
 
 def lift_by_occupation(tables: Tables) -> DataFrame:
     """How much more often each occupation rates each genre than if the two were independent."""
-    occupations = with_occupation(tables.users, tables.occupations).select(
-        F.col("id").alias("user_id"), "occupation"
-    )
+    employed = with_occupation(tables.users, tables.occupations).withColumnRenamed("id", "user_id")
+    occupations = materialize(employed.select("user_id", "occupation").distinct(), "occupations")
     cells = (
-        skew_join(tables.ratings.where(present("rating")), occupations.distinct(), "user_id")
+        skew_join(tables.ratings.where(present("rating")), occupations, "user_id")
         .groupBy("occupation", "movie_id")
         .agg(*rating_totals())
         .join(movie_genres(tables), "movie_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import is_disliked, is_liked
@@ -39,20 +39,25 @@ def characteristic_tags(tags: DataFrame, k: int = 5) -> DataFrame:
 def ratings_behind_tags(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each text, the ratings that its users had last given the movie when they tagged it."""
     post = ["user_id", "movie_id"]
-    uses = tags.where(present("tags")).select(
-        *post, F.col("tags").alias("tag"), F.col("created_at").alias("moment")
-    )
-    of_tagged = skew_join(ratings, uses.select(*post).distinct(), post, "left_semi")
-    standing = of_tagged.withColumnRenamed("rated_at", "moment")
+    texts = tags.where(present("tags")).withColumnsRenamed({"tags": "tag", "created_at": "moment"})
+    uses = texts.groupBy(*post, "tag", "moment").agg(F.count("*").alias("uses"))
+    of_tagged = skew_join(ratings, texts.select(*post).distinct(), post, "left_semi")
+    standing = materialize(of_tagged.withColumnRenamed("rated_at", "moment"), "tagged-ratings")
+
+    def uses_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("uses")).otherwise(0))
+
+    matched = uses_where(present("rating"))
+    stars = F.sum(F.col("rating").cast("double") * F.col("uses"))
     return (
         as_of_join(uses, standing, post, "moment", "rating")
         .groupBy("tag")
         .agg(
-            F.count("*").alias("uses"),
-            F.count("rating").alias("matched"),
-            F.count_if(is_liked()).alias("positive"),
-            F.count_if(is_disliked()).alias("negative"),
-            F.avg("rating").alias("avg_rating"),
+            F.sum("uses").alias("uses"),
+            matched.alias("matched"),
+            uses_where(is_liked()).alias("positive"),
+            uses_where(is_disliked()).alias("negative"),
+            F.try_divide(stars, matched).alias("avg_rating"),
         )
     )
 

@@ -126,24 +126,42 @@ def as_one_table(charts: Mapping[str, Chart]) -> DataFrame:
     return stack(rows_of(*chart) for chart in charts.items()).orderBy("chart", "position")
 
 
-def _facts_users_genres(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
-    """Legacy fact rows that carry ``rated_at`` in place of calendar keys, and two dimensions."""
-    tables = open_tables(spark, data_dir)
-    joins = LegacyJoins.from_sources(tables)
-    facts = joins.multiply(joins.tagged_ratings()).withColumnRenamed("user_id", "dim_user_id")
-    return facts, joins.dim_users, build_genres(tables.genres)
+class SourceCharts:
+    """The four fact-based charts straight from the source tables, with no star stored."""
+
+    def __init__(self, tables: Tables):
+        joins = LegacyJoins.from_sources(tables)
+        facts = joins.multiply(joins.tagged_ratings())
+        self._facts = facts.withColumnRenamed("user_id", "dim_user_id")
+        self._users, self._genres = joins.dim_users, build_genres(tables.genres)
+
+    def gender_genre(self) -> Chart:
+        """See :func:`gender_genre_chart`."""
+        return gender_genre_chart(self._facts, self._users, self._genres)
+
+    def genre_age(self) -> Chart:
+        """See :func:`genre_age_chart`."""
+        return genre_age_chart(self._facts, self._users, self._genres)
+
+    def hour(self) -> Chart:
+        """See :func:`hour_chart`."""
+        return hour_chart(_totals(self._facts, hour_of("rated_at").alias("hour")))
+
+    def month(self) -> Chart:
+        """See :func:`month_chart`."""
+        return month_chart(_totals(self._facts, F.month("rated_at").alias("month")))
 
 
 @job
 def count_by_gender_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart how many legacy fact rows each gender has in each genre."""
-    return gender_genre_chart(*_facts_users_genres(spark, data_dir)).ordered()
+    return SourceCharts(open_tables(spark, data_dir)).gender_genre().ordered()
 
 
 @job
 def avg_by_genre_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the mean rating of legacy fact rows by genre and age band."""
-    return genre_age_chart(*_facts_users_genres(spark, data_dir)).ordered()
+    return SourceCharts(open_tables(spark, data_dir)).genre_age().ordered()
 
 
 @job
@@ -156,12 +174,10 @@ def avg_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def activity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the number of legacy fact rows by hour of day."""
-    facts, _, _ = _facts_users_genres(spark, data_dir)
-    return hour_chart(_totals(facts, hour_of("rated_at").alias("hour"))).ordered()
+    return SourceCharts(open_tables(spark, data_dir)).hour().ordered()
 
 
 @job
 def avg_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the mean rating of legacy fact rows by month of the year."""
-    facts, _, _ = _facts_users_genres(spark, data_dir)
-    return month_chart(_totals(facts, F.month("rated_at").alias("month"))).ordered()
+    return SourceCharts(open_tables(spark, data_dir)).month().ordered()

@@ -25,6 +25,7 @@ from reelmart.plans.star.dimensions import (
     build_users,
     with_calendar_keys,
 )
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import default_warehouse
 
@@ -96,7 +97,7 @@ def fact_columns() -> list[Column | str]:
 
 def build_fact(joins: LegacyJoins, times: DataFrame, dates: DataFrame) -> DataFrame:
     """The legacy fact table, with keys from the given time and date dimensions."""
-    keyed = with_calendar_keys(joins.tagged_ratings(), times, dates)
+    keyed = with_calendar_keys(materialize(joins.tagged_ratings(), "tagged-ratings"), times, dates)
     return joins.multiply(keyed).select(*fact_columns(), "dim_genres_id", "dim_tags_id")
 
 

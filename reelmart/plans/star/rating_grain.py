@@ -17,7 +17,7 @@ from reelmart.plans.common import movie_genres
 from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import fact_columns
 from reelmart.sources.export import replace_export
-from reelmart.sources.scratch import scratch_folder
+from reelmart.sources.scratch import materialize, scratch_folder
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import default_warehouse
 
@@ -29,18 +29,24 @@ def _account_rows(tables: Tables) -> DataFrame:
 
 def _one_per_id(ratings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Eligible ratings, with the columns of ``accounts``, which has one row per ``user_id``."""
-    eligible = skew_join(ratings.where(present("id", "rated_at")), accounts, "user_id")
+    complete = ratings.where(present("id", "rated_at"))
+    eligible = skew_join(complete, materialize(accounts, "accounts"), "user_id")
     return greatest_per_key(eligible, ["id"], by=["rated_at", "rating", "user_id", "movie_id"])
 
 
+def _account_ids(tables: Tables) -> DataFrame:
+    return _account_rows(tables).select("user_id").distinct()
+
+
 def selected_ratings(tables: Tables) -> DataFrame:
     """One ratings row per id: the latest among those with a time and a user in the dimension."""
-    return _one_per_id(tables.ratings, _account_rows(tables).select("user_id").distinct())
+    return _one_per_id(tables.ratings, _account_ids(tables))
 
 
-def build_grain_fact(selected: DataFrame, times: DataFrame, dates: DataFrame) -> DataFrame:
-    """Selected ratings as fact rows."""
-    return dimensions.with_calendar_keys(selected, times, dates).select(*fact_columns())
+def build_grain_fact(tables: Tables, times: DataFrame, dates: DataFrame) -> DataFrame:
+    """The selected ratings as fact rows, with keys from the given time and date dimensions."""
+    keyed = dimensions.with_calendar_keys(tables.ratings, times, dates)
+    return _one_per_id(keyed, _account_ids(tables)).select(*fact_columns())
 
 
 def build_genre_bridge(tables: Tables, dim_genres: DataFrame) -> DataFrame:
@@ -52,22 +58,21 @@ def build_genre_bridge(tables: Tables, dim_genres: DataFrame) -> DataFrame:
     )
 
 
-def build_tag_bridge(selected: DataFrame, tags: DataFrame, dim_tags: DataFrame) -> DataFrame:
+def build_tag_bridge(tables: Tables, dim_tags: DataFrame) -> DataFrame:
     """Each selected rating with each distinct text that its user put on the same movie."""
-    posted = tags.select("user_id", "movie_id", F.col("tags").alias("tag"))
+    posted = tables.tags.select("user_id", "movie_id", F.col("tags").alias("tag"))
     keyed = skew_join(posted, dim_tags, "tag").drop("tag").distinct()
-    return skew_join(selected, keyed, ["user_id", "movie_id"]).select(
+    return skew_join(selected_ratings(tables), keyed, ["user_id", "movie_id"]).select(
         F.col("id").alias("fact_rating_id"), "dim_tags_id"
     )
 
 
 def build_rating_grain(tables: Tables, dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The fact table and both bridges by name, with keys from the given dimensions."""
-    selected = selected_ratings(tables)
     return {
-        "rating_grain_fact": build_grain_fact(selected, dims["dim_time"], dims["dim_date"]),
+        "rating_grain_fact": build_grain_fact(tables, dims["dim_time"], dims["dim_date"]),
         "genre_bridge": build_genre_bridge(tables, dims["dim_genres"]),
-        "tag_bridge": build_tag_bridge(selected, tables.tags, dims["dim_tags"]),
+        "tag_bridge": build_tag_bridge(tables, dims["dim_tags"]),
     }
 
 
@@ -141,7 +146,7 @@ def rating_grain_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the fact table with exactly one row per rating."""
     tables = open_tables(spark, data_dir)
     times, dates = dimensions.build_times(tables.ratings), dimensions.build_dates(tables.ratings)
-    fact = build_grain_fact(selected_ratings(tables), times, dates)
+    fact = build_grain_fact(tables, times, dates)
     return default_warehouse(spark).replace("rating_grain_fact", fact)
 
 
@@ -157,8 +162,7 @@ def genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the bridge from ratings to the tags their user put on the same movie."""
     tables = open_tables(spark, data_dir)
-    dim_tags = dimensions.build_tags(tables.tags)
-    bridge = build_tag_bridge(selected_ratings(tables), tables.tags, dim_tags)
+    bridge = build_tag_bridge(tables, dimensions.build_tags(tables.tags))
     return default_warehouse(spark).replace("tag_bridge", bridge)
 
 
@@ -168,6 +172,24 @@ def rating_grain_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_charts(open_tables(spark, data_dir))
 
 
+@job
+def extended_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the extended dimensions, and read each rating's age, minute and true weekday."""
+    tables, warehouse = open_tables(spark, data_dir), default_warehouse(spark, "extended")
+    users = dimensions.build_users(tables.users, tables.occupations, extended=True)
+    users = warehouse.replace("dim_users", users)
+    times = warehouse.replace("dim_time", dimensions.build_times(tables.ratings, extended=True))
+    dates = warehouse.replace("dim_date", dimensions.build_dates(tables.ratings, extended=True))
+    facts = build_grain_fact(tables, times, dates)
+    for attribute in (
+        users.groupBy("dim_user_id").agg(F.max("age").alias("age")),
+        times.select("dim_time_id", "minute"),
+        dates.select("dim_date_id", "weekday"),
+    ):
+        facts = skew_join(facts, attribute, attribute.columns[0])
+    return facts.select("fact_rating_id", "age", "minute", "weekday")
+
+
 @job
 def ratings_wide_export(
     spark: SparkSession, data_dir: str, export_dir: str | None = None

@@ -49,13 +49,13 @@ def manifest(star: Mapping[str, DataFrame]) -> DataFrame:
 @job
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole star from the exported CSV feeds, and return its manifest."""
-    return manifest(rebuild(default_warehouse(spark, "star"), land_export(spark, data_dir)))
+    return manifest(rebuild(default_warehouse(spark, "rebuilt"), land_export(spark, data_dir)))
 
 
 @job
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the exported CSV feeds to the five ordered charts, all from the same build."""
-    star = rebuild(default_warehouse(spark, "star"), land_export(spark, data_dir))
+    star = rebuild(default_warehouse(spark, "dashboard"), land_export(spark, data_dir))
     return as_one_table(charts_of(star))
 
 

@@ -56,11 +56,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def side_by_side(spark: SparkSession, work: Callable[[K], T], keys: Iterable[K]) -> dict[K, T]:
-    """Call ``work(key)`` for all keys at once, so that small Spark jobs fill idle cores.
+    """Call ``work(key)`` for many keys at once, so that small Spark jobs fill idle cores.
 
     Every call has ended, well or badly, before the first error is raised.
     """
-    keys = list(keys)
-    with ThreadPoolExecutor(max_workers=max(len(keys), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=16) as pool:
         calls = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
     return {key: call.result() for key, call in calls.items()}

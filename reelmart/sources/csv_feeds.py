@@ -21,12 +21,16 @@ from reelmart.sources.scratch import materialize
 from reelmart.sources.validation import NULL_MARKER, split_fields, validate
 
 _FILE = "_metadata.file_path"
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+
+
+def _is_odd(number: Column) -> Column:
+    return number.bitwiseAND(1) == 1
 
 
 def _unbalanced(line: Column) -> Column:
     """Whether a line opens or closes a quoted field that spans several lines."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes.bitwiseAND(1) == 1
+    return _is_odd(F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'))))
 
 
 def _without_line_end(text: Column, crlf: bool) -> Column:
@@ -48,60 +52,50 @@ def with_origin(text_source: DataFrame) -> DataFrame:
     )
 
 
-def _with_counts_before(lines: DataFrame) -> DataFrame:
-    """Add how many lines, and how many unbalanced ones, precede each line in its file."""
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's ``line_no`` and ``flip``, which is 1 if it is unbalanced.
+
+    Of its split, also add the number of ``flips`` in it and of those ``carried`` in from before.
+    """
+    flip = _unbalanced(F.col("line")).cast("int")
     # Spark may cut a file differently each time it scans it, so the places are fixed first.
     placed = materialize(
-        lines.withColumns(
-            {
-                "place": F.monotonically_increasing_id(),
-                "flip": _unbalanced(F.col("line")).cast("int"),
-            }
-        ),
-        "csv-lines",
+        lines.withColumns({"place": F.monotonically_increasing_id(), "flip": flip}), "csv-lines"
     )
-    before = (Window.unboundedPreceding, -1)
-    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(*before)
-    earlier_lines = Window.partitionBy("file", "split").orderBy("place").rowsBetween(*before)
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(*_ALL_BEFORE)
     splits = (
         placed.groupBy("file", "split")
-        .agg(F.min("place").alias("start"), F.count("*").alias("size"), F.sum("flip").alias("flip"))
-        .select(
-            "file",
-            "split",
-            (F.zeroifnull(F.sum("size").over(earlier_splits)) - F.col("start")).alias("shift"),
-            F.zeroifnull(F.sum("flip").over(earlier_splits)).alias("carried"),
-        )
-    )
-    flips_in_split = placed.withColumn("flips", F.zeroifnull(F.sum("flip").over(earlier_lines)))
-    return skew_join(flips_in_split, splits, ["file", "split"]).select(
-        "file",
-        "line",
-        "flip",
-        (F.col("place") + F.col("shift")).alias("lines_before"),
-        (F.col("flips") + F.col("carried")).alias("flips_before"),
+        .agg(F.min("place").alias("top"), F.count("*").alias("size"), F.sum("flip").alias("flips"))
+        .withColumn("shift", F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("top"))
+        .withColumn("carried", F.zeroifnull(F.sum("flips").over(earlier)))
     )
+    located = skew_join(placed, splits, ["split", "file"])
+    return located.withColumn("line_no", F.col("place") + F.col("shift"))
 
 
 def join_lines(lines: DataFrame, crlf: bool = False) -> DataFrame:
     """Turn :func:`with_origin` lines into ``file``, ``line_no``, ``record_text``, without headers.
 
     Unbalanced lines come in pairs, the first and last line of a longer record, so counting them
-    tells for every line whether it stands alone and, if not, which record it belongs to.
+    tells for every line whether it stands alone and, if not, which record it belongs to. Only the
+    splits that such records touch are shuffled.
     """
-    counted = _with_counts_before(lines).withColumn("line_no", F.col("lines_before") + 1)
-    stands_alone = (F.col("flip") == 0) & (F.col("flips_before").bitwiseAND(1) == 0)
-    single = counted.where(stands_alone).select("file", "line_no", "line")
+    numbered = _numbered(lines)
+    touched = (F.col("flips") > 0) | _is_odd(F.col("carried"))
+    earlier = Window.partitionBy("file", "split").orderBy("line_no").rowsBetween(*_ALL_BEFORE)
+    opened = F.col("carried") + F.zeroifnull(F.sum("flip").over(earlier))
+    in_long_record = (F.col("flip") == 1) | _is_odd(F.col("opened"))
+    record = F.when(in_long_record, F.shiftright("opened", 1)).otherwise(-F.col("line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    spanning = (
-        counted.where(~stands_alone)
-        .groupBy("file", F.shiftright("flips_before", 1))
+    joined = (
+        numbered.where(touched)
+        .withColumn("opened", opened)
+        .groupBy("file", record)
         .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
-        .select(single.columns)
     )
-    records = single.unionByName(spanning).where(F.col("line_no") > 1)
-    text = _without_line_end(F.col("line"), crlf)
-    return records.select("file", "line_no", text.alias("record_text"))
+    columns = ("file", "line_no", _without_line_end(F.col("line"), crlf).alias("record_text"))
+    records = numbered.where(~touched).select(*columns).union(joined.select(*columns))
+    return records.where(F.col("line_no") > 1)
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], crlf: bool = False) -> DataFrame:

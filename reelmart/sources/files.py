@@ -1,6 +1,6 @@
 """Folder operations through Hadoop's file API, so they work on any storage that Spark can read.
 
-The library deletes nothing but folders that :func:`new_folder` named in this process.
+The library deletes nothing but what :func:`new_folder` and :func:`touch` made in this process.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_own_folders: set[str] = set()
+_own_paths: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,10 +31,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if the path is taken."""
     storage, location = _locate(spark, path)
     storage.create(location, False).close()
+    _own_paths.add(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -51,17 +58,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def new_folder(parent: str, label: str) -> str:
     """A path under ``parent`` that nobody has used, and that this process may later remove."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex[:16]}"
-    _own_folders.add(folder)
+    _own_paths.add(folder)
     return folder
 
 
-def remove_if_own(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that came from :func:`new_folder`; leave any other path alone."""
-    if folder in _own_folders:
-        storage, location = _locate(spark, folder)
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this process made; leave any other path alone."""
+    if path in _own_paths:
+        storage, location = _locate(spark, path)
         storage.delete(location, True)
-        gone = [path for path in tuple(_own_folders) if f"{path}/".startswith(f"{folder}/")]
-        _own_folders.difference_update(gone)
+        gone = [own for own in tuple(_own_paths) if f"{own}/".startswith(f"{path}/")]
+        _own_paths.difference_update(gone)
 
 
 def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

@@ -11,6 +11,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.session import side_by_side
 from reelmart.sources import files
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.scratch import scratch_folder
@@ -81,7 +82,7 @@ def _write_pieces(records: DataFrame, folder: str, records_per_piece: int) -> No
 
 
 def lay_out(
-    records: DataFrame, landing_dir: str | None = None, records_per_piece: int = 2_000_000
+    records: DataFrame, landing_dir: str | None = None, records_per_piece: int = 500_000
 ) -> str:
     """Unpack a record-wise export into CSV files in a landing folder, and return the folder.
 
@@ -97,14 +98,20 @@ def lay_out(
         names = [name for name in files.list_names(spark, folder) if "=" in name]
         return [(unquote(name.partition("=")[2]), f"{folder}/{name}") for name in names]
 
+    def land(piece: tuple[str, str]) -> None:
+        folder, target = piece
+        (part,) = files.list_names(spark, folder)
+        files.move(spark, f"{folder}/{part}", target)
+
     try:
         _write_pieces(records, unpacked, records_per_piece)
-        for feed, feed_folder in partitions(unpacked):
-            for file_name, file_folder in partitions(feed_folder):
-                for piece, piece_folder in partitions(file_folder):
-                    (part,) = files.list_names(spark, piece_folder)
-                    target = f"{landing_dir}/{feed}/{_name_on_disk(file_name, int(piece))}"
-                    files.move(spark, f"{piece_folder}/{part}", target)
+        pieces = (
+            (piece_folder, f"{landing_dir}/{feed}/{_name_on_disk(file_name, int(piece))}")
+            for feed, feed_folder in partitions(unpacked)
+            for file_name, file_folder in partitions(feed_folder)
+            for piece, piece_folder in partitions(file_folder)
+        )
+        side_by_side(spark, land, pieces)
     finally:
         files.remove_if_own(spark, unpacked)
     return landing_dir

@@ -18,7 +18,10 @@ from pyspark.sql.types import StructType
 from reelmart.sources import files
 from reelmart.sources.scratch import scratch_folder, write_and_read
 
-FULL, ADDED = "full", "added"
+# Markers sort by load number and then by kind, so a compaction follows the load that it includes.
+ADDED, FULL = "added", "full"
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 class Commit(NamedTuple):
@@ -68,7 +71,16 @@ class Commits:
         except Exception:
             files.remove_if_own(self.spark, path)
             raise
-        files.touch(self.spark, f"{self.folder}/_commits/{path.rpartition('/')[2]}")
+        files.touch(self.spark, self._marker(path))
+
+    def remove_own_unused(self) -> None:
+        """Delete the superseded writes that this process made."""
+        for path in self.unused_folders():
+            files.remove_if_own(self.spark, self._marker(path))
+            files.remove_if_own(self.spark, path)
+
+    def _marker(self, path: str) -> str:
+        return f"{self.folder}/_commits/{path.rpartition('/')[2]}"
 
 
 class StoredTable:
@@ -105,11 +117,9 @@ class StoredTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*paths)
 
-    def replace(self, rows: DataFrame, load_no: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's contents, and return them as stored."""
-        if self.has_load(load_no):
-            return self.read()
-        with self.commits.write(FULL, load_no) as path:
+        with self.commits.write(FULL) as path:
             stored = write_and_read(rows, path)
         self._schema = rows.schema
         return stored
@@ -122,6 +132,13 @@ class StoredTable:
             rows.write.parquet(path)
         self._schema = rows.schema
 
+    def compact(self, merge: Merge = lambda rows: rows) -> None:
+        """Rewrite all loads as one. Their files stay until the next time, for running queries."""
+        if len(self.commits.current()) > 1:
+            self.commits.remove_own_unused()
+            with self.commits.write(FULL, self.commits.last_load()) as path:
+                merge(self.read()).write.parquet(path)
+
 
 class UpsertTable:
     """A keyed table for which a load costs as much as the load, not as the table.
@@ -131,9 +148,7 @@ class UpsertTable:
     them the merged rows are written out in their place.
     """
 
-    def __init__(
-        self, table: StoredTable, merge: Callable[[DataFrame], DataFrame], max_loads: int = 16
-    ):
+    def __init__(self, table: StoredTable, merge: Merge, max_loads: int = 16):
         self.table = table
         self._merge = merge
         self._max_loads = max_loads
@@ -144,14 +159,9 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, load_no: int | None = None) -> None:
         """Merge ``changes``, which have the table's columns, into the table."""
-        if len(self.table.commits.current()) < self._max_loads:
-            self.table.append(changes, load_no)
-        elif not self.table.has_load(load_no):
-            # Only what the previous rewrite superseded goes: running queries keep their files.
-            outdated = self.table.commits.unused_folders()
-            self.table.replace(self._merge(self.table.read().unionByName(changes)), load_no)
-            for folder in outdated:
-                files.remove_if_own(self.table.spark, folder)
+        self.table.append(changes, load_no)
+        if len(self.table.commits.current()) > self._max_loads:
+            self.table.compact(self._merge)
 
 
 def scratch_table(spark: SparkSession, name: str) -> StoredTable:

@@ -39,13 +39,14 @@ class GenreDashboard:
         self._target = UpsertTable(table, self._add_up)
         profiles = user_demographics(with_occupation(tables.users, tables.occupations))
         self._profiles = materialize(profiles.distinct(), "profiles")
-        self._genres = materialize(movie_genres(tables), "movie-genres")
+        self._genres = movie_genres(tables)
 
     def _add_up(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy(*self.KEYS).agg(*summed(*TOTALS))
 
     def _totals(self, ratings: DataFrame) -> DataFrame:
-        enriched = skew_join(skew_join(ratings, self._profiles, "user_id"), self._genres, "movie_id")
+        per_profile = skew_join(ratings, self._profiles, "user_id")
+        enriched = skew_join(per_profile, self._genres, "movie_id")
         return enriched.groupBy(*self.KEYS).agg(*rating_totals())
 
     def start(self, ratings: DataFrame, every: str | None = None) -> StreamingQuery:

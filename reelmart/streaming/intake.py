@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.jobs import job
+from reelmart.operators.copies import fold_copies
 from reelmart.operators.joins import stack
 from reelmart.plans.ingest.staging import land_export
 from reelmart.sources import files
-from reelmart.sources.csv_feeds import join_lines, with_origin
+from reelmart.sources.csv_feeds import join_lines, read_records, with_origin
 from reelmart.sources.landing import delivered_name
 from reelmart.sources.scratch import materialize, scratch_folder, short_lived
 from reelmart.sources.stored import StoredTable, scratch_table
@@ -34,8 +35,8 @@ def start_feed_load(
 ) -> StreamingQuery:
     """Load each CSV file that lands in ``feed_dir`` once: good rows and bad records apart.
 
-    Both tables keep the file's name. If the job stops between the two writes, the batch is replayed
-    and only the missing one is made.
+    Both tables exist from the start and keep the file's name. If the job stops between the two
+    writes, the batch is replayed and only the missing one is made.
     """
     spark = staging.spark
 
@@ -50,6 +51,9 @@ def start_feed_load(
         with short_lived(spark):
             store(join_lines(lines, crlf), load_no)
 
+    files.make_folder(spark, feed_dir)
+    if not quarantine.exists():
+        store(read_records(spark, []), load_no=0)
     reader = spark.readStream.options(
         maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_FILE_AGE
     )
@@ -71,9 +75,10 @@ def report_by_file(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
-def start_deduplication(ratings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_deduplication(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct row once, however long after the first a copy arrives."""
-    return append_to_folder(ratings.dropDuplicates(), folder, every)
+    thinned = fold_copies(rows, "copies").drop("copies")
+    return append_to_folder(thinned.dropDuplicates(), folder, every)
 
 
 @job
@@ -81,8 +86,6 @@ def stream_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ratings files as they land, stopping and resuming half-way; report on each file."""
     waiting = f"{land_export(spark, data_dir, ['ratings'])}/ratings"
     feed_dir = scratch_folder(spark, "landed-ratings")
-    # An empty first file brings both tables into being even if nothing else lands.
-    files.touch(spark, f"{feed_dir}/+0")
     staging, quarantine = scratch_table(spark, "staging"), scratch_table(spark, "quarantine")
     names = files.list_names(spark, waiting)
     for delivery in (names[: len(names) // 2], names[len(names) // 2 :]):

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import MINUTE, epoch_micros, whole_units
 from reelmart.jobs import job
+from reelmart.operators.copies import fold_copies, unfold_copies
 from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.tables import open_tables
 from reelmart.streaming.replay import replay
@@ -24,22 +25,24 @@ def match_tags(tags: DataFrame, ratings: DataFrame, within_minutes: int = 60) ->
     """
     post, tolerance = ["user_id", "movie_id"], within_minutes * MINUTE
     earliest_slot = whole_units(epoch_micros("created_at") - tolerance, 2 * tolerance)
-    tagged = tags.where(present(*post, "created_at")).select(
+    tagged = fold_copies(tags.where(present(*post, "created_at")), "tag_copies").select(
         *post,
         F.col("id").alias("tag_id"),
         F.col("tags").alias("tag"),
         "created_at",
+        "tag_copies",
         F.explode(F.array(earliest_slot, earliest_slot + 1)).alias("slot"),
     )
-    rated = ratings.where(present(*post, "rated_at")).withColumn(
-        "slot", whole_units(epoch_micros("rated_at"), 2 * tolerance)
+    rated = (
+        fold_copies(ratings.where(present(*post, "rated_at")), "rating_copies")
+        .withColumnRenamed("id", "rating_id")
+        .withColumn("slot", whole_units(epoch_micros("rated_at"), 2 * tolerance))
     )
     apart = F.abs(F.col("created_at") - F.col("rated_at"))
-    return (
-        tagged.join(rated.withColumnRenamed("id", "rating_id"), [*post, "slot"])
-        .where(apart <= F.make_dt_interval(mins=F.lit(within_minutes)))
-        .select("tag_id", "rating_id", *post, "tag", "rating", "created_at", "rated_at")
-    )
+    near = apart <= F.make_dt_interval(mins=F.lit(within_minutes))
+    pairs = tagged.join(rated, [*post, "slot"]).where(near)
+    unfolded = unfold_copies(unfold_copies(pairs, "tag_copies"), "rating_copies")
+    return unfolded.select("tag_id", "rating_id", *post, "tag", "rating", "created_at", "rated_at")
 
 
 def start_tag_matching(

@@ -1,4 +1,4 @@
-"""Exactly-once sinks. A query's checkpoint lies inside its target, so neither outlives the other."""
+"""Exactly-once sinks. A checkpoint lies inside its target, so neither outlives the other."""
 
 from __future__ import annotations
 

@@ -53,13 +53,31 @@ def start_busy_movies(
     min_ratings: int = 10,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep every run of ``days`` calendar days in which a movie got ``min_ratings``."""
+    """Keep every run of ``days`` calendar days in which a movie got ``min_ratings``.
+
+    One state row holds all of a movie's windows that begin in the same period of ``days`` days. A
+    rating then updates at most two state rows, where a sliding ``window`` would update ``days``.
+    """
+    day_no, period = F.unix_date(date_of("rated_at")), F.col("period")
+    periods = F.sequence(F.floor((day_no - (days - 1)) / days), F.floor(day_no / days))
+
+    def window(offset: int) -> Column:
+        rating = F.when(F.col("into_period").between(offset, offset + days - 1), F.col("rating"))
+        return F.struct(
+            F.date_from_unix_date((period * days + offset).cast("int")).alias("first_day"),
+            F.count(rating).alias("rating_count"),
+            F.avg(rating).alias("avg_rating"),
+        )
+
     windows = (
         ratings.where(present("movie_id", "rating", "rated_at"))
-        .groupBy(F.window("rated_at", f"{days} days", "1 day"), "movie_id")
-        .agg(*_measures())
+        .withColumn("period", F.explode(periods))
+        .withColumn("into_period", day_no - period * days)
+        .groupBy("movie_id", "period")
+        .agg(F.array(*map(window, range(days))).alias("windows"))
+        .select("movie_id", F.inline("windows"))
         .where(F.col("rating_count") >= min_ratings)
-        .select(date_of("window.start").alias("first_day"), "movie_id", *_MEASURES)
+        .select("first_day", "movie_id", *_MEASURES)
     )
     return upsert_into(windows, summary_table(table), every=every)
 
@@ -67,14 +85,14 @@ def start_busy_movies(
 @job
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts and mean ratings per clock hour as ratings stream in."""
-    table = scratch_table(spark, "hourly_activity")
-    replay(lambda stream: start_hourly_activity(stream, table), open_tables(spark, data_dir).ratings)
+    ratings, table = open_tables(spark, data_dir).ratings, scratch_table(spark, "hourly_activity")
+    replay(lambda stream: start_hourly_activity(stream, table), ratings)
     return summary_table(table).read()
 
 
 @job
 def stream_busy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a sliding week of streamed ratings for movies that are drawing attention."""
-    table = scratch_table(spark, "busy_movies")
-    replay(lambda stream: start_busy_movies(stream, table), open_tables(spark, data_dir).ratings)
+    ratings, table = open_tables(spark, data_dir).ratings, scratch_table(spark, "busy_movies")
+    replay(lambda stream: start_busy_movies(stream, table), ratings)
     return summary_table(table).read()

@@ -13,7 +13,10 @@ USER_IDS = [*range(1, 56), 0, -5, LARGEST, LEAST]
 MOVIE_IDS = [*range(1, 22), 0, -10, LARGEST]
 AGES = [-1, 0, 17, 18, 24, 25, 34, 35, 44, 45, 54, 55, 130, LARGEST]
 GENDERS = ["F", "F", "F", "M", "M", "M", "f", "", " ", "é"]
-ZIP_CODES = ["01001", " 01002 ", "90210-1234", "90210-12", "9021", "", "K1A 0B1", "12345\n", "١٢٣٤٥"]
+ZIP_CODES = [
+    *("01001", " 01002 ", "90210-1234"),
+    *("90210-12", "9021", "", "K1A 0B1", "12345\n", "١٢٣٤٥"),
+]
 TITLES = ["Kiln, The", "the  KILN", " The Kiln\t", "Owl, An", "an owl", "Été, A", ", the", "", " "]
 YEARS = ["1999", "1999", "2030", "199?", "98", "", "0000"]
 TEXTS = [
@@ -37,7 +40,10 @@ DELAYS = [
 DAYS = [date(2022, 1, 1), date(2022, 6, 1), date(2022, 12, 31), date(2023, 1, 1), date(2024, 2, 29)]
 
 # Deliberately damaged CSV fields.
-BAD_FIELDS = ['""', "x", " 1", "3.5", "-0.5", "1e3", "9" * 20, "2020", '"1\n2"', '"\\N"', "2023-02-29"]
+BAD_FIELDS = [
+    *("x", " 1", "3.5", "-0.5", "1e3", "9" * 20, "2020", "2023-02-29"),
+    *('""', '"1\n2"', '"\\N"'),
+]
 
 
 def _rows(chance: random.Random, count: int, *columns) -> list[tuple]:
@@ -78,10 +84,11 @@ def as_landing_records(tables: dict[str, list[tuple]], damage: float = 0.0) -> l
 
 
 def odd_site(seed: int = 1) -> dict[str, list[tuple]]:
-    """Rows for every source table. One user and one movie each hold about a third of the ratings."""
+    """Rows for every source table. One user and one movie each hold a third of the ratings."""
     chance = random.Random(seed)
     raters = USER_IDS + [7] * 30 + [999]
     rated = MOVIE_IDS + [3] * 12 + [888]
+    tagged = MOVIE_IDS[:9] + [3] * 4
     jobs = [0, 1, 2, 3, 3, 99]
     stars = [5, 5, 5, 5, 4, 4, 4, 4, 3, 2, 1, 0, -1, 10]
 
@@ -99,7 +106,7 @@ def odd_site(seed: int = 1) -> dict[str, list[tuple]]:
         "movies": _rows(chance, 50, MOVIE_IDS + [777], TITLES, YEARS),
         "genres_movies": _rows(chance, 50, id_with_repeats, rated, [0, 1, 2, 3, 4, 9, 50]),
         "ratings": _rows(chance, 3500, id_with_repeats, raters, rated, stars, moment),
-        "tags": _rows(chance, 400, id_with_repeats, raters[:11], rated[:9] + [3] * 4, TEXTS, moment),
+        "tags": _rows(chance, 400, id_with_repeats, raters[:11], tagged, TEXTS, moment),
         "user_snapshots": [
             (*row, chance.choice(DAYS), chance.choice(DAYS))
             for row in _rows(chance, 300, raters, AGES[3:7], GENDERS, jobs, ZIP_CODES)

@@ -58,7 +58,8 @@ def test_gap_quantiles_are_close_in_rank(spark, data_dir):
 def test_frequent_tags_are_found_with_their_counts(spark, data_dir):
     statement = """
         SELECT tags, count(*) AS uses, (SELECT count(tags) FROM tags) AS total
-        FROM tags WHERE tags IS NOT NULL GROUP BY tags HAVING uses * 200 >= (SELECT count(tags) FROM tags)"""
+        FROM tags WHERE tags IS NOT NULL GROUP BY tags
+        HAVING uses * 200 >= (SELECT count(tags) FROM tags)"""
     assert_same_rows(approx_frequent_tags(spark, data_dir), query(data_dir, statement))
 
 

@@ -192,7 +192,8 @@ def test_held_out_genres_do_not_move_proposals(spark, tmp_path):
 
 
 def test_forecast_beats_the_mean(spark, medium_data):
-    counts = {hour: n for hour, n, _ in query(medium_data, equivalent_sql("stream_hourly_activity"))}
+    activity = query(medium_data, equivalent_sql("stream_hourly_activity"))
+    counts = {hour: count for hour, count, _ in activity}
     end = max(counts).replace(hour=0) + timedelta(days=1)
     hours = [end - timedelta(hours=back) for back in range(364 * 24, 0, -1)]
     earlier_hours = (hours[0] - min(counts).replace(hour=0)) / timedelta(hours=1)

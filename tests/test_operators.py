@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.cooccurrence import Baskets, tiled_pairs
 from reelmart.operators.graphs import bipartite_core, connected_components, page_rank
-from reelmart.operators.joins import repeated_join, skew_join
+from reelmart.operators.joins import skew_join
 from reelmart.operators.ordering import dense_keys, with_max_before
+from reelmart.operators.propagation import Links
 from reelmart.operators.ranking import greatest_per_key, top_per_group
 from reelmart.operators.sequences import as_of_join, consecutive_pairs
 from reelmart.operators.similar_sets import bands_needed, similar_sets
@@ -44,7 +45,7 @@ def members_of(sets: dict) -> list[tuple]:
 
 
 def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(spark):
-    facts = spark.range(0, 300_000, numPartitions=8).selectExpr("id", "if(id & 3 > 0, 0, id) AS key")
+    facts = spark.range(0, 300_000, 1, 8).selectExpr("id", "if(id & 3 > 0, 0, id) AS key")
     grouped = spark.range(1000).groupBy(F.col("id").alias("key")).count()
 
     def plan_after(join) -> str:
@@ -73,12 +74,16 @@ def test_skew_join_refuses_keys_that_hash_differently(spark):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
 
 
-def test_repeated_join_salts_a_hot_key(spark):
-    rows = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id")
-    other = spark.range(2500).selectExpr("id AS key", "-id AS value")
-    with repeated_join(rows, "key", rows_per_salt=50) as join:
-        assert_same_rows(join(other), rows_of(rows.join(other, "key")))
-        assert largest_share(join(other)) < 0.3
+@pytest.mark.parametrize("max_broadcast_values", [0, 10_000])
+@pytest.mark.parametrize("per_task", [50, 10_000])
+def test_links_give_the_same_sums_salted_or_broadcast(spark, per_task, max_broadcast_values):
+    rows = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS a", "id DIV 1500 AS b")
+    values, total = spark.range(2500).selectExpr("id AS a", "id + 1 AS value"), F.sum("value")
+    with Links(rows, per_task, max_broadcast_values) as links:
+        sums = links.send(values, total)
+        assert_same_rows(sums, rows_of(rows.join(values, "a").groupBy("b").agg(total)))
+        assert ("BroadcastHashJoin" in physical_plan(sums)) == bool(max_broadcast_values)
+        assert ("_salt" in physical_plan(sums)) == (per_task == 50)
 
 
 def test_top_per_group_limits_before_the_shuffle(spark):
@@ -204,7 +209,8 @@ def test_best_unseen_looks_as_deep_as_needed(spark, chance):
     seen = {1: [i for g, i, _ in ranked if g == "a"][:45], 2: range(58), 3: range(99), 4: [7, 500]}
     expected = []
     for member, group in members.items():
-        fresh = [offer for offer in ranked if offer[0] == group and offer[1] not in seen.get(member, [])]
+        known = seen.get(member, [])
+        fresh = [offer for offer in ranked if offer[0] == group and offer[1] not in known]
         expected += [(member, *offer[1:], at) for at, offer in enumerate(fresh[:3], start=1)]
     best = best_unseen(
         frame(spark, "group item score", offers),

@@ -65,7 +65,8 @@ def test_upserts_are_folded_into_few_folders(spark, tmp_path):
         counts.upsert(spark.range(2).selectExpr("id", "1L AS n"), load_no)
     assert_same_rows(counts.read(), [(0, 5), (1, 5)])
     assert len(table.commits.current()) == 1
-    assert len(table.commits.unused_folders()) == 2
+    superseded = [Path(path).name.split("-")[:2] for path in table.commits.unused_folders()]
+    assert [(int(no), kind) for no, kind in superseded] == [(3, "full"), (4, "added"), (5, "added")]
 
 
 def test_only_own_folders_are_removed(spark, tmp_path):

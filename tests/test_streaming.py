@@ -57,8 +57,9 @@ def run_with_a_replay(start, ratings: Feed, folder: Path) -> None:
 
 
 def test_a_replayed_batch_is_not_counted_twice_in_state(spark, tmp_path, ratings):
-    table = StoredTable(spark, str(tmp_path / "out"))
-    run_with_a_replay(lambda: start_hourly_activity(ratings.stream, table), ratings, tmp_path / "out")
+    folder = tmp_path / "out"
+    table = StoredTable(spark, str(folder))
+    run_with_a_replay(lambda: start_hourly_activity(ratings.stream, table), ratings, folder)
     expected = [(datetime(2024, 3, 10, 2), 3, 14 / 3), (datetime(2019, 1, 1), 1, 2.0)]
     assert_same_rows(summary_table(table).read(), expected)
 
