@@ -20,8 +20,8 @@ from reelmart.sources.scratch import materialize
 SKETCH_ITEMS = 3
 
 
-def fingerprint(item: str) -> Column:
-    """An aggregate over distinct items: 128 bits and the size, equal exactly for equal sets."""
+def _fingerprint(item: str) -> Column:
+    """An aggregate over distinct items: their number and 128 bits that identify the set."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), item)).alias(f"half_{seed}") for seed in (1, 2))
     return F.struct(F.count("*").alias("size"), *halves)
 
@@ -80,44 +80,57 @@ def _verified(
     )
 
 
-def similar_sets(
-    rows: DataFrame,
-    owner: str,
-    item: str,
-    threshold: float,
-    min_size: int,
-    miss_rate: float = 0.01,
-    chunk_size: int = 1024,
-) -> DataFrame:
-    """Owners ``a < b`` with ``shared`` items and a Jaccard ``similarity`` of ``threshold`` or more.
+class SimilarSets:
+    """The sets of at least ``min_size`` items whose Jaccard similarity reaches ``threshold``.
 
-    Only sets of at least ``min_size`` items take part. All values are exact. A pair is missed with
-    probability at most ``miss_rate``, and never if its sets are equal: copies of a set are searched
-    for as one, and put back at the end.
+    All reported values are exact. A pair is missed with probability at most ``miss_rate``, and
+    never if its sets are equal: the copies of a set are searched for as one.
     """
-    placed = rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna()
-    members = materialize(placed.distinct(), "sets")
-    prints = members.groupBy("owner").agg(fingerprint("item").alias("print"))
-    prints = prints.where(F.col("print.size") >= min_size)
-    originals = prints.groupBy("print").agg(F.min("owner").alias("original"))
-    owners = materialize(
-        skew_join(prints, originals, "print").select("owner", "original", "print.size"), "owners"
-    )
-
-    sizes = owners.where(F.col("owner") == F.col("original")).select("owner", "size")
-    bands = bands_needed(threshold, min_size, miss_rate)
-    searched = skew_join(members, sizes, "owner")
-    buckets = materialize(_buckets(searched, bands, chunk_size), "buckets")
-    candidates = tiled_pairs(buckets, ["bucket"], "owner").drop("bucket").distinct().toDF("a", "b")
-    similar = _verified(candidates, members, sizes, threshold)
 
-    for side in "ab":
-        copies = owners.select(F.col("original").alias(side), F.col("owner").alias(f"copy_{side}"))
-        similar = skew_join(similar, copies, side)
-    unequal = similar.select(
-        F.least("copy_a", "copy_b"), F.greatest("copy_a", "copy_b"), "shared", "similarity"
-    )
-    equal = tiled_pairs(owners, ["original", "size"], "owner").select(
-        "item_1", "item_2", "size", F.lit(1.0)
-    )
-    return unequal.union(equal).toDF("a", "b", "shared", "similarity")
+    def __init__(
+        self,
+        rows: DataFrame,
+        owner: str,
+        item: str,
+        threshold: float,
+        min_size: int,
+        miss_rate: float = 0.01,
+        chunk_size: int = 1024,
+    ):
+        """``rows`` puts an ``item`` in an ``owner``'s set. Repeats and nulls are ignored."""
+        placed = rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna()
+        members = materialize(placed.distinct(), "sets")
+        prints = members.groupBy("owner").agg(_fingerprint("item").alias("print"))
+        prints = prints.where(F.col("print.size") >= min_size)
+        originals = prints.groupBy("print").agg(F.min("owner").alias("original"))
+        owners = skew_join(prints, originals, "print").select("owner", "original", "print.size")
+        self._owners = materialize(owners, "owners")
+
+        sizes = self._owners.where(F.col("owner") == F.col("original")).select("owner", "size")
+        bands = bands_needed(threshold, min_size, miss_rate)
+        searched = skew_join(members, sizes, "owner")
+        buckets = materialize(_buckets(searched, bands, chunk_size), "buckets")
+        candidates = tiled_pairs(buckets, ["bucket"], "owner").drop("bucket").distinct()
+        self._similar_originals = _verified(candidates.toDF("a", "b"), members, sizes, threshold)
+
+    def pairs(self) -> DataFrame:
+        """Owners ``a < b`` with their number of ``shared`` items and their ``similarity``."""
+        similar = self._similar_originals
+        for side in "ab":
+            copies = self._owners.select("original", "owner").toDF(side, f"copy_{side}")
+            similar = skew_join(similar, copies, side)
+        unequal = similar.select(
+            F.least("copy_a", "copy_b"), F.greatest("copy_a", "copy_b"), "shared", "similarity"
+        )
+        equal = tiled_pairs(self._owners, ["original", "size"], "owner").select(
+            "item_1", "item_2", "size", F.lit(1.0)
+        )
+        return unequal.union(equal).toDF("a", "b", "shared", "similarity")
+
+    def closest(self) -> DataFrame:
+        """Each ``owner`` of a pair with its greatest ``similarity``. Copies are never paired up."""
+        unequal = self._similar_originals.select(F.explode(F.array("a", "b")), "similarity")
+        copied = self._owners.where(F.col("owner") != F.col("original"))
+        matches = unequal.union(copied.select("original", F.lit(1.0))).toDF("original", "value")
+        greatest = matches.groupBy("original").agg(F.max("value").alias("similarity"))
+        return skew_join(self._owners, greatest, "original").select("owner", "similarity")

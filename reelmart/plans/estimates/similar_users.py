@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.jobs import job
-from reelmart.operators.similar_sets import similar_sets
+from reelmart.operators.similar_sets import SimilarSets
 from reelmart.sources.tables import open_tables
 
 
@@ -13,7 +13,7 @@ def find_similar_users(
     ratings: DataFrame, min_similarity: float = 0.5, min_movies: int = 10
 ) -> DataFrame:
     """Pairs of users by the exact Jaccard similarity of their lists; under 1% are missed."""
-    pairs = similar_sets(ratings, "user_id", "movie_id", min_similarity, min_movies)
+    pairs = SimilarSets(ratings, "user_id", "movie_id", min_similarity, min_movies).pairs()
     return pairs.toDF("user_a", "user_b", "shared_movies", "similarity")
 
 

@@ -13,6 +13,7 @@ from reelmart.plans.history.fixed_members import new_members
 from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import fact_columns
 from reelmart.plans.star.rating_grain import selected_ratings
+from reelmart.sources.scratch import materialize
 from reelmart.sources.stored import StoredTable, scratch_table
 from reelmart.sources.tables import open_tables
 
@@ -48,7 +49,8 @@ class GrowingStar:
         # Ids rise with arrival, so this bound lets Parquet skip nearly all stored row groups.
         (lowest,) = ratings.agg(F.min("id")).first()
         recent = self.facts.read().where(F.col("fact_rating_id") >= F.lit(lowest))
-        return ratings.join(recent.select(F.col("fact_rating_id").alias("id")), "id", "left_anti")
+        known = recent.select(F.col("fact_rating_id").alias("id"))
+        return materialize(ratings.join(known, "id", "left_anti"), "new-ratings")
 
 
 @job

@@ -14,6 +14,7 @@ from reelmart.session import side_by_side
 from reelmart.sources.csv_feeds import read_feed
 from reelmart.sources.landing import count_files, feed_paths, lay_out
 from reelmart.sources.schemas import FEEDS
+from reelmart.sources.scratch import short_lived
 from reelmart.sources.tables import open_tables
 from reelmart.sources.validation import accepted
 from reelmart.sources.warehouse import Warehouse, default_warehouse
@@ -33,10 +34,10 @@ def load_feed(warehouse: Warehouse, landing_dir: str, feed: str, crlf: bool = Fa
     """Replace the feed's staging table with its good records, carrying on past bad ones."""
     spark = warehouse.spark
     paths = feed_paths(spark, landing_dir, feed)
-    validated = read_feed(spark, paths, feed, crlf)
-    seen = Observation()
-    watched = validated.observe(seen, F.count("*").alias("all"), F.count("reason").alias("bad"))
-    table = warehouse.stage(feed, accepted(watched, feed))
+    seen, counts = Observation(), (F.count("*").alias("all"), F.count("reason").alias("bad"))
+    with short_lived(spark):
+        validated = read_feed(spark, paths, feed, crlf).observe(seen, *counts)
+        table = warehouse.stage(feed, accepted(validated, feed))
     return FeedLoad(table, count_files(spark, paths), seen.get["all"], seen.get["bad"])
 
 

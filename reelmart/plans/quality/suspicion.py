@@ -7,7 +7,7 @@ was flagged:
 * ``uniform``: how much of its ratings, beyond two thirds, are one and the same value.
 * ``contrary``: the share of its ratings that lie two stars or more from the movie's mean.
 * ``campaign``: the share of its ratings that push an extreme on a one-sided burst day.
-* ``cloned``: 1 if another account has exactly the same long list of movies.
+* ``cloned``: how nearly its long list of movies equals another account's, if very nearly.
 * ``unregistered``: 1 if there is no such user.
 """
 
@@ -23,8 +23,8 @@ from reelmart.functions.measures import HIGHEST_STARS, LOWEST_STARS
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
-from reelmart.operators.similar_sets import fingerprint
-from reelmart.plans.common import distinct_ids, seen_movies
+from reelmart.operators.similar_sets import SimilarSets
+from reelmart.plans.common import distinct_ids
 from reelmart.plans.quality.bursts import find_bursts
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
@@ -41,7 +41,7 @@ SIGNAL_WEIGHTS = {
 FLAGGED_FROM = 0.5
 
 RAPID_PER_MINUTE = 10
-CLONE_MIN_MOVIES = 10
+CLONE_MIN_MOVIES, CLONE_MIN_SIMILARITY = 10, 0.8
 # Shares are taken as if the account had this many more ordinary ratings.
 BENEFIT_OF_DOUBT = 1
 
@@ -97,10 +97,8 @@ def _behaviour(ratings: DataFrame) -> DataFrame:
 
 
 def _cloned_accounts(ratings: DataFrame) -> DataFrame:
-    lists = seen_movies(ratings).groupBy("user_id").agg(fingerprint("movie_id").alias("list"))
-    long_lists = lists.where(F.col("list.size") >= CLONE_MIN_MOVIES)
-    shared = long_lists.groupBy("list").count().where(F.col("count") > 1)
-    return skew_join(long_lists, shared, "list").select("user_id", F.lit(1.0).alias("cloned"))
+    lists = SimilarSets(ratings, "user_id", "movie_id", CLONE_MIN_SIMILARITY, CLONE_MIN_MOVIES)
+    return lists.closest().toDF("user_id", "cloned")
 
 
 def score_accounts(ratings: DataFrame, users: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from reelmart.plans.star.legacy_fact import LegacyJoins, build_fact
 from reelmart.plans.star.rating_grain import build_rating_grain
 from reelmart.session import side_by_side
 from reelmart.sources import files
-from reelmart.sources.scratch import write_and_read
+from reelmart.sources.scratch import short_lived, write_and_read
 from reelmart.sources.stored import FULL, Commits
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import Warehouse, default_warehouse
@@ -59,7 +59,7 @@ def publish_star(
     """
     spark = warehouse.spark
     earlier = _stored_tables(warehouse)
-    with _builds(warehouse).write(FULL) as folder:
+    with short_lived(spark), _builds(warehouse).write(FULL) as folder:
 
         def store(name: str, rows: DataFrame) -> DataFrame:
             return write_and_read(rows, f"{folder}/{name}")

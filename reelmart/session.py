@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     # Joins rely on adaptive execution to measure sides before broadcasting and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A rebuild alone compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -61,5 +64,8 @@ def side_by_side(spark: SparkSession, work: Callable[[K], T], keys: Iterable[K])
     Every call has ended, well or badly, before the first error is raised.
     """
     with ThreadPoolExecutor(max_workers=16) as pool:
-        calls = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
+        calls = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), key)
+            for key in keys
+        }
     return {key: call.result() for key, call in calls.items()}

@@ -23,14 +23,22 @@ from reelmart.sources.validation import NULL_MARKER, split_fields, validate
 _FILE = "_metadata.file_path"
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
+# What Spark's CSV reader takes: a whole record, properly quoted, not blank, without CR or NUL.
+_PLAIN_RECORD = r'^(?![\x00-\x20]*+\z)(?:(?:"(?:[^"\r\x00]++|"")*+"|[^,"\r\x00]*+)(?:,|\z))++\z'
+_READER_MAX_COLUMNS = 20_480
+
 
 def _is_odd(number: Column) -> Column:
     return number.bitwiseAND(1) == 1
 
 
 def _unbalanced(line: Column) -> Column:
-    """Whether a line opens or closes a quoted field that spans several lines."""
-    return _is_odd(F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'))))
+    """Whether a line opens or closes a quoted field that spans several lines.
+
+    A stray quote in the middle of a field, as in ``5" disk``, can do neither.
+    """
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return _is_odd(quotes) & line.rlike(r'(?:^|,)"|"(?:,|\r?\z)')
 
 
 def _without_line_end(text: Column, crlf: bool) -> Column:
@@ -39,8 +47,8 @@ def _without_line_end(text: Column, crlf: bool) -> Column:
 
 
 def _defeats_csv_reader(line: Column) -> Column:
-    blank = line.rlike(r"^[\x00-\x20]*\z")
-    return _unbalanced(line) | line.contains(f'"{NULL_MARKER}"') | line.contains("\r") | blank
+    too_wide = F.octet_length(line) >= _READER_MAX_COLUMNS
+    return too_wide | ~line.rlike(_PLAIN_RECORD) | line.contains(f'"{NULL_MARKER}"')
 
 
 def with_origin(text_source: DataFrame) -> DataFrame:
@@ -55,7 +63,8 @@ def with_origin(text_source: DataFrame) -> DataFrame:
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add each line's ``line_no`` and ``flip``, which is 1 if it is unbalanced.
 
-    Of its split, also add the number of ``flips`` in it and of those ``carried`` in from before.
+    Also add how many such lines there are in its split (``flips``), in the splits before that
+    (``carried``) and in the whole file (``in_file``).
     """
     flip = _unbalanced(F.col("line")).cast("int")
     # Spark may cut a file differently each time it scans it, so the places are fixed first.
@@ -68,6 +77,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("top"), F.count("*").alias("size"), F.sum("flip").alias("flips"))
         .withColumn("shift", F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("top"))
         .withColumn("carried", F.zeroifnull(F.sum("flips").over(earlier)))
+        .withColumn("in_file", F.sum("flips").over(Window.partitionBy("file")))
     )
     located = skew_join(placed, splits, ["split", "file"])
     return located.withColumn("line_no", F.col("place") + F.col("shift"))
@@ -78,14 +88,17 @@ def join_lines(lines: DataFrame, crlf: bool = False) -> DataFrame:
 
     Unbalanced lines come in pairs, the first and last line of a longer record, so counting them
     tells for every line whether it stands alone and, if not, which record it belongs to. Only the
-    splits that such records touch are shuffled.
+    splits that such records touch are shuffled. A quote that is never closed does not swallow the
+    rest of the file: those lines stand alone.
     """
     numbered = _numbered(lines)
     touched = (F.col("flips") > 0) | _is_odd(F.col("carried"))
     earlier = Window.partitionBy("file", "split").orderBy("line_no").rowsBetween(*_ALL_BEFORE)
     opened = F.col("carried") + F.zeroifnull(F.sum("flip").over(earlier))
     in_long_record = (F.col("flip") == 1) | _is_odd(F.col("opened"))
-    record = F.when(in_long_record, F.shiftright("opened", 1)).otherwise(-F.col("line_no"))
+    pair = F.shiftright("opened", 1)
+    is_closed = pair < F.shiftright("in_file", 1)
+    record = F.when(in_long_record & is_closed, pair).otherwise(-F.col("line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = (
         numbered.where(touched)

@@ -6,7 +6,7 @@ A feed lands as ``<landing>/<feed>.csv``, as any number of files in ``<landing>/
 from __future__ import annotations
 
 import re
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,16 +30,13 @@ def feed_paths(spark: SparkSession, landing_dir: str, feed: str) -> list[str]:
 
 def count_files(spark: SparkSession, paths: list[str]) -> int:
     """How many files Spark reads at ``paths``, counting the pieces of a file once."""
-    return sum(
-        len(
-            {
-                re.sub(_PIECE_SUFFIX, "", name)
-                for name in files.list_names(spark, path)
-                if not name.startswith(("_", "."))
-            }
-        )
+    delivered = {
+        (path, re.sub(_PIECE_SUFFIX, "", name))
         for path in paths
-    )
+        for name in files.list_names(spark, path)
+        if not name.startswith(("_", "."))
+    }
+    return len(delivered)
 
 
 def delivered_name(file_uri: Column | str) -> Column:
@@ -53,26 +50,25 @@ def delivered_name(file_uri: Column | str) -> Column:
 
 
 def _name_on_disk(file_name: str, piece: int) -> str:
-    """Escape what storage would refuse, and a first character that would hide the file."""
-    name = re.sub(r"^[_.]", lambda first: f"%{ord(first[0]):02X}", quote(file_name, safe=""))
+    """Escape what storage would refuse, and what would make Spark hide or decompress the file."""
+    safe = quote(file_name, safe="")
+    name = re.sub(r"^[_.]|\.(?!csv$)", lambda found: f"%{ord(found[0]):02X}", safe)
     return f"{name}+{piece}" if piece else name
 
 
 def _write_pieces(records: DataFrame, folder: str, records_per_piece: int) -> None:
-    headers = F.create_map(
-        *(
-            F.lit(text)
-            for feed, fields in FEEDS.items()
-            for text in (feed, ",".join(field.name for field in fields))
-        )
-    )
+    header = F.lit(None)
+    for feed, fields in FEEDS.items():
+        names = ",".join(field.name for field in fields)
+        header = F.when(F.col("feed") == feed, names).otherwise(header)
     keys = ["feed", "file_name", "piece"]
     opens_piece = F.row_number().over(Window.partitionBy(*keys).orderBy("record_no")) == 1
-    header = F.when(opens_piece & (F.col("record_no") != 1), headers[F.col("feed")])
+    missing_header = F.when(opens_piece & (F.col("record_no") != 1), header)
     (
         records.where(F.col("feed").isin(*FEEDS))
+        .withColumn("file_name", F.url_encode("file_name"))
         .withColumn("piece", F.floor((F.col("record_no") - 1) / records_per_piece))
-        .withColumn("text", F.concat_ws("\n", header, "record_text"))
+        .withColumn("text", F.concat_ws("\n", missing_header, "record_text"))
         .sortWithinPartitions(*keys, "record_no")
         .select(*keys, "text")
         .write.partitionBy(*keys)
@@ -101,12 +97,12 @@ def lay_out(
     def land(piece: tuple[str, str]) -> None:
         folder, target = piece
         (part,) = files.list_names(spark, folder)
-        files.move(spark, f"{folder}/{part}", target)
+        files.move(spark, f"{folder}/{part}", f"{landing_dir}/{target}")
 
     try:
         _write_pieces(records, unpacked, records_per_piece)
         pieces = (
-            (piece_folder, f"{landing_dir}/{feed}/{_name_on_disk(file_name, int(piece))}")
+            (piece_folder, f"{feed}/{_name_on_disk(unquote_plus(file_name), int(piece))}")
             for feed, feed_folder in partitions(unpacked)
             for file_name, file_folder in partitions(feed_folder)
             for piece, piece_folder in partitions(file_folder)

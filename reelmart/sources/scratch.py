@@ -45,7 +45,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Clear the scratch folders made inside a ``with`` block when it ends, as streams must."""
+    """Clear the scratch made inside a ``with`` block when it ends. Store results before that."""
     root = scratch_folder(spark, "short-lived")
     token = _short_lived_root.set(root)
     try:

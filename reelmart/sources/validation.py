@@ -17,7 +17,7 @@ NULL_MARKER = "\\N"
 WRONG_FIELD_COUNT = "field_count"
 REASONS = {INTEGER: "bad_integer", TIMESTAMP: "bad_timestamp", TEXT: "too_long"}
 
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _FRACTIONAL_NUMBER = r"^[+-]?[0-9]+\.[0-9]+\z"
 _TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
@@ -55,11 +55,13 @@ def split_fields(records: DataFrame, feed: str) -> DataFrame:
     """Add the feed's fields as text, and ``well_formed``, to rows with a ``record_text``."""
     fields = FEEDS[feed]
     tokens = F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(_FIELD), 1)
+    # Matching stops at a field whose quotes do not close properly.
+    all_read = F.array_join("_tokens", ",") == F.col("record_text")
     # Exploding a one-element array keeps later filters from repeating the regex for each field.
     return records.withColumn("_tokens", F.explode(F.array(tokens))).select(
         *records.columns,
         *(_unquote(F.get("_tokens", at)).alias(field.name) for at, field in enumerate(fields)),
-        (F.size("_tokens") == len(fields)).alias("well_formed"),
+        (all_read & (F.size("_tokens") == len(fields))).alias("well_formed"),
     )
 
 

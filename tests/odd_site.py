@@ -71,7 +71,7 @@ def as_landing_records(tables: dict[str, list[tuple]], damage: float = 0.0) -> l
     """The feeds among ``tables`` as two files each, with a share of records spoiled."""
     chance, records = random.Random(3), []
     for feed, fields in FEEDS.items():
-        for part, file_name in enumerate((f"{feed}.csv", f"_{feed} 100%+1.csv")):
+        for part, file_name in enumerate((f"{feed}.csv", f"_{feed} é*100%.gz+1")):
             texts = [",".join(field.name for field in fields)]
             for row in tables.get(feed, [])[part::2]:
                 values = [csv_field(value, always_quote=bool(part)) for value in row]

@@ -65,7 +65,11 @@ AWKWARD_RECORDS = [
     ('22,"\\N"', 22, "\\N", None, None),
     ('"\\N",a', None, "a", "bad_integer", "id"),
     ("23,a\rb", 23, "a\rb", None, None),
+    ('11,5" disk', 11, '5" disk', None, None),
+    ('25,"a"b', 25, None, "field_count", None),
     (" ", None, None, "field_count", None),
+    ("," * 30_000, None, None, "field_count", None),
+    ('24,"never closed', 24, None, "field_count", None),
 ]
 
 
@@ -83,7 +87,7 @@ def test_values_are_parsed_strictly(spark, parse, cases):
 
 @pytest.mark.parametrize("extra", [[], *([record] for record in AWKWARD_RECORDS)])
 def test_records_are_judged_alike_by_both_readers(spark, tmp_path, extra):
-    cases = RECORDS + extra
+    cases = extra + RECORDS
     path = write_file(tmp_path / "feed.csv", [case[0] for case in cases])
     assert_same_rows(read_feed(spark, [path], "age_group"), [case[1:] for case in cases])
 
@@ -101,7 +105,13 @@ def test_kept_rows_do_not_depend_on_the_selected_columns(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "alphabet, line_end",
-    [('ab ,"\\N\t#\0é🎬\uffff', "\n"), ('a,"\n\n\r\\N', "\n"), ('a,"\n\r', "\r\n")],
+    [
+        pytest.param('ab ,"\\\t#\x01\x85\u2028é🎬\uffff', "\n", id="plain records"),
+        pytest.param('a,"\0', "\n", id="zero characters"),
+        pytest.param('a,"\n\n\r\\N', "\n", id="line breaks"),
+        pytest.param('a,"', "\r\n", id="plain records ending in CR LF"),
+        pytest.param('a,"\n\r', "\r\n", id="line breaks and CR LF"),
+    ],
 )
 def test_any_text_survives_a_file_that_is_read_in_many_splits(spark, tmp_path, alphabet, line_end):
     chance = random.Random(0)

@@ -17,7 +17,7 @@ from reelmart.operators.ordering import dense_keys, with_max_before
 from reelmart.operators.propagation import Links
 from reelmart.operators.ranking import greatest_per_key, top_per_group
 from reelmart.operators.sequences import as_of_join, consecutive_pairs
-from reelmart.operators.similar_sets import bands_needed, similar_sets
+from reelmart.operators.similar_sets import SimilarSets, bands_needed
 from reelmart.operators.unseen import best_unseen
 from reelmart.session import overridden
 from tests.odd_site import TEXTS
@@ -191,9 +191,12 @@ def test_similar_sets_are_exact_and_include_all_copies(spark, chance):
         if min(len(x), len(y)) >= 10 and len(x & y) >= len(x | y) / 2
     ]
     rows = frame(spark, "user movie", members_of(sets) * 2 + [(None, 1), (1, None)])
-    found = similar_sets(rows, "user", "movie", 0.5, 10, miss_rate=1e-6, chunk_size=16)
+    found = SimilarSets(rows, "user", "movie", 0.5, 10, miss_rate=1e-6, chunk_size=16)
     assert len(expected) > 200
-    assert_same_rows(found, expected)
+    assert_same_rows(found.pairs(), expected)
+    by_similarity = sorted(expected, key=lambda pair: pair[-1])
+    closest = {owner: similarity for a, b, _, similarity in by_similarity for owner in (a, b)}
+    assert_same_rows(found.closest(), closest.items())
 
 
 def test_similar_sets_need_enough_shared_items():
