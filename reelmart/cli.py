@@ -13,10 +13,13 @@ from reelmart.plans.ingest.quarantine import quarantine_landed
 from reelmart.plans.ingest.staging import load_feeds, load_report
 from reelmart.plans.star.dashboard import charts_of
 from reelmart.plans.star.publish import read_star
+from reelmart.plans.star.rating_grain import sound_charts_of
 from reelmart.plans.star.rebuild import rebuild
 from reelmart.session import build_session
 from reelmart.sources.export import replace_export
+from reelmart.sources.schemas import FEEDS
 from reelmart.sources.warehouse import Warehouse
+from reelmart.streaming.intake import start_feed_load
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -46,6 +49,16 @@ def _load(options: argparse.Namespace) -> None:
     load_report(load_feeds(_warehouse(options), options.landing, crlf=options.crlf)).show()
 
 
+def _follow(options: argparse.Namespace) -> None:
+    """Append each new file in `<landing>/<feed>/` to `<feed>_loaded` and `<feed>_rejected`."""
+    warehouse, feed = _warehouse(options), options.feed
+    tables = warehouse.table(f"{feed}_loaded"), warehouse.table(f"{feed}_rejected")
+    feed_dir = f"{options.landing}/{feed}"
+    start_feed_load(feed_dir, feed, *tables, options.crlf, every=options.every).awaitTermination()
+    for table in tables:
+        print(f"{table.folder}: {table.read().count()} rows")
+
+
 def _rejects(options: argparse.Namespace) -> None:
     """Store the landed CSV records that a load skips in the table `quarantine`."""
     rejects = quarantine_landed(_warehouse(options), options.landing, options.crlf)
@@ -66,10 +79,14 @@ def _rebuild(options: argparse.Namespace) -> None:
 
 
 def _dashboard(options: argparse.Namespace) -> None:
-    """Show the five charts from the stored star."""
-    for name, chart in charts_of(read_star(_warehouse(options))).items():
+    """Show the five charts from the stored star, and the sound ones if it has their tables."""
+    star = read_star(_warehouse(options))
+    charts = {name: chart.ordered() for name, chart in charts_of(star).items()}
+    if "rating_grain_fact" in star:
+        charts["rating_grain"] = sound_charts_of(star).orderBy("chart", "label_1", "label_2")
+    for name, rows in charts.items():
         print(name)
-        chart.ordered().show(options.rows, truncate=False)
+        rows.show(options.rows, truncate=False)
 
 
 def _unused(options: argparse.Namespace) -> None:
@@ -119,6 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with <table>.parquet")
     run.add_argument("--output", help="folder to export the whole result to, as Parquet")
     command("load", _load, spark, target, landing)
+    follow = command("follow", _follow, spark, target, landing)
+    follow.add_argument("feed", choices=FEEDS)
+    follow.add_argument("--every", help="keep running at an interval such as '1 minute'")
     command("rejects", _rejects, spark, target, landing)
     command("rebuild", _rebuild, spark, target, landing).add_argument(
         "--rating-grain", action="store_true", help="also build the sound fact table and bridges"

@@ -2,14 +2,15 @@
 
 Sets are bucketed several times by their three smallest items under a fresh hash (a bottom-k
 MinHash). Two sets meet only if they share three different items, so an item that nearly every set
-holds cannot fill a bucket. Candidates are then compared exactly.
+holds cannot fill a bucket. Where several popular items do, sets must also share a rare item, which
+loses no similar pair. Candidates are then compared exactly.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.cooccurrence import tiled_pairs
@@ -18,6 +19,8 @@ from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import materialize
 
 SKETCH_ITEMS = 3
+CROWDED_BUCKET = 64
+_ROUNDING = 1e-9
 
 
 def _fingerprint(item: str) -> Column:
@@ -26,9 +29,14 @@ def _fingerprint(item: str) -> Column:
     return F.struct(F.count("*").alias("size"), *halves)
 
 
+def _least_overlap(threshold: float) -> float:
+    """The share of its items that a set has in common with any similar set at least as large."""
+    return 2 * threshold / (1 + threshold)
+
+
 def bands_needed(threshold: float, min_size: int, miss_rate: float) -> int:
     """How many bucketings find even the least similar qualifying pair with ``1 - miss_rate``."""
-    shared = math.ceil(2 * min_size * threshold / (1 + threshold) - 1e-9)
+    shared = math.ceil(min_size * _least_overlap(threshold) - _ROUNDING)
     if shared < SKETCH_ITEMS:
         raise ValueError(f"similar sets must be certain to share {SKETCH_ITEMS} items")
     either = shared / threshold
@@ -61,6 +69,48 @@ def _buckets(members: DataFrame, bands: int, chunk_size: int) -> DataFrame:
     return whole.select("owner", F.xxhash64("sketch").alias("bucket"))
 
 
+def _with_rarer_count(members: DataFrame, owners: DataFrame) -> DataFrame:
+    """The items of ``owners``, each with the number of ``rarer`` items in the same set."""
+    popularity = members.groupBy("item").agg(F.count("*").alias("holders"))
+    items = skew_join(skew_join(members, owners, "owner", "left_semi"), popularity, "item")
+    rarer = F.sum("count").over(Window.partitionBy("owner").orderBy("holders")) - F.col("count")
+    levels = items.groupBy("owner", "holders").count().withColumn("rarer", rarer)
+    return skew_join(items, levels, ["owner", "holders"]).select("owner", "size", "item", "rarer")
+
+
+def _pairs_sharing_rare_items(crowd: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a bucket that can be similar at all: the prefix filter of Bayardo et al. (2007).
+
+    Every item rarer than the rarest shared one is unshared, and a set can afford only so many of
+    those: fewer still if it is the smaller of the two.
+    """
+
+    def leaves_room_for(share: float) -> Column:
+        return F.col("size") - F.col("rarer") >= F.col("size") * share - _ROUNDING
+
+    items = _with_rarer_count(members, crowd.select("owner").distinct())
+    rare = materialize(items.where(leaves_room_for(threshold)), "rare-items")
+    entries = skew_join(crowd, rare, "owner")
+    as_smaller = entries.where(leaves_room_for(_least_overlap(threshold)))
+    sides = (
+        side.selectExpr("bucket", "item", f"owner AS {name}", f"size AS size_{name}")
+        for name, side in (("x", as_smaller), ("y", entries))
+    )
+    met = skew_join(*sides, ["bucket", "item"]).where("x != y AND size_x <= size_y")
+    return met.select(F.least("x", "y"), F.greatest("x", "y"))
+
+
+def _candidates(buckets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Owners ``a < b`` that share a bucket, and in a crowded bucket also a rare item."""
+    sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize(skew_join(buckets, sizes, "bucket"), "shared-buckets")
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    pairs = tiled_pairs(shared.where(~is_crowded), ["bucket"], "owner").drop("bucket")
+    if not shared.where(is_crowded).isEmpty():
+        pairs = pairs.union(_pairs_sharing_rare_items(shared.where(is_crowded), members, threshold))
+    return pairs.distinct().toDF("a", "b")
+
+
 def _verified(
     candidates: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float
 ) -> DataFrame:
@@ -110,8 +160,8 @@ class SimilarSets:
         bands = bands_needed(threshold, min_size, miss_rate)
         searched = skew_join(members, sizes, "owner")
         buckets = materialize(_buckets(searched, bands, chunk_size), "buckets")
-        candidates = tiled_pairs(buckets, ["bucket"], "owner").drop("bucket").distinct()
-        self._similar_originals = _verified(candidates.toDF("a", "b"), members, sizes, threshold)
+        self.candidates = _candidates(buckets, searched, threshold)
+        self._similar_originals = _verified(self.candidates, members, sizes, threshold)
 
     def pairs(self) -> DataFrame:
         """Owners ``a < b`` with their number of ``shared`` items and their ``similarity``."""

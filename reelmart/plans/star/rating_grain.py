@@ -76,27 +76,23 @@ def build_rating_grain(tables: Tables, dims: Mapping[str, DataFrame]) -> dict[st
     }
 
 
-def sound_charts(tables: Tables) -> DataFrame:
-    """The four fact-based charts, with each rating counted once per label combination."""
-    accounts = (
-        _account_rows(tables)
-        .groupBy("user_id")
-        .agg(
-            # The struct keeps a null gender, which a set would drop.
-            F.sort_array(F.collect_set(F.struct("gender")))["gender"].alias("genders"),
-            F.sort_array(F.collect_set("age_group")).alias("bands"),
-        )
+def _audience_labels(users: DataFrame) -> DataFrame:
+    """One row per ``user_id`` with the distinct ``genders`` and age ``bands`` of their rows."""
+    return users.groupBy("user_id").agg(
+        # The struct keeps a null gender, which a set would drop.
+        F.sort_array(F.collect_set(F.struct("gender")))["gender"].alias("genders"),
+        F.sort_array(F.collect_set("age_group")).alias("bands"),
     )
-    facts = _one_per_id(tables.ratings, accounts)
+
+
+def _charts(facts: DataFrame, by_clock: DataFrame, genres: DataFrame) -> DataFrame:
+    """The charts from facts with audience labels, and from totals by ``hour`` and ``month``."""
     by_movie = facts.groupBy("movie_id", "genders", "bands").agg(*rating_totals())
     by_genre = (
-        skew_join(by_movie, movie_genres(tables), "movie_id")
+        skew_join(by_movie, genres, "movie_id")
         .groupBy("genre", "genders", "bands")
         .agg(*summed(*TOTALS))
     )
-    by_clock = facts.groupBy(
-        F.hour("rated_at").alias("hour"), F.month("rated_at").alias("month")
-    ).agg(*rating_totals())
 
     def chart(name: str, totals: DataFrame, *labels: Column) -> DataFrame:
         named = (label.alias(f"label_{no}") for no, label in enumerate(labels, start=1))
@@ -114,6 +110,26 @@ def sound_charts(tables: Tables) -> DataFrame:
     return cells.groupBy(*keys).agg(*summed(*TOTALS)).select(*keys, "rating_count", mean_rating())
 
 
+def sound_charts(tables: Tables) -> DataFrame:
+    """The four fact-based charts, with each rating counted once per label combination."""
+    facts = _one_per_id(tables.ratings, _audience_labels(_account_rows(tables)))
+    clock = (F.hour("rated_at").alias("hour"), F.month("rated_at").alias("month"))
+    return _charts(facts, facts.groupBy(*clock).agg(*rating_totals()), movie_genres(tables))
+
+
+def sound_charts_of(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Like :func:`sound_charts`, from a star that was published with the rating-grain tables."""
+    source_names = {"dim_user_id": "user_id", "dim_movie_id": "movie_id"}
+    facts, users, genres = (
+        star[name].withColumnsRenamed(source_names)
+        for name in ("rating_grain_fact", "dim_users", "genre_bridge")
+    )
+    dated = skew_join(facts, star["dim_date"], "dim_date_id")
+    by_time = dated.groupBy("dim_time_id", "month").agg(*rating_totals())
+    labelled = skew_join(facts, _audience_labels(users), "user_id")
+    return _charts(labelled, by_time.join(star["dim_time"], "dim_time_id"), genres)
+
+
 def wide_ratings(tables: Tables) -> DataFrame:
     """One flat row per rating. Of a user's or movie's conflicting rows the greatest is used."""
     accounts = greatest_per_key(

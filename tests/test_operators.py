@@ -181,7 +181,9 @@ def test_a_basket_with_every_item_is_never_expanded(spark):
     assert rows_of(pairs.groupBy("support").count()) == [(3, 100_000)]
 
 
-def test_similar_sets_are_exact_and_include_all_copies(spark, chance):
+@pytest.mark.parametrize("crowded_from", [1, 1000])
+def test_similar_sets_are_exact_and_include_all_copies(spark, chance, monkeypatch, crowded_from):
+    monkeypatch.setattr("reelmart.operators.similar_sets.CROWDED_BUCKET", crowded_from)
     sets = {no: {0, *chance.sample(range(300), chance.randrange(5, 40))} for no in range(60)}
     sets |= {100 + no: set(list(sets[no])[no % 9 :]) | {-no} for no in range(40)}
     sets |= {200 + no: sets[100 + no % 2] for no in range(30)}
@@ -199,6 +201,17 @@ def test_similar_sets_are_exact_and_include_all_copies(spark, chance):
     assert_same_rows(found.closest(), closest.items())
 
 
+def test_popular_items_do_not_make_every_set_a_candidate(spark):
+    """All 3,000 sets share six of their ten items, but only twins share a seventh."""
+    item = "CASE WHEN place < 6 THEN -place - 1 WHEN place = 6 THEN owner DIV 2 * 20 ELSE id END"
+    places = spark.range(30_000).selectExpr("id", "id DIV 10 AS owner", "pmod(id, 10) AS place")
+    search = SimilarSets(places.selectExpr("owner", f"{item} AS item"), "owner", "item", 0.5, 10)
+    assert search.candidates.count() < 10 * 3000
+    found = rows_of(search.pairs())
+    assert set(found) <= {(a, a + 1, 7, 7 / 13) for a in range(0, 3000, 2)}
+    assert len(set(found)) == len(found) >= 0.99 * 1500
+
+
 def test_similar_sets_need_enough_shared_items():
     assert bands_needed(1.0, 10, 0.01) == 1
     with pytest.raises(ValueError):

@@ -13,6 +13,7 @@ from reelmart.plans.star import dimensions
 from reelmart.plans.star.dashboard import charts_of
 from reelmart.plans.star.legacy_fact import fact_ratings
 from reelmart.plans.star.publish import DIMENSIONS, publish_star, read_star
+from reelmart.plans.star.rating_grain import sound_charts_of
 from reelmart.plans.star.rebuild import rebuild
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.warehouse import Warehouse
@@ -128,6 +129,26 @@ def test_chart(star, name):
     assert_same_rows(charts_of(star)[name].ordered(), CHARTS[name], ordered=True)
 
 
+def test_sound_charts_count_every_rating_once(star):
+    assert_same_rows(
+        sound_charts_of(star),
+        [
+            ("gender_genre", "F", "Action", 1, 5.0),
+            ("gender_genre", "F", "Drama", 1, 5.0),
+            ("gender_genre", "M", "Action", 1, 4.0),
+            ("gender_genre", "M", "Drama", 2, 3.0),
+            ("genre_age", "Action", "Under 18", 1, 5.0),
+            ("genre_age", "Action", "55+", 1, 4.0),
+            ("genre_age", "Drama", "Under 18", 1, 5.0),
+            ("genre_age", "Drama", "55+", 2, 3.0),
+            ("hour", "0", None, 1, 5.0),
+            ("hour", "11", None, 1, 4.0),
+            ("hour", "12", None, 1, 2.0),
+            ("month", "January", None, 3, 11 / 3),
+        ],
+    )
+
+
 @pytest.mark.parametrize(
     "change, expected",
     [
