@@ -7,7 +7,7 @@ one number per range is collected.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,23 +50,10 @@ def number_rows(
     return ranges.select((F.col("_place") + _for_range(shifts)).alias(name), *rows.columns)
 
 
-def number_few_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
-    """Like :func:`number_rows`, in one task: for lookups and dates, which do not grow with data."""
-    number = F.row_number().over(Window.orderBy(*order)).cast("long") + (start - 1)
-    return rows.select(number.alias(name), *rows.columns)
-
-
-Numbering = Callable[..., DataFrame]
-
-
-def dense_keys(
-    values: DataFrame, name: str, start: int = 1, numbering: Numbering = number_rows
-) -> DataFrame:
+def dense_keys(values: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Give the distinct values of a one-column table gapless keys in ascending order, null last."""
     (column,) = values.columns
-    return numbering(values.distinct(), [F.col(column).asc_nulls_last()], name, start)
+    return number_rows(values.distinct(), [F.col(column).asc_nulls_last()], name, start)
 
 
 def with_max_before(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:

@@ -9,25 +9,23 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import is_before, present
 from reelmart.jobs import job
-from reelmart.operators.ordering import Numbering, dense_keys, number_rows
+from reelmart.operators.ordering import dense_keys
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.star.dimensions import build_tags
 from reelmart.sources.stored import StoredTable, scratch_table
 from reelmart.sources.tables import open_tables
 
 
-def new_members(
-    dimension: StoredTable, values: DataFrame, key: str, numbering: Numbering = number_rows
-) -> DataFrame:
+def new_members(dimension: StoredTable, values: DataFrame, key: str) -> DataFrame:
     """The values of a one-column table that the dimension lacks, keyed on from its greatest key."""
     if not dimension.exists():
-        return dense_keys(values, key, numbering=numbering)
+        return dense_keys(values, key)
     (column,) = values.columns
     stored = dimension.read()
     known = stored.select(F.col(column).alias("_known"))
     unknown = values.distinct().join(known, F.col(column).eqNullSafe(F.col("_known")), "left_anti")
     (greatest,) = stored.agg(F.max(key)).first()
-    return dense_keys(unknown, key, start=(greatest or 0) + 1, numbering=numbering)
+    return dense_keys(unknown, key, start=(greatest or 0) + 1)
 
 
 def add_tags(dimension: StoredTable, tags: DataFrame, load_no: int) -> None:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.jobs import job
-from reelmart.operators.ordering import number_few_rows, number_rows
+from reelmart.operators.ordering import number_rows
 from reelmart.plans.history.fixed_members import new_members
 from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import fact_columns
 from reelmart.plans.star.rating_grain import selected_ratings
-from reelmart.sources.scratch import materialize
+from reelmart.session import side_by_side
+from reelmart.sources.scratch import materialize, short_lived
 from reelmart.sources.stored import StoredTable, scratch_table
 from reelmart.sources.tables import open_tables
 
@@ -32,16 +33,21 @@ class GrowingStar:
         Each of the three steps adds only what is missing, and facts go last. A load that stopped
         at any point can therefore be run again, and a fact never lacks its dimension members.
         """
-        arrived = self._not_yet_stored(ratings)
-        times = new_members(self.times, dimensions.observed_times(arrived), "dim_time_id")
-        self.times.append(dimensions.describe_times(times))
-        dates = new_members(
-            self.dates, dimensions.observed_dates(arrived), "dim_date_id", number_few_rows
-        )
-        self.dates.append(dimensions.describe_dates(dates))
-        keyed = dimensions.with_calendar_keys(arrived, self.times.read(), self.dates.read())
-        load = F.lit(load_no).cast("long").alias("load_no")
-        self.facts.append(keyed.select(*fact_columns(), load))
+        spark = ratings.sparkSession
+        with short_lived(spark):
+            arrived = self._not_yet_stored(ratings)
+            side_by_side(spark, lambda add: add(arrived), (self._add_times, self._add_dates))
+            keyed = dimensions.with_calendar_keys(arrived, self.times.read(), self.dates.read())
+            load = F.lit(load_no).cast("long").alias("load_no")
+            self.facts.append(keyed.select(*fact_columns(), load))
+
+    def _add_times(self, ratings: DataFrame) -> None:
+        members = new_members(self.times, dimensions.observed_times(ratings), "dim_time_id")
+        self.times.append(dimensions.describe_times(members))
+
+    def _add_dates(self, ratings: DataFrame) -> None:
+        members = new_members(self.dates, dimensions.observed_dates(ratings), "dim_date_id")
+        self.dates.append(dimensions.describe_dates(members))
 
     def _not_yet_stored(self, ratings: DataFrame) -> DataFrame:
         if not self.facts.exists():

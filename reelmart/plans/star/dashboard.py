@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import TOTALS, rating_totals, rounded_mean_rating, summed
 from reelmart.functions.wall_clock import hour_of, month_name
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
-from reelmart.operators.ordering import number_few_rows
 from reelmart.plans.star.dimensions import build_genres, build_movies
 from reelmart.plans.star.legacy_fact import LegacyJoins
 from reelmart.sources.tables import open_tables
@@ -115,9 +114,10 @@ def as_one_table(charts: Mapping[str, Chart]) -> DataFrame:
 
     def rows_of(name: str, chart: Chart) -> DataFrame:
         first_label, *second_label, value = chart.columns
-        return number_few_rows(chart.rows, chart.order, "position").select(
+        # A chart has a few hundred rows at most, however large the star is.
+        return chart.rows.select(
             F.lit(name).alias("chart"),
-            "position",
+            F.row_number().over(Window.orderBy(*chart.order)).cast("long").alias("position"),
             F.col(first_label).cast("string").alias("label_1"),
             (F.col(*second_label) if second_label else F.lit(None)).cast("string").alias("label_2"),
             F.col(value).cast("double").alias("value"),
@@ -133,15 +133,15 @@ class SourceCharts:
         joins = LegacyJoins.from_sources(tables)
         facts = joins.multiply(joins.tagged_ratings())
         self._facts = facts.withColumnRenamed("user_id", "dim_user_id")
-        self._users, self._genres = joins.dim_users, build_genres(tables.genres)
+        self._users, self._genres = joins.dim_users, tables.genres
 
     def gender_genre(self) -> Chart:
         """See :func:`gender_genre_chart`."""
-        return gender_genre_chart(self._facts, self._users, self._genres)
+        return gender_genre_chart(self._facts, self._users, build_genres(self._genres))
 
     def genre_age(self) -> Chart:
         """See :func:`genre_age_chart`."""
-        return genre_age_chart(self._facts, self._users, self._genres)
+        return genre_age_chart(self._facts, self._users, build_genres(self._genres))
 
     def hour(self) -> Chart:
         """See :func:`hour_chart`."""

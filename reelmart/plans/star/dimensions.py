@@ -14,8 +14,9 @@ from reelmart.functions.demographics import age_band
 from reelmart.functions.measures import rating_totals, rounded_mean_rating
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
-from reelmart.operators.ordering import dense_keys, number_few_rows
+from reelmart.operators.ordering import dense_keys
 from reelmart.plans.common import with_occupation
+from reelmart.session import side_by_side
 from reelmart.sources.tables import open_tables
 from reelmart.sources.warehouse import default_warehouse
 
@@ -51,7 +52,7 @@ def build_tags(tags: DataFrame) -> DataFrame:
 def build_genres(genres: DataFrame) -> DataFrame:
     """Each distinct genre name, whatever its source ids."""
     names = genres.select(F.col("name").alias("genre"))
-    return dense_keys(names, "dim_genres_id", numbering=number_few_rows)
+    return dense_keys(names, "dim_genres_id")
 
 
 def observed_times(ratings: DataFrame) -> DataFrame:
@@ -100,8 +101,14 @@ def build_times(ratings: DataFrame, extended: bool = False) -> DataFrame:
 
 def build_dates(ratings: DataFrame, extended: bool = False) -> DataFrame:
     """Each date on which a rating was given; gaps are not filled."""
-    members = dense_keys(observed_dates(ratings), "dim_date_id", numbering=number_few_rows)
-    return describe_dates(members, extended)
+    return describe_dates(dense_keys(observed_dates(ratings), "dim_date_id"), extended)
+
+
+def build_calendar(ratings: DataFrame, extended: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The time and the date dimension, built at the same time."""
+    builders = (build_times, build_dates)
+    built = side_by_side(ratings.sparkSession, lambda build: build(ratings, extended), builders)
+    return built[build_times], built[build_dates]
 
 
 def with_calendar_keys(ratings: DataFrame, times: DataFrame, dates: DataFrame) -> DataFrame:

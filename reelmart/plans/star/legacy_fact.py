@@ -19,12 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
-from reelmart.plans.star.dimensions import (
-    build_dates,
-    build_times,
-    build_users,
-    with_calendar_keys,
-)
+from reelmart.plans.star.dimensions import build_calendar, build_users, with_calendar_keys
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import default_warehouse
@@ -105,6 +100,5 @@ def build_fact(joins: LegacyJoins, times: DataFrame, dates: DataFrame) -> DataFr
 def fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the legacy fact table, mismatched tag and genre joins included."""
     tables = open_tables(spark, data_dir)
-    times, dates = build_times(tables.ratings), build_dates(tables.ratings)
-    fact = build_fact(LegacyJoins.from_sources(tables), times, dates)
+    fact = build_fact(LegacyJoins.from_sources(tables), *build_calendar(tables.ratings))
     return default_warehouse(spark).replace("fact_ratings", fact)

@@ -161,8 +161,7 @@ def wide_ratings(tables: Tables) -> DataFrame:
 def rating_grain_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the fact table with exactly one row per rating."""
     tables = open_tables(spark, data_dir)
-    times, dates = dimensions.build_times(tables.ratings), dimensions.build_dates(tables.ratings)
-    fact = build_grain_fact(tables, times, dates)
+    fact = build_grain_fact(tables, *dimensions.build_calendar(tables.ratings))
     return default_warehouse(spark).replace("rating_grain_fact", fact)
 
 
@@ -193,9 +192,8 @@ def extended_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extended dimensions, and read each rating's age, minute and true weekday."""
     tables, warehouse = open_tables(spark, data_dir), default_warehouse(spark, "extended")
     users = dimensions.build_users(tables.users, tables.occupations, extended=True)
-    users = warehouse.replace("dim_users", users)
-    times = warehouse.replace("dim_time", dimensions.build_times(tables.ratings, extended=True))
-    dates = warehouse.replace("dim_date", dimensions.build_dates(tables.ratings, extended=True))
+    built = (users, *dimensions.build_calendar(tables.ratings, extended=True))
+    users, times, dates = map(warehouse.replace, ("dim_users", "dim_time", "dim_date"), built)
     facts = build_grain_fact(tables, times, dates)
     for attribute in (
         users.groupBy("dim_user_id").agg(F.max("age").alias("age")),

@@ -113,8 +113,6 @@ def join_lines(lines: DataFrame, crlf: bool = False) -> DataFrame:
 
 def read_records(spark: SparkSession, paths: Sequence[str], crlf: bool = False) -> DataFrame:
     """The unparsed data records of the files or folders at ``paths``; see :func:`join_lines`."""
-    if not paths:
-        return spark.range(0).selectExpr("'' AS file", "id AS line_no", "'' AS record_text")
     return join_lines(with_origin(spark.read.text(list(paths), lineSep="\n")), crlf)
 
 
@@ -140,10 +138,6 @@ def read_feed(
     Records end in LF, or with ``crlf`` in either LF or CR LF.
     """
     names = [field.name for field in FEEDS[feed]]
-    if not paths:
-        no_records = split_fields(read_records(spark, paths), feed)
-        return validate(no_records.select(*names, "well_formed"), feed)
-
     text = spark.read.text(list(paths), lineSep="\n")
     found = text.where(_defeats_csv_reader(_without_line_end(F.col("value"), crlf)))
     awkward = [path for (path,) in found.select(_FILE).distinct().collect()]

@@ -21,11 +21,16 @@ _PIECE_SUFFIX = r"\+[0-9]+$"
 
 
 def feed_paths(spark: SparkSession, landing_dir: str, feed: str) -> list[str]:
-    """The paths at which the feed has landed; none if it has not."""
-    if not files.exists(spark, landing_dir):
-        raise FileNotFoundError(f"there is no landing folder at {landing_dir}")
+    """The paths at which the feed has landed.
+
+    A missing feed is an error, so that a wrong folder cannot replace good tables by empty ones. A
+    feed that is meant to be empty lands as an empty folder.
+    """
     candidates = (f"{landing_dir}/{feed}.csv", f"{landing_dir}/{feed}")
-    return [path for path in candidates if files.exists(spark, path)]
+    paths = [path for path in candidates if files.exists(spark, path)]
+    if not paths:
+        raise FileNotFoundError(f"found neither {' nor '.join(candidates)}")
+    return paths
 
 
 def count_files(spark: SparkSession, paths: list[str]) -> int:
@@ -110,4 +115,6 @@ def lay_out(
         side_by_side(spark, land, pieces)
     finally:
         files.remove_if_own(spark, unpacked)
+    for feed in FEEDS:
+        files.make_folder(spark, f"{landing_dir}/{feed}")
     return landing_dir

@@ -29,6 +29,7 @@ class Warehouse:
         self.database = database
         create = f"CREATE DATABASE IF NOT EXISTS `{database}`"
         if location:
+            location = files.full_uri(spark, location)
             spark.sql(f"{create} LOCATION :location", args={"location": location})
         else:
             spark.sql(create)

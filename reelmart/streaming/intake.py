@@ -11,7 +11,7 @@ from reelmart.operators.copies import fold_copies
 from reelmart.operators.joins import stack
 from reelmart.plans.ingest.staging import land_export
 from reelmart.sources import files
-from reelmart.sources.csv_feeds import join_lines, read_records, with_origin
+from reelmart.sources.csv_feeds import join_lines, with_origin
 from reelmart.sources.landing import delivered_name
 from reelmart.sources.scratch import materialize, scratch_folder, short_lived
 from reelmart.sources.stored import StoredTable, scratch_table
@@ -53,7 +53,7 @@ def start_feed_load(
 
     files.make_folder(spark, feed_dir)
     if not quarantine.exists():
-        store(read_records(spark, []), load_no=0)
+        store(spark.range(0).selectExpr("'' AS file", "id AS line_no", "'' AS record_text"), 0)
     reader = spark.readStream.options(
         maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_FILE_AGE
     )

@@ -13,6 +13,7 @@ from reelmart.plans.ingest.staging import load_feed, load_feeds, load_report
 from reelmart.session import overridden
 from reelmart.sources.csv_feeds import read_feed
 from reelmart.sources.landing import lay_out
+from reelmart.sources.schemas import FEEDS
 from reelmart.sources.validation import accepted, parse_integer, parse_timestamp
 from tests.odd_site import LARGEST, LEAST, csv_field
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, source
@@ -156,12 +157,15 @@ def test_a_second_load_replaces_the_staging_table(spark, tmp_path, warehouse):
     assert_same_rows(spark.table(f"{warehouse.database}.genres_staging"), [(1, "a"), (2, "b")])
 
 
-def test_a_missing_landing_folder_is_an_error(tmp_path, warehouse):
-    with pytest.raises(FileNotFoundError):
-        load_feed(warehouse, str(tmp_path / "mistyped"), "genres")
+@pytest.mark.parametrize("folder", ["mistyped", "."])
+def test_a_missing_feed_is_an_error(tmp_path, warehouse, folder):
+    with pytest.raises(FileNotFoundError, match="genres.csv"):
+        load_feed(warehouse, str(tmp_path / folder), "genres")
 
 
 def test_landed_rejects_are_stored_with_their_line(tmp_path, warehouse):
+    for feed in FEEDS:
+        (tmp_path / feed).mkdir()
     write_file(tmp_path / "genres.csv", ['1,"two\nlines"', 'x,"two\nmore"', "3"])
     assert_same_rows(
         quarantine_landed(warehouse, str(tmp_path)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -85,6 +86,11 @@ def test_replaced_tables_are_visible_to_sql(spark, warehouse):
     assert len(warehouse.unused_folders()) == 1
 
 
+def test_a_relative_location_means_the_same_to_sql(spark, tmp_path):
+    Warehouse(spark, "relative", os.path.relpath(tmp_path)).replace("numbers", spark.range(2))
+    assert ids(spark.table("relative.numbers")) == [0, 1]
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
     spark.range(4).write.saveAsTable(f"{warehouse.database}.precious")
     with pytest.raises(ValueError, match="drop or rename"):
