@@ -128,14 +128,24 @@ class Baskets:
         """The pairs that may be frequent, with their ``support`` in ordinary baskets.
 
         In a sorted array a value occurs more than ``lead`` times exactly if it is found again
-        ``lead`` places on. An item with too many partners for one array is salted, and as its
-        arrays then hold only parts of each count, nothing is skipped in them.
+        ``lead`` places on. Each giant that holds the item lowers that bar by one. An item with too
+        many partners for one array is salted; its arrays hold only parts of each count, so nothing
+        is skipped in them.
         """
-        salted = self._items.where(F.col("salts") > 1).selectExpr("item AS item_1", "salts")
-        lead = F.when(F.col("salts").isNull(), self._min_support - self._giants - 1).otherwise(0)
-        salt = F.pmod(F.xxhash64(*self._basket, F.array_min("partners")), "salts")
-        lists = _partner_lists(self._ordinary, self._basket, "item", self._tile_side)
-        lists = skew_join(lists, salted, "item_1", "left").withColumns({"salt": salt, "lead": lead})
+        is_salted = F.col("salts") > 1
+        special = self._items.where(is_salted | (F.col("mask") != 0))
+        lead = self._min_support - 1 - F.zeroifnull(F.bit_count("mask"))
+        lists = skew_join(
+            _partner_lists(self._ordinary, self._basket, "item", self._tile_side),
+            special.withColumnRenamed("item", "item_1"),
+            "item_1",
+            "left",
+        ).withColumns(
+            {
+                "salt": F.pmod(F.xxhash64(*self._basket, F.array_min("partners")), "salts"),
+                "lead": F.when(is_salted, 0).otherwise(lead),
+            }
+        )
         return (
             _spread(lists, "item_1", "salt", "lead")
             .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))

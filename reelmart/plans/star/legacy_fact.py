@@ -20,6 +20,7 @@ from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.star.dimensions import build_calendar, build_users, with_calendar_keys
+from reelmart.session import cores
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import default_warehouse
@@ -66,7 +67,8 @@ class LegacyJoins:
     def tagged_ratings(self) -> DataFrame:
         """The timed ratings that the tag join lets through. It drops the most, so it goes first."""
         timed = self.tables.ratings.where(present("rated_at"))
-        return skew_join(timed, self._tag_rows().select("id").distinct(), "id", "left_semi")
+        tagged_ids = materialize(self._tag_rows().select("id").distinct(), "tagged-ids")
+        return skew_join(timed, tagged_ids, "id", "left_semi")
 
     def multiply(self, ratings: DataFrame) -> DataFrame:
         """Repeat each rating per users row, genre link and tags row; add the genre and tag keys."""
@@ -92,7 +94,9 @@ def fact_columns() -> list[Column | str]:
 
 def build_fact(joins: LegacyJoins, times: DataFrame, dates: DataFrame) -> DataFrame:
     """The legacy fact table, with keys from the given time and date dimensions."""
-    keyed = with_calendar_keys(materialize(joins.tagged_ratings(), "tagged-ratings"), times, dates)
+    # Few ratings are left, but each may multiply, so all cores get some.
+    survivors = joins.tagged_ratings().repartition(cores(times.sparkSession))
+    keyed = with_calendar_keys(materialize(survivors, "tagged-ratings"), times, dates)
     return joins.multiply(keyed).select(*fact_columns(), "dim_genres_id", "dim_tags_id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.session import overridden, shuffle_partitions
+from reelmart.session import cores, overridden, shuffle_partitions
 from reelmart.sources import files
 from reelmart.sources.scratch import scratch_folder
 
@@ -44,7 +44,7 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     inboxes = [_Inbox(table, deliveries) for table in tables]
     spark = tables[0].sparkSession
     # Spark never merges state partitions, and each one is a store to open and commit per batch.
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    partitions = min(shuffle_partitions(spark), cores(spark))
     for number in range(deliveries):
         streams = [inbox.deliver(number) for inbox in inboxes]
         with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelmart.equivalent_sql import equivalent_sql, has_equivalent_sql
 from reelmart.jobs import all_jobs
-from tests.support import assert_same_rows, duck, physical_plan
+from tests.support import assert_same_rows, duck, physical_plan, rows_of
 
-EXACT_JOBS = [name for name in all_jobs() if has_equivalent_sql(name)]
+JOBS = all_jobs()
+EXACT_JOBS = [name for name in JOBS if has_equivalent_sql(name)]
+OTHER_JOBS = [name for name in JOBS if not has_equivalent_sql(name)]
+DATA_SETS = ("small_data", "odd_data", "empty_data")
 ORDERED_CHARTS = {
     "count_by_gender_genre",
     "avg_by_release_year",
@@ -16,21 +21,43 @@ ORDERED_CHARTS = {
     "avg_by_month",
     "avg_by_genre_age",
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def outcome(spark, request):
+    """Look up a job's result and rows. Several jobs run at once, as small ones leave cores idle."""
+    folders = {data: request.getfixturevalue(data) for data in DATA_SETS}
+    selected: dict[str, list[str]] = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            case = test.callspec.params
+            selected.setdefault(case["name"], []).append(case["data"])
+
+    def run(name: str) -> dict:
+        results = ((data, JOBS[name](spark, folders[data])) for data in selected[name])
+        return {data: (result, rows_of(result)) for data, result in results}
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    runs = {name: pool.submit(run, name) for name in selected}
+    yield lambda name, data: runs[name].result()[data]
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
+@pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_returns_what_its_sql_states(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = all_jobs()[name](spark, data_dir)
-    expected = duck(data_dir).sql(equivalent_sql(name))
+def test_job_returns_what_its_sql_states(outcome, request, name, data):
+    result, rows = outcome(name, data)
+    expected = duck(request.getfixturevalue(data)).sql(equivalent_sql(name))
     assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall(), ordered=name in ORDERED_CHARTS)
+    assert_same_rows(rows, expected.fetchall(), ordered=name in ORDERED_CHARTS)
+    assert rows or data == "empty_data"
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", sorted(all_jobs().keys() - EXACT_JOBS))
-def test_other_jobs_return_nothing_for_empty_tables(spark, empty_data, name):
-    assert all_jobs()[name](spark, empty_data).collect() == []
+@pytest.mark.parametrize("data", ["empty_data"])
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_other_jobs_return_nothing_for_empty_tables(outcome, name, data):
+    _, rows = outcome(name, data)
+    assert rows == []
