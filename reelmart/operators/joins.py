@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.predicates import present
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -27,6 +29,11 @@ def skew_join(
     for key in keys:
         if types[key] != right_types[key]:
             raise TypeError(f"the join key {key!r} is {types[key]} and {right_types[key]}")
+    # Null keys match nothing. Spark no longer infers that through the changed key.
+    if how in ("inner", "left_semi"):
+        left = left.where(present(*keys))
+    if how in ("inner", "left_semi", "left", "left_anti"):
+        right = right.where(present(*keys))
     if types[keys[0]] == "bigint":
         flip = {keys[0]: F.bitwise_not(keys[0])}
         return left.withColumns(flip).join(right.withColumns(flip), keys, how).withColumns(flip)

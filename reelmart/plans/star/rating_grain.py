@@ -208,6 +208,6 @@ def extended_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_wide_export(
     spark: SparkSession, data_dir: str, export_dir: str | None = None
 ) -> DataFrame:
-    """Export one flat row per rating for reporting tools, and return the export."""
+    """Export one flat row per rating for reporting tools, in a subfolder per year."""
     rows = wide_ratings(open_tables(spark, data_dir))
-    return replace_export(rows, export_dir or scratch_folder(spark, "ratings-wide"))
+    return replace_export(rows, export_dir or scratch_folder(spark, "ratings-wide"), ["year"])

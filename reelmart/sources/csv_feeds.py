@@ -42,7 +42,7 @@ def _unbalanced(line: Column) -> Column:
 
 
 def _without_line_end(text: Column, crlf: bool) -> Column:
-    # Lines are always cut at LF: Hadoop misreads a longer separator that straddles two splits.
+    # Lines are always cut at LF, so that a file may mix both kinds of line end.
     return F.regexp_replace(text, r"\r\z", "") if crlf else text
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from reelmart.sources import files
 
 
-def replace_export(rows: DataFrame, folder: str) -> DataFrame:
+def replace_export(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``folder`` hold exactly ``rows``, and return what it holds.
 
     The rows are written beside the folder and swapped in once complete, so a failed export leaves
@@ -18,11 +20,11 @@ def replace_export(rows: DataFrame, folder: str) -> DataFrame:
     parent = parent + slash or "."
     incoming = files.new_folder(parent, f"{name}.incoming")
     try:
-        rows.write.parquet(incoming)
+        rows.write.partitionBy(*partition_by).parquet(incoming)
     except Exception:
         files.remove_if_own(spark, incoming)
         raise
     if files.exists(spark, folder):
         files.move(spark, folder, files.new_folder(parent, f"{name}.replaced"))
     files.move(spark, incoming, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
