@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from reelmart.jobs import all_jobs
+from reelmart.jobs import Job, all_jobs
 from reelmart.plans.ingest.quarantine import quarantine_landed
 from reelmart.plans.ingest.staging import load_feeds, load_report
 from reelmart.plans.star.dashboard import charts_of
@@ -36,9 +37,21 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:30} {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _job_arguments(job: Job, given: Mapping[str, str]) -> dict[str, object]:
+    """Read each value as the type of the parameter's default: a date, a list or text."""
+    _, _, *optional = inspect.signature(job).parameters.values()
+    types = {parameter.name: type(parameter.default) for parameter in optional}
+    if given.keys() - types.keys():
+        raise SystemExit(f"{job.__name__} can only set: {', '.join(types) or 'nothing'}")
+    readers = {date: date.fromisoformat, tuple: lambda text: text.split(",")}
+    return {name: readers.get(types[name], str)(text) for name, text in given.items()}
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet source tables."""
-    result = all_jobs()[options.job](_session(options), options.data)
+    job = all_jobs()[options.job]
+    arguments = _job_arguments(job, dict(options.set))
+    result = job(_session(options), options.data, **arguments)
     if options.output:
         result = replace_export(result, options.output)
     result.show(options.rows, truncate=60)
@@ -72,6 +85,7 @@ def _rebuild(options: argparse.Namespace) -> None:
         options.landing,
         options.crlf,
         options.rating_grain,
+        options.max_rejected,
         progress=lambda step: print(f"{step} written"),
     )
     for name, table in star.items():
@@ -135,13 +149,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", type=_job_name)
     run.add_argument("--data", required=True, help="folder with <table>.parquet")
     run.add_argument("--output", help="folder to export the whole result to, as Parquet")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as genres=Caper,Riddle or new_from=2024-06-01",
+    )
     command("load", _load, spark, target, landing)
     follow = command("follow", _follow, spark, target, landing)
     follow.add_argument("feed", choices=FEEDS)
     follow.add_argument("--every", help="keep running at an interval such as '1 minute'")
     command("rejects", _rejects, spark, target, landing)
-    command("rebuild", _rebuild, spark, target, landing).add_argument(
-        "--rating-grain", action="store_true", help="also build the sound fact table and bridges"
+    build = command("rebuild", _rebuild, spark, target, landing)
+    build.add_argument("--rating-grain", action="store_true", help="also build the sound model")
+    build.add_argument(
+        "--max-rejected",
+        type=float,
+        default=0.5,
+        help="stop if more than this share of a feed's records is bad (default: 0.5)",
     )
     command("dashboard", _dashboard, spark, target)
     command("unused", _unused, spark, target)

@@ -54,16 +54,24 @@ def hour_of(moment: Column | str) -> Column:
     return F.hour(moment).cast("long")
 
 
+def _days_and_micros(moment: Column | str) -> tuple[Column, Column]:
+    """The time since 1970 as whole days and the microseconds left over, both negative before it."""
+    elapsed = _column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    days = elapsed.cast("interval day")
+    # An interval casts to whole seconds, so it is stretched first to keep the fraction.
+    return days.cast("long"), ((elapsed - days) * SECOND).cast("long")
+
+
 def time_of_day(moment: Column | str) -> Column:
     """Microseconds since midnight."""
-    since_midnight = _column(moment) - date_of(moment).cast("timestamp_ntz")
-    # An interval casts to whole seconds, so it is stretched first to keep the fraction.
-    return (since_midnight * SECOND).cast("long")
+    _, micros = _days_and_micros(moment)
+    return F.pmod(micros, F.lit(DAY))
 
 
 def epoch_micros(moment: Column | str) -> Column:
     """Wall-clock microseconds since 1970-01-01 00:00."""
-    return F.unix_date(date_of(moment)).cast("long") * DAY + time_of_day(moment)
+    days, micros = _days_and_micros(moment)
+    return days * DAY + micros
 
 
 def whole_units(micros: Column | str, unit: int) -> Column:

@@ -31,10 +31,12 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def _partner_lists(
-    members: DataFrame, group: Sequence[str], item: str, tile_side: int
-) -> DataFrame:
-    """Each ``item_1`` with the greater items of its group, in lists of about ``tile_side``."""
+def _tiles(members: DataFrame, group: Sequence[str], item: str, tile_side: int) -> DataFrame:
+    """Hash each group's items into blocks, and bring every two blocks together as a tile.
+
+    A tile has the sorted items of its ``_row`` and ``_column`` block as ``_sides``, and all of them
+    as ``_merged``. Most groups fit into one block, and so into one tile with equal sides.
+    """
     sizes = members.groupBy(*group).count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / tile_side)
     own, other = F.col("_own_block"), F.col("_other_block")
@@ -48,17 +50,25 @@ def _partner_lists(
         F.sort_array(F.collect_list(F.when(own == F.col(by), F.col(item))))
         for by in ("_row", "_column")
     )
-    tiles = _spread(placed, *group, "_row", "_column").agg(
+    return _spread(placed, *group, "_row", "_column").agg(
         F.array(row_items, column_items).alias("_sides"),
         F.sort_array(F.collect_list(item)).alias("_merged"),
     )
+
+
+def _partner_lists(
+    members: DataFrame, group: Sequence[str], item: str, tile_side: int
+) -> DataFrame:
+    """Each ``item_1`` with the greater items of its group, in lists of about ``tile_side``."""
     side, own_place = F.col("_side"), F.col("_at") + 1
     off_diagonal = F.col("_row") != F.col("_column")
     opposite = F.col("_sides")[1 - side]
+    # What precedes an item in the merged array, but not on its own side, is on the opposite side.
     not_greater = F.when(off_diagonal, F.array_position("_merged", F.col("item_1")) - own_place)
     greater = F.slice(opposite, not_greater.otherwise(own_place).cast("int") + 1, F.size(opposite))
     return (
-        tiles.withColumn("_side", F.explode(F.sequence(F.lit(0), off_diagonal.cast("int"))))
+        _tiles(members, group, item, tile_side)
+        .withColumn("_side", F.explode(F.sequence(F.lit(0), off_diagonal.cast("int"))))
         .select("*", F.posexplode(F.col("_sides")[side]).alias("_at", "item_1"))
         .select(*group, "item_1", greater.alias("partners"))
     )
@@ -85,11 +95,12 @@ class Baskets:
     ):
         """``rows`` places an ``item`` in a ``basket``. Repeats and rows with nulls are ignored."""
         self._basket, self._min_support, self._tile_side = list(basket), min_support, tile_side
+        giant_above, partners_per_array = 4 * tile_side, 4 * tile_side**2
         placed = rows.select(*basket, F.col(item).alias("item")).dropna()
         self.members = materialize(placed.distinct(), "baskets")
         sizes = materialize(self.members.groupBy(*basket).count(), "basket-sizes")
 
-        largest = sizes.where(F.col("count") > 4 * tile_side).orderBy(F.desc("count"), *basket)
+        largest = sizes.where(F.col("count") > giant_above).orderBy(F.desc("count"), *basket)
         giants = largest.take(min(min_support - 1, _MASK_BITS))
         self._giants = len(giants)
         bit = F.lit(0).cast("long")
@@ -104,7 +115,7 @@ class Baskets:
             .agg(
                 F.count("*").alias("support"),
                 F.bit_or(bit).alias("mask"),
-                F.ceil(partners / (4 * tile_side**2)).alias("salts"),
+                F.ceil(partners / partners_per_array).alias("salts"),
             )
             .where(F.col("support") >= min_support),
             "frequent-items",

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import present
 
+# The supported kinds of join, and whether they keep left and right rows that find no partner.
+_KEEPS_UNMATCHED = {
+    "inner": (False, False),
+    "left_semi": (False, False),
+    "left": (True, False),
+    "left_anti": (True, False),
+    "full": (True, True),
+}
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -30,10 +39,9 @@ def skew_join(
         if types[key] != right_types[key]:
             raise TypeError(f"the join key {key!r} is {types[key]} and {right_types[key]}")
     # Null keys match nothing. Spark no longer infers that through the changed key.
-    if how in ("inner", "left_semi"):
-        left = left.where(present(*keys))
-    if how in ("inner", "left_semi", "left", "left_anti"):
-        right = right.where(present(*keys))
+    keeps_left, keeps_right = _KEEPS_UNMATCHED[how]
+    left = left if keeps_left else left.where(present(*keys))
+    right = right if keeps_right else right.where(present(*keys))
     if types[keys[0]] == "bigint":
         flip = {keys[0]: F.bitwise_not(keys[0])}
         return left.withColumns(flip).join(right.withColumns(flip), keys, how).withColumns(flip)

@@ -9,7 +9,7 @@ from reelmart.jobs import job
 from reelmart.operators.joins import stack
 from reelmart.plans.ingest.staging import land_export
 from reelmart.session import side_by_side
-from reelmart.sources.csv_feeds import read_records
+from reelmart.sources.csv_records import read_records
 from reelmart.sources.landing import delivered_name, feed_paths
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.tables import open_tables
@@ -26,13 +26,13 @@ def find_rejects(records: DataFrame, feed: str) -> DataFrame:
 
 
 def quarantine_landed(warehouse: Warehouse, landing_dir: str, crlf: bool = False) -> DataFrame:
-    """Store the bad records of all landed files, each with its file and the line it starts on."""
+    """Store the bad records of all landed files, with the ``file`` and line to find them at."""
     spark = warehouse.spark
 
     def rejects_of(feed: str) -> DataFrame:
         records = read_records(spark, feed_paths(spark, landing_dir, feed), crlf)
-        place = (F.lit(feed).alias("feed"), delivered_name("file").alias("file_name"), "line_no")
-        return find_rejects(records.select(*place, "record_text"), feed)
+        source = (F.lit(feed).alias("feed"), delivered_name("file").alias("file_name"))
+        return find_rejects(records.select(*source, "*"), feed)
 
     return warehouse.replace("quarantine", stack(side_by_side(spark, rejects_of, FEEDS).values()))
 

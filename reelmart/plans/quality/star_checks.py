@@ -12,7 +12,7 @@ from reelmart.operators.constraints import ForeignKey, count_key_violations
 from reelmart.operators.joins import stack
 from reelmart.plans.star.dashboard import SourceCharts, as_one_table
 from reelmart.plans.star.publish import DIMENSIONS, publish_star
-from reelmart.plans.star.rating_grain import sound_charts
+from reelmart.plans.star.rating_grain import CHART_KEYS, sound_charts
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import default_warehouse
 
@@ -41,19 +41,18 @@ def compare_models(tables: Tables) -> DataFrame:
     )
     shows_counts = F.col("chart").isin("gender_genre", "hour")
     shown = F.when(shows_counts, F.col("rating_count")).otherwise(F.col("avg_rating"))
-    keys = ["chart", "label_1", "label_2"]
     points = (
         stack([legacy, sound_charts(tables).withColumn("shown", shown)])
-        .groupBy(*keys)
+        .groupBy(*CHART_KEYS)
         .agg(F.max("value").alias("legacy"), F.max("shown").alias("sound"))
     )
     for model in ("legacy", "sound"):
         share = F.try_divide(model, F.sum(model).over(Window.partitionBy("chart")))
         comparable = F.when(shows_counts, F.zeroifnull(share)).otherwise(F.col(model))
         points = points.withColumn(model, comparable)
-    measure = F.when(shows_counts, "share").otherwise("avg_rating")
-    error = F.col("legacy") - F.col("sound")
-    return points.select(*keys, measure.alias("measure"), "legacy", "sound", error.alias("error"))
+    measure = F.when(shows_counts, "share").otherwise("avg_rating").alias("measure")
+    error = (F.col("legacy") - F.col("sound")).alias("error")
+    return points.select(*CHART_KEYS, measure, "legacy", "sound", error)
 
 
 @job

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import wall_clock
 from reelmart.functions.measures import TOTALS, mean_rating, rating_totals, summed
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
-from reelmart.operators.joins import skew_join, stack
+from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.plans.common import movie_genres
 from reelmart.plans.star import dimensions
@@ -21,6 +21,8 @@ from reelmart.sources.scratch import materialize, scratch_folder
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import default_warehouse
 
+CHART_KEYS = ("chart", "label_1", "label_2")
+
 
 def _account_rows(tables: Tables) -> DataFrame:
     users = dimensions.build_users(tables.users, tables.occupations, extended=True)
@@ -85,36 +87,42 @@ def _audience_labels(users: DataFrame) -> DataFrame:
     )
 
 
-def _charts(facts: DataFrame, by_clock: DataFrame, genres: DataFrame) -> DataFrame:
-    """The charts from facts with audience labels, and from totals by ``hour`` and ``month``."""
-    by_movie = facts.groupBy("movie_id", "genders", "bands").agg(*rating_totals())
-    by_genre = (
-        skew_join(by_movie, genres, "movie_id")
-        .groupBy("genre", "genders", "bands")
-        .agg(*summed(*TOTALS))
+def _charts(facts: DataFrame, genres: DataFrame) -> DataFrame:
+    """All four charts from one pass over facts with audience labels, ``hour`` and ``month``."""
+    # Of a movie's genres only the first lets its ratings count for the hour and the month.
+    repeat = F.row_number().over(Window.partitionBy("movie_id").orderBy("genre")) > 1
+    by_genre, by_clock = ["genre", "genders", "bands"], ["hour", "month", "repeat"]
+    totals = (
+        skew_join(facts, genres.withColumn("repeat", repeat), "movie_id", "left")
+        .groupingSets([by_genre, by_clock], *by_genre, *by_clock)
+        .agg(*rating_totals())
+        .where("repeat IS NOT TRUE")
     )
 
-    def chart(name: str, totals: DataFrame, *labels: Column) -> DataFrame:
-        named = (label.alias(f"label_{no}") for no, label in enumerate(labels, start=1))
-        return totals.select(F.lit(name).alias("chart"), *named, *TOTALS)
-
-    cells = stack(
-        [
-            chart("gender_genre", by_genre, F.explode("genders"), F.col("genre")),
-            chart("genre_age", by_genre, F.col("genre"), F.explode("bands")),
-            chart("hour", by_clock, F.col("hour").cast("string")),
-            chart("month", by_clock, wall_clock.month_name("month")),
-        ]
+    def cell(chart: str, first: Column, second: Column | None = None) -> Column:
+        labels = (F.lit(label).cast("string") for label in (chart, first, second))
+        return F.struct(*map(Column.alias, labels, CHART_KEYS))
+
+    genre = F.col("genre")
+    genre_cells = F.concat(
+        F.transform("genders", lambda gender: cell("gender_genre", gender, genre)),
+        F.transform("bands", lambda band: cell("genre_age", genre, band)),
+    )
+    time_cells = F.array(cell("hour", F.col("hour")), cell("month", wall_clock.month_name("month")))
+    cells = F.when(present("genre"), genre_cells).when(present("hour"), time_cells)
+    return (
+        totals.select(F.inline(cells), *TOTALS)
+        .groupBy(*CHART_KEYS)
+        .agg(*summed(*TOTALS))
+        .select(*CHART_KEYS, "rating_count", mean_rating())
     )
-    keys = ["chart", "label_1", "label_2"]
-    return cells.groupBy(*keys).agg(*summed(*TOTALS)).select(*keys, "rating_count", mean_rating())
 
 
 def sound_charts(tables: Tables) -> DataFrame:
     """The four fact-based charts, with each rating counted once per label combination."""
     facts = _one_per_id(tables.ratings, _audience_labels(_account_rows(tables)))
-    clock = (F.hour("rated_at").alias("hour"), F.month("rated_at").alias("month"))
-    return _charts(facts, facts.groupBy(*clock).agg(*rating_totals()), movie_genres(tables))
+    clock = {"hour": F.hour("rated_at"), "month": F.month("rated_at")}
+    return _charts(facts.withColumns(clock), movie_genres(tables))
 
 
 def sound_charts_of(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -124,10 +132,9 @@ def sound_charts_of(star: Mapping[str, DataFrame]) -> DataFrame:
         star[name].withColumnsRenamed(source_names)
         for name in ("rating_grain_fact", "dim_users", "genre_bridge")
     )
-    dated = skew_join(facts, star["dim_date"], "dim_date_id")
-    by_time = dated.groupBy("dim_time_id", "month").agg(*rating_totals())
-    labelled = skew_join(facts, _audience_labels(users), "user_id")
-    return _charts(labelled, by_time.join(star["dim_time"], "dim_time_id"), genres)
+    facts = skew_join(facts, star["dim_date"].select("dim_date_id", "month"), "dim_date_id")
+    facts = skew_join(facts, star["dim_time"].select("dim_time_id", "hour"), "dim_time_id")
+    return _charts(skew_join(facts, _audience_labels(users), "user_id"), genres)
 
 
 def wide_ratings(tables: Tables) -> DataFrame:

@@ -19,21 +19,30 @@ from reelmart.sources.tables import Tables, open_tables
 from reelmart.sources.warehouse import Warehouse, default_warehouse
 
 
+class RebuildStopped(Exception):
+    """A rebuild was stopped on purpose, before it published anything."""
+
+
 def rebuild(
     warehouse: Warehouse,
     landing_dir: str,
     crlf: bool = False,
     rating_grain: bool = False,
+    max_rejected: float = 1.0,
     progress: Progress = lambda step: None,
 ) -> Star:
     """Load the eight feeds into staging, replace the star, and only then drop staging.
 
     A rebuild that stops leaves the earlier star in use and needs no clean-up: run it again. Landed
-    files and unrelated tables are never touched. ``progress`` is told when ``staging``,
+    files and unrelated tables are never touched. It stops by itself if more than the share
+    ``max_rejected`` of a feed's records is bad. ``progress`` is told when ``staging``,
     ``dimensions`` and ``facts`` are written.
     """
     loads = load_feeds(warehouse, landing_dir, crlf=crlf)
     progress("staging")
+    for feed, load in loads.items():
+        if load.rejected > max_rejected * load.records:
+            raise RebuildStopped(f"{feed}: {load.rejected} of {load.records} records were rejected")
     staged = Tables.of({feed: load.table for feed, load in loads.items()})
     star = publish_star(warehouse, staged, rating_grain, progress)
     for feed in FEEDS:
@@ -59,10 +68,6 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_one_table(charts_of(star))
 
 
-class RebuildStopped(Exception):
-    """Raised by a ``progress`` callback to stop a rebuild before it publishes anything."""
-
-
 def _stop_before_facts(step: str) -> None:
     if step == "dimensions":
         raise RebuildStopped(step)

@@ -12,114 +12,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import skew_join
+from reelmart.sources.csv_records import join_lines, with_origin, without_line_end
 from reelmart.sources.schemas import FEEDS
-from reelmart.sources.scratch import materialize
 from reelmart.sources.validation import NULL_MARKER, split_fields, validate
 
 _FILE = "_metadata.file_path"
-_ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 # What Spark's CSV reader takes: a whole record, properly quoted, not blank, without CR or NUL.
 _PLAIN_RECORD = r'^(?![\x00-\x20]*+\z)(?:(?:"(?:[^"\r\x00]++|"")*+"|[^,"\r\x00]*+)(?:,|\z))++\z'
 _READER_MAX_COLUMNS = 20_480
 
 
-def _is_odd(number: Column) -> Column:
-    return number.bitwiseAND(1) == 1
-
-
-def _unbalanced(line: Column) -> Column:
-    """Whether a line opens or closes a quoted field that spans several lines.
-
-    A stray quote in the middle of a field, as in ``5" disk``, can do neither.
-    """
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return _is_odd(quotes) & line.rlike(r'(?:^|,)"|"(?:,|\r?\z)')
-
-
-def _without_line_end(text: Column, crlf: bool) -> Column:
-    # Lines are always cut at LF, so that a file may mix both kinds of line end.
-    return F.regexp_replace(text, r"\r\z", "") if crlf else text
-
-
 def _defeats_csv_reader(line: Column) -> Column:
     too_wide = F.octet_length(line) >= _READER_MAX_COLUMNS
     return too_wide | ~line.rlike(_PLAIN_RECORD) | line.contains(f'"{NULL_MARKER}"')
 
 
-def with_origin(text_source: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source as ``line``, ``file`` and ``split``."""
-    return text_source.select(
-        F.col("value").alias("line"),
-        F.col(_FILE).alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-    )
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add each line's ``line_no`` and ``flip``, which is 1 if it is unbalanced.
-
-    Also add how many such lines there are in its split (``flips``), in the splits before that
-    (``carried``) and in the whole file (``in_file``).
-    """
-    flip = _unbalanced(F.col("line")).cast("int")
-    # Spark may cut a file differently each time it scans it, so the places are fixed first.
-    placed = materialize(
-        lines.withColumns({"place": F.monotonically_increasing_id(), "flip": flip}), "csv-lines"
-    )
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(*_ALL_BEFORE)
-    splits = (
-        placed.groupBy("file", "split")
-        .agg(F.min("place").alias("top"), F.count("*").alias("size"), F.sum("flip").alias("flips"))
-        .withColumn("shift", F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("top"))
-        .withColumn("carried", F.zeroifnull(F.sum("flips").over(earlier)))
-        .withColumn("in_file", F.sum("flips").over(Window.partitionBy("file")))
-    )
-    located = skew_join(placed, splits, ["split", "file"])
-    return located.withColumn("line_no", F.col("place") + F.col("shift"))
-
-
-def join_lines(lines: DataFrame, crlf: bool = False) -> DataFrame:
-    """Turn :func:`with_origin` lines into ``file``, ``line_no``, ``record_text``, without headers.
+def read_feed(
+    spark: SparkSession, paths: Sequence[str], feed: str, crlf: bool = False
+) -> DataFrame:
+    """Every data record in the files or folders at ``paths``, validated as the given feed.
 
-    Unbalanced lines come in pairs, the first and last line of a longer record, so counting them
-    tells for every line whether it stands alone and, if not, which record it belongs to. Only the
-    splits that such records touch are shuffled. A quote that is never closed does not swallow the
-    rest of the file: those lines stand alone.
+    Records end in LF, or with ``crlf`` in either LF or CR LF.
     """
-    numbered = _numbered(lines)
-    touched = (F.col("flips") > 0) | _is_odd(F.col("carried"))
-    earlier = Window.partitionBy("file", "split").orderBy("line_no").rowsBetween(*_ALL_BEFORE)
-    opened = F.col("carried") + F.zeroifnull(F.sum("flip").over(earlier))
-    in_long_record = (F.col("flip") == 1) | _is_odd(F.col("opened"))
-    pair = F.shiftright("opened", 1)
-    is_closed = pair < F.shiftright("in_file", 1)
-    record = F.when(in_long_record & is_closed, pair).otherwise(-F.col("line_no"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = (
-        numbered.where(touched)
-        .withColumn("opened", opened)
-        .groupBy("file", record)
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
-    )
-    columns = ("file", "line_no", _without_line_end(F.col("line"), crlf).alias("record_text"))
-    records = numbered.where(~touched).select(*columns).union(joined.select(*columns))
-    return records.where(F.col("line_no") > 1)
-
-
-def read_records(spark: SparkSession, paths: Sequence[str], crlf: bool = False) -> DataFrame:
-    """The unparsed data records of the files or folders at ``paths``; see :func:`join_lines`."""
-    return join_lines(with_origin(spark.read.text(list(paths), lineSep="\n")), crlf)
-
-
-def _csv_source(spark: SparkSession, paths: list[str], feed: str, crlf: bool) -> DataFrame:
     names = [field.name for field in FEEDS[feed]]
-    return spark.read.options(columnPruning=False).csv(
-        paths,
+    # This source lists its files first, so that one landing meanwhile cannot escape the scan.
+    parsed = spark.read.options(columnPruning=False).csv(
+        list(paths),
         schema=", ".join(f"{name} string" for name in [*names, "_misfit"]),
         header=True,
         lineSep=None if crlf else "\n",
@@ -128,26 +50,12 @@ def _csv_source(spark: SparkSession, paths: list[str], feed: str, crlf: bool) ->
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="_misfit",
     )
-
-
-def read_feed(
-    spark: SparkSession, paths: Sequence[str], feed: str, crlf: bool = False
-) -> DataFrame:
-    """Every data record in the files or folders at ``paths``, validated as the given feed.
-
-    Records end in LF, or with ``crlf`` in either LF or CR LF.
-    """
-    names = [field.name for field in FEEDS[feed]]
     text = spark.read.text(list(paths), lineSep="\n")
-    found = text.where(_defeats_csv_reader(_without_line_end(F.col("value"), crlf)))
+    found = text.where(_defeats_csv_reader(without_line_end("value", crlf)))
     awkward = [path for (path,) in found.select(_FILE).distinct().collect()]
     is_awkward = F.col(_FILE).isin(awkward)
 
-    fields = (
-        _csv_source(spark, list(paths), feed, crlf)
-        .where(~is_awkward)
-        .select(*names, F.col("_misfit").isNull().alias("well_formed"))
-    )
+    fields = parsed.where(~is_awkward).select(*names, F.isnull("_misfit").alias("well_formed"))
     if awkward:
         records = join_lines(with_origin(text.where(is_awkward)), crlf)
         fields = fields.unionByName(split_fields(records, feed).select(fields.columns))

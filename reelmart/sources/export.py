@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,15 @@ def replace_export(rows: DataFrame, folder: str, partition_by: Sequence[str] = (
     parent, slash, name = folder.rpartition("/")
     parent = parent + slash or "."
     incoming = files.new_folder(parent, f"{name}.incoming")
+    replaced = f"{folder}.replaced-{uuid4().hex[:16]}"
     try:
         rows.write.partitionBy(*partition_by).parquet(incoming)
+        if files.exists(spark, folder):
+            files.move(spark, folder, replaced)
+        files.move(spark, incoming, folder)
     except Exception:
+        if files.exists(spark, replaced):
+            files.move(spark, replaced, folder)
         files.remove_if_own(spark, incoming)
         raise
-    if files.exists(spark, folder):
-        files.move(spark, folder, files.new_folder(parent, f"{name}.replaced"))
-    files.move(spark, incoming, folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

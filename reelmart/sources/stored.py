@@ -18,17 +18,16 @@ from pyspark.sql.types import StructType
 from reelmart.sources import files
 from reelmart.sources.scratch import scratch_folder, write_and_read
 
-# Markers sort by load number and then by kind, so a compaction follows the load that it includes.
 ADDED, FULL = "added", "full"
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
 class Commit(NamedTuple):
-    """One write: its load number, whether it is ``FULL`` or ``ADDED``, and its folder."""
+    """One write: its version, the first load number not yet applied after it, and its folder."""
 
-    load_no: int
-    kind: str
+    version: int
+    next_load: int
     path: str
 
 
@@ -43,15 +42,15 @@ class Commits:
         """The last full write and all later ones, oldest first."""
         commits = []
         for name in files.list_names(self.spark, f"{self.folder}/_commits"):
-            load_no, kind, _ = name.split("-")
+            version, kind, next_load, _ = name.split("-")
             if kind == FULL:
                 commits.clear()
-            commits.append(Commit(int(load_no), kind, f"{self.folder}/{name}"))
+            commits.append(Commit(int(version), int(next_load), f"{self.folder}/{name}"))
         return commits
 
-    def last_load(self) -> int | None:
-        """The number of the latest write; ``None`` before the first."""
-        return max((commit.load_no for commit in self.current()), default=None)
+    def latest(self) -> Commit:
+        """The last write; version 0 before the first."""
+        return max(self.current(), default=Commit(0, 0, ""))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes."""
@@ -63,9 +62,9 @@ class Commits:
     @contextmanager
     def write(self, kind: str, load_no: int | None = None) -> Iterator[str]:
         """Yield a new folder to fill, and commit it if the ``with`` block ends without an error."""
-        if load_no is None:
-            load_no = (self.last_load() or 0) + 1
-        path = files.new_folder(self.folder, f"{load_no:012d}-{kind}")
+        latest = self.latest()
+        next_load = latest.next_load if load_no is None else load_no + 1
+        path = files.new_folder(self.folder, f"{latest.version + 1:012d}-{kind}-{next_load}")
         try:
             yield path
         except Exception:
@@ -86,8 +85,8 @@ class Commits:
 class StoredTable:
     """A table that is replaced as a whole or extended load by load.
 
-    Loads carry rising numbers. Writing a load whose number the table has already passed does
-    nothing, which makes retries and replayed stream batches harmless.
+    Loads may carry rising numbers. Writing a load whose number the table has already passed does
+    nothing, which makes replayed stream batches harmless. Other writes do not use up a number.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -106,8 +105,7 @@ class StoredTable:
 
     def has_load(self, load_no: int | None) -> bool:
         """Whether the load with this number has been applied."""
-        last = self.commits.last_load()
-        return load_no is not None and last is not None and load_no <= last
+        return load_no is not None and load_no < self.commits.latest().next_load
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not affect the returned DataFrame."""
@@ -136,8 +134,7 @@ class StoredTable:
         """Rewrite all loads as one. Their files stay until the next time, for running queries."""
         if len(self.commits.current()) > 1:
             self.commits.remove_own_unused()
-            with self.commits.write(FULL, self.commits.last_load()) as path:
-                merge(self.read()).write.parquet(path)
+            self.replace(merge(self.read()))
 
 
 class UpsertTable:

@@ -43,7 +43,7 @@ class Warehouse:
         """Store ``rows`` in place of the table's earlier contents, and return them as stored."""
         table = self.table(name)
         stored = table.replace(rows)
-        self.register(name, table.commits.current()[0].path, stored.schema)
+        self.register(name, table.commits.latest().path, stored.schema)
         return stored
 
     def register(self, name: str, folder: str, schema: StructType) -> None:
@@ -70,22 +70,29 @@ class Warehouse:
     def drop_staging(self, feed: str) -> None:
         """Drop ``<feed>_staging`` together with all files that this process wrote for it."""
         self.unregister(f"{feed}_staging")
-        for folder in self._staging_folders():
-            if folder.rpartition("/")[2].startswith(f"{feed}-"):
+        for folder, staged_feed in self._staging_folders().items():
+            if staged_feed == feed:
                 files.remove_if_own(self.spark, folder)
 
     def unused_folders(self) -> list[str]:
-        """What a retention job may delete while nothing runs: old versions and staging files."""
-        unused = self._staging_folders()
+        """What a retention job may delete while nothing runs: folders that no table reads."""
+        staged = self._staging_folders().items()
+        unused = [folder for folder, feed in staged if not self._reads(f"{feed}_staging", folder)]
         for name in files.list_names(self.spark, self.location):
             commits = Commits(self.spark, f"{self.location}/{name}")
             if commits.current():
                 unused += commits.unused_folders()
         return unused
 
-    def _staging_folders(self) -> list[str]:
+    def _staging_folders(self) -> dict[str, str]:
         area = f"{self.location}/{_STAGING_AREA}"
-        return [f"{area}/{name}" for name in files.list_names(self.spark, area)]
+        return {f"{area}/{name}": name.split("-")[0] for name in files.list_names(self.spark, area)}
+
+    def _reads(self, name: str, folder: str) -> bool:
+        table, unique_part = self._qualified(name), folder.rpartition("/")[2]
+        if not self.spark.catalog.tableExists(table):
+            return False
+        return any(unique_part in path for path in self.spark.table(table).inputFiles())
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"

@@ -11,7 +11,7 @@ from reelmart.operators.copies import fold_copies
 from reelmart.operators.joins import stack
 from reelmart.plans.ingest.staging import land_export
 from reelmart.sources import files
-from reelmart.sources.csv_feeds import join_lines, with_origin
+from reelmart.sources.csv_records import join_lines, with_origin
 from reelmart.sources.landing import delivered_name
 from reelmart.sources.scratch import materialize, scratch_folder, short_lived
 from reelmart.sources.stored import StoredTable, scratch_table
@@ -41,10 +41,10 @@ def start_feed_load(
     spark = staging.spark
 
     def store(records: DataFrame, load_no: int) -> None:
-        named = records.withColumn("file_name", delivered_name("file")).drop("file")
+        named = records.withColumn("file_name", delivered_name("file"))
         judged = materialize(validate_records(named, feed), "validated")
         staging.append(accepted(judged, feed, "file_name"), load_no)
-        place = ("file_name", "line_no", "reason", "column_name", "record_text")
+        place = ("file_name", "file", "line_no", "reason", "column_name", "record_text")
         quarantine.append(rejected(judged).select(*place), load_no)
 
     def load(lines: DataFrame, load_no: int) -> None:
@@ -75,10 +75,20 @@ def report_by_file(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
-def start_deduplication(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each distinct row once, however long after the first a copy arrives."""
+def start_deduplication(
+    rows: DataFrame, folder: str, every: str | None = None, forget_after: str | None = None
+) -> StreamingQuery:
+    """Append each distinct row once, however long after the first a copy arrives.
+
+    That takes state for every row. If the source is known not to redeliver after some time,
+    ``forget_after``, such as ``"400 days"``, bounds the state. No row is lost either way.
+    """
     thinned = fold_copies(rows, "copies").drop("copies")
-    return append_to_folder(thinned.dropDuplicates(), folder, every)
+    if forget_after is None:
+        return append_to_folder(thinned.dropDuplicates(), folder, every)
+    stamped = thinned.withColumn("arrived", F.current_timestamp())
+    new = stamped.withWatermark("arrived", forget_after).dropDuplicatesWithinWatermark(rows.columns)
+    return append_to_folder(new.drop("arrived"), folder, every)
 
 
 @job

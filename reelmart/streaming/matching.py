@@ -16,12 +16,20 @@ from reelmart.streaming.replay import replay
 from reelmart.streaming.sinks import append_to_folder
 
 
-def match_tags(tags: DataFrame, ratings: DataFrame, within_minutes: int = 60) -> DataFrame:
+def _stamped(stream: DataFrame, name: str) -> DataFrame:
+    return stream.withColumn(name, F.current_timestamp()).withWatermark(name, "0 seconds")
+
+
+def match_tags(
+    tags: DataFrame, ratings: DataFrame, within_minutes: int = 60, forget_after: str | None = None
+) -> DataFrame:
     """Pairs of a tag and a rating by one user of one movie, at most ``within_minutes`` apart.
 
     A time slot is part of the join key, so a user-movie pair with a long history is spread over the
     state partitions and a row is compared only with its neighbours in time. Slots are twice as long
     as the tolerance, so each tag, from the smaller stream, needs to go to exactly two.
+
+    Rows wait for partners forever, unless the two are known to arrive within ``forget_after``.
     """
     post, tolerance = ["user_id", "movie_id"], within_minutes * MINUTE
     earliest_slot = whole_units(epoch_micros("created_at") - tolerance, 2 * tolerance)
@@ -40,16 +48,24 @@ def match_tags(tags: DataFrame, ratings: DataFrame, within_minutes: int = 60) ->
     )
     apart = F.abs(F.col("created_at") - F.col("rated_at"))
     near = apart <= F.make_dt_interval(mins=F.lit(within_minutes))
+    if forget_after is not None:
+        tagged, rated = _stamped(tagged, "tag_came"), _stamped(rated, "rating_came")
+        wait = f"INTERVAL {forget_after}"
+        near &= F.expr(f"tag_came >= rating_came - {wait} AND tag_came <= rating_came + {wait}")
     pairs = tagged.join(rated, [*post, "slot"]).where(near)
     unfolded = unfold_copies(unfold_copies(pairs, "tag_copies"), "rating_copies")
     return unfolded.select("tag_id", "rating_id", *post, "tag", "rating", "created_at", "rated_at")
 
 
 def start_tag_matching(
-    tags: DataFrame, ratings: DataFrame, folder: str, every: str | None = None
+    tags: DataFrame,
+    ratings: DataFrame,
+    folder: str,
+    every: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
-    """Append each pair once, whichever side arrives first and however late the other."""
-    return append_to_folder(match_tags(tags, ratings), folder, every)
+    """Append each pair once, whichever side arrives first; see :func:`match_tags`."""
+    return append_to_folder(match_tags(tags, ratings, forget_after=forget_after), folder, every)
 
 
 @job

@@ -12,9 +12,10 @@ from reelmart.plans.ingest.quarantine import quarantine_landed
 from reelmart.plans.ingest.staging import load_feed, load_feeds, load_report
 from reelmart.session import overridden
 from reelmart.sources.csv_feeds import read_feed
+from reelmart.sources.csv_records import MAX_RECORD_LINES
 from reelmart.sources.landing import lay_out
 from reelmart.sources.schemas import FEEDS
-from reelmart.sources.validation import accepted, parse_integer, parse_timestamp
+from reelmart.sources.validation import accepted, parse_integer, parse_timestamp, rejected
 from tests.odd_site import LARGEST, LEAST, csv_field
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, source
 
@@ -125,6 +126,18 @@ def test_any_text_survives_a_file_that_is_read_in_many_splits(spark, tmp_path, a
         assert_same_rows(accepted(validated, "genres"), rows)
 
 
+def test_a_damaged_quote_costs_only_its_own_record(spark, tmp_path):
+    sound = [(1, "two\nlines"), (2, "plain"), (3, "\nbreaks at both ends\n"), (4, "plain")]
+    texts = [f"{no},{csv_field(text)}" for no, text in sound]
+    # Deliberately damaged: a stray quote, which loads, and two quotes that do not close in time.
+    records = ['5,disk 5"', *texts, '6,"cut off', "7,a", *texts, '8,"cut off']
+    records += ["7,a"] * MAX_RECORD_LINES + ['5,disk 5"']
+    validated = read_feed(spark, [write_file(tmp_path / "feed.csv", records)], "genres")
+    expected = [*sound, (5, 'disk 5"')] * 2 + [(7, "a")] * (MAX_RECORD_LINES + 1)
+    assert_same_rows(accepted(validated, "genres"), expected)
+    assert_same_rows(rejected(validated).select("id"), [(6,), (8,)])
+
+
 def test_a_header_may_span_lines(spark, tmp_path):
     path = write_file(tmp_path / "feed.csv", ["2,b"], header='1,"a\n3,b"')
     assert rows_of(read_feed(spark, [path], "genres")) == [(2, "b", None, None)]
@@ -166,11 +179,11 @@ def test_a_missing_feed_is_an_error(tmp_path, warehouse, folder):
 def test_landed_rejects_are_stored_with_their_line(tmp_path, warehouse):
     for feed in FEEDS:
         (tmp_path / feed).mkdir()
-    write_file(tmp_path / "genres.csv", ['1,"two\nlines"', 'x,"two\nmore"', "3"])
+    path = write_file(tmp_path / "genres.csv", ['1,"two\nlines"', 'x,"two\nmore"', "3"])
     assert_same_rows(
         quarantine_landed(warehouse, str(tmp_path)),
         [
-            ("genres", "genres.csv", 4, "bad_integer", "id", 'x,"two\nmore"'),
-            ("genres", "genres.csv", 6, "field_count", None, "3"),
+            ("genres", "genres.csv", f"file:{path}", 4, "bad_integer", "id", 'x,"two\nmore"'),
+            ("genres", "genres.csv", f"file:{path}", 6, "field_count", None, "3"),
         ],
     )

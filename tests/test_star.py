@@ -14,7 +14,7 @@ from reelmart.plans.star.dashboard import charts_of
 from reelmart.plans.star.legacy_fact import fact_ratings
 from reelmart.plans.star.publish import DIMENSIONS, publish_star, read_star
 from reelmart.plans.star.rating_grain import sound_charts_of
-from reelmart.plans.star.rebuild import rebuild
+from reelmart.plans.star.rebuild import RebuildStopped, rebuild
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.warehouse import Warehouse
 from tests.odd_site import LARGEST, csv_field
@@ -234,6 +234,22 @@ def test_command_line_from_files_to_charts(spark, tmp_path, capsys):
     assert "|January     |4.4" in printed
 
 
+def test_command_line_does_not_publish_a_feed_that_was_mostly_rejected(spark, tmp_path):
+    landing_dir = land(tmp_path / "landing", SITE | {"ratings": [("too", "few")]})
+    location = tmp_path / "warehouse"
+    with pytest.raises(RebuildStopped, match="ratings: 1 of 1"):
+        main(["rebuild", "--landing", landing_dir, "--database", "bad", f"--location={location}"])
+    assert not (location / "star").exists()
+
+
+def test_command_line_passes_parameters_to_a_job(spark, tmp_path):
+    run = ["run", "ratings_wide_export", "--data", write_sources(tmp_path, SITE), "--set"]
+    main([*run, f"export_dir={tmp_path}/wide"])
+    assert {path.name for path in tmp_path.glob("wide/year=*")} == {"year=2023", "year=2024"}
+    with pytest.raises(SystemExit, match="can only set: export_dir"):
+        main([*run, "folder=elsewhere"])
+
+
 def test_command_line_runs_and_exports_a_job(spark, tmp_path, capsys):
     main(["list"])
     assert "dim_genres" in capsys.readouterr().out

@@ -46,10 +46,10 @@ def test_a_failed_write_leaves_no_trace(spark, tmp_path, write):
 def test_files_without_a_commit_are_not_read(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(spark.range(1), load_no=1)
-    spark.range(5, 9).write.parquet(f"{tmp_path}/000000000002-added-killed")
+    spark.range(5, 9).write.parquet(f"{tmp_path}/000000000002-added-3-killed")
     table.append(spark.range(1, 2), load_no=2)
     assert ids(table.read()) == [0, 1]
-    assert table.commits.unused_folders() == [f"{tmp_path}/000000000002-added-killed"]
+    assert table.commits.unused_folders() == [f"{tmp_path}/000000000002-added-3-killed"]
 
 
 def test_a_load_is_applied_once(spark, tmp_path):
@@ -67,7 +67,7 @@ def test_upserts_are_folded_into_few_folders(spark, tmp_path):
     assert_same_rows(counts.read(), [(0, 5), (1, 5)])
     assert len(table.commits.current()) == 1
     superseded = [Path(path).name.split("-")[:2] for path in table.commits.unused_folders()]
-    assert [(int(no), kind) for no, kind in superseded] == [(3, "full"), (4, "added"), (5, "added")]
+    assert [(int(no), kind) for no, kind in superseded] == [(4, "full"), (5, "added"), (6, "added")]
 
 
 def test_only_own_folders_are_removed(spark, tmp_path):
@@ -86,6 +86,13 @@ def test_replaced_tables_are_visible_to_sql(spark, warehouse):
     assert len(warehouse.unused_folders()) == 1
 
 
+def test_live_staging_files_are_not_offered_for_deletion(spark, warehouse):
+    replaced = warehouse.stage("genres", spark.range(1))
+    warehouse.stage("genres", spark.range(2))
+    (unused,) = warehouse.unused_folders()
+    assert all(Path(unused).name in path for path in replaced.inputFiles())
+
+
 def test_a_relative_location_means_the_same_to_sql(spark, tmp_path):
     Warehouse(spark, "relative", os.path.relpath(tmp_path)).replace("numbers", spark.range(2))
     assert ids(spark.table("relative.numbers")) == [0, 1]
@@ -113,6 +120,21 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert ids(replace_export(spark.range(1), folder)) == [0]
 
 
+def test_an_export_is_put_back_if_the_swap_fails(spark, tmp_path, monkeypatch):
+    def move_unless_incoming(spark, source: str, target: str) -> None:
+        if ".incoming" in source:
+            raise OSError("made to fail")
+        move(spark, source, target)
+
+    folder, move = str(tmp_path / "export"), files.move
+    replace_export(spark.range(3), folder)
+    monkeypatch.setattr(files, "move", move_unless_incoming)
+    with pytest.raises(OSError, match="made to fail"):
+        replace_export(spark.range(9), folder)
+    assert ids(spark.read.parquet(folder)) == [0, 1, 2]
+    assert os.listdir(tmp_path) == ["export"]
+
+
 def test_scratch_lies_in_the_configured_shared_folder(spark):
     paths = materialize(spark.range(3), "numbers").inputFiles()
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)

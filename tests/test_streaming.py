@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from reelmart.session import overridden
 from reelmart.sources.schemas import schema_of
 from reelmart.sources.stored import StoredTable
 from reelmart.streaming.dimensions import MovieAverages
@@ -75,6 +78,15 @@ def test_a_replayed_batch_is_not_added_twice_to_a_table(spark, tmp_path, ratings
     assert_same_rows(averages().read(), [(1, 4, 4.0, latest), (2, 0, None, None)])
 
 
+def test_a_correction_between_runs_does_not_displace_a_batch(spark, tmp_path, ratings):
+    table = StoredTable(spark, str(tmp_path / "out"))
+    for row in (NOW, YEARS_LATE):
+        ratings.send(row)
+        start_hourly_activity(ratings.stream, table).awaitTermination()
+        table.replace(summary_table(table).read())
+    assert summary_table(table).read().count() == 2
+
+
 def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path, ratings):
     folder = tmp_path / "out"
     run_with_a_replay(lambda: start_deduplication(ratings.stream, str(folder)), ratings, folder)
@@ -99,6 +111,33 @@ def test_a_running_join_pairs_whichever_side_comes_late(spark, tmp_path, ratings
     assert_same_rows(spark.read.parquet(folder).select("tag_id", "rating_id"), [(1, 2), (2, 1)])
 
 
+@pytest.mark.parametrize("joined", [False, True])
+@pytest.mark.parametrize("forget_after", [None, "0.1 seconds"])
+def test_state_is_forgotten_only_on_request(spark, tmp_path, ratings, joined, forget_after):
+    tags, folder = Feed(spark, tmp_path / "tags", "tags"), str(tmp_path / "out")
+    start = partial(start_tag_matching, tags.stream) if joined else start_deduplication
+    removed = 0
+    for row in (NOW, YEARS_LATE):
+        ratings.send(row)
+        tags.send((1, 1, 1, "at once", row[-1]))
+        query = start(ratings.stream, folder, forget_after=forget_after)
+        query.awaitTermination()
+        removed += sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress)
+        time.sleep(0.3)
+    assert spark.read.parquet(folder).count() == 2
+    assert bool(removed) == bool(forget_after)
+
+
+def test_a_streamed_file_may_be_read_in_many_splits(spark, tmp_path):
+    rows = [(no, f"line\n{no}") for no in range(500)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("h\n" + "".join(f'{no},"{text}"\n' for no, text in rows))
+    staging, quarantine = (StoredTable(spark, str(tmp_path / name)) for name in ("good", "bad"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        start_feed_load(str(tmp_path / "in"), "genres", staging, quarantine).awaitTermination()
+    assert_same_rows(staging.read().drop("file_name"), rows)
+
+
 def test_a_file_load_that_stops_between_its_two_tables_resumes(spark, tmp_path):
     class Unwritable(StoredTable):
         def append(self, rows, load_no=None):
@@ -121,7 +160,9 @@ def test_a_file_load_that_stops_between_its_two_tables_resumes(spark, tmp_path):
         report_by_file(staging.read(), quarantine.read()),
         [("a.csv", 1, 1, 4, datetime(2024, 1, 1)), ("b.csv", 1, 0, None, None)],
     )
-    assert rows_of(quarantine.read()) == [("a.csv", 3, "bad_integer", "rating", "2,1,1,four,")]
+    ((name, path, *finding),) = rows_of(quarantine.read())
+    assert name == "a.csv" and path.endswith(f"{feed_dir}/a.csv")
+    assert finding == [3, "bad_integer", "rating", "2,1,1,four,"]
 
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path, ratings):
