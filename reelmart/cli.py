@@ -17,9 +17,9 @@ from reelmart.plans.star.publish import read_star
 from reelmart.plans.star.rating_grain import sound_charts_of
 from reelmart.plans.star.rebuild import rebuild
 from reelmart.session import build_session
-from reelmart.sources.export import replace_export
 from reelmart.sources.schemas import FEEDS
-from reelmart.sources.warehouse import Warehouse
+from reelmart.storage.export import replace_export
+from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming.intake import start_feed_load
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join
 from reelmart.session import shuffle_partitions
-from reelmart.sources.scratch import materialize
+from reelmart.storage.scratch import materialize
 
 TILE_SIDE = 256
 _MASK_BITS = 63

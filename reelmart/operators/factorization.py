@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.propagation import Links
-from reelmart.sources.scratch import Iterations
+from reelmart.storage.scratch import Iterations
 
 
 class Factors(NamedTuple):

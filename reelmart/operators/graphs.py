@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join, stack
 from reelmart.operators.propagation import Links
-from reelmart.sources.scratch import Iterations, materialize
+from reelmart.storage.scratch import Iterations, materialize
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

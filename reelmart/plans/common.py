@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.demographics import age_band
 from reelmart.functions.predicates import present
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables
+from reelmart.storage.scratch import materialize
 
 
 def distinct_ids(table: DataFrame, name: str) -> DataFrame:

@@ -12,9 +12,9 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.common import movie_genres
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.scratch import materialize
+from reelmart.storage.warehouse import default_warehouse
 
 
 def _waiting_time(*identity: Column | str) -> Column:

@@ -15,7 +15,7 @@ from reelmart.operators.joins import skew_join
 from reelmart.operators.sequences import consecutive_pairs
 from reelmart.plans.common import movie_genres
 from reelmart.sources.tables import open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.warehouse import default_warehouse
 
 
 def sketch_audiences(ratings: DataFrame, genres: DataFrame, precision: int = 14) -> DataFrame:

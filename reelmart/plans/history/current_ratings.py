@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.predicates import is_before, present
 from reelmart.functions.wall_clock import DAY, epoch_micros
 from reelmart.jobs import job
-from reelmart.sources.stored import StoredTable, UpsertTable, scratch_table
 from reelmart.sources.tables import open_tables
+from reelmart.storage.stored import StoredTable, UpsertTable, scratch_table
 
 
 def _as_opinions(ratings: DataFrame) -> DataFrame:

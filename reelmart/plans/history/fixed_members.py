@@ -12,8 +12,8 @@ from reelmart.jobs import job
 from reelmart.operators.ordering import dense_keys
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.star.dimensions import build_tags
-from reelmart.sources.stored import StoredTable, scratch_table
 from reelmart.sources.tables import open_tables
+from reelmart.storage.stored import StoredTable, scratch_table
 
 
 def new_members(dimension: StoredTable, values: DataFrame, key: str) -> DataFrame:

@@ -14,9 +14,9 @@ from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import fact_columns
 from reelmart.plans.star.rating_grain import selected_ratings
 from reelmart.session import side_by_side
-from reelmart.sources.scratch import materialize, short_lived
-from reelmart.sources.stored import StoredTable, scratch_table
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize, short_lived
+from reelmart.storage.stored import StoredTable, scratch_table
 
 
 @dataclass(frozen=True)

@@ -20,9 +20,9 @@ from reelmart.jobs import job
 from reelmart.operators.joins import stack
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.plans.common import with_occupation
-from reelmart.sources.stored import StoredTable, UpsertTable, scratch_table
 from reelmart.sources.tables import open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.stored import StoredTable, UpsertTable, scratch_table
+from reelmart.storage.warehouse import default_warehouse
 
 TRACKED = ("age_group", "occupation")
 

@@ -14,7 +14,7 @@ from reelmart.sources.landing import delivered_name, feed_paths
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.tables import open_tables
 from reelmart.sources.validation import rejected, validate_records
-from reelmart.sources.warehouse import Warehouse, default_warehouse
+from reelmart.storage.warehouse import Warehouse, default_warehouse
 
 _VERDICT = ("reason", "column_name", "record_text")
 

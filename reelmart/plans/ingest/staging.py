@@ -14,10 +14,10 @@ from reelmart.session import side_by_side
 from reelmart.sources.csv_feeds import read_feed
 from reelmart.sources.landing import count_files, feed_paths, lay_out
 from reelmart.sources.schemas import FEEDS
-from reelmart.sources.scratch import short_lived
 from reelmart.sources.tables import open_tables
 from reelmart.sources.validation import accepted
-from reelmart.sources.warehouse import Warehouse, default_warehouse
+from reelmart.storage.scratch import short_lived
+from reelmart.storage.warehouse import Warehouse, default_warehouse
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from reelmart.functions.measures import or_zero
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import HOUR, at_time, date_of, hour_start
 from reelmart.jobs import job
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize
 
 RHYTHMS = {"hour": F.hour, "weekday": F.weekday, "month": F.month}
 

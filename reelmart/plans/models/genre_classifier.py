@@ -11,8 +11,8 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.common import movie_genres
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize
 
 
 def fit_genre_votes(terms: DataFrame, labels: DataFrame, damping: float = 3) -> DataFrame:

@@ -13,9 +13,9 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
 from reelmart.operators.propagation import Links
 from reelmart.plans.models.holdout import hold_out_latest
-from reelmart.sources.scratch import Iterations
 from reelmart.sources.tables import open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.scratch import Iterations
+from reelmart.storage.warehouse import default_warehouse
 
 
 @dataclass(frozen=True)

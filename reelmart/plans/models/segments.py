@@ -13,9 +13,9 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.common import movie_genres, seen_movies
 from reelmart.session import side_by_side
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.scratch import materialize
+from reelmart.storage.warehouse import default_warehouse
 
 
 class Segmentation(NamedTuple):

@@ -16,9 +16,9 @@ from reelmart.functions.text import words
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import greatest_per_key
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.scratch import materialize
+from reelmart.storage.warehouse import default_warehouse
 
 # Every text has this term, so its weight is the log-odds of a text about which nothing is known.
 _ANY_TEXT = ""

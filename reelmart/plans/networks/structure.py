@@ -13,8 +13,8 @@ from reelmart.operators.graphs import bipartite_core, connected_components, page
 from reelmart.operators.joins import skew_join
 from reelmart.operators.sequences import consecutive_pairs
 from reelmart.plans.common import seen_movies
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize
 
 
 def rank_by_viewing_paths(ratings: DataFrame, iterations: int = 15) -> DataFrame:

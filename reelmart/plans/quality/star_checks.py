@@ -14,7 +14,7 @@ from reelmart.plans.star.dashboard import SourceCharts, as_one_table
 from reelmart.plans.star.publish import DIMENSIONS, publish_star
 from reelmart.plans.star.rating_grain import CHART_KEYS, sound_charts
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.warehouse import default_warehouse
 
 
 def audit_star(star: Mapping[str, DataFrame]) -> DataFrame:

@@ -26,8 +26,8 @@ from reelmart.operators.joins import skew_join
 from reelmart.operators.similar_sets import SimilarSets
 from reelmart.plans.common import distinct_ids
 from reelmart.plans.quality.bursts import find_bursts
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize
 
 # The suspicion that each signal raises by itself at full strength.
 SIGNAL_WEIGHTS = {

@@ -11,8 +11,8 @@ from reelmart.operators.cooccurrence import Baskets, jaccard
 from reelmart.operators.joins import skew_join, stack
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.common import seen_movies
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize
 
 
 def nearest_movies(ratings: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:

@@ -9,8 +9,8 @@ from reelmart.functions.measures import is_liked
 from reelmart.jobs import job
 from reelmart.operators.cooccurrence import Baskets
 from reelmart.operators.joins import skew_join, stack
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize
 
 
 def _rules_from(item_sets: DataFrame, premises: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.common import distinct_ids, movie_genres
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.warehouse import default_warehouse
 
 
 def build_movie_profiles(tables: Tables) -> DataFrame:

@@ -11,9 +11,9 @@ from reelmart.functions.wall_clock import month_start, year_of
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
 from reelmart.plans.common import movie_genres, user_demographics, with_occupation
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.scratch import materialize
+from reelmart.storage.warehouse import default_warehouse
 
 
 def build_cube(ratings: DataFrame, users: DataFrame, genres: DataFrame) -> DataFrame:

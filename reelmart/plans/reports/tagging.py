@@ -12,8 +12,8 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.sequences import as_of_join
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize
 
 
 def characteristic_tags(tags: DataFrame, k: int = 5) -> DataFrame:

@@ -18,7 +18,7 @@ from reelmart.operators.ordering import dense_keys
 from reelmart.plans.common import with_occupation
 from reelmart.session import side_by_side
 from reelmart.sources.tables import open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.warehouse import default_warehouse
 
 
 def build_users(users: DataFrame, occupations: DataFrame, extended: bool = False) -> DataFrame:

@@ -21,9 +21,9 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.star.dimensions import build_calendar, build_users, with_calendar_keys
 from reelmart.session import cores
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.scratch import materialize
+from reelmart.storage.warehouse import default_warehouse
 
 
 @dataclass(frozen=True)

@@ -14,11 +14,11 @@ from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import LegacyJoins, build_fact
 from reelmart.plans.star.rating_grain import build_rating_grain
 from reelmart.session import side_by_side
-from reelmart.sources import files
-from reelmart.sources.scratch import short_lived, write_and_read
-from reelmart.sources.stored import FULL, Commits
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.sources.warehouse import Warehouse, default_warehouse
+from reelmart.storage import files
+from reelmart.storage.scratch import short_lived, write_and_read
+from reelmart.storage.stored import FULL, Commits
+from reelmart.storage.warehouse import Warehouse, default_warehouse
 
 DIMENSIONS: dict[str, Callable[[Tables], DataFrame]] = {
     "dim_users": lambda tables: dimensions.build_users(tables.users, tables.occupations),

@@ -16,10 +16,10 @@ from reelmart.operators.ranking import greatest_per_key
 from reelmart.plans.common import movie_genres
 from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import fact_columns
-from reelmart.sources.export import replace_export
-from reelmart.sources.scratch import materialize, scratch_folder
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.sources.warehouse import default_warehouse
+from reelmart.storage.export import replace_export
+from reelmart.storage.scratch import materialize, scratch_folder
+from reelmart.storage.warehouse import default_warehouse
 
 CHART_KEYS = ("chart", "label_1", "label_2")
 

@@ -16,7 +16,7 @@ from reelmart.plans.star.publish import Progress, Star, publish_star
 from reelmart.sources.landing import lay_out
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.sources.warehouse import Warehouse, default_warehouse
+from reelmart.storage.warehouse import Warehouse, default_warehouse
 
 
 class RebuildStopped(Exception):

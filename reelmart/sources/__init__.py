@@ -1 +1 @@
-"""Where rows come from and where they go: source schemas, CSV feeds and stored tables."""
+"""Where rows come from: source schemas, Parquet tables, the landing folder and its CSV feeds."""

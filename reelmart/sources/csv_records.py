@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join
-from reelmart.sources.scratch import materialize
+from reelmart.storage.scratch import materialize
 
 # No field is wide enough for more lines than this. A quote that stays open longer is damage.
 MAX_RECORD_LINES = 10_000

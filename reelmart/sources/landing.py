@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.session import side_by_side
-from reelmart.sources import files
 from reelmart.sources.schemas import FEEDS
-from reelmart.sources.scratch import scratch_folder
+from reelmart.storage import files
+from reelmart.storage.scratch import scratch_folder
 
 # A long file is laid out in pieces: `name`, `name+1`, `name+2` and so on.
 _PIECE_SUFFIX = r"\+[0-9]+$"

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from reelmart.sources import files
+from reelmart.storage import files
 
 
 def replace_export(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from reelmart.sources import files
+from reelmart.storage import files
 
 _lock = Lock()
 _scratch_roots: dict[str, str] = {}

@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmart.sources import files
-from reelmart.sources.scratch import scratch_folder, write_and_read
+from reelmart.storage import files
+from reelmart.storage.scratch import scratch_folder, write_and_read
 
 ADDED, FULL = "added", "full"
 

@@ -7,9 +7,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmart.sources import files
-from reelmart.sources.scratch import application_folder, write_and_read
-from reelmart.sources.stored import Commits, StoredTable
+from reelmart.storage import files
+from reelmart.storage.scratch import application_folder, write_and_read
+from reelmart.storage.stored import Commits, StoredTable
 
 _STAGING_AREA = "_staging"
 

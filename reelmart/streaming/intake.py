@@ -10,13 +10,13 @@ from reelmart.jobs import job
 from reelmart.operators.copies import fold_copies
 from reelmart.operators.joins import stack
 from reelmart.plans.ingest.staging import land_export
-from reelmart.sources import files
 from reelmart.sources.csv_records import join_lines, with_origin
 from reelmart.sources.landing import delivered_name
-from reelmart.sources.scratch import materialize, scratch_folder, short_lived
-from reelmart.sources.stored import StoredTable, scratch_table
 from reelmart.sources.tables import open_tables
 from reelmart.sources.validation import accepted, rejected, validate_records
+from reelmart.storage import files
+from reelmart.storage.scratch import materialize, scratch_folder, short_lived
+from reelmart.storage.stored import StoredTable, scratch_table
 from reelmart.streaming.replay import replay
 from reelmart.streaming.sinks import append_to_folder, for_each_load
 

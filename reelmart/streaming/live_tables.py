@@ -23,9 +23,9 @@ from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.plans.common import distinct_ids, movie_genres, user_demographics, with_occupation
-from reelmart.sources.scratch import materialize
-from reelmart.sources.stored import StoredTable, UpsertTable, scratch_table
 from reelmart.sources.tables import Tables, open_tables
+from reelmart.storage.scratch import materialize
+from reelmart.storage.stored import StoredTable, UpsertTable, scratch_table
 from reelmart.streaming.replay import replay
 from reelmart.streaming.sinks import upsert_into
 

@@ -10,8 +10,8 @@ from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import MINUTE, epoch_micros, whole_units
 from reelmart.jobs import job
 from reelmart.operators.copies import fold_copies, unfold_copies
-from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import scratch_folder
 from reelmart.streaming.replay import replay
 from reelmart.streaming.sinks import append_to_folder
 

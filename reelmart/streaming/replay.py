@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.session import cores, overridden, shuffle_partitions
-from reelmart.sources import files
-from reelmart.sources.scratch import scratch_folder
+from reelmart.storage import files
+from reelmart.storage.scratch import scratch_folder
 
 
 class _Inbox:

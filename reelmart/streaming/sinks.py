@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmart.session import overridden
-from reelmart.sources.stored import UpsertTable
+from reelmart.storage.stored import UpsertTable
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -14,8 +14,8 @@ from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import date_of, hour_start
 from reelmart.jobs import job
 from reelmart.operators.ranking import greatest_per_key
-from reelmart.sources.stored import StoredTable, UpsertTable, scratch_table
 from reelmart.sources.tables import open_tables
+from reelmart.storage.stored import StoredTable, UpsertTable, scratch_table
 from reelmart.streaming.replay import replay
 from reelmart.streaming.sinks import upsert_into
 

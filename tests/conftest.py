@@ -8,7 +8,7 @@ from uuid import uuid4
 import pytest
 
 from reelmart.session import build_session, overridden
-from reelmart.sources.warehouse import Warehouse
+from reelmart.storage.warehouse import Warehouse
 from tests.odd_site import odd_site
 from tests.support import write_sources
 

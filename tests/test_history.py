@@ -10,7 +10,7 @@ from reelmart.plans.history.current_ratings import CurrentRatings
 from reelmart.plans.history.fixed_members import add_movies, add_tags
 from reelmart.plans.history.incremental_facts import GrowingStar
 from reelmart.plans.history.user_history import StoredHistory, build_history, history_changes
-from reelmart.sources.stored import StoredTable, scratch_table
+from reelmart.storage.stored import StoredTable, scratch_table
 from tests.odd_site import odd_site
 from tests.support import assert_same_rows, failing, rows_of, source
 

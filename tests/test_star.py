@@ -16,7 +16,7 @@ from reelmart.plans.star.publish import DIMENSIONS, publish_star, read_star
 from reelmart.plans.star.rating_grain import sound_charts_of
 from reelmart.plans.star.rebuild import RebuildStopped, rebuild
 from reelmart.sources.schemas import FEEDS
-from reelmart.sources.warehouse import Warehouse
+from reelmart.storage.warehouse import Warehouse
 from tests.odd_site import LARGEST, csv_field
 from tests.support import assert_same_rows, frame, rows_of, source, tables_of, write_sources
 

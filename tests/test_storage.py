@@ -9,11 +9,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.sources import files
-from reelmart.sources.export import replace_export
-from reelmart.sources.scratch import Iterations, application_folder, materialize, short_lived
-from reelmart.sources.stored import StoredTable, UpsertTable
-from reelmart.sources.warehouse import Warehouse
+from reelmart.storage import files
+from reelmart.storage.export import replace_export
+from reelmart.storage.scratch import Iterations, application_folder, materialize, short_lived
+from reelmart.storage.stored import StoredTable, UpsertTable
+from reelmart.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, failing
 
 

@@ -11,9 +11,9 @@ import pytest
 
 from reelmart.session import overridden
 from reelmart.sources.schemas import schema_of
-from reelmart.sources.stored import StoredTable
-from reelmart.streaming.dimensions import MovieAverages
+from reelmart.storage.stored import StoredTable
 from reelmart.streaming.intake import report_by_file, start_deduplication, start_feed_load
+from reelmart.streaming.live_tables import MovieAverages
 from reelmart.streaming.matching import start_tag_matching
 from reelmart.streaming.summaries import start_hourly_activity, summary_table
 from tests.support import assert_same_rows, rows_of, source
