@@ -25,7 +25,7 @@ class Factors(NamedTuple):
 
 
 def _weighted_sum(weight: str, rank: int) -> Column:
-    return F.array(*(F.sum(F.col(weight) * F.col("loadings")[at]) for at in range(rank)))
+    return F.array(*(F.expr(f"sum(`{weight}` * loadings[{at}])") for at in range(rank)))
 
 
 def _gram_matrix(side: DataFrame, rank: int) -> np.ndarray:

@@ -6,7 +6,6 @@ than the calendar has days.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,12 +33,13 @@ def winning_snapshots(snapshots: DataFrame) -> DataFrame:
     return greatest_per_key(known, keys, precedence)
 
 
-def _versions(winners: DataFrame, occupations: DataFrame) -> DataFrame:
+def build_history(snapshots: DataFrame, occupations: DataFrame) -> DataFrame:
+    """One version per run of equal states. ``valid_to`` is exclusive, and null for the last."""
     timeline = Window.partitionBy("user_id").orderBy("valid_from")
     state = F.struct(*TRACKED)
     valid_to = F.lead("valid_from").over(timeline)
     return (
-        with_occupation(winners, occupations, "left")
+        with_occupation(winning_snapshots(snapshots), occupations, "left")
         .withColumns({"age_group": age_band("age"), "valid_from": F.col("as_of")})
         .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(timeline)))
         .where("changed")
@@ -54,12 +54,11 @@ def _versions(winners: DataFrame, occupations: DataFrame) -> DataFrame:
     )
 
 
-def build_history(snapshots: DataFrame, occupations: DataFrame) -> DataFrame:
-    """One version per run of equal states. ``valid_to`` is exclusive, and null for the last."""
-    return _versions(winning_snapshots(snapshots), occupations)
+def _latest_timelines(versions: DataFrame) -> DataFrame:
+    latest = F.max("revision").over(Window.partitionBy("user_id"))
+    return versions.withColumn("latest", latest).where("revision = latest").drop("latest")
 
 
-@dataclass(frozen=True)
 class StoredHistory:
     """The stored versions, and the snapshots they rest on.
 
@@ -67,22 +66,26 @@ class StoredHistory:
     it, including those that changed nothing at the time.
     """
 
-    versions: StoredTable
-    snapshots: StoredTable
+    def __init__(self, versions: StoredTable, snapshots: StoredTable):
+        self._versions = UpsertTable(versions, _latest_timelines)
+        self._snapshots = UpsertTable(snapshots, winning_snapshots)
+
+    def read(self) -> DataFrame:
+        """All versions of all users, with exactly one current version each."""
+        return self._versions.read().drop("revision")
 
     def merge(self, delivered: DataFrame, occupations: DataFrame) -> DataFrame:
-        """Merge snapshots of any age, recomputing only their users, and return all versions.
+        """Merge snapshots of any age and return the history. Only their users are written anew.
 
-        If the merge fails, the earlier versions stay readable. Repeating it is harmless.
+        If the merge fails, the earlier history stays readable. Repeating it is harmless.
         """
-        seen = UpsertTable(self.snapshots, winning_snapshots)
-        seen.upsert(winning_snapshots(delivered))
-        if not self.versions.exists():
-            return self.versions.replace(_versions(seen.read(), occupations))
+        self._snapshots.upsert(winning_snapshots(delivered))
         touched = delivered.select("user_id").distinct()
-        untouched = self.versions.read().join(touched, "user_id", "left_anti")
-        recomputed = _versions(seen.read().join(touched, "user_id", "left_semi"), occupations)
-        return self.versions.replace(untouched.unionByName(recomputed))
+        known = self._snapshots.table.read().join(touched, "user_id", "left_semi")
+        timelines = build_history(known, occupations)
+        revision = self._versions.table.commits.latest().version + 1
+        self._versions.upsert(timelines.withColumn("revision", F.lit(revision).cast("long")))
+        return self.read()
 
 
 def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:

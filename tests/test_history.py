@@ -59,7 +59,7 @@ def test_a_failed_merge_leaves_the_history_readable_and_can_be_repeated(spark, h
     change = snapshots(spark, (2, 2, "2022-02-01"))
     with pytest.raises(Exception, match="made to fail"):
         history.merge(change, failing(occupations))
-    assert rows_of(history.versions.read()) == before
+    assert rows_of(history.read()) == before
     after = history.merge(change, occupations)
     assert_same_rows(after.select("occupation", "is_current"), [("Baker", False), ("Welder", True)])
 

@@ -81,9 +81,13 @@ def test_links_give_the_same_sums_salted_or_broadcast(spark, per_task, max_broad
     values, total = spark.range(2500).selectExpr("id AS a", "id + 1 AS value"), F.sum("value")
     with Links(rows, per_task, max_broadcast_values) as links:
         sums = links.send(values, total)
-        assert_same_rows(sums, rows_of(rows.join(values, "a").groupBy("b").agg(total)))
+        expected = rows_of(rows.join(values, "a").groupBy("b").agg(total))
+        assert_same_rows(sums, expected)
         assert ("BroadcastHashJoin" in physical_plan(sums)) == bool(max_broadcast_values)
         assert ("_salt" in physical_plan(sums)) == (per_task == 50)
+        # Losing the cache, as when executors die, must only cost time.
+        spark.catalog.clearCache()
+        assert_same_rows(links.send(values, total), expected)
 
 
 def test_top_per_group_limits_before_the_shuffle(spark):
