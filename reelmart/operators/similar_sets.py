@@ -9,6 +9,7 @@ loses no similar pair. Candidates are then compared exactly.
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,33 +83,26 @@ def _pairs_sharing_rare_items(crowd: DataFrame, members: DataFrame, threshold: f
     """The pairs of a bucket that can be similar at all: the prefix filter of Bayardo et al. (2007).
 
     Every item rarer than the rarest shared one is unshared, and a set can afford only so many of
-    those: fewer still if it is the smaller of the two.
+    those: fewer still if it is the smaller of the two. One of the two must be marked as ``wanted``.
     """
 
     def leaves_room_for(share: float) -> Column:
         return F.col("size") - F.col("rarer") >= F.col("size") * share - _ROUNDING
 
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        sides = (
+            side.selectExpr("bucket", "item", f"owner AS {name}", f"size AS size_{name}")
+            for name, side in (("x", smaller), ("y", larger))
+        )
+        met = skew_join(*sides, ["bucket", "item"]).where("x != y AND size_x <= size_y")
+        return met.select(F.least("x", "y"), F.greatest("x", "y"))
+
     items = _with_rarer_count(members, crowd.select("owner").distinct())
     rare = materialize(items.where(leaves_room_for(threshold)), "rare-items")
-    entries = skew_join(crowd, rare, "owner")
+    entries, wanted = skew_join(crowd, rare, "owner"), F.col("wanted")
     as_smaller = entries.where(leaves_room_for(_least_overlap(threshold)))
-    sides = (
-        side.selectExpr("bucket", "item", f"owner AS {name}", f"size AS size_{name}")
-        for name, side in (("x", as_smaller), ("y", entries))
-    )
-    met = skew_join(*sides, ["bucket", "item"]).where("x != y AND size_x <= size_y")
-    return met.select(F.least("x", "y"), F.greatest("x", "y"))
-
-
-def _candidates(buckets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Owners ``a < b`` that share a bucket, and in a crowded bucket also a rare item."""
-    sizes = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = materialize(skew_join(buckets, sizes, "bucket"), "shared-buckets")
-    is_crowded = F.col("count") > CROWDED_BUCKET
-    pairs = tiled_pairs(shared.where(~is_crowded), ["bucket"], "owner").drop("bucket")
-    if not shared.where(is_crowded).isEmpty():
-        pairs = pairs.union(_pairs_sharing_rare_items(shared.where(is_crowded), members, threshold))
-    return pairs.distinct().toDF("a", "b")
+    smaller_is_wanted = meet(as_smaller.where(wanted), entries)
+    return smaller_is_wanted.union(meet(as_smaller.where(~wanted), entries.where(wanted)))
 
 
 def _verified(
@@ -156,16 +150,41 @@ class SimilarSets:
         owners = skew_join(prints, originals, "print").select("owner", "original", "print.size")
         self._owners = materialize(owners, "owners")
 
-        sizes = self._owners.where(F.col("owner") == F.col("original")).select("owner", "size")
+        self._threshold = threshold
+        self._sizes = self._owners.where("owner = original").select("owner", "size")
+        self._members, self._searched = members, skew_join(members, self._sizes, "owner")
         bands = bands_needed(threshold, min_size, miss_rate)
-        searched = skew_join(members, sizes, "owner")
-        buckets = materialize(_buckets(searched, bands, chunk_size), "buckets")
-        self.candidates = _candidates(buckets, searched, threshold)
-        self._similar_originals = _verified(self.candidates, members, sizes, threshold)
+        buckets = materialize(_buckets(self._searched, bands, chunk_size), "buckets")
+        in_company = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+        shared = materialize(skew_join(buckets, in_company, "bucket"), "shared-buckets")
+        is_crowded = F.col("count") > CROWDED_BUCKET
+        self._crowd, self._quiet = shared.where(is_crowded), shared.where(~is_crowded)
+        self._has_crowd = not self._crowd.isEmpty()
+
+    def _candidates(self, settled: DataFrame | None = None) -> DataFrame:
+        pairs = tiled_pairs(self._quiet, ["bucket"], "owner").drop("bucket")
+        if self._has_crowd:
+            crowd = self._crowd.withColumn("wanted", F.lit(True))
+            if settled is not None:
+                marked = skew_join(crowd, settled.withColumn("done", F.lit(True)), "owner", "left")
+                crowd = marked.withColumn("wanted", F.isnull("done"))
+            pairs = pairs.union(_pairs_sharing_rare_items(crowd, self._searched, self._threshold))
+        return pairs.distinct().toDF("a", "b")
+
+    def _similar(self, candidates: DataFrame) -> DataFrame:
+        return _verified(candidates, self._members, self._sizes, self._threshold)
+
+    def _matched(self, candidates: DataFrame) -> DataFrame:
+        return self._similar(candidates).select(F.explode(F.array("a", "b")).alias("owner"))
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Owners ``a < b`` that share a bucket, and in a crowded bucket also a rare item."""
+        return self._candidates()
 
     def pairs(self) -> DataFrame:
         """Owners ``a < b`` with their number of ``shared`` items and their ``similarity``."""
-        similar = self._similar_originals
+        similar = self._similar(self.candidates)
         for side in "ab":
             copies = self._owners.select("original", "owner").toDF(side, f"copy_{side}")
             similar = skew_join(similar, copies, side)
@@ -177,10 +196,19 @@ class SimilarSets:
         )
         return unequal.union(equal).toDF("a", "b", "shared", "similarity")
 
-    def closest(self) -> DataFrame:
-        """Each ``owner`` of a pair with its greatest ``similarity``. Copies are never paired up."""
-        unequal = self._similar_originals.select(F.explode(F.array("a", "b")), "similarity")
-        copied = self._owners.where(F.col("owner") != F.col("original"))
-        matches = unequal.union(copied.select("original", F.lit(1.0))).toDF("original", "value")
-        greatest = matches.groupBy("original").agg(F.max("value").alias("similarity"))
-        return skew_join(self._owners, greatest, "original").select("owner", "similarity")
+    def owners_with_a_match(self) -> DataFrame:
+        """Each ``owner`` that occurs in :meth:`pairs`, without pairing up a ring of near-copies.
+
+        The sets in a crowded bucket are first compared with one of them. That settles a ring; only
+        the sets left without a match are searched for in full.
+        """
+        copied = self._owners.where("owner != original").selectExpr("original AS owner")
+        settled = copied.distinct()
+        if self._has_crowd:
+            firsts = self._crowd.groupBy("bucket").agg(F.min("owner").alias("a"))
+            stars = skew_join(self._crowd, firsts, "bucket").selectExpr("a", "owner AS b")
+            in_rings = self._matched(stars.where("a != b").distinct())
+            settled = materialize(copied.union(in_rings).distinct(), "settled")
+        originals = settled.union(self._matched(self._candidates(settled))).distinct()
+        matched = skew_join(self._owners, originals.toDF("original"), "original", "left_semi")
+        return matched.select("owner")

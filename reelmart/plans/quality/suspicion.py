@@ -7,7 +7,7 @@ was flagged:
 * ``uniform``: how much of its ratings, beyond two thirds, are one and the same value.
 * ``contrary``: the share of its ratings that lie two stars or more from the movie's mean.
 * ``campaign``: the share of its ratings that push an extreme on a one-sided burst day.
-* ``cloned``: how nearly its long list of movies equals another account's, if very nearly.
+* ``cloned``: 1 if another account has very nearly the same long list of movies.
 * ``unregistered``: 1 if there is no such user.
 """
 
@@ -98,7 +98,7 @@ def _behaviour(ratings: DataFrame) -> DataFrame:
 
 def _cloned_accounts(ratings: DataFrame) -> DataFrame:
     lists = SimilarSets(ratings, "user_id", "movie_id", CLONE_MIN_SIMILARITY, CLONE_MIN_MOVIES)
-    return lists.closest().toDF("user_id", "cloned")
+    return lists.owners_with_a_match().toDF("user_id").withColumn("cloned", F.lit(1.0))
 
 
 def score_accounts(ratings: DataFrame, users: DataFrame) -> DataFrame:

@@ -200,9 +200,15 @@ def test_similar_sets_are_exact_and_include_all_copies(spark, chance, monkeypatc
     found = SimilarSets(rows, "user", "movie", 0.5, 10, miss_rate=1e-6, chunk_size=16)
     assert len(expected) > 200
     assert_same_rows(found.pairs(), expected)
-    by_similarity = sorted(expected, key=lambda pair: pair[-1])
-    closest = {owner: similarity for a, b, _, similarity in by_similarity for owner in (a, b)}
-    assert_same_rows(found.closest(), closest.items())
+    assert_same_rows(found.owners_with_a_match(), {(o,) for pair in expected for o in pair[:2]})
+
+
+def test_a_ring_of_near_copies_is_found_without_its_pairs(spark):
+    """Each of 1,000 sets has the same 30 items and one of its own."""
+    rows = spark.range(31_000).selectExpr(
+        "id DIV 31 AS owner", "if(pmod(id, 31) = 0, id, -pmod(id, 31)) AS item"
+    )
+    assert SimilarSets(rows, "owner", "item", 0.8, 10).owners_with_a_match().count() == 1000
 
 
 def test_popular_items_do_not_make_every_set_a_candidate(spark):
