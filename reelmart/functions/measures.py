@@ -32,6 +32,15 @@ def rating_totals(exact: bool = False) -> list[Column]:
     ]
 
 
+def totals_of_copies(copies: str) -> dict[str, Column]:
+    """The exact totals of one row whose ``rating`` occurs as often as the named column says."""
+    return {
+        "rating_count": F.col(copies),
+        "rated": F.when(F.col("rating").isNotNull(), F.col(copies)).otherwise(0),
+        "stars": F.col("rating").cast("decimal(19,0)") * F.col(copies),
+    }
+
+
 def summed(*names: str) -> list[Column]:
     """Aggregates that add up the named columns and keep their names."""
     return [F.sum(name).alias(name) for name in names]

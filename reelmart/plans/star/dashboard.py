@@ -1,7 +1,7 @@
 """The five dashboard charts on the legacy star.
 
 Facts are reduced to totals per dimension key before any dimension is joined. Where a chart is
-asked for straight from the source tables, the time and date dimensions are not built at all.
+asked for straight from the source tables, neither the fact table nor the calendar is built.
 """
 
 from __future__ import annotations
@@ -12,7 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import TOTALS, rating_totals, rounded_mean_rating, summed
+from reelmart.functions.measures import (
+    TOTALS,
+    rating_totals,
+    rounded_mean_rating,
+    summed,
+    totals_of_copies,
+)
 from reelmart.functions.wall_clock import hour_of, month_name
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
@@ -39,30 +45,30 @@ def _totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def _by_genre_and(
-    attribute: str, facts: DataFrame, dim_users: DataFrame, dim_genres: DataFrame
+    attribute: str, totals: DataFrame, dim_users: DataFrame, dim_genres: DataFrame
 ) -> DataFrame:
-    per_user = _totals(facts, "dim_user_id", "dim_genres_id")
     return (
-        skew_join(per_user, dim_users.select("dim_user_id", attribute), "dim_user_id")
+        skew_join(totals, dim_users.select("dim_user_id", attribute), "dim_user_id")
         .groupBy(attribute, "dim_genres_id")
         .agg(*summed(*TOTALS))
         .join(dim_genres, "dim_genres_id")
     )
 
 
-def gender_genre_chart(facts: DataFrame, dim_users: DataFrame, dim_genres: DataFrame) -> Chart:
-    """Fact rows per gender and genre, each gender's largest genre first."""
+def gender_genre_chart(totals: DataFrame, dim_users: DataFrame, dim_genres: DataFrame) -> Chart:
+    """Fact rows per gender and genre, largest first, from totals that carry user and genre keys."""
     return Chart(
-        _by_genre_and("gender", facts, dim_users, dim_genres),
+        _by_genre_and("gender", totals, dim_users, dim_genres),
         [F.asc_nulls_last("gender"), F.desc("rating_count"), F.asc_nulls_last("genre")],
         ["gender", "genre", "rating_count"],
     )
 
 
-def genre_age_chart(facts: DataFrame, dim_users: DataFrame, dim_genres: DataFrame) -> Chart:
+def genre_age_chart(totals: DataFrame, dim_users: DataFrame, dim_genres: DataFrame) -> Chart:
     """The mean rating per genre and age band. Bands sort as text."""
+    cells = _by_genre_and("age_group", totals, dim_users, dim_genres)
     return Chart(
-        _by_genre_and("age_group", facts, dim_users, dim_genres).select("*", rounded_mean_rating()),
+        cells.select("*", rounded_mean_rating()),
         [F.asc_nulls_last("genre"), F.asc("age_group")],
         ["genre", "age_group", "avg_rating"],
     )
@@ -98,14 +104,15 @@ def month_chart(totals: DataFrame) -> Chart:
 def charts_of(star: Mapping[str, DataFrame]) -> dict[str, Chart]:
     """All five charts from the seven tables of a star."""
     facts, users, genres = star["fact_ratings"], star["dim_users"], star["dim_genres"]
+    by_user = _totals(facts, "dim_user_id", "dim_genres_id")
     by_time = _totals(facts, "dim_time_id").join(star["dim_time"], "dim_time_id")
     by_date = _totals(facts, "dim_date_id").join(star["dim_date"], "dim_date_id")
     return {
-        "count_by_gender_genre": gender_genre_chart(facts, users, genres),
+        "count_by_gender_genre": gender_genre_chart(by_user, users, genres),
         "avg_by_release_year": release_year_chart(star["dim_movies"]),
         "activity_by_hour": hour_chart(by_time),
         "avg_by_month": month_chart(by_date),
-        "avg_by_genre_age": genre_age_chart(facts, users, genres),
+        "avg_by_genre_age": genre_age_chart(by_user, users, genres),
     }
 
 
@@ -131,25 +138,26 @@ class SourceCharts:
 
     def __init__(self, tables: Tables):
         joins = LegacyJoins.from_sources(tables)
-        facts = joins.multiply(joins.tagged_ratings())
-        self._facts = facts.withColumnRenamed("user_id", "dim_user_id")
+        self._totals = joins.weighted_ratings().withColumns(
+            {"dim_user_id": F.col("user_id"), **totals_of_copies("copies")}
+        )
         self._users, self._genres = joins.dim_users, tables.genres
 
     def gender_genre(self) -> Chart:
         """See :func:`gender_genre_chart`."""
-        return gender_genre_chart(self._facts, self._users, build_genres(self._genres))
+        return gender_genre_chart(self._totals, self._users, build_genres(self._genres))
 
     def genre_age(self) -> Chart:
         """See :func:`genre_age_chart`."""
-        return genre_age_chart(self._facts, self._users, build_genres(self._genres))
+        return genre_age_chart(self._totals, self._users, build_genres(self._genres))
 
     def hour(self) -> Chart:
         """See :func:`hour_chart`."""
-        return hour_chart(_totals(self._facts, hour_of("rated_at").alias("hour")))
+        return hour_chart(self._totals.withColumn("hour", hour_of("rated_at")))
 
     def month(self) -> Chart:
         """See :func:`month_chart`."""
-        return month_chart(_totals(self._facts, F.month("rated_at").alias("month")))
+        return month_chart(self._totals.withColumn("month", F.month("rated_at")))
 
 
 @job

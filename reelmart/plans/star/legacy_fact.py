@@ -59,6 +59,14 @@ class LegacyJoins:
         """Whether a tags row finds a member of the tag dimension."""
         return F.col("id").between(1, self.tag_keys)
 
+    def _accounts(self) -> DataFrame:
+        return self.dim_users.select(F.col("dim_user_id").alias("user_id"))
+
+    def _links(self) -> DataFrame:
+        return self.tables.genres_movies.where(self.is_genre_key()).select(
+            "movie_id", F.col("genre_id").alias("dim_genres_id")
+        )
+
     def _tag_rows(self) -> DataFrame:
         return self.tables.tags.where(self.is_tag_key()).select(
             F.col("movie_id").alias("id"), F.col("id").alias("dim_tags_id")
@@ -72,12 +80,21 @@ class LegacyJoins:
 
     def multiply(self, ratings: DataFrame) -> DataFrame:
         """Repeat each rating per users row, genre link and tags row; add the genre and tag keys."""
-        accounts = self.dim_users.select(F.col("dim_user_id").alias("user_id"))
-        links = self.tables.genres_movies.where(self.is_genre_key()).select(
-            "movie_id", F.col("genre_id").alias("dim_genres_id")
-        )
-        per_account = skew_join(ratings, accounts, "user_id")
-        return skew_join(skew_join(per_account, links, "movie_id"), self._tag_rows(), "id")
+        per_account = skew_join(ratings, self._accounts(), "user_id")
+        return skew_join(skew_join(per_account, self._links(), "movie_id"), self._tag_rows(), "id")
+
+    def weighted_ratings(self) -> DataFrame:
+        """Each surviving rating per genre key, with the number of fact rows it makes as ``copies``.
+
+        This answers aggregate questions about the fact table without multiplying any row.
+        """
+        tag_rows = self._tag_rows().groupBy("id").agg(F.count("*").alias("tag_rows"))
+        accounts = self._accounts().groupBy("user_id").agg(F.count("*").alias("accounts"))
+        links = self._links().groupBy("movie_id", "dim_genres_id").agg(F.count("*").alias("links"))
+        timed = self.tables.ratings.where(present("rated_at"))
+        tagged = skew_join(timed, materialize(tag_rows, "tagged-ids"), "id")
+        partnered = skew_join(skew_join(tagged, accounts, "user_id"), links, "movie_id")
+        return partnered.withColumn("copies", F.expr("tag_rows * accounts * links"))
 
 
 def fact_columns() -> list[Column | str]:
