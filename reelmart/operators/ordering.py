@@ -66,3 +66,17 @@ def with_max_before(rows: DataFrame, order: str, value: str, name: str) -> DataF
     earlier = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.greatest(F.max(value).over(earlier), _for_range(carried))
     return ranges.select(*rows.columns, before.alias(name))
+
+
+def with_sum_before(
+    rows: DataFrame, order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the total of the integer ``value`` over all rows that come earlier; nulls count as 0."""
+    ranges = _in_ranges(rows, order)
+    carried, total = {}, 0
+    for number, subtotal in _summaries(ranges, F.sum(value)):
+        carried[number] = total
+        total += subtotal or 0
+    in_range = Window.partitionBy("_range").orderBy("_place")
+    before = F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+    return ranges.select(*rows.columns, (F.zeroifnull(before) + _for_range(carried)).alias(name))

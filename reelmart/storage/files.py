@@ -1,10 +1,11 @@
 """Folder operations through Hadoop's file API, so they work on any storage that Spark can read.
 
-The library deletes nothing but what :func:`new_folder` and :func:`touch` made in this process.
+The library deletes nothing but what :func:`new_folder` and :func:`create` made in this process.
 """
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,10 +44,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     storage.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if the path is taken."""
+def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; fail if the path is taken."""
     storage, location = _locate(spark, path)
-    storage.create(location, False).close()
+    with closing(storage.create(location, False)) as stream:
+        stream.write(content)
     _own_paths.add(path)
 
 

@@ -34,13 +34,19 @@ def application_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/reelmart-{context.applicationId}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def lasting_scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage, which is cleared when the application exits."""
     parent = application_folder(spark)
     with _lock:
         if parent not in _scratch_roots:
             _scratch_roots[parent] = files.new_temporary_folder(spark, parent, "scratch")
-    return files.new_folder(_short_lived_root.get() or _scratch_roots[parent], label)
+    return files.new_folder(_scratch_roots[parent], label)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Like :func:`lasting_scratch_folder`, but cleared with the enclosing :func:`short_lived`."""
+    root = _short_lived_root.get()
+    return files.new_folder(root, label) if root else lasting_scratch_folder(spark, label)
 
 
 @contextmanager

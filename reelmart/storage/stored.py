@@ -70,7 +70,7 @@ class Commits:
         except Exception:
             files.remove_if_own(self.spark, path)
             raise
-        files.touch(self.spark, self._marker(path))
+        files.create(self.spark, self._marker(path))
 
     def remove_own_unused(self) -> None:
         """Delete the superseded writes that this process made."""
