@@ -72,7 +72,7 @@ def test_upserts_are_folded_into_few_folders(spark, tmp_path):
 
 def test_only_own_folders_are_removed(spark, tmp_path):
     own = files.new_folder(str(tmp_path), "own")
-    files.touch(spark, f"{own}/file")
+    files.create(spark, f"{own}/file")
     files.remove_if_own(spark, str(tmp_path))
     assert Path(own, "file").exists()
     files.remove_if_own(spark, own)
