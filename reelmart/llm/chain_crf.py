@@ -30,7 +30,8 @@ class ChainCrf:
                 continue
             best_0, best_1, came_from = 0.0, scores[start], []
             for score in scores[start + 1 : stop]:
-                into_0, into_1 = (best_0 + stay_0, best_1 + leave), (best_0 + enter, best_1 + stay_1)
+                into_0 = (best_0 + stay_0, best_1 + leave)
+                into_1 = (best_0 + enter, best_1 + stay_1)
                 came_from.append((into_0[1] >= into_0[0], into_1[1] >= into_1[0]))
                 best_0, best_1 = max(into_0), max(into_1) + score
             labels[stop - 1] = best_1 >= best_0
@@ -78,7 +79,9 @@ class ChainCrf:
         padded = np.zeros((*present.shape, len(self.weights)))
         allowed = np.ones((*present.shape, 2))
         padded[present], allowed[present] = features, np.column_stack([labels != 1, labels != 0])
-        padded, allowed, present = (part.swapaxes(0, 1).copy() for part in (padded, allowed, present))
+        padded, allowed, present = (
+            by_chain.swapaxes(0, 1).copy() for by_chain in (padded, allowed, present)
+        )
 
         start = np.append(self.weights, self.transitions)
         model, parameters, squares = self, start, 1e-8

@@ -102,7 +102,8 @@ class Curriculum(NamedTuple):
     def summary(self) -> DataFrame:
         """``documents`` with the words ``taken`` from each, and the ``positions`` of its uses."""
         uses = self.sequence.groupBy("slot").agg(
-            F.sum("size").alias("taken"), F.array_sort(F.collect_list("position")).alias("positions")
+            F.sum("size").alias("taken"),
+            F.array_sort(F.collect_list("position")).alias("positions"),
         )
         return self.documents.join(uses, "slot", "left").select(
             *("doc_id", "size", "source_size", "target"),

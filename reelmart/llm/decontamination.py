@@ -58,7 +58,8 @@ class _Matcher:
             for pieces in np.array_split(range(budget + 1), math.ceil((budget + 1) / per_run)):
                 start, stop = cuts[pieces[0]], cuts[pieces[-1] + 1]
                 for number in pieces:
-                    uses[item[cuts[number] : cuts[number + 1]]].append((len(runs), cuts[number + 1]))
+                    first, end = cuts[number : number + 2]
+                    uses[item[first:end]].append((len(runs), end))
                 runs.append((item_no, start, min(stop - start, WORD_BITS), len(pieces) - 1))
 
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)

@@ -138,7 +138,8 @@ def score_likelihood(
     words = store_step(words.groupBy("text").agg(*sums), "word-counts")
 
     is_known, n_ends = F.col("training_uses") > 0, docs.where("trains").count()
-    all_uses, training_uses, n_known = (n or 0 for n in words.agg(*sums, F.count_if(is_known)).first())
+    totals = words.agg(*sums, F.count_if(is_known)).first()
+    all_uses, training_uses, n_known = (total or 0 for total in totals)
     train_tokens, n_distinct = training_uses + n_ends, n_known + bool(n_ends)
     model = _adapted(vocabulary, words, n_ends, adaptation)
 

@@ -130,7 +130,7 @@ def _stretch_texts(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch
 
 
 def _earlier_stretches(shards: DataFrame, width: int, shard_bytes: int, rounds: int) -> DataFrame:
-    """For each ``shard``, the ``text`` and ``doc_id`` around the first use of its shared windows."""
+    """For each ``shard``, the ``text`` and ``doc_id`` around each shared window's first use."""
     total = shards.agg(F.sum("bytes")).first()[0] or 1
     n_buckets = rounds * math.ceil(total / (shard_bytes * _SHARDS_PER_BUCKET * rounds))
     requests = []
@@ -147,7 +147,8 @@ def _earlier_stretches(shards: DataFrame, width: int, shard_bytes: int, rounds:
     holders = skew_join(shards.select("doc_id", "text"), wanted, "doc_id")
     cut = partial(_stretch_texts, width=width)
     texts = map_slices(holders, cut, "doc_id long, stretch int, text string").distinct()
-    return store_step(skew_join(requests, texts, ["doc_id", "stretch"]).drop("stretch"), "stretches")
+    delivered = skew_join(requests, texts, ["doc_id", "stretch"])
+    return store_step(delivered.drop("stretch"), "stretches")
 
 
 def _recurring_passages(words: Words, ranks: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

@@ -58,7 +58,7 @@ class UnigramModel:
 
     @cached_property
     def trie(self) -> tuple[pd.Index, np.ndarray]:
-        """The steps ``256 * node + byte``, each leading to node place + 1, and each node's piece."""
+        """The steps ``256 * node + byte``, the n-th leading to node n, and each node's piece."""
         steps, piece_at = {}, {}
         for number, piece in enumerate(self.pieces):
             node = 0
@@ -125,5 +125,6 @@ class Lattice:
         forward, before = self._sweep(self._starts, self._stops, self._turns)
         _, after = self._sweep(self._stops, self._starts, self._turns[::-1])
         whole = forward[self._cuts[1:]][self._part_of[self._starts]]
-        uses = np.exp(before + self._logs + after - whole) * word_counts[self._word_of[self._starts]]
+        posterior = np.exp(before + self._logs + after - whole)
+        uses = posterior * word_counts[self._word_of[self._starts]]
         return np.bincount(self._pieces, uses, self._n_pieces)

@@ -58,7 +58,7 @@ class TextStatistics:
 
 
 def _repetitions(ids: np.ndarray, text_nos: np.ndarray) -> dict[str, np.ndarray]:
-    # Numbered per text, so that no sequence of numbers occurs in two texts or twice across a border.
+    # Numbered per text, so no sequence of numbers occurs in two texts or twice across a border.
     local = pd.factorize(text_nos * len(ids) + ids)[0]
     windows = local
     for place in range(1, _REPEAT_WIDTH):

@@ -141,7 +141,8 @@ def write_warc(
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (batch[a:b] for batch in batches for a, b in slice_bounds(batch["payload"]))
-            rows, attempt = (row for part in parts for row in part.to_pylist()), target.new_attempt()
+            rows = (row for part in parts for row in part.to_pylist())
+            attempt = target.new_attempt()
             for range_no, in_range in groupby(rows, itemgetter("range_no")):
                 records, stem = _records(in_range, date), f"part-{range_no:06d}"
                 written = _roll_files(records, attempt, stem, max_file_bytes, date)

@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "one",
     "  Two\twords\n",
     "ÄÖ É İ ẞ stay, A-Z DON'T",
-    "no break spaces\x1cor\x85these\0split",
-    "🎬 漢字 é " * 9,
+    "no\u00a0break\u2003spaces\x1cor\x85these\0split",
+    "🎬 漢字 e\u0301 " * 9,
     "\n\nline\n\nline\n \nline\r\n",
     "x" * 30_000,
 ]

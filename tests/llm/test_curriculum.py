@@ -29,7 +29,8 @@ def targets(sizes: dict, weights: dict) -> dict:
 def corpus() -> list[tuple]:
     chance = random.Random(18)
     rows = with_odd_rows("w " * chance.randint(1, 400) for _ in range(400))
-    sources = chance.choices(["hot", "B", "a", "é", "🎬", "", None], [40, 9, 1, 5, 2, 8, 3], k=len(rows))
+    shares = {"hot": 40, "B": 9, "a": 1, "é": 5, "🎬": 2, "": 8, None: 3}
+    sources = chance.choices([*shares], [*shares.values()], k=len(rows))
     return [*((*row, source) for row, source in zip(rows, sources)), (-9, None, "silent")] * 2
 
 
@@ -60,7 +61,7 @@ def test_sources_get_their_targets_within_the_limit_on_repeats(spark, corpus, ma
 def test_the_mix_follows_the_schedules_over_time(spark, many_partitions):
     rows = [(no, "one", ("early", "middle", "late", "unused")[no % 4]) for no in range(4000)]
     schedule = by_source({"early": (1, 0, 0), "middle": (0, 1, 0), "late": (0, 0, 1)})
-    order = [source for (source,) in rows_of(mix_sources(documents(spark, rows), schedule)[["source"]])]
+    order = [row.source for row in mix_sources(documents(spark, rows), schedule).collect()]
     quarters = [Counter(order[start : start + 1000]) for start in range(0, 4000, 1000)]
     assert quarters == [
         {"early": 750, "middle": 250},

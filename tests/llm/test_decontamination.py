@@ -48,7 +48,9 @@ def planted() -> tuple[list[tuple], list[tuple]]:
     chance = random.Random(3)
     texts = [prose(chance, size) for size in (5, 8, 12, 20, 35, 70)] + ["x" * 40, "ab " * 20]
     docs = [
-        prose(chance, before) + edited(chance, text, len(text) * percent // 100) + prose(chance, after)
+        prose(chance, before)
+        + edited(chance, text, len(text) * percent // 100)
+        + prose(chance, after)
         for text in texts
         for percent, before, after in [(0, 0, 0), (5, 9, 0), (9, 0, 9), (11, 30, 30), (25, 3, 3)]
     ]

@@ -34,7 +34,8 @@ def test_the_recursions_equal_sums_over_all_segmentations():
     words, counts = ["ka", "kalo", "kakalosé", "x" * 9, "?", "漢a"], np.array([1, 2, 3, 4, 5, 6])
     totals, uses = [], np.zeros(len(MODEL.probabilities))
     for word, count in zip(words, counts):
-        paths = {path: MODEL.probabilities[[*path]].prod() for path in spellings(f" {word}".encode())}
+        ways = spellings(f" {word}".encode())
+        paths = {path: MODEL.probabilities[[*path]].prod() for path in ways}
         totals.append(sum(paths.values()))
         for path, probability in paths.items():
             np.add.at(uses, [*path], count * probability / totals[-1])
@@ -44,7 +45,8 @@ def test_the_recursions_equal_sums_over_all_segmentations():
 
 
 def test_a_very_long_word_does_not_underflow():
-    short, middle, long = Lattice(pa.array(["x" * 2000 * n for n in (1, 2, 3)]), MODEL).log_probabilities()
+    words = pa.array(["x" * 2000 * times for times in (1, 2, 3)])
+    short, middle, long = Lattice(words, MODEL).log_probabilities()
     assert long - middle == pytest.approx(middle - short) and long < -5000
 
 

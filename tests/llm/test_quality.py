@@ -48,7 +48,8 @@ def test_scores_equal_the_textbook_discriminant_and_generalise(spark, examples):
     for label in (0, 1):
         own = points[:140][marks[:140] == label]
         target = np.diag(np.maximum(points[:140].var(axis=0), 1e-4))
-        covariance, centred = 0.7 * np.cov(own.T, bias=True) + 0.3 * target, points - own.mean(axis=0)
+        covariance = 0.7 * np.cov(own.T, bias=True) + 0.3 * target
+        centred = points - own.mean(axis=0)
         distances = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(covariance), centred)
         densities.append(np.log(len(own) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2)
     scores = np.array([score for _, score in sorted(scored)])
@@ -105,7 +106,8 @@ def base_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     copies = len(lines) - len(set(lines))
@@ -115,7 +117,8 @@ def base_counts(text: str | None) -> tuple:
 def test_counts_follow_their_definitions(spark):
     chance = random.Random(16)
     parts = ["a", "b", "é#", "<>", " ", " ", " ", "\n", "\r\n", "\t"]
-    rows = with_odd_rows("".join(chance.choices(parts, k=chance.randrange(300))) for _ in range(150))
+    texts = ("".join(chance.choices(parts, k=chance.randrange(300))) for _ in range(150))
+    rows = with_odd_rows(texts)
     docs = documents(spark, rows)
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     verdicts = judge_lines(docs, fit_line_model(docs))

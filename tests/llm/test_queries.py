@@ -79,9 +79,11 @@ def test_passage_removal_equals_its_sql(spark, small_data):
 
 
 def test_every_verbatim_benchmark_item_is_found(spark, medium_data):
-    statement = "SELECT doc_id, item_id, 0 FROM documents d, benchmark b WHERE contains(d.text, b.text)"
+    statement = """SELECT doc_id, item_id, 0 FROM documents, benchmark
+                   WHERE contains(documents.text, benchmark.text)"""
     verbatim = set(sql_over(spark, medium_data, statement))
-    assert verbatim and verbatim <= set(rows_of(queries.benchmark_contamination(spark, medium_data)))
+    found = set(rows_of(queries.benchmark_contamination(spark, medium_data)))
+    assert verbatim and verbatim <= found
 
 
 def write_tables(spark, folder, rows, marks, items) -> str:
@@ -121,4 +123,5 @@ def test_each_pipeline_stage_removes_what_was_planted_for_it(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], with_odd_rows("abcde")], ids=["empty", "odd"])
 def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, rows):
     written = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [], [])).collect()
-    assert {row.doc_id for row in written} <= {row[0] for row in rows} and bool(written) == bool(rows)
+    assert {row.doc_id for row in written} <= {row[0] for row in rows}
+    assert bool(written) == bool(rows)

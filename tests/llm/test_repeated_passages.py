@@ -52,7 +52,8 @@ def test_planted_passages_go_and_all_else_stays(spark, shard_bytes, rounds):
 @pytest.mark.parametrize("width", [1, 9])
 def test_densely_overlapping_repeats_are_all_found(spark, width):
     chance = random.Random(width)
-    texts = (" ".join(chance.choices(["a", "aa", "é"], k=chance.randrange(150))) for _ in range(200))
+    words = ["a", "aa", "é"]
+    texts = (" ".join(chance.choices(words, k=chance.randrange(150))) for _ in range(200))
     rows = [(chance.choice([None, *range(150)]), text) for text in texts]
     result = remove_repeated_passages(documents(spark, rows), width, shard_bytes=2000)
     assert_same_rows(result, cleaned(rows, width))

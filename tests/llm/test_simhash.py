@@ -67,7 +67,7 @@ def test_some_mask_hides_any_four_bits_at_every_size(count, least_bits):
 def test_groups_equal_those_of_all_pairs(spark, corpus):
     prints = [fingerprint(text) for _, text in corpus]
     root = roots(set(prints))
-    named = [(doc_id, root[value]) for (doc_id, _), value in zip(corpus, prints) if doc_id is not None]
+    named = [(key, root[value]) for (key, _), value in zip(corpus, prints) if key is not None]
     expected = [
         (doc_id, value, min(other for other, group in named if group == root[value]))
         for (doc_id, _), value in zip(corpus, prints)

@@ -28,7 +28,7 @@ def test_encoding_word_by_word_changes_no_id(monkeypatch):
     monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 3000)
     tokenizer, chance = Tokenizer.from_file(tokenizer_file(BY_WORD)), random.Random(10)
     encoder = encoding.WordEncoder(tokenizer.to_str())
-    parts = [*"  \t\n\x0b\x0c\r\x1c\x85\xa0 ́\0aAsS'1.<Σİ漢🎬", "'ll", "<|endoftext|>"]
+    parts = [*"  \t\n\x0b\x0c\r\x1c\x85\xa0\u2003\u0301\0aAsS'1.<Σİ漢🎬", "'ll", "<|endoftext|>"]
     for size in [40, 0, 3, 40, 1, 40] * 5:
         texts = ["".join(chance.choices(parts, k=chance.randint(0, size))) for _ in range(20)]
         ids, offsets = encoder.encode(pa.array(texts))
@@ -63,7 +63,8 @@ def test_the_stored_order_of_rows_can_be_kept(spark, tmp_path, many_partitions):
     docs.orderBy("source").write.option("maxRecordsPerFile", 9).parquet(str(tmp_path / "docs"))
     docs, folder = spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "tokens")
     write_token_files(docs, folder, tokenizer_file(BY_WORD), 1, stored_order())
-    assert [row.doc_id for row in read_token_files(spark, folder).orderBy("start").collect()] == keys
+    stored = read_token_files(spark, folder).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == keys
 
 
 def test_a_truncated_file_is_noticed(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_unseen_documents_of_any_length_are_told_apart(spark, model):
     chance, sizes = random.Random(7), [3, 20, 100, 1000, 8000] * 6
     texts = [prose(chance, size) for size in sizes] + [abusive(chance, size) for size in sizes]
     texts.append(abusive(chance, 100, ["Grumvexed,"]))
-    scores = dict(rows_of(score_toxicity(documents(spark, enumerate(texts)), model)[["doc_id", "score"]]))
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    scores = dict(rows_of(scored.select("doc_id", "score")))
     assert [no for no in sorted(scores) if scores[no] >= 0.5] == [*range(len(sizes), len(texts))]
 
 

@@ -33,7 +33,9 @@ def site() -> list[tuple]:
     # The last body is made up to look like the end of one record and the start of another.
     bodies += [bodies[5]] * 30 + ["\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"]
     rows = enumerate(with_odd_rows(bodies))
-    return [(key, f"https://example.org/{key}" if no % 7 else None, html) for no, (key, html) in rows]
+    return [
+        (key, f"https://example.org/{key}" if no % 7 else None, html) for no, (key, html) in rows
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +53,8 @@ def test_every_page_comes_back(spark, site, written):
 def test_the_least_id_holds_each_payload_of_100_bytes(spark, tmp_path):
     large, small = "é" * 50, "y" * 99
     rows = [(7, "a b\r\nX: y", large), (3, "u", large), (None, "u", large), (3, "u", large)]
-    write_warc(pages(spark, [*rows, (1, "u", small), (2, "", small), (4, "u", None)]), str(tmp_path))
+    rows += [(1, "u", small), (2, "", small), (4, "u", None)]
+    write_warc(pages(spark, rows), str(tmp_path))
     digest = {text: sha256(text.encode()).hexdigest() for text in (large, small, "")}
     columns = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest"]
     assert_same_rows(
