@@ -78,3 +78,8 @@ def side_by_side(spark: SparkSession, work: Callable[[K], T], keys: Iterable[K])
             for key in keys
         }
     return {key: call.result() for key, call in calls.items()}
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """The results of independent steps, which run :func:`side_by_side`."""
+    return list(side_by_side(spark, lambda step: step(), steps).values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame
 from reelmart.storage import files
 
 
+def is_leftover(name: str) -> bool:
+    """Whether a folder of this name holds a replaced or unfinished export."""
+    return bool(re.fullmatch(r".+\.(replaced|incoming)-[0-9a-f]{16}", name))
+
+
 def replace_export(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``folder`` hold exactly ``rows``, and return what it holds.
 

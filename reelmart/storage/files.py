@@ -5,7 +5,8 @@ The library deletes nothing but what :func:`new_folder` and :func:`create` made
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder with its parents, unless it exists."""
     storage, location = _locate(spark, folder)
@@ -86,3 +93,15 @@ def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     storage.mkdirs(location)
     storage.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def unless_finished(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Create a :func:`new_folder` that is deleted if the application ends in the ``with`` block."""
+    if folder not in _own_paths:
+        raise ValueError(f"{folder} was not made by this process")
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+    yield
+    storage.cancelDeleteOnExit(location)

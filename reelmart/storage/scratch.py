@@ -34,13 +34,18 @@ def application_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/reelmart-{context.applicationId}"
 
 
-def lasting_scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage, which is cleared when the application exits."""
+def scratch_root(spark: SparkSession) -> str:
+    """The folder in shared storage that is cleared when the application exits."""
     parent = application_folder(spark)
     with _lock:
         if parent not in _scratch_roots:
             _scratch_roots[parent] = files.new_temporary_folder(spark, parent, "scratch")
-    return files.new_folder(_scratch_roots[parent], label)
+    return _scratch_roots[parent]
+
+
+def lasting_scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in :func:`scratch_root`."""
+    return files.new_folder(scratch_root(spark), label)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -8,21 +8,36 @@ writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.storage import files
-from reelmart.storage.scratch import scratch_folder, write_and_read
+from reelmart.storage.scratch import scratch_folder
 
-ADDED, FULL = "added", "full"
+MAX_FOLDERS = 16
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def folders_to_keep(spark: SparkSession, paths: Sequence[str], limit: int = MAX_FOLDERS) -> int:
+    """How many of a table's folders, oldest first, to leave alone when it has too many.
+
+    The others are to be rewritten as one. A folder is among them only once newer ones add up to
+    half its size, so a row is rewritten a logarithmic number of times as the table grows.
+    """
+    if len(paths) <= limit:
+        return len(paths)
+    sizes, keep = [files.size(spark, path) for path in paths], len(paths) - 2
+    while keep and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
+        keep -= 1
+    return keep
+
+
 class Commit(NamedTuple):
     """One write: its version, the first load number not yet applied after it, and its folder."""
 
@@ -39,44 +54,51 @@ class Commits:
         self.folder = folder.rstrip("/")
 
     def current(self) -> list[Commit]:
-        """The last full write and all later ones, oldest first."""
+        """The writes that no later one has superseded, oldest first."""
         commits = []
         for name in files.list_names(self.spark, f"{self.folder}/_commits"):
-            version, kind, next_load, _ = name.split("-")
-            if kind == FULL:
-                commits.clear()
-            commits.append(Commit(int(version), int(next_load), f"{self.folder}/{name}"))
+            version, kept, next_load = map(int, name.split("-")[:3])
+            commits[kept:] = [Commit(version, next_load, f"{self.folder}/{name}")]
         return commits
 
+    def paths(self) -> list[str]:
+        """The folders of the current writes."""
+        return [commit.path for commit in self.current()]
+
     def latest(self) -> Commit:
         """The last write; version 0 before the first."""
         return max(self.current(), default=Commit(0, 0, ""))
 
+    def has_load(self, load_no: int | None) -> bool:
+        """Whether the load with this number has been applied."""
+        return load_no is not None and load_no < self.latest().next_load
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes."""
-        used = {commit.path for commit in self.current()}
-        names = files.list_names(self.spark, self.folder)
+        names, used = files.list_names(self.spark, self.folder), self.paths()
         paths = (f"{self.folder}/{name}" for name in names if name[0].isdigit())
         return [path for path in paths if path not in used]
 
     @contextmanager
-    def write(self, kind: str, load_no: int | None = None) -> Iterator[str]:
-        """Yield a new folder to fill, and commit it if the ``with`` block ends without an error."""
-        latest = self.latest()
+    def write(self, keep: int | None = None, load_no: int | None = None) -> Iterator[str]:
+        """Yield a new folder to fill, and commit it if the ``with`` block ends without an error.
+
+        It supersedes all but the first ``keep`` current writes, and by default none.
+        """
+        latest, keep = self.latest(), len(self.current()) if keep is None else keep
         next_load = latest.next_load if load_no is None else load_no + 1
-        path = files.new_folder(self.folder, f"{latest.version + 1:012d}-{kind}-{next_load}")
+        path = files.new_folder(self.folder, f"{latest.version + 1:012d}-{keep}-{next_load}")
         try:
             yield path
-        except Exception:
+        except BaseException:
             files.remove_if_own(self.spark, path)
             raise
         files.create(self.spark, self._marker(path))
 
-    def remove_own_unused(self) -> None:
-        """Delete the superseded writes that this process made."""
-        for path in self.unused_folders():
-            files.remove_if_own(self.spark, self._marker(path))
-            files.remove_if_own(self.spark, path)
+    def remove_if_own(self, path: str) -> None:
+        """Delete a write that is no longer needed, if this process made it."""
+        files.remove_if_own(self.spark, self._marker(path))
+        files.remove_if_own(self.spark, path)
 
     def _marker(self, path: str) -> str:
         return f"{self.folder}/_commits/{path.rpartition('/')[2]}"
@@ -89,10 +111,10 @@ class StoredTable:
     nothing, which makes replayed stream batches harmless. Other writes do not use up a number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None):
         self.spark = spark
         self.commits = Commits(spark, folder)
-        self._schema: StructType | None = None
+        self._schema = schema
 
     @property
     def folder(self) -> str:
@@ -103,62 +125,81 @@ class StoredTable:
         """Whether anything has been stored."""
         return bool(self.commits.current())
 
-    def has_load(self, load_no: int | None) -> bool:
-        """Whether the load with this number has been applied."""
-        return load_no is not None and load_no < self.commits.latest().next_load
-
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not affect the returned DataFrame."""
-        paths = [commit.path for commit in self.commits.current()]
+        return self.read_folders(self.commits.paths())
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's writes."""
         if not paths:
             raise FileNotFoundError(f"no table is stored in {self.folder}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*paths)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's contents, and return them as stored."""
-        with self.commits.write(FULL) as path:
-            stored = write_and_read(rows, path)
-        self._schema = rows.schema
-        return stored
-
-    def append(self, rows: DataFrame, load_no: int | None = None) -> None:
-        """Add ``rows`` without touching what is stored."""
-        if self.has_load(load_no):
-            return
-        with self.commits.write(ADDED, load_no) as path:
-            rows.write.parquet(path)
+        return self.read_folders([self._commit(rows, keep=0)])
+
+    def append(
+        self,
+        rows: DataFrame,
+        load_no: int | None = None,
+        merge: Merge = lambda rows: rows,
+        max_folders: int = MAX_FOLDERS,
+    ) -> None:
+        """Add ``rows``. Beyond ``max_folders``, the newest ones are rewritten through ``merge``."""
+        if not self.commits.has_load(load_no):
+            self._commit(rows, load_no=load_no)
+            self.compact(merge, folders_to_keep(self.spark, self.commits.paths(), max_folders))
+
+    def compact(self, merge: Merge = lambda rows: rows, keep: int = 0) -> None:
+        """Rewrite all but ``keep`` loads as one. Their files stay for readers until next time."""
+        if len(newer := self.commits.paths()[keep:]) > 1:
+            for path in self.commits.unused_folders():
+                self.commits.remove_if_own(path)
+            self._commit(merge(self.read_folders(newer)), keep)
+
+    def _commit(self, rows: DataFrame, keep: int | None = None, load_no: int | None = None) -> str:
+        with self.commits.write(keep, load_no) as path:
+            self._write(rows, path)
         self._schema = rows.schema
+        return path
 
-    def compact(self, merge: Merge = lambda rows: rows) -> None:
-        """Rewrite all loads as one. Their files stay until the next time, for running queries."""
-        if len(self.commits.current()) > 1:
-            self.commits.remove_own_unused()
-            self.replace(merge(self.read()))
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
 
 class UpsertTable:
-    """A keyed table for which a load costs as much as the load, not as the table.
+    """A keyed table whose loads are appended, and merged with the older rows of their keys later.
 
-    ``merge`` must reduce any rows of the table to one per key, and give the same result however
-    they were grouped into loads. Loads are appended and merged when read; after ``max_loads`` of
-    them the merged rows are written out in their place.
+    ``merge`` must reduce the rows of each key, and give the same result however they were grouped
+    into loads. A read merges only the keys of loads that are not yet folded into the oldest folder.
     """
 
-    def __init__(self, table: StoredTable, merge: Merge, max_loads: int = 16):
+    def __init__(
+        self, table: StoredTable, keys: Sequence[str], merge: Merge, max_folders: int = MAX_FOLDERS
+    ):
         self.table = table
-        self._merge = merge
-        self._max_loads = max_loads
+        self._keys, self._merge, self._max_folders = keys, merge, max_folders
 
     def read(self) -> DataFrame:
-        """One row per key."""
-        return self._merge(self.table.read())
+        """The merged rows of every key."""
+        paths = self.table.commits.paths()
+        settled = self.table.read_folders(paths[:1])
+        if len(paths) == 1:
+            return settled
+        recent, key = self.table.read_folders(paths[1:]), F.struct(*self._keys)
+        touched, same_key = recent.select(key.alias("_key")), key == F.col("_key")
+        merged = self._merge(settled.join(touched, same_key, "left_semi").unionByName(recent))
+        return settled.join(touched, same_key, "left_anti").unionByName(merged)
 
     def upsert(self, changes: DataFrame, load_no: int | None = None) -> None:
         """Merge ``changes``, which have the table's columns, into the table."""
-        self.table.append(changes, load_no)
-        if len(self.table.commits.current()) > self._max_loads:
-            self.table.compact(self._merge)
+        self.table.append(self._merge(changes), load_no, self._merge, self._max_folders)
+
+    def compact(self) -> None:
+        """Fold in all loads now, so that reads are plain scans until the next one."""
+        self.table.compact(self._merge)
 
 
 def scratch_table(spark: SparkSession, name: str) -> StoredTable:

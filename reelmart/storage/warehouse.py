@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmart.storage import files
-from reelmart.storage.scratch import application_folder, write_and_read
-from reelmart.storage.stored import Commits, StoredTable
+from reelmart.storage.export import is_leftover
+from reelmart.storage.scratch import application_folder, scratch_root, write_and_read
+from reelmart.storage.stored import StoredTable, scratch_table
+from reelmart.storage.table_set import Snapshot, TableSet
 
-_STAGING_AREA = "_staging"
+# Session settings that name the target of jobs, which take none as an argument.
+DATABASE_SETTING, LOCATION_SETTING = "spark.reelmart.database", "spark.reelmart.location"
 
 
 class Warehouse:
@@ -39,6 +42,10 @@ class Warehouse:
         """The stored table of that name, which need not exist yet."""
         return StoredTable(self.spark, f"{self.location}/{name}")
 
+    def table_set(self, name: str) -> TableSet:
+        """The set of tables of that name. Each is in the catalog under its own name."""
+        return TableSet(self.spark, f"{self.location}/{name}", self._announce)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier contents, and return them as stored."""
         table = self.table(name)
@@ -60,9 +67,12 @@ class Warehouse:
             raise ValueError(f"{qualified} was not made by this library; drop or rename it first")
         self.spark.sql(f"DROP TABLE {qualified}")
 
-    def stage(self, feed: str, rows: DataFrame) -> DataFrame:
-        """Replace the short-lived table ``<feed>_staging``, and return it as stored."""
-        folder = files.new_folder(f"{self.location}/{_STAGING_AREA}", feed)
+    def stage(self, feed: str, rows: DataFrame, temporary: bool = False) -> DataFrame:
+        """Replace the table ``<feed>_staging``, and return it as stored.
+
+        The files of a ``temporary`` one lie in scratch space, and go with the application.
+        """
+        folder = files.new_folder(self._staging_area(temporary), feed)
         stored = write_and_read(rows, folder)
         self.register(f"{feed}_staging", folder, stored.schema)
         return stored
@@ -70,22 +80,38 @@ class Warehouse:
     def drop_staging(self, feed: str) -> None:
         """Drop ``<feed>_staging`` together with all files that this process wrote for it."""
         self.unregister(f"{feed}_staging")
-        for folder, staged_feed in self._staging_folders().items():
+        for folder, staged_feed in (self._staged(False) | self._staged(True)).items():
             if staged_feed == feed:
                 files.remove_if_own(self.spark, folder)
 
     def unused_folders(self) -> list[str]:
         """What a retention job may delete while nothing runs: folders that no table reads."""
-        staged = self._staging_folders().items()
+        staged = self._staged(temporary=False).items()
         unused = [folder for folder, feed in staged if not self._reads(f"{feed}_staging", folder)]
         for name in files.list_names(self.spark, self.location):
-            commits = Commits(self.spark, f"{self.location}/{name}")
-            if commits.current():
-                unused += commits.unused_folders()
+            if is_leftover(name):
+                unused.append(f"{self.location}/{name}")
+            elif self.table(name).exists():
+                unused += self.table_set(name).unused_folders()
         return unused
 
-    def _staging_folders(self) -> dict[str, str]:
-        area = f"{self.location}/{_STAGING_AREA}"
+    def _announce(self, before: Snapshot, after: Snapshot) -> None:
+        # The catalog changes one table at a time. All changed ones leave it before any returns, so
+        # that no SQL user finds facts beside the dimensions of another build.
+        changed = [n for n in {*before, *after} if before.folders.get(n) != after.folders.get(n)]
+        for name in changed:
+            self.unregister(name)
+        for name in filter(after.__contains__, changed):
+            within = [path.removeprefix(f"{self.location}/") for path in after.folders[name]]
+            pattern = within[0] if len(within) == 1 else "{" + ",".join(within) + "}"
+            self.register(name, f"{self.location}/{pattern}", after.schemas[name])
+
+    def _staging_area(self, temporary: bool) -> str:
+        parent = f"{scratch_root(self.spark)}/{self.database}" if temporary else self.location
+        return f"{parent}/_staging"
+
+    def _staged(self, temporary: bool) -> dict[str, str]:
+        area = self._staging_area(temporary)
         return {f"{area}/{name}": name.split("-")[0] for name in files.list_names(self.spark, area)}
 
     def _reads(self, name: str, folder: str) -> bool:
@@ -98,6 +124,19 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
 
+def named_warehouse(spark: SparkSession) -> Warehouse | None:
+    """The warehouse that the session's settings name, if they do."""
+    database = spark.conf.get(DATABASE_SETTING, None)
+    return Warehouse(spark, database, spark.conf.get(LOCATION_SETTING, None)) if database else None
+
+
 def default_warehouse(spark: SparkSession, purpose: str = "tables") -> Warehouse:
-    """Where jobs store tables when the caller names no target: ``reelmart_<purpose>``."""
-    return Warehouse(spark, f"reelmart_{purpose}", f"{application_folder(spark)}/{purpose}")
+    """Where jobs store tables: the named warehouse, or else ``reelmart_<purpose>``."""
+    own_folder = f"{application_folder(spark)}/{purpose}"
+    return named_warehouse(spark) or Warehouse(spark, f"reelmart_{purpose}", own_folder)
+
+
+def growing_table(spark: SparkSession, name: str) -> StoredTable:
+    """The table that a job adds to: a lasting one in the named warehouse, or else an empty one."""
+    warehouse = named_warehouse(spark)
+    return warehouse.table(name) if warehouse else scratch_table(spark, name)

@@ -14,7 +14,7 @@ from reelmart.storage.export import replace_export
 from reelmart.storage.scratch import Iterations, application_folder, materialize, short_lived
 from reelmart.storage.stored import StoredTable, UpsertTable
 from reelmart.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, failing
+from tests.support import assert_same_rows, failing, physical_plan
 
 
 def ids(table) -> list[int]:
@@ -46,10 +46,10 @@ def test_a_failed_write_leaves_no_trace(spark, tmp_path, write):
 def test_files_without_a_commit_are_not_read(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(spark.range(1), load_no=1)
-    spark.range(5, 9).write.parquet(f"{tmp_path}/000000000002-added-3-killed")
+    spark.range(5, 9).write.parquet(f"{tmp_path}/000000000002-1-3-killed")
     table.append(spark.range(1, 2), load_no=2)
     assert ids(table.read()) == [0, 1]
-    assert table.commits.unused_folders() == [f"{tmp_path}/000000000002-added-3-killed"]
+    assert table.commits.unused_folders() == [f"{tmp_path}/000000000002-1-3-killed"]
 
 
 def test_a_load_is_applied_once(spark, tmp_path):
@@ -59,15 +59,54 @@ def test_a_load_is_applied_once(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 2]
 
 
-def test_upserts_are_folded_into_few_folders(spark, tmp_path):
+def test_small_upserts_leave_the_bulk_of_a_table_alone(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = StoredTable(spark, str(tmp_path))
+    counts = UpsertTable(table, ["id"], add_up, max_folders=2)
+    counts.upsert(spark.range(20_000).selectExpr("nullif(id, 1) AS id", "1L AS n"))
+    (bulk,) = table.commits.paths()
+    for load_no in (1, 2, 3, 3, 4):
+        counts.upsert(spark.range(2).selectExpr("nullif(id, 1) AS id", "1L AS n"), load_no)
+    assert table.commits.paths()[0] == bulk and len(table.commits.paths()) == 2
+    assert len(table.commits.unused_folders()) == 2
+
+    for _ in range(2):
+        assert_same_rows(counts.read().where("n > 1"), [(0, 5), (None, 5)])
+        assert counts.read().count() == 20_000
+        counts.compact()
+    assert "Exchange" not in physical_plan(counts.read())
+
+
+def test_appended_loads_are_folded_into_few_folders(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    counts = UpsertTable(table, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
-    for load_no in (1, 2, 3, 3, 4, 5):
-        counts.upsert(spark.range(2).selectExpr("id", "1L AS n"), load_no)
-    assert_same_rows(counts.read(), [(0, 5), (1, 5)])
-    assert len(table.commits.current()) == 1
-    superseded = [Path(path).name.split("-")[:2] for path in table.commits.unused_folders()]
-    assert [(int(no), kind) for no, kind in superseded] == [(4, "full"), (5, "added"), (6, "added")]
+    for load_no in range(9):
+        table.append(spark.range(load_no, load_no + 1, numPartitions=1), load_no, max_folders=3)
+        assert len(table.commits.paths()) <= 3
+    assert ids(StoredTable(spark, str(tmp_path)).read()) == list(range(9))
+
+
+def test_tables_of_a_set_change_together_and_are_visible_to_sql(spark, warehouse):
+    def stored(name: str) -> list[int]:
+        assert ids(tables.read()[name]) == ids(spark.table(f"{warehouse.database}.{name}"))
+        return ids(tables.read()[name])
+
+    tables = warehouse.table_set("pair")
+    with tables.change() as change:
+        change.replace("left", spark.range(2))
+        change.replace("right", spark.range(1))
+    with pytest.raises(Exception, match="made to fail"), tables.change() as change:
+        change.append("left", spark.range(9))
+        change.replace("right", failing(spark.range(9)))
+    (oldest,) = tables.read().folders["left"]
+    with tables.change() as change:
+        change.append("left", spark.range(5, 8))
+        change.delete("left", spark.range(6, 7))
+    assert (stored("left"), stored("right")) == ([0, 1, 5, 7], [0])
+    assert tables.read().folders["left"][0] == oldest and len(warehouse.unused_folders()) == 1
+    tables.remove_own_unused()
+    assert stored("left") == [0, 1, 5, 7] and warehouse.unused_folders() == []
 
 
 def test_only_own_folders_are_removed(spark, tmp_path):
