@@ -9,11 +9,12 @@ from reelmart.jobs import job
 from reelmart.operators.joins import stack
 from reelmart.plans.ingest.staging import land_export
 from reelmart.session import side_by_side
-from reelmart.sources.csv_records import read_records
+from reelmart.sources.csv_records import join_lines, read_lines, steady_splits
 from reelmart.sources.landing import delivered_name, feed_paths
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.tables import open_tables
 from reelmart.sources.validation import rejected, validate_records
+from reelmart.storage.scratch import short_lived
 from reelmart.storage.warehouse import Warehouse, default_warehouse
 
 _VERDICT = ("reason", "column_name", "record_text")
@@ -30,11 +31,13 @@ def quarantine_landed(warehouse: Warehouse, landing_dir: str, crlf: bool = False
     spark = warehouse.spark
 
     def rejects_of(feed: str) -> DataFrame:
-        records = read_records(spark, feed_paths(spark, landing_dir, feed), crlf)
+        records = join_lines(read_lines(spark, feed_paths(spark, landing_dir, feed)), crlf)
         source = (F.lit(feed).alias("feed"), delivered_name("file").alias("file_name"))
         return find_rejects(records.select(*source, "*"), feed)
 
-    return warehouse.replace("quarantine", stack(side_by_side(spark, rejects_of, FEEDS).values()))
+    with steady_splits(spark), short_lived(spark):
+        rejects = side_by_side(spark, rejects_of, FEEDS)
+        return warehouse.replace("quarantine", stack(rejects.values()))
 
 
 @job

@@ -12,7 +12,8 @@ from reelmart.jobs import job
 from reelmart.operators.joins import stack
 from reelmart.session import side_by_side
 from reelmart.sources.csv_feeds import read_feed
-from reelmart.sources.landing import count_files, feed_paths, lay_out
+from reelmart.sources.csv_records import steady_splits
+from reelmart.sources.landing import feed_paths, landed_files, lay_out
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.tables import open_tables
 from reelmart.sources.validation import accepted
@@ -25,42 +26,54 @@ class FeedLoad:
     """A stored staging table and what its load saw."""
 
     table: DataFrame
-    files: int
+    paths: list[str]
     records: int
     rejected: int
 
 
-def load_feed(warehouse: Warehouse, landing_dir: str, feed: str, crlf: bool = False) -> FeedLoad:
+def load_feed(
+    warehouse: Warehouse, landing_dir: str, feed: str, crlf: bool = False, temporary: bool = False
+) -> FeedLoad:
     """Replace the feed's staging table with its good records, carrying on past bad ones."""
     spark = warehouse.spark
     paths = feed_paths(spark, landing_dir, feed)
     seen, counts = Observation(), (F.count("*").alias("all"), F.count("reason").alias("bad"))
-    with short_lived(spark):
+    with steady_splits(spark), short_lived(spark):
         validated = read_feed(spark, paths, feed, crlf).observe(seen, *counts)
-        table = warehouse.stage(feed, accepted(validated, feed))
-    return FeedLoad(table, count_files(spark, paths), seen.get["all"], seen.get["bad"])
+        table = warehouse.stage(feed, accepted(validated, feed), temporary)
+    return FeedLoad(table, paths, seen.get["all"], seen.get["bad"])
 
 
 def load_feeds(
-    warehouse: Warehouse, landing_dir: str, feeds: Iterable[str] = FEEDS, crlf: bool = False
+    warehouse: Warehouse,
+    landing_dir: str,
+    feeds: Iterable[str] = FEEDS,
+    crlf: bool = False,
+    temporary: bool = False,
 ) -> dict[str, FeedLoad]:
-    """Load several feeds at once."""
-    return side_by_side(
-        warehouse.spark, lambda feed: load_feed(warehouse, landing_dir, feed, crlf), feeds
-    )
+    """Load several feeds at once. ``temporary`` tables last no longer than the application."""
+
+    def load(feed: str) -> FeedLoad:
+        return load_feed(warehouse, landing_dir, feed, crlf, temporary)
+
+    with steady_splits(warehouse.spark):
+        return side_by_side(warehouse.spark, load, feeds)
 
 
 def load_report(loads: dict[str, FeedLoad]) -> DataFrame:
     """Files, records, loaded and rejected per feed. ``loaded`` is counted in the stored table."""
-    return stack(
-        load.table.agg(F.count("*").alias("loaded")).select(
-            F.lit(feed).alias("feed"),
-            F.lit(load.files).cast("long").alias("files"),
-            F.lit(load.records).cast("long").alias("records"),
-            "loaded",
-            F.lit(load.rejected).cast("long").alias("rejected"),
-        )
-        for feed, load in loads.items()
+
+    def evidence(load: FeedLoad) -> DataFrame:
+        spark = load.table.sparkSession
+        seen = spark.sql(f"SELECT {load.records}L AS records, {load.rejected}L AS rejected")
+        return stack([seen, landed_files(spark, load.paths), load.table.selectExpr("1 AS row")])
+
+    feeds = stack(evidence(load).withColumn("feed", F.lit(feed)) for feed, load in loads.items())
+    return feeds.groupBy("feed").agg(
+        F.count_distinct("file").alias("files"),
+        F.max("records").alias("records"),
+        F.count("row").alias("loaded"),
+        F.max("rejected").alias("rejected"),
     )
 
 

@@ -4,8 +4,8 @@ The dialect: one header record; commas between fields; optional double quotes, i
 line breaks and doubled quotes may occur; an unquoted empty field or ``\\N`` is null.
 
 Spark's CSV reader handles line breaks in fields only by giving each file to a single task, and it
-cannot tell ``\\N`` from ``"\\N"``. So it reads the files that need neither, which a quick scan
-finds. The other files are read as lines, split by split, and joined into records.
+cannot tell ``\\N`` from ``"\\N"``. So it reads the feeds that need neither, as a quick scan
+shows. Other feeds are read as lines, split by split, and joined into records.
 """
 
 from __future__ import annotations
@@ -15,12 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.sources.csv_records import join_lines, with_origin, without_line_end
+from reelmart.sources.csv_records import join_lines, read_lines, without_line_end
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.validation import NULL_MARKER, split_fields, validate
 
-_FILE = "_metadata.file_path"
-
 # What Spark's CSV reader takes: a whole record, properly quoted, not blank, without CR or NUL.
 _PLAIN_RECORD = r'^(?![\x00-\x20]*+\z)(?:(?:"(?:[^"\r\x00]++|"")*+"|[^,"\r\x00]*+)(?:,|\z))++\z'
 _READER_MAX_COLUMNS = 20_480
@@ -36,11 +34,12 @@ def read_feed(
 ) -> DataFrame:
     """Every data record in the files or folders at ``paths``, validated as the given feed.
 
-    Records end in LF, or with ``crlf`` in either LF or CR LF.
+    Records end in LF, or with ``crlf`` in either LF or CR LF. Compute the result inside
+    ``steady_splits``.
     """
     names = [field.name for field in FEEDS[feed]]
     # This source lists its files first, so that one landing meanwhile cannot escape the scan.
-    parsed = spark.read.options(columnPruning=False).csv(
+    parsed = spark.read.options(columnPruning=False, recursiveFileLookup=True).csv(
         list(paths),
         schema=", ".join(f"{name} string" for name in [*names, "_misfit"]),
         header=True,
@@ -50,13 +49,11 @@ def read_feed(
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="_misfit",
     )
-    text = spark.read.text(list(paths), lineSep="\n")
-    found = text.where(_defeats_csv_reader(without_line_end("value", crlf)))
-    awkward = [path for (path,) in found.select(_FILE).distinct().collect()]
-    is_awkward = F.col(_FILE).isin(awkward)
-
-    fields = parsed.where(~is_awkward).select(*names, F.isnull("_misfit").alias("well_formed"))
-    if awkward:
-        records = join_lines(with_origin(text.where(is_awkward)), crlf)
-        fields = fields.unionByName(split_fields(records, feed).select(fields.columns))
+    lines = read_lines(spark, paths)
+    awkward = lines.where(_defeats_csv_reader(without_line_end("line", crlf)))
+    # Each task stops at its first awkward line, and all tasks run in one job.
+    if awkward.limit(1).count():
+        fields = split_fields(join_lines(lines, crlf), feed).select(*names, "well_formed")
+    else:
+        fields = parsed.select(*names, F.isnull("_misfit").alias("well_formed"))
     return validate(fields, feed)

@@ -1,30 +1,46 @@
 """Joining the lines of CSV files into records, without reading any file in a single task.
 
-A line with an odd number of quotes is a *mark*. A record that spans lines runs from one mark to the
-next, so the number of marks before a line tells which record it belongs to. That number is counted
-within each split of a file and carried over from the splits before.
+A line with an odd number of quotes is a *mark*, and a record that spans lines runs from one mark to
+the next. A first scan keeps only the marks and the size of each split, which is enough to work out
+the line ranges of such records. In a second scan only the lines inside a range are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import skew_join
-from reelmart.storage.scratch import materialize
+from reelmart.operators.ranking import top_per_group
+from reelmart.session import cores, overridden
+from reelmart.sources.schemas import FEEDS
+from reelmart.storage.scratch import Iterations, materialize
 
-# No field is wide enough for more lines than this. A quote that stays open longer is damage.
-MAX_RECORD_LINES = 10_000
+# A record with more line breaks or fields than this is bad in every feed.
+MOST_LINE_BREAKS = max(sum(field.width or 0 for field in fields) for fields in FEEDS.values())
+_MOST_FIELDS = max(map(len, FEEDS.values()))
 
-_MARKS_PER_WINDOW = 1_000_000
-_ALL_BEFORE = (Window.unboundedPreceding, -1)
+_SPLIT = ["file", "split"]
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+_LINES_PER_BLOCK = 64
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CAN_OPEN = rf'^(?:(?:"{_QUOTED_TEXT}"|[^,"]*+),)*+"{_QUOTED_TEXT}\z'
 _CAN_CLOSE = rf'^{_QUOTED_TEXT}"(?:,|\r?\z)'
 
 
+def steady_splits(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark from cutting files anew inside a ``with`` block when executors come or go."""
+    is_pinned = spark.conf.get(_SPLIT_SETTING, None)
+    return nullcontext() if is_pinned else overridden(spark, {_SPLIT_SETTING: str(cores(spark))})
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of the files or folders at ``paths``; see :func:`with_origin`."""
+    return with_origin(spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True))
+
+
 def with_origin(text_source: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text source as ``line``, ``file`` and ``split``."""
     return text_source.select(
@@ -39,73 +55,109 @@ def without_line_end(text: str, crlf: bool) -> Column:
     return F.regexp_replace(text, r"\r\z", "") if crlf else F.col(text)
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, ``mark`` (0 or 1), the split's ``marks`` and those ``carried`` into it."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    added = {"place": F.monotonically_increasing_id(), "mark": quotes.bitwiseAND(1)}
-    # Spark may cut a file differently each time it scans it, so the places are fixed first.
-    placed = materialize(lines.withColumns(added), "csv-lines")
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(*_ALL_BEFORE)
-    splits = (
-        placed.groupBy("file", "split")
-        .agg(F.min("place").alias("top"), F.count("*").alias("size"), F.sum("mark").alias("marks"))
-        .withColumn("shift", F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("top"))
-        .withColumn("carried", F.zeroifnull(F.sum("marks").over(earlier)))
-    )
-    located = skew_join(placed, splits, ["split", "file"])
-    return located.withColumn("line_no", F.col("place") + F.col("shift"))
+def _over_earlier_splits(aggregate: Column) -> Column:
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(aggregate.over(earlier))
 
 
-def _marks_before() -> Column:
-    earlier = Window.partitionBy("file", "split").orderBy("line_no").rowsBetween(*_ALL_BEFORE)
-    return F.col("carried") + F.zeroifnull(F.sum("mark").over(earlier))
+def _outline(placed: DataFrame) -> DataFrame:
+    """For each split, a row for each ``mark`` and one for all its other lines."""
+    line = F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    roles = (line.rlike(_CAN_OPEN).alias("can_open"), line.rlike(_CAN_CLOSE).alias("can_close"))
+    mark = F.when(quotes % 2 == 1, F.struct("place", *roles)).alias("mark")
+    extent = (F.min("place").alias("top"), F.count("*").alias("size"))
+    return placed.groupBy(*_SPLIT, mark).agg(*extent)
 
 
-def _long_records(marks: DataFrame) -> DataFrame:
-    """The ``mark_no``, counted from 0, and ``first_line`` of each record that spans lines.
+def _splits(outline: DataFrame) -> DataFrame:
+    """Each split with the ``shift`` from its places to line numbers, and the marks before it."""
+    splits = outline.groupBy(*_SPLIT).agg(
+        F.min("top").alias("top"), F.sum("size").alias("size"), F.count("mark").alias("marks")
+    )
+    shift = _over_earlier_splits(F.sum("size")) + 1 - F.col("top")
+    marks_before = _over_earlier_splits(F.sum("marks"))
+    return splits.withColumns({"shift": shift, "marks_before": marks_before})
+
+
+def _long_records(outline: DataFrame, splits: DataFrame) -> DataFrame:
+    """The ``first_line`` and ``last_line`` of each record that spans lines.
 
     In a sound file the even marks open and the odd ones close. A stray or missing quote upsets that
-    rhythm, so it is taken up again from every mark that can only do one of the two.
+    rhythm, so it is taken up again from every mark that can only do one of the two. Each split
+    starts from the rhythm that those before it left, and looks into the next for its last close.
     """
-    mark_no, line_no = F.col("mark_no"), F.col("line_no")
-    in_order = Window.partitionBy("file", F.floor(mark_no / _MARKS_PER_WINDOW)).orderBy(mark_no)
-    can_open, can_close = F.col("line").rlike(_CAN_OPEN), F.col("line").rlike(_CAN_CLOSE)
-    sure_opening = F.when(~can_open, mark_no + 1).when(~can_close, mark_no)
-    opens = (mark_no - F.zeroifnull(F.max(sure_opening).over(in_order))).bitwiseAND(1) == 0
-    last_line = F.lead(F.when(can_close, line_no)).over(in_order)
-    return (
-        marks.withColumn("mark_no", _marks_before())
-        .withColumn("sound", opens & (last_line - line_no < MAX_RECORD_LINES))
-        .where("sound")
-        .select("file", "mark_no", line_no.alias("first_line"))
+    in_split, mark_no = Window.partitionBy(*_SPLIT).orderBy("place"), F.col("mark_no")
+    sure_opening = F.when(~F.col("can_open"), mark_no + 1).when(~F.col("can_close"), mark_no)
+    marks = (
+        outline.where("mark IS NOT NULL")
+        .select(*_SPLIT, "mark.*")
+        .join(splits, _SPLIT)
+        .withColumn("mark_no", F.col("marks_before") + F.row_number().over(in_split) - 1)
+        .withColumn("first_line", F.col("place") + F.col("shift"))
+        .withColumns({"sure": sure_opening, "close": F.expr("IF(can_close, first_line, NULL)")})
+    )
+    next_split = Window.partitionBy("file").orderBy("split")
+    handovers = marks.groupBy(*_SPLIT).agg(
+        _over_earlier_splits(F.max(F.max("sure"))).alias("sure_before"),
+        F.lead(F.min_by("close", "place")).over(next_split).alias("close_after"),
     )
+    opens = (mark_no - F.greatest(F.max("sure").over(in_split), "sure_before")) % 2 == 0
+    is_last = F.lead("place").over(in_split).isNull()
+    last_line = F.when(is_last, F.col("close_after")).otherwise(F.lead("close").over(in_split))
+    ranges = marks.join(handovers, _SPLIT).withColumn("last_line", F.when(opens, last_line))
+    return ranges.where("last_line IS NOT NULL").select("file", "first_line", "last_line")
+
+
+def _abridged(inside: DataFrame) -> DataFrame:
+    """Of a record too long for any feed, only the lines that decide why it is rejected.
+
+    Those are enough of its first lines to overflow a field, those that part fields, and the last.
+    """
+    line_no = F.col("line_no")
+    is_early = line_no - F.col("first_line") <= MOST_LINE_BREAKS + 1
+    needed = F.when(is_early | (line_no == F.col("last_line")), line_no)
+    relevant = inside.where(needed.isNotNull() | ~F.col("line").rlike(rf"^{_QUOTED_TEXT}\z"))
+    record = ["file", "first_line", "needed"]
+    return top_per_group(relevant.withColumn("needed", needed), record, ["line_no"], _MOST_FIELDS)
 
 
 def join_lines(lines: DataFrame, crlf: bool = False) -> DataFrame:
     """Turn :func:`with_origin` lines into ``file``, ``line_no``, ``record_text``, without headers.
 
-    Only splits with a mark, or inside a long record, are shuffled. A quote that is not closed does
-    not swallow the records after it: its line stands alone, and is rejected later.
+    A quote that opens and closes soundly makes one record, however many lines it spans. If those
+    are too many for any feed, its text is abridged so that no task has to hold it; it is rejected
+    for the same reason as the whole. A quote that is not closed swallows nothing: its line stands
+    alone, and is rejected later. Compute the result inside :func:`steady_splits`.
     """
-    numbered = _numbered(lines)
-    # Marks and the runs of lines between them alternate; a long record covers three such stretches.
-    opening = 2 * F.col("mark_no") + 1
-    covered = _long_records(numbered.where(F.col("mark") == 1)).withColumn(
-        "stretch", F.explode(F.sequence(opening, opening + 2))
-    )
-    touched = (F.col("marks") > 0) | (F.col("carried").bitwiseAND(1) == 1)
-    stretches = numbered.where(touched).withColumn("stretch", 2 * _marks_before() + F.col("mark"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = (
-        skew_join(stretches, covered, ["stretch", "file"], "left")
-        .groupBy("file", F.coalesce("first_line", "line_no"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
-    )
-    columns = ("file", "line_no", without_line_end("line", crlf).alias("record_text"))
-    records = numbered.where(~touched).select(*columns).union(joined.select(*columns))
-    return records.where(F.col("line_no") > 1)
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    outline = materialize(_outline(placed), "csv-outline")
+    splits = materialize(_splits(outline), "csv-splits")
 
+    def block(line: str) -> Column:
+        return F.floor(F.col(line) / _LINES_PER_BLOCK)
+
+    blocks = F.explode(F.sequence(block("first_line"), block("last_line"))).alias("block")
+    ranges = _long_records(outline, splits).withColumnRenamed("file", "in_file").select("*", blocks)
+    ranges, (most_breaks,) = Iterations("csv-ranges").keep_and_measure(
+        ranges, F.zeroifnull(F.max(F.col("last_line") - F.col("first_line")))
+    )
 
-def read_records(spark: SparkSession, paths: Sequence[str], crlf: bool = False) -> DataFrame:
-    """The unparsed data records of the files or folders at ``paths``; see :func:`join_lines`."""
-    return join_lines(with_origin(spark.read.text(list(paths), lineSep="\n")), crlf)
+    as_before = (F.col("place") - F.col("top")).between(0, F.col("size") - 1)
+    complaint = F.raise_error(f"a file changed or was cut anew while read; set {_SPLIT_SETTING}")
+    line_no = F.when(as_before, F.col("place") + F.col("shift")).otherwise(complaint)
+    numbered = placed.join(splits, _SPLIT, "left").select("file", line_no.alias("line_no"), "line")
+    in_range = [
+        F.col("file") == F.col("in_file"),
+        block("line_no") == F.col("block"),
+        F.col("line_no").between(F.col("first_line"), F.col("last_line")),
+    ]
+    records = numbered
+    if most_breaks:
+        inside = numbered.join(ranges, in_range)
+        inside = _abridged(inside) if most_breaks > MOST_LINE_BREAKS else inside
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+        joined = inside.groupBy("file", "first_line").agg(F.array_join(in_order, "\n"))
+        records = numbered.join(ranges, in_range, "left_anti").union(joined)
+    text = without_line_end("line", crlf).alias("record_text")
+    return records.where(F.col("line_no") > 1).select("file", "line_no", text)

@@ -1,14 +1,14 @@
 """The landing folder, where CSV files wait to be loaded.
 
-A feed lands as ``<landing>/<feed>.csv``, as any number of files in ``<landing>/<feed>/``, or both.
+A feed lands as ``<landing>/<feed>.csv``, as files anywhere under ``<landing>/<feed>/``, or both.
 """
 
 from __future__ import annotations
 
 import re
-from urllib.parse import quote, unquote, unquote_plus
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.session import side_by_side
@@ -18,6 +18,9 @@ from reelmart.storage.scratch import scratch_folder
 
 # A long file is laid out in pieces: `name`, `name+1`, `name+2` and so on.
 _PIECE_SUFFIX = r"\+[0-9]+$"
+# A name that is too long for storage once escaped goes on in a subfolder: `long_na+/+me.csv`.
+_CONTINUED = "+/+"
+_LONGEST_NAME = 200
 
 
 def feed_paths(spark: SparkSession, landing_dir: str, feed: str) -> list[str]:
@@ -33,15 +36,14 @@ def feed_paths(spark: SparkSession, landing_dir: str, feed: str) -> list[str]:
     return paths
 
 
-def count_files(spark: SparkSession, paths: list[str]) -> int:
-    """How many files Spark reads at ``paths``, counting the pieces of a file once."""
-    delivered = {
-        (path, re.sub(_PIECE_SUFFIX, "", name))
-        for path in paths
-        for name in files.list_names(spark, path)
-        if not name.startswith(("_", "."))
-    }
-    return len(delivered)
+def _without_piece(file_uri: Column | str) -> Column:
+    return F.regexp_replace(F.replace(file_uri, F.lit(_CONTINUED)), _PIECE_SUFFIX, "")
+
+
+def landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A row for each file at ``paths``. The pieces of one delivered file have the same ``file``."""
+    listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listed.select(_without_piece("path").alias("file"))
 
 
 def delivered_name(file_uri: Column | str) -> Column:
@@ -50,36 +52,46 @@ def delivered_name(file_uri: Column | str) -> Column:
     def decode(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    name_on_disk = decode(F.substring_index(file_uri, "/", -1))
-    return decode(F.regexp_replace(name_on_disk, _PIECE_SUFFIX, ""))
+    return decode(decode(F.substring_index(_without_piece(file_uri), "/", -1)))
+
+
+def feed_of(file_uri: Column | str, landing_uri: str) -> Column:
+    """The feed that a file belongs to, given the full URI of its landing folder."""
+    depth = len(re.split("/+", landing_uri.rstrip("/")))
+    return F.regexp_replace(F.get(F.split(file_uri, "/+"), depth), r"\.csv$", "")
 
 
-def _name_on_disk(file_name: str, piece: int) -> str:
-    """Escape what storage would refuse, and what would make Spark hide or decompress the file."""
+def _path_on_disk(file_name: str, piece: int) -> str:
+    """Escape what storage might refuse, and what would make Spark hide or decompress the file."""
     safe = quote(file_name, safe="")
     name = re.sub(r"^[_.]|\.(?!csv$)", lambda found: f"%{ord(found[0]):02X}", safe)
-    return f"{name}+{piece}" if piece else name
+    path = _CONTINUED.join(re.findall(f".{{1,{_LONGEST_NAME}}}", name))
+    return f"{path}+{piece}" if piece else path
 
 
-def _write_pieces(records: DataFrame, folder: str, records_per_piece: int) -> None:
+def _write_pieces(records: DataFrame, folder: str, records_per_piece: int) -> list[Row]:
+    """Write each piece to the subfolder ``slot=<slot>``; return what belongs to which slot."""
     header = F.lit(None)
     for feed, fields in FEEDS.items():
         names = ",".join(field.name for field in fields)
         header = F.when(F.col("feed") == feed, names).otherwise(header)
-    keys = ["feed", "file_name", "piece"]
-    opens_piece = F.row_number().over(Window.partitionBy(*keys).orderBy("record_no")) == 1
-    missing_header = F.when(opens_piece & (F.col("record_no") != 1), header)
+    keys, written = ["feed", "file_name", "piece"], Observation()
+    opens_piece = F.row_number().over(Window.partitionBy("slot").orderBy("record_no")) == 1
+    missing_header = F.when(F.col("opens") & (F.col("record_no") != 1), header)
+    pieces = F.collect_list(F.when(F.col("opens"), F.struct("slot", *keys))).alias("pieces")
     (
         records.where(F.col("feed").isin(*FEEDS))
-        .withColumn("file_name", F.url_encode("file_name"))
         .withColumn("piece", F.floor((F.col("record_no") - 1) / records_per_piece))
-        .withColumn("text", F.concat_ws("\n", missing_header, "record_text"))
-        .sortWithinPartitions(*keys, "record_no")
-        .select(*keys, "text")
-        .write.partitionBy(*keys)
+        .withColumn("slot", F.concat_ws("_", F.xxhash64(*keys), F.hash(*keys)))
+        .withColumn("opens", opens_piece)
+        .observe(written, pieces)
+        .sortWithinPartitions("slot", "record_no")
+        .select("slot", F.concat_ws("\n", missing_header, "record_text"))
+        .write.partitionBy("slot")
         .option("maxRecordsPerFile", 0)
         .text(folder, compression="none")
     )
+    return list(set(written.get["pieces"]))
 
 
 def lay_out(
@@ -93,28 +105,23 @@ def lay_out(
     """
     spark = records.sparkSession
     landing_dir = landing_dir or scratch_folder(spark, "landing")
-    unpacked = files.new_folder(landing_dir, "unpacking")
+    unpacked = files.new_folder(landing_dir, "_unpacking")
 
-    def partitions(folder: str) -> list[tuple[str, str]]:
-        names = [name for name in files.list_names(spark, folder) if "=" in name]
-        return [(unquote(name.partition("=")[2]), f"{folder}/{name}") for name in names]
-
-    def land(piece: tuple[str, str]) -> None:
-        folder, target = piece
+    def land(piece: Row) -> None:
+        folder, path = f"{unpacked}/slot={piece.slot}", _path_on_disk(piece.file_name, piece.piece)
         (part,) = files.list_names(spark, folder)
-        files.move(spark, f"{folder}/{part}", f"{landing_dir}/{target}")
+        files.move(spark, f"{folder}/{part}", f"{landing_dir}/{piece.feed}/{path}")
 
     try:
-        _write_pieces(records, unpacked, records_per_piece)
-        pieces = (
-            (piece_folder, f"{feed}/{_name_on_disk(unquote_plus(file_name), int(piece))}")
-            for feed, feed_folder in partitions(unpacked)
-            for file_name, file_folder in partitions(feed_folder)
-            for piece, piece_folder in partitions(file_folder)
-        )
-        side_by_side(spark, land, pieces)
+        side_by_side(spark, land, _write_pieces(records, unpacked, records_per_piece))
     finally:
         files.remove_if_own(spark, unpacked)
     for feed in FEEDS:
         files.make_folder(spark, f"{landing_dir}/{feed}")
     return landing_dir
+
+
+def deliveries(records: DataFrame, count: int) -> list[DataFrame]:
+    """A record-wise export in ``count`` parts, each of whole files and in no particular order."""
+    part = F.pmod(F.xxhash64("feed", "file_name"), count)
+    return [records.where(part == number) for number in range(count)]

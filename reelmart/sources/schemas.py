@@ -53,7 +53,8 @@ FEEDS: dict[str, tuple[Field, ...]] = {
     ),
 }
 
-# Everything a job can read: the feeds, two change feeds, and a record-wise export of CSV files.
+# Everything a job can read: the feeds, two change feeds, a record-wise export of CSV files with
+# repairs of its records, and requests for erasure.
 SOURCES: dict[str, tuple[Field, ...]] = {
     **FEEDS,
     "user_snapshots": (
@@ -78,6 +79,8 @@ SOURCES: dict[str, tuple[Field, ...]] = {
         Field("record_no"),
         Field("record_text", TEXT),
     ),
+    "record_repairs": (Field("repair_id"), Field("record_id"), Field("record_text", TEXT)),
+    "erasure_requests": (Field("request_id"), Field("user_id"), Field("requested_on", DATE)),
 }
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.schemas import SOURCES, schema_of
+from reelmart.storage import files
 
 
 class Tables:
@@ -21,6 +22,10 @@ class Tables:
         """Tables that are already DataFrames."""
         return cls(frames.__getitem__)
 
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The same tables, but with other rows in the named ones."""
+        return Tables(lambda name: frames[name] if name in frames else self[name])
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
@@ -37,3 +42,21 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(
         lambda name: spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
     )
+
+
+def empty_tables(spark: SparkSession) -> Tables:
+    """Every source table without a row."""
+    return Tables(
+        lambda name: spark.sql("SELECT 1 LIMIT 0").selectExpr(
+            *(f"CAST(NULL AS {field.type}) AS {field.name}" for field in SOURCES[name])
+        )
+    )
+
+
+def open_arrivals(spark: SparkSession, data_dir: str) -> Tables:
+    """Like :func:`open_tables`, for a folder that need only hold the tables with new rows."""
+    tables, there = open_tables(spark, data_dir), files.list_names(spark, data_dir)
+    arrived = {name: tables[name] for name in SOURCES if f"{name}.parquet" in there}
+    if not arrived:
+        raise FileNotFoundError(f"{data_dir} holds no source table")
+    return empty_tables(spark).replacing(**arrived)

@@ -8,16 +8,17 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.plans.ingest.quarantine import quarantine_landed
-from reelmart.plans.ingest.staging import load_feed, load_feeds, load_report
+from reelmart.plans.ingest.quarantine import landed_rejects_by_file, load_rejects, quarantine_landed
+from reelmart.plans.ingest.staging import load_feed, load_feeds, load_report, staging_load
 from reelmart.session import overridden
 from reelmart.sources.csv_feeds import read_feed
-from reelmart.sources.csv_records import MAX_RECORD_LINES
+from reelmart.sources.csv_records import MOST_LINE_BREAKS
 from reelmart.sources.landing import lay_out
 from reelmart.sources.schemas import FEEDS
 from reelmart.sources.validation import accepted, parse_integer, parse_timestamp, rejected
+from reelmart.streaming.intake import stream_ratings_load
 from tests.odd_site import LARGEST, LEAST, csv_field
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, source
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, source, write_sources
 
 INTEGERS = {
     "7": 7,
@@ -126,16 +127,74 @@ def test_any_text_survives_a_file_that_is_read_in_many_splits(spark, tmp_path, a
         assert_same_rows(accepted(validated, "genres"), rows)
 
 
-def test_a_damaged_quote_costs_only_its_own_record(spark, tmp_path):
-    sound = [(1, "two\nlines"), (2, "plain"), (3, "\nbreaks at both ends\n"), (4, "plain")]
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_a_damaged_quote_costs_only_its_own_record(spark, tmp_path, split_bytes):
+    # Either line of the last record could open or close a quote, so only the rhythm tells.
+    sound = [(1, "two\nlines"), (2, "plain"), (3, "\nbreaks at both ends\n"), (4, ",\n,")]
     texts = [f"{no},{csv_field(text)}" for no, text in sound]
-    # Deliberately damaged: a stray quote, which loads, and two quotes that do not close in time.
-    records = ['5,disk 5"', *texts, '6,"cut off', "7,a", *texts, '8,"cut off']
-    records += ["7,a"] * MAX_RECORD_LINES + ['5,disk 5"']
+    # Deliberately damaged: a stray quote, which loads, and two quotes that are never closed.
+    records = ['5,disk 5"', *texts, '6,"cut off', "7,a", *texts, '5,disk 5"', *texts[::-1]]
+    path = write_file(tmp_path / "feed.csv", [*records, '8,"cut off', "7,a"])
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        validated = read_feed(spark, [path], "genres")
+        assert_same_rows(accepted(validated, "genres"), sound * 3 + [(5, 'disk 5"'), (7, "a")] * 2)
+        assert_same_rows(rejected(validated).select("id"), [(6,), (8,)])
+
+
+def export(feed: str, file_name: str, texts: list[str]) -> list[tuple]:
+    numbered = enumerate(["header", *texts], start=1)
+    return [(hash((file_name, no)), feed, file_name, no, text) for no, text in numbered]
+
+
+def test_lines_inside_a_field_of_any_length_never_load(spark, tmp_path):
+    # Made-up fields, far too long, whose lines look like good records.
+    tags, ratings = "7,7,7,phantom,2024-01-01\n" * 12_000, "7,7,7,5,2024-01-01\n" * 12_000
+    longest = '1,1,1,"' + "\n" * MOST_LINE_BREAKS + '",2024-01-01'
+    too_long = [f'2,1,1,"start\n{tags}end",2024-01-01', longest.replace("\n", "\n\n", 1)]
+    records = export("tags", "t.csv", [longest, *too_long, f'3,1,1,"a\n{tags}b","c\n{tags}d",'])
+    records += export("ratings", "r.csv", ["1,1,1,4,", f'2,1,1,"5\n{ratings}",2024-01-01'])
+    data = write_sources(tmp_path, {"landing_records": records})
+
+    report = staging_load(spark, data).where("files > 0")
+    assert_same_rows(report, [("tags", 1, 4, 1, 3), ("ratings", 1, 2, 1, 1)])
+    assert rows_of(stream_ratings_load(spark, data)) == [("r.csv", 1, 1, 4, None)]
+    causes = load_rejects(spark, data).groupBy("feed", "file_name", "reason", "column_name").count()
+    assert ("tags", "t.csv", "too_long", "tags", 2) in rows_of(causes)
+    assert_same_rows(landed_rejects_by_file(spark, data), rows_of(causes))
+
+
+def shuffled_rows(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(no)) for no in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_only_the_lines_of_long_records_are_shuffled(spark, tmp_path):
+    records = ["1,plain"] * 500 + ['2,"three\nshort\nlines"'] + ["3,plain"] * 500
     validated = read_feed(spark, [write_file(tmp_path / "feed.csv", records)], "genres")
-    expected = [*sound, (5, 'disk 5"')] * 2 + [(7, "a")] * (MAX_RECORD_LINES + 1)
-    assert_same_rows(accepted(validated, "genres"), expected)
-    assert_same_rows(rejected(validated).select("id"), [(6,), (8,)])
+    assert len(validated.collect()) == 1001
+    assert 0 < shuffled_rows(validated._jdf.queryExecution().executedPlan()) <= 3
+
+
+def test_a_file_that_is_cut_anew_between_the_scans_is_not_misread(spark, tmp_path):
+    path = write_file(tmp_path / "feed.csv", ['1,"two\nlines"'] * 20)
+    validated = read_feed(spark, [path], "genres")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        with pytest.raises(Exception, match="cut anew"):
+            validated.collect()
+
+
+def test_any_file_name_can_land_and_comes_back_unchanged(spark, tmp_path):
+    names = ["оценки_пользователей_за_январь.csv", "я" * 98 + ".csv", "%" * 255, "a" * 200 + "_+1"]
+    texts = [f"1,1,1,{LARGEST},", f"2,1,1,{LARGEST},", f"3,1,1,{-LARGEST},"]
+    records = [record for name in names for record in export("ratings", name, texts)]
+    data = write_sources(tmp_path, {"landing_records": records})
+    assert_same_rows(stream_ratings_load(spark, data), [(n, 3, 0, LARGEST, None) for n in names])
+    assert rows_of(staging_load(spark, data).where("files > 0")) == [("ratings", 4, 12, 12, 0)]
 
 
 def test_a_header_may_span_lines(spark, tmp_path):
