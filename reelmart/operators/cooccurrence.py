@@ -4,26 +4,26 @@ No basket is capped or sampled, and baskets are never joined with themselves. Th
 keep the work affordable and even:
 
 * Items too rare to reach the threshold are removed first.
-* A set found in ``n`` baskets must occur outside any ``n - 1`` of them. So the largest ``n - 1``
-  are not expanded at all; their share is added afterwards from a bit mask per item.
-* Any other basket is cut into tiles of bounded size, which are spread over all tasks.
+* The smallest of ``n`` baskets that hold a set is not among the ``n - 1`` largest of any of its
+  items. So each item is left out of its own ``n - 1`` largest giant baskets, and what those add to
+  the sets that were found is looked up afterwards.
+* What is left of a basket is cut into tiles of bounded size, which are spread over all tasks.
 * Partners travel as arrays. Sorted, they show which ones recur, and only those become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join
+from reelmart.operators.ranking import top_per_group
 from reelmart.session import shuffle_partitions
 from reelmart.storage.scratch import materialize
 
 TILE_SIDE = 256
-_MASK_BITS = 63
 
 
 def _spread(rows: DataFrame, *keys: str) -> GroupedData:
@@ -100,54 +100,68 @@ class Baskets:
         self.members = materialize(placed.distinct(), "baskets")
         sizes = materialize(self.members.groupBy(*basket).count(), "basket-sizes")
 
-        largest = sizes.where(F.col("count") > giant_above).orderBy(F.desc("count"), *basket)
-        giants = largest.take(min(min_support - 1, _MASK_BITS))
-        self._giants = len(giants)
-        bit = F.lit(0).cast("long")
-        for no, giant in enumerate(giants):
-            is_giant = reduce(Column.__and__, (F.col(name) == giant[name] for name in basket))
-            bit = bit + F.when(is_giant, 1 << no).otherwise(0)
-
-        partners = F.sum(F.when(bit == 0, F.col("count")))
+        sized = skew_join(self.members, sizes, basket)
+        giants = sizes.where(F.col("count") > giant_above)
+        self._in_giants = skew_join(self.members, giants, basket)
+        self._spares = min_support > 1 and not giants.isEmpty()
+        bulk = F.struct("count", *basket)
+        if self._spares:
+            largest = top_per_group(self._in_giants, ["item"], [bulk.desc()], min_support - 1)
+            largest = materialize(largest.drop("count"), "spared")
+            sized = skew_join(sized, largest, ["item", *basket], "left")
+        is_spared = F.col("position").isNotNull() if self._spares else F.lit(False)
+
+        partners = F.sum(F.when(~is_spared, F.col("count")))
         self._items = materialize(
-            skew_join(self.members, sizes, basket)
-            .groupBy("item")
+            sized.groupBy("item")
             .agg(
                 F.count("*").alias("support"),
-                F.bit_or(bit).alias("mask"),
+                F.sort_array(F.collect_list(F.when(is_spared, bulk))).alias("spared"),
                 F.ceil(partners / partners_per_array).alias("salts"),
             )
             .where(F.col("support") >= min_support),
             "frequent-items",
         )
         self.items = self._items.select("item", "support")
-        self._ordinary = skew_join(self.members.where(bit == 0), self.items, "item", "left_semi")
+        kept = sized.where(~is_spared).select(*basket, "item") if self._spares else self.members
+        self.expanded = skew_join(kept, self.items, "item", "left_semi")
 
     def _frequent(self, counts: DataFrame) -> DataFrame:
-        """Add the giants to each item set's ``support`` in ordinary baskets; keep frequent sets."""
+        """Add the spared baskets to each item set's ``support`` so far; keep the frequent sets.
+
+        All baskets that a set still lacks were spared by the item that spared the smallest one.
+        """
         *items, _ = counts.columns
-        counts = counts.where(F.col("support") >= self._min_support - self._giants)
-        if self._giants:
-            masks = self._items.select("item", "mask")
+        if self._spares:
+            spared = [F.col(f"spared_{name}") for name in items]
+            for name in items:
+                lists = self._items.select("item", "spared").toDF(name, f"spared_{name}")
+                counts = skew_join(counts, lists, name)
+            within_reach = F.col("support") + F.least(*map(F.size, spared)) >= self._min_support
+            counts = counts.where(within_reach).withColumn("spared", F.least(*spared))
+            counts = materialize(counts.select(*items, "support", "spared"), "candidate-sets")
+            extra = counts.select(*items, F.inline("spared"))
             for name in items:
-                counts = skew_join(counts, masks.toDF(name, f"mask_{name}"), name)
-            shared = reduce(Column.bitwiseAND, (F.col(f"mask_{name}") for name in items))
-            counts = counts.withColumn("support", F.col("support") + F.bit_count(shared))
-        return counts.where(F.col("support") >= self._min_support).select(*items, "support")
+                holders = self._in_giants.withColumnRenamed("item", name)
+                extra = skew_join(extra, holders, [name, *self._basket], "left_semi")
+            both = counts.drop("spared").union(extra.select(*items, F.lit(1)))
+            counts = both.groupBy(*items).agg(F.sum("support").alias("support"))
+        return counts.where(F.col("support") >= self._min_support)
 
     def _recurring_pairs(self) -> DataFrame:
-        """The pairs that may be frequent, with their ``support`` in ordinary baskets.
+        """The pairs that may be frequent, with their ``support`` where neither item is spared.
 
         In a sorted array a value occurs more than ``lead`` times exactly if it is found again
-        ``lead`` places on. Each giant that holds the item lowers that bar by one. An item with too
-        many partners for one array is salted; its arrays hold only parts of each count, so nothing
-        is skipped in them.
+        ``lead`` places on. Each basket that the item spares lowers that bar by one. An item with
+        too many partners for one array is salted; its arrays hold only parts of each count, so
+        nothing is skipped in them.
         """
         is_salted = F.col("salts") > 1
-        special = self._items.where(is_salted | (F.col("mask") != 0))
-        lead = self._min_support - 1 - F.zeroifnull(F.bit_count("mask"))
+        sparing = self._items.withColumn("spared", F.size("spared"))
+        special = sparing.where(is_salted | (F.col("spared") > 0))
+        lead = self._min_support - 1 - F.zeroifnull("spared")
         lists = skew_join(
-            _partner_lists(self._ordinary, self._basket, "item", self._tile_side),
+            _partner_lists(self.expanded, self._basket, "item", self._tile_side),
             special.withColumnRenamed("item", "item_1"),
             "item_1",
             "left",
@@ -181,7 +195,9 @@ class Baskets:
         """
         first_is_rarer = F.col("support_1") <= F.col("support_2")
         ends = ["item_1", "item_2"]
-        held = tiled_pairs(self._ordinary, self._basket, "item", self._tile_side)
+        paired = pairs.select(F.explode(F.array(*ends)).alias("item")).distinct()
+        promising = skew_join(self.expanded, materialize(paired, "paired"), "item", "left_semi")
+        held = tiled_pairs(promising, self._basket, "item", self._tile_side)
         anchored = skew_join(held, pairs, ends).select(
             *self._basket,
             F.when(first_is_rarer, F.col("item_1")).otherwise(F.col("item_2")).alias("rarest"),

@@ -50,6 +50,15 @@ def skew_join(
     return joined.drop(*hashed)
 
 
+def missing_from(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The distinct ``rows`` whose values no ``stored`` row has, with null equal to null."""
+    if stored is None:
+        return rows.distinct()
+    known = stored.select(*(F.col(name).alias(f"_known_{name}") for name in rows.columns))
+    same = [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in rows.columns]
+    return rows.distinct().join(known, same, "left_anti")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -29,3 +29,25 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) ->
     others = [name for name in rows.columns if name not in (*keys, *by)]
     greatest = rows.groupBy(*keys).agg(F.max(F.struct(*by, *others)).alias("_greatest"))
     return greatest.select(*keys, "_greatest.*").select(*rows.columns)
+
+
+def hot_values(rows: DataFrame, column: str, min_rows: int = 100_000, most: int = 1000) -> list:
+    """The ``most`` commonest values that about ``min_rows`` rows share, judged from a sample."""
+    fraction = min(100 / min_rows, 1.0)
+    counts = rows.select(column).dropna().sample(fraction, seed=0).groupBy(column).count()
+    hot = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).limit(most)
+    return [value for value, _ in hot.collect()]
+
+
+def greatest_per_id(rows: DataFrame, key: str, by: Sequence[str], hot: Sequence) -> DataFrame:
+    """:func:`greatest_per_key` for a key that is never null and hardly ever repeats.
+
+    Thinning such rows out before the shuffle would sort them a second time for nothing, so that is
+    done only for the ``hot`` keys. Which keys are listed there does not change the result.
+    """
+    others = [name for name in rows.columns if name not in (key, *by)]
+    order, is_hot = [F.desc_nulls_last(name) for name in (*by, *others)], F.col(key).isin(*hot)
+    best = top_per_group(rows.where(~is_hot).repartition(key), [key], order, 1)
+    if hot:
+        best = best.union(top_per_group(rows.where(is_hot), [key], order, 1))
+    return best.select(*rows.columns)

@@ -105,23 +105,35 @@ def _pairs_sharing_rare_items(crowd: DataFrame, members: DataFrame, threshold: f
     return smaller_is_wanted.union(meet(as_smaller.where(~wanted), entries.where(wanted)))
 
 
+def _pairs_in_first_bucket(entries: DataFrame) -> DataFrame:
+    """The owners ``a < b`` that share one of these small buckets, each pair from only its least."""
+    own_buckets = F.collect_list("bucket").over(Window.partitionBy("owner")).alias("buckets")
+    listed = entries.select("bucket", "owner", own_buckets)
+    met = listed.toDF("bucket", "a", "of_a").join(listed.toDF("bucket", "b", "of_b"), "bucket")
+    return met.where("a < b AND bucket = array_min(array_intersect(of_a, of_b))").select("a", "b")
+
+
 def _verified(
-    candidates: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float
+    candidates: DataFrame, members: DataFrame, threshold: float, chunk_size: int
 ) -> DataFrame:
+    """Compare sets of up to ``chunk_size`` items as two lists, and larger ones item by item."""
+    listed = F.collect_list(F.when(F.col("size") <= chunk_size, F.col("item")))
+    sets = members.groupBy("owner", "size").agg(listed)
     for side in "ab":
-        candidates = skew_join(candidates, sizes.toDF(side, f"size_{side}"), side)
+        candidates = skew_join(candidates, sets.toDF(side, f"size_{side}", f"items_{side}"), side)
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    items_of_a = skew_join(
-        candidates.where(smaller / larger >= threshold), members.toDF("a", "item"), "a"
-    )
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return (
-        skew_join(items_of_a, members.toDF("b", "item"), ["b", "item"], "left_semi")
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-        .select("a", "b", "shared", (F.col("shared") / either).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+    shared = F.when(larger <= chunk_size, F.size(F.array_intersect("items_a", "items_b")))
+    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    pair = ["a", "b", "size_a", "size_b"]
+    compared = candidates.where(smaller / larger >= threshold).select(*pair, shared.alias("shared"))
+    left = materialize(compared.where(F.isnull("shared") | (similarity >= threshold)), "compared")
+
+    items = members.select("owner", "item")
+    items_of_a = skew_join(left.where(F.isnull("shared")), items.toDF("a", "item"), "a")
+    in_both = skew_join(items_of_a, items.toDF("b", "item"), ["b", "item"], "left_semi")
+    counted = in_both.groupBy(*pair).agg(F.count("*").alias("shared")).union(left)
+    similar = counted.where(similarity >= threshold)
+    return similar.select("a", "b", "shared", similarity.alias("similarity"))
 
 
 class SimilarSets:
@@ -150,9 +162,9 @@ class SimilarSets:
         owners = skew_join(prints, originals, "print").select("owner", "original", "print.size")
         self._owners = materialize(owners, "owners")
 
-        self._threshold = threshold
-        self._sizes = self._owners.where("owner = original").select("owner", "size")
-        self._members, self._searched = members, skew_join(members, self._sizes, "owner")
+        self._threshold, self._chunk_size = threshold, chunk_size
+        sizes = self._owners.where("owner = original").select("owner", "size")
+        self._searched = skew_join(members, sizes, "owner")
         bands = bands_needed(threshold, min_size, miss_rate)
         buckets = materialize(_buckets(self._searched, bands, chunk_size), "buckets")
         in_company = buckets.groupBy("bucket").count().where(F.col("count") > 1)
@@ -162,17 +174,18 @@ class SimilarSets:
         self._has_crowd = not self._crowd.isEmpty()
 
     def _candidates(self, settled: DataFrame | None = None) -> DataFrame:
-        pairs = tiled_pairs(self._quiet, ["bucket"], "owner").drop("bucket")
+        pairs = _pairs_in_first_bucket(self._quiet)
         if self._has_crowd:
             crowd = self._crowd.withColumn("wanted", F.lit(True))
             if settled is not None:
                 marked = skew_join(crowd, settled.withColumn("done", F.lit(True)), "owner", "left")
                 crowd = marked.withColumn("wanted", F.isnull("done"))
-            pairs = pairs.union(_pairs_sharing_rare_items(crowd, self._searched, self._threshold))
-        return pairs.distinct().toDF("a", "b")
+            in_crowds = _pairs_sharing_rare_items(crowd, self._searched, self._threshold)
+            pairs = pairs.union(in_crowds).distinct()
+        return pairs
 
     def _similar(self, candidates: DataFrame) -> DataFrame:
-        return _verified(candidates, self._members, self._sizes, self._threshold)
+        return _verified(candidates, self._searched, self._threshold, self._chunk_size)
 
     def _matched(self, candidates: DataFrame) -> DataFrame:
         return self._similar(candidates).select(F.explode(F.array("a", "b")).alias("owner"))

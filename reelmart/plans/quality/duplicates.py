@@ -36,7 +36,7 @@ def _repeated_listings(movies: DataFrame) -> DataFrame:
 def find_duplicate_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every listing of a film that has several ids, with the id to keep and its own ratings."""
     counts = ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"))
-    duplicates = skew_join(_repeated_listings(movies), counts, "movie_id", "left")
+    duplicates = _repeated_listings(movies).join(counts, "movie_id", "left")
     return duplicates.select("film.*", "movie_id", "keep_id", or_zero("rating_count"))
 
 

@@ -11,26 +11,27 @@ from reelmart.functions.measures import mean_rating, or_zero, rating_totals
 from reelmart.functions.predicates import present
 from reelmart.functions.text import normal_form
 from reelmart.jobs import job
-from reelmart.operators.joins import skew_join
 from reelmart.plans.common import distinct_ids, movie_genres
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.storage.warehouse import default_warehouse
 
 
 def build_movie_profiles(tables: Tables) -> DataFrame:
-    """Each distinct catalogue entry with sorted lists of all its ``genres`` and ``tags``.
+    """Each distinct catalogue entry with sorted lists of its ``genres`` and ``tags``.
 
-    Repeats are removed before the lists are gathered, so a list is never larger than the row that
-    has to hold it.
+    All tags are sorted together, in ranges of similar size. A movie whose tags lie in several
+    ranges has a row for each ``part``, in order, so that no task gathers a much-tagged movie.
     """
-    profiles = tables.movies.withColumnRenamed("id", "movie_id").distinct()
-    tags = tables.tags.where(present("movie_id", "tags")).select("movie_id", "tags").distinct()
-    genres = movie_genres(tables).withColumnRenamed("genre", "genres")
-    for name, members in (("genres", genres), ("tags", tags)):
-        lists = members.groupBy("movie_id").agg(F.sort_array(F.collect_list(name)).alias(name))
-        profiles = skew_join(profiles, lists, "movie_id", "left")
-        profiles = profiles.withColumn(name, F.coalesce(name, F.array()))
-    return profiles.withColumnRenamed("movie_id", "dim_movie_id")
+    names = F.sort_array(F.collect_list("genre")).alias("genres")
+    genres = movie_genres(tables).groupBy("movie_id").agg(names)
+    texts = tables.tags.where(present("movie_id", "tags")).select("movie_id", "tags").distinct()
+    ranges = texts.repartitionByRange("movie_id", "tags").withColumn("part", F.spark_partition_id())
+    in_order = F.sort_array(F.collect_list("tags")).alias("tags")
+    tags = ranges.groupBy("movie_id", "part").agg(in_order)
+    entries = tables.movies.withColumnRenamed("id", "movie_id").distinct()
+    profiles = entries.join(genres, "movie_id", "left").join(tags, "movie_id", "left")
+    lists = {name: F.coalesce(name, F.array()) for name in ("genres", "tags")}
+    return profiles.withColumns(lists).withColumnRenamed("movie_id", "dim_movie_id")
 
 
 def search_movies(tables: Tables, genres: Sequence[str], tags: Sequence[str]) -> DataFrame:
@@ -59,7 +60,9 @@ def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each movie's genres and tags as lists, and return them counted and joined by ``|``."""
     profiles = build_movie_profiles(open_tables(spark, data_dir))
     stored = default_warehouse(spark).replace("movie_profiles", profiles)
-    return stored.select(
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("part", "tags")))["tags"])
+    entries = stored.groupBy("dim_movie_id", "title", "release_year", "genres")
+    return entries.agg(in_order.alias("tags")).select(
         "dim_movie_id",
         "title",
         "release_year",

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from reelmart.operators.cooccurrence import Baskets, tiled_pairs
 from reelmart.operators.graphs import bipartite_core, connected_components, page_rank
 from reelmart.operators.joins import skew_join
-from reelmart.operators.ordering import dense_keys, with_max_before
+from reelmart.operators.ordering import dense_keys, with_max_before, with_sum_before
 from reelmart.operators.propagation import Links
-from reelmart.operators.ranking import greatest_per_key, top_per_group
+from reelmart.operators.ranking import greatest_per_id, greatest_per_key, hot_values, top_per_group
 from reelmart.operators.sequences import as_of_join, consecutive_pairs
 from reelmart.operators.similar_sets import SimilarSets, bands_needed
 from reelmart.operators.unseen import best_unseen
@@ -122,6 +122,22 @@ def test_max_before_crosses_ranges(spark, chance):
     assert_same_rows(with_max_before(rows, "at", "value", "before"), expected)
 
 
+def test_running_totals_cross_ranges(spark, chance):
+    values = [chance.choice([None, -3, 0, 5, 2**40]) for _ in range(200)]
+    expected = [(at, value, sum(filter(None, values[:at]))) for at, value in enumerate(values)]
+    rows = frame(spark, "at value", enumerate(values))
+    assert_same_rows(with_sum_before(rows, ["at"], "value", "before"), expected)
+
+
+def test_the_greatest_row_per_id_does_not_depend_on_which_ids_are_hot(spark, chance):
+    choices = ([7] * 100 + [*range(100)], [1, 2, None], ["a", "b", None])
+    rows = frame(spark, "id rank rest", [tuple(map(chance.choice, choices)) for _ in range(400)])
+    assert hot_values(rows, "id", min_rows=100) == [7]
+    for hot in ([], [7]):
+        expected = rows_of(greatest_per_key(rows, ["id"], ["rank"]))
+        assert_same_rows(greatest_per_id(rows, "id", ["rank"], hot), expected)
+
+
 def test_consecutive_pairs_cross_hours(spark, chance):
     events = sorted((chance.choice([1, 1, 1, 2, no]), some_moment(chance), no) for no in range(150))
     expected = [(a[0], a[2], b[2]) for a, b in pairwise(events) if a[0] == b[0]]
@@ -185,6 +201,16 @@ def test_a_basket_with_every_item_is_never_expanded(spark):
     assert rows_of(pairs.groupBy("support").count()) == [(3, 100_000)]
 
 
+def test_many_large_baskets_that_hardly_overlap_are_not_expanded(spark):
+    """Ten baskets share five items, and have 5,000 of their own, which small baskets pair up."""
+    own = spark.range(50_000).selectExpr("-1 - id DIV 5000 AS basket", "id AS item")
+    common = spark.range(50).selectExpr("-1 - id DIV 5 AS basket", "-1 - pmod(id, 5) AS item")
+    couples = spark.range(100_000).selectExpr("id DIV 2 AS basket", "pmod(id, 50000) AS item")
+    baskets = Baskets(own.union(common).union(couples), ["basket"], "item", min_support=3)
+    assert tiled_pairs(baskets.expanded, ["basket"], "item").count() == 50_000 + 8 * 10
+    assert_same_rows(baskets.pairs().groupBy("support").count(), [(3, 25_000), (10, 10)])
+
+
 @pytest.mark.parametrize("crowded_from", [1, 1000])
 def test_similar_sets_are_exact_and_include_all_copies(spark, chance, monkeypatch, crowded_from):
     monkeypatch.setattr("reelmart.operators.similar_sets.CROWDED_BUCKET", crowded_from)
