@@ -10,17 +10,22 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from reelmart.jobs import Job, all_jobs
+from reelmart.plans.history.erasure import erase_users
+from reelmart.plans.history.star_growth import extend_star
 from reelmart.plans.ingest.quarantine import quarantine_landed
 from reelmart.plans.ingest.staging import load_feeds, load_report
+from reelmart.plans.star.changes import compare_builds
 from reelmart.plans.star.dashboard import charts_of
-from reelmart.plans.star.publish import read_star
+from reelmart.plans.star.publish import read_star, refresh_star
 from reelmart.plans.star.rating_grain import sound_charts_of
 from reelmart.plans.star.rebuild import rebuild
-from reelmart.session import build_session
+from reelmart.session import build_session, overridden
 from reelmart.sources.schemas import FEEDS
+from reelmart.sources.tables import open_arrivals, open_tables
 from reelmart.storage.export import replace_export
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.warehouse import DATABASE_SETTING, LOCATION_SETTING, Warehouse
 from reelmart.streaming.intake import start_feed_load
+from reelmart.streaming.live_star import start_star_load
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -31,6 +36,11 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.database, options.location)
 
 
+def _print_sizes(options: argparse.Namespace) -> None:
+    for name, table in sorted(read_star(_warehouse(options)).items()):
+        print(f"{options.database}.{name}: {table.count()} rows")
+
+
 def _list(options: argparse.Namespace) -> None:
     """List the jobs that `run` accepts."""
     for name, function in all_jobs().items():
@@ -51,7 +61,12 @@ def _run(options: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet source tables."""
     job = all_jobs()[options.job]
     arguments = _job_arguments(job, dict(options.set))
-    result = job(_session(options), options.data, **arguments)
+    target = {DATABASE_SETTING: options.database, LOCATION_SETTING: options.location}
+    if options.location and not options.database:
+        raise SystemExit("--location needs --database")
+    spark = _session(options)
+    with overridden(spark, {key: value for key, value in target.items() if value}):
+        result = job(spark, options.data, **arguments)
     if options.output:
         result = replace_export(result, options.output)
     result.show(options.rows, truncate=60)
@@ -80,7 +95,7 @@ def _rejects(options: argparse.Namespace) -> None:
 
 def _rebuild(options: argparse.Namespace) -> None:
     """Rebuild the star from the landed CSV feeds."""
-    star = rebuild(
+    rebuild(
         _warehouse(options),
         options.landing,
         options.crlf,
@@ -88,14 +103,53 @@ def _rebuild(options: argparse.Namespace) -> None:
         options.max_rejected,
         progress=lambda step: print(f"{step} written"),
     )
-    for name, table in star.items():
-        print(f"{options.database}.{name}: {table.count()} rows")
+    _print_sizes(options)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Replace just the star tables that are made from one changed source."""
+    warehouse = _warehouse(options)
+    for name in refresh_star(warehouse, open_tables(warehouse.spark, options.data), options.source):
+        print(f"{options.database}.{name} replaced")
+
+
+def _extend(options: argparse.Namespace) -> None:
+    """Add new ratings, tags, movie deliveries and user snapshots to the star; keep all keys."""
+    warehouse = _warehouse(options)
+    extend_star(warehouse, open_arrivals(warehouse.spark, options.data))
+    _print_sizes(options)
+
+
+def _follow_star(options: argparse.Namespace) -> None:
+    """Stream the new files of all feeds into a rating-grain star."""
+    warehouse = _warehouse(options)
+    query = start_star_load(warehouse, options.landing, options.crlf, every=options.every)
+    query.awaitTermination()
+    _print_sizes(options)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Remove the users in `erasure_requests` from the star."""
+    warehouse = _warehouse(options)
+    erasure = erase_users(warehouse, open_tables(warehouse.spark, options.data).erasure_requests)
+    erasure.removed.show(options.rows)
+    if erasure.leftovers:
+        print("To finish the erasure, delete these folders of earlier runs. No table reads them:")
+        print(*erasure.leftovers, sep="\n")
+
+
+def _compare(options: argparse.Namespace) -> None:
+    """Count the added, removed and renumbered rows since the star at another location."""
+    new = _warehouse(options)
+    old = Warehouse(new.spark, options.database, options.earlier)
+    compare_builds(read_star(old), read_star(new)).show(options.rows)
 
 
 def _dashboard(options: argparse.Namespace) -> None:
-    """Show the five charts from the stored star, and the sound ones if it has their tables."""
+    """Show the legacy and the sound charts, as far as the stored star has their tables."""
     star = read_star(_warehouse(options))
-    charts = {name: chart.ordered() for name, chart in charts_of(star).items()}
+    legacy = charts_of(star) if "fact_ratings" in star else {}
+    charts = {name: chart.ordered() for name, chart in legacy.items()}
     if "rating_grain_fact" in star:
         charts["rating_grain"] = sound_charts_of(star).orderBy("chart", "label_1", "label_2")
     for name, rows in charts.items():
@@ -136,6 +190,12 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="folder with <feed>.csv or <feed>/")
     landing.add_argument("--crlf", action="store_true", help="records may end in CR LF")
 
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="folder with <table>.parquet")
+
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
+
     parser = argparse.ArgumentParser(prog="reelmart", description="A movie-ratings warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -145,9 +205,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", _list)
-    run = command("run", _run, spark)
+    run = command("run", _run, spark, data)
     run.add_argument("job", type=_job_name)
-    run.add_argument("--data", required=True, help="folder with <table>.parquet")
+    run.add_argument("--database", help="where the job stores its tables; default: one of its own")
+    run.add_argument("--location", help="folder of those tables; default: the database's own")
     run.add_argument("--output", help="folder to export the whole result to, as Parquet")
     run.add_argument(
         "--set",
@@ -158,18 +219,23 @@ def _parser() -> argparse.ArgumentParser:
         help="a parameter of the job, such as genres=Caper,Riddle or new_from=2024-06-01",
     )
     command("load", _load, spark, target, landing)
-    follow = command("follow", _follow, spark, target, landing)
+    follow = command("follow", _follow, spark, target, landing, stream)
     follow.add_argument("feed", choices=FEEDS)
-    follow.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    command("follow-star", _follow_star, spark, target, landing, stream)
     command("rejects", _rejects, spark, target, landing)
     build = command("rebuild", _rebuild, spark, target, landing)
     build.add_argument("--rating-grain", action="store_true", help="also build the sound model")
     build.add_argument(
         "--max-rejected",
         type=float,
-        default=0.5,
-        help="stop if more than this share of a feed's records is bad (default: 0.5)",
+        default=1.0,
+        help="stop if more than this share of a feed's records is bad; default: never stop",
     )
+    command("refresh", _refresh, spark, target, data).add_argument("source", choices=FEEDS)
+    command("extend", _extend, spark, target, data)
+    command("erase", _erase, spark, target, data)
+    compare = command("compare", _compare, spark, target)
+    compare.add_argument("--earlier", required=True, help="location of the earlier build")
     command("dashboard", _dashboard, spark, target)
     command("unused", _unused, spark, target)
     return parser

@@ -11,7 +11,8 @@ from reelmart.functions.predicates import is_before, present
 from reelmart.functions.wall_clock import DAY, epoch_micros
 from reelmart.jobs import job
 from reelmart.sources.tables import open_tables
-from reelmart.storage.stored import StoredTable, UpsertTable, scratch_table
+from reelmart.storage.stored import StoredTable, UpsertTable
+from reelmart.storage.warehouse import growing_table
 
 
 def _as_opinions(ratings: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ class CurrentRatings:
     """Each user's first and latest rating of each movie, in whatever order ratings arrive."""
 
     def __init__(self, table: StoredTable):
-        self._table = UpsertTable(table, _first_and_latest)
+        self._table = UpsertTable(table, ["user_id", "movie_id"], _first_and_latest)
 
     def upsert(self, ratings: DataFrame) -> None:
         """Merge ratings in. An older rating never replaces a newer one."""
@@ -61,7 +62,7 @@ def current_ratings_upsert(
 ) -> DataFrame:
     """Store each user's current rating of each movie, then upsert the ratings from a date on."""
     ratings = open_tables(spark, data_dir).ratings
-    current = CurrentRatings(scratch_table(spark, "current_ratings"))
+    current = CurrentRatings(growing_table(spark, "current_ratings"))
     current.upsert(ratings.where(is_before("rated_at", new_from)))
     current.upsert(ratings.where(~is_before("rated_at", new_from)))
     return current.read()

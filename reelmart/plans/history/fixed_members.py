@@ -9,33 +9,28 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import is_before, present
 from reelmart.jobs import job
+from reelmart.operators.joins import missing_from
 from reelmart.operators.ordering import dense_keys
 from reelmart.operators.ranking import top_per_group
 from reelmart.plans.star.dimensions import build_tags
 from reelmart.sources.tables import open_tables
-from reelmart.storage.stored import StoredTable, scratch_table
+from reelmart.storage.stored import StoredTable
+from reelmart.storage.warehouse import growing_table
 
 
-def new_members(dimension: StoredTable, values: DataFrame, key: str) -> DataFrame:
-    """The values of a one-column table that the dimension lacks, keyed on from its greatest key."""
-    if not dimension.exists():
-        return dense_keys(values, key)
-    (column,) = values.columns
-    stored = dimension.read()
-    known = stored.select(F.col(column).alias("_known"))
-    unknown = values.distinct().join(known, F.col(column).eqNullSafe(F.col("_known")), "left_anti")
-    (greatest,) = stored.agg(F.max(key)).first()
-    return dense_keys(unknown, key, start=(greatest or 0) + 1)
+def rows_if_any(table: StoredTable) -> DataFrame | None:
+    """The table's rows, or nothing before its first write."""
+    return table.read() if table.exists() else None
 
 
-def add_tags(dimension: StoredTable, tags: DataFrame, load_no: int) -> None:
-    """Append the texts of ``tags`` that the stored tag dimension does not have yet."""
-    members = new_members(dimension, tags.select(F.col("tags").alias("tag")), "dim_tags_id")
-    dimension.append(members.withColumn("load_no", F.lit(load_no).cast("long")))
+def new_members(dimension: DataFrame | None, values: DataFrame, key: str) -> DataFrame:
+    """The values of a one-column table that the dimension lacks, keyed on from its greatest key."""
+    greatest = None if dimension is None else dimension.agg(F.max(key)).first()[0]
+    return dense_keys(missing_from(values, dimension), key, start=(greatest or 0) + 1)
 
 
-def add_movies(dimension: StoredTable, deliveries: DataFrame) -> None:
-    """Append each unknown movie as its earliest delivery describes it.
+def new_movies(dimension: DataFrame | None, deliveries: DataFrame) -> DataFrame:
+    """Each movie that the dimension lacks, as its earliest delivery describes it.
 
     Any number of deliveries is applied in one pass, with the same result as one after another.
     """
@@ -46,9 +41,24 @@ def add_movies(dimension: StoredTable, deliveries: DataFrame) -> None:
         "release_year",
         F.col("delivered_on").alias("added_on"),
     )
-    if dimension.exists():
-        movies = movies.join(dimension.read(), "dim_movie_id", "left_anti")
-    dimension.append(movies)
+    return movies if dimension is None else movies.join(dimension, "dim_movie_id", "left_anti")
+
+
+def as_first_delivery(movies: DataFrame) -> DataFrame:
+    """The catalogue as a delivery without a date, which precedes all others."""
+    return movies.withColumn("delivered_on", F.lit(None).cast("date"))
+
+
+def add_tags(dimension: StoredTable, tags: DataFrame, load_no: int) -> None:
+    """Append the texts of ``tags`` that the stored tag dimension does not have yet."""
+    texts = tags.select(F.col("tags").alias("tag"))
+    members = new_members(rows_if_any(dimension), texts, "dim_tags_id")
+    dimension.append(members.withColumn("load_no", F.lit(load_no).cast("long")))
+
+
+def add_movies(dimension: StoredTable, deliveries: DataFrame) -> None:
+    """Append the delivered movies that the stored movie dimension does not have yet."""
+    dimension.append(new_movies(rows_if_any(dimension), deliveries))
 
 
 def key_drift(old_build: DataFrame, new_build: DataFrame) -> DataFrame:
@@ -68,8 +78,8 @@ def key_drift(old_build: DataFrame, new_build: DataFrame) -> DataFrame:
 def scd0_movies_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply catalogue deliveries to the movie dimension: add new movies, change no known one."""
     tables = open_tables(spark, data_dir)
-    dimension = scratch_table(spark, "dim_movies")
-    add_movies(dimension, tables.movies.withColumn("delivered_on", F.lit(None).cast("date")))
+    dimension = growing_table(spark, "scd0_movies")
+    add_movies(dimension, as_first_delivery(tables.movies))
     add_movies(dimension, tables.movie_deliveries)
     return dimension.read()
 
@@ -80,7 +90,7 @@ def scd0_tags_append(
 ) -> DataFrame:
     """Extend the tag dimension with the texts used from a date on, keeping all earlier keys."""
     tags = open_tables(spark, data_dir).tags
-    dimension = scratch_table(spark, "dim_tags")
+    dimension = growing_table(spark, "scd0_tags")
     add_tags(dimension, tags.where(is_before("created_at", new_from)), load_no=1)
     add_tags(dimension, tags.where(~is_before("created_at", new_from)), load_no=2)
     return dimension.read()

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from reelmart.jobs import job
 from reelmart.operators.ordering import number_rows
-from reelmart.plans.history.fixed_members import new_members
+from reelmart.plans.history.fixed_members import new_members, rows_if_any
 from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import fact_columns
 from reelmart.plans.star.rating_grain import selected_ratings
 from reelmart.session import side_by_side
 from reelmart.sources.tables import open_tables
 from reelmart.storage.scratch import materialize, short_lived
-from reelmart.storage.stored import StoredTable, scratch_table
+from reelmart.storage.stored import StoredTable
+from reelmart.storage.warehouse import growing_table
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,13 @@ class GrowingStar:
             self.facts.append(keyed.select(*fact_columns(), load))
 
     def _add_times(self, ratings: DataFrame) -> None:
-        members = new_members(self.times, dimensions.observed_times(ratings), "dim_time_id")
+        times = dimensions.observed_times(ratings)
+        members = new_members(rows_if_any(self.times), times, "dim_time_id")
         self.times.append(dimensions.describe_times(members))
 
     def _add_dates(self, ratings: DataFrame) -> None:
-        members = new_members(self.dates, dimensions.observed_dates(ratings), "dim_date_id")
+        dates = dimensions.observed_dates(ratings)
+        members = new_members(rows_if_any(self.dates), dates, "dim_date_id")
         self.dates.append(dimensions.describe_dates(members))
 
     def _not_yet_stored(self, ratings: DataFrame) -> DataFrame:
@@ -64,7 +67,8 @@ def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first four fifths of the ratings, then append the rest without renumbering keys."""
     arrivals = number_rows(selected_ratings(open_tables(spark, data_dir)), ["id"], "arrival")
     in_first_load = F.col("arrival") <= arrivals.count() * 4 // 5
-    star = GrowingStar(*(scratch_table(spark, name) for name in ("facts", "times", "dates")))
+    names = ("incremental_facts", "incremental_times", "incremental_dates")
+    star = GrowingStar(*(growing_table(spark, name) for name in names))
     star.load(arrivals.where(in_first_load), load_no=1)
     star.load(arrivals.where(~in_first_load), load_no=2)
     return star.facts.read()

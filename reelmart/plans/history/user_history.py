@@ -20,8 +20,8 @@ from reelmart.operators.joins import stack
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.plans.common import with_occupation
 from reelmart.sources.tables import open_tables
-from reelmart.storage.stored import StoredTable, UpsertTable, scratch_table
-from reelmart.storage.warehouse import default_warehouse
+from reelmart.storage.stored import StoredTable, UpsertTable
+from reelmart.storage.warehouse import default_warehouse, growing_table
 
 TRACKED = ("age_group", "occupation")
 
@@ -67,8 +67,8 @@ class StoredHistory:
     """
 
     def __init__(self, versions: StoredTable, snapshots: StoredTable):
-        self._versions = UpsertTable(versions, _latest_timelines)
-        self._snapshots = UpsertTable(snapshots, winning_snapshots)
+        self._versions = UpsertTable(versions, ["user_id"], _latest_timelines)
+        self._snapshots = UpsertTable(snapshots, ["user_id", "as_of"], winning_snapshots)
 
     def read(self) -> DataFrame:
         """All versions of all users, with exactly one current version each."""
@@ -79,7 +79,7 @@ class StoredHistory:
 
         If the merge fails, the earlier history stays readable. Repeating it is harmless.
         """
-        self._snapshots.upsert(winning_snapshots(delivered))
+        self._snapshots.upsert(delivered)
         touched = delivered.select("user_id").distinct()
         known = self._snapshots.table.read().join(touched, "user_id", "left_semi")
         timelines = build_history(known, occupations)
@@ -138,7 +138,8 @@ def scd2_users_merge(
 ) -> DataFrame:
     """Merge the snapshots delivered from a date on into the earlier history; report the changes."""
     tables = open_tables(spark, data_dir)
-    history = StoredHistory(scratch_table(spark, "versions"), scratch_table(spark, "snapshots"))
+    stores = (growing_table(spark, name) for name in ("user_versions", "merged_snapshots"))
+    history = StoredHistory(*stores)
     is_new = F.col("delivered_on") >= new_from
     before = history.merge(tables.user_snapshots.where(~is_new), tables.occupations)
     after = history.merge(tables.user_snapshots.where(is_new), tables.occupations)

@@ -14,10 +14,10 @@ from reelmart.functions.demographics import age_band
 from reelmart.functions.measures import rating_totals, rounded_mean_rating
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
-from reelmart.operators.ordering import dense_keys
+from reelmart.operators.ordering import dense_keys, number_rows
 from reelmart.plans.common import with_occupation
-from reelmart.session import side_by_side
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import short_lived
 from reelmart.storage.warehouse import default_warehouse
 
 
@@ -41,7 +41,7 @@ def build_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .select("dim_movie_id", rounded_mean_rating())
     )
     entries = movies.select(F.col("id").alias("dim_movie_id"), "title", "release_year").distinct()
-    return skew_join(entries, means, "dim_movie_id", "left")
+    return entries.join(means, "dim_movie_id", "left")
 
 
 def build_tags(tags: DataFrame) -> DataFrame:
@@ -105,10 +105,18 @@ def build_dates(ratings: DataFrame, extended: bool = False) -> DataFrame:
 
 
 def build_calendar(ratings: DataFrame, extended: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The time and the date dimension, built at the same time."""
-    builders = (build_times, build_dates)
-    built = side_by_side(ratings.sparkSession, lambda build: build(ratings, extended), builders)
-    return built[build_times], built[build_dates]
+    """The time and the date dimension, from one scan of ``ratings`` and one sort."""
+    day = F.unix_date(wall_clock.date_of("rated_at")).cast("long")
+    both = F.posexplode(F.array(day, wall_clock.time_of_day("rated_at"))).alias("is_time", "value")
+    order = ["is_time", F.asc_nulls_last("value")]
+    members = number_rows(ratings.select(both).distinct(), order, "place")
+    dates = members.where("is_time = 0").selectExpr(
+        "place AS dim_date_id", "date_from_unix_date(CAST(value AS int)) AS timestamp"
+    )
+    times = members.where("is_time = 1").selectExpr(
+        f"place - {dates.count()} AS dim_time_id", "value AS timestamp"
+    )
+    return describe_times(times, extended), describe_dates(dates, extended)
 
 
 def with_calendar_keys(ratings: DataFrame, times: DataFrame, dates: DataFrame) -> DataFrame:
@@ -148,26 +156,30 @@ def dim_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def dim_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the tag dimension."""
-    tags = build_tags(open_tables(spark, data_dir).tags)
-    return default_warehouse(spark).replace("dim_tags", tags)
+    with short_lived(spark):
+        tags = build_tags(open_tables(spark, data_dir).tags)
+        return default_warehouse(spark).replace("dim_tags", tags)
 
 
 @job
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the time-of-day dimension."""
-    times = build_times(open_tables(spark, data_dir).ratings)
-    return default_warehouse(spark).replace("dim_time", times)
+    with short_lived(spark):
+        times = build_times(open_tables(spark, data_dir).ratings)
+        return default_warehouse(spark).replace("dim_time", times)
 
 
 @job
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the date dimension."""
-    dates = build_dates(open_tables(spark, data_dir).ratings)
-    return default_warehouse(spark).replace("dim_date", dates)
+    with short_lived(spark):
+        dates = build_dates(open_tables(spark, data_dir).ratings)
+        return default_warehouse(spark).replace("dim_date", dates)
 
 
 @job
 def dim_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the genre dimension."""
-    genres = build_genres(open_tables(spark, data_dir).genres)
-    return default_warehouse(spark).replace("dim_genres", genres)
+    with short_lived(spark):
+        genres = build_genres(open_tables(spark, data_dir).genres)
+        return default_warehouse(spark).replace("dim_genres", genres)

@@ -20,9 +20,9 @@ from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
 from reelmart.plans.star.dimensions import build_calendar, build_users, with_calendar_keys
-from reelmart.session import cores
+from reelmart.session import shuffle_partitions
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import materialize, short_lived
 from reelmart.storage.warehouse import default_warehouse
 
 
@@ -111,8 +111,8 @@ def fact_columns() -> list[Column | str]:
 
 def build_fact(joins: LegacyJoins, times: DataFrame, dates: DataFrame) -> DataFrame:
     """The legacy fact table, with keys from the given time and date dimensions."""
-    # Few ratings are left, but each may multiply, so all cores get some.
-    survivors = joins.tagged_ratings().repartition(cores(times.sparkSession))
+    # Few ratings are left, but each may multiply, so they are spread over many tasks.
+    survivors = joins.tagged_ratings().repartition(shuffle_partitions(times.sparkSession))
     keyed = with_calendar_keys(materialize(survivors, "tagged-ratings"), times, dates)
     return joins.multiply(keyed).select(*fact_columns(), "dim_genres_id", "dim_tags_id")
 
@@ -121,5 +121,6 @@ def build_fact(joins: LegacyJoins, times: DataFrame, dates: DataFrame) -> DataFr
 def fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the legacy fact table, mismatched tag and genre joins included."""
     tables = open_tables(spark, data_dir)
-    fact = build_fact(LegacyJoins.from_sources(tables), *build_calendar(tables.ratings))
-    return default_warehouse(spark).replace("fact_ratings", fact)
+    with short_lived(spark):
+        fact = build_fact(LegacyJoins.from_sources(tables), *build_calendar(tables.ratings))
+        return default_warehouse(spark).replace("fact_ratings", fact)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,39 +10,96 @@ from pyspark.sql import functions as F
 from reelmart.functions.wall_clock import at_time
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
-from reelmart.plans.star import dimensions
+from reelmart.plans.star import dimensions, rating_grain
 from reelmart.plans.star.legacy_fact import LegacyJoins, build_fact
-from reelmart.plans.star.rating_grain import build_rating_grain
 from reelmart.session import side_by_side
+from reelmart.sources.schemas import FEEDS
 from reelmart.sources.tables import Tables, open_tables
-from reelmart.storage import files
-from reelmart.storage.scratch import short_lived, write_and_read
-from reelmart.storage.stored import FULL, Commits
+from reelmart.storage.table_set import Change, TableSet
 from reelmart.storage.warehouse import Warehouse, default_warehouse
 
-DIMENSIONS: dict[str, Callable[[Tables], DataFrame]] = {
-    "dim_users": lambda tables: dimensions.build_users(tables.users, tables.occupations),
-    "dim_movies": lambda tables: dimensions.build_movies(tables.movies, tables.ratings),
-    "dim_tags": lambda tables: dimensions.build_tags(tables.tags),
-    "dim_time": lambda tables: dimensions.build_times(tables.ratings),
-    "dim_date": lambda tables: dimensions.build_dates(tables.ratings),
-    "dim_genres": lambda tables: dimensions.build_genres(tables.genres),
+# Each table of the star with the sources that it is made from.
+DIMENSIONS = {
+    "dim_users": ("users", "occupations"),
+    "dim_movies": ("movies", "ratings"),
+    "dim_tags": ("tags",),
+    "dim_time": ("ratings",),
+    "dim_date": ("ratings",),
+    "dim_genres": ("genres",),
+}
+LEGACY_STAR = {
+    **DIMENSIONS,
+    "fact_ratings": ("ratings", "users", "occupations", "genres_movies", "genres", "tags"),
+}
+RATING_GRAIN = {
+    "rating_grain_fact": ("ratings", "users", "occupations"),
+    "genre_bridge": ("genres_movies", "genres"),
+    "tag_bridge": ("ratings", "users", "occupations", "tags"),
+    # Later loads need these two to extend the star.
+    "tag_posts": ("tags",),
+    "known_occupations": ("occupations",),
 }
 
-Star = dict[str, DataFrame]
+Star = Mapping[str, DataFrame]
 Progress = Callable[[str], None]
 
+# What builds which tables from the sources and the tables of the steps before.
+_Step = dict[tuple[str, ...], Callable[[Tables, Star], Collection[DataFrame]]]
+_DIMENSION_STEP: _Step = {
+    ("dim_users",): lambda t, _: [dimensions.build_users(t.users, t.occupations)],
+    ("dim_movies",): lambda t, _: [dimensions.build_movies(t.movies, t.ratings)],
+    ("dim_tags",): lambda t, _: [dimensions.build_tags(t.tags)],
+    ("dim_time", "dim_date"): lambda t, _: dimensions.build_calendar(t.ratings),
+    ("dim_genres",): lambda t, _: [dimensions.build_genres(t.genres)],
+    ("known_occupations",): lambda t, _: [t.occupations],
+}
+_FACT_STEP: _Step = {
+    ("fact_ratings",): lambda t, star: [
+        build_fact(LegacyJoins.from_dimensions(t, star), star["dim_time"], star["dim_date"])
+    ],
+    ("rating_grain_fact",): lambda t, star: [
+        rating_grain.build_grain_fact(t, star["dim_time"], star["dim_date"])
+    ],
+    ("genre_bridge",): lambda t, star: [rating_grain.build_genre_bridge(t, star["dim_genres"])],
+    ("tag_posts",): lambda t, star: [rating_grain.build_tag_posts(t.tags, star["dim_tags"])],
+}
+_BRIDGE_STEP: _Step = {
+    ("tag_bridge",): lambda _, star: [
+        rating_grain.build_tag_bridge(star["rating_grain_fact"], star["tag_posts"])
+    ],
+}
+
 
-def _builds(warehouse: Warehouse) -> Commits:
-    return Commits(warehouse.spark, f"{warehouse.location}/star")
+def stored_star(warehouse: Warehouse) -> TableSet:
+    """The place of the warehouse's star, which need not exist yet."""
+    return warehouse.table_set("star")
 
 
-def _stored_tables(warehouse: Warehouse) -> dict[str, str]:
-    return {
-        name: f"{build.path}/{name}"
-        for build in _builds(warehouse).current()
-        for name in files.list_names(warehouse.spark, build.path)
-    }
+def read_star(warehouse: Warehouse) -> Star:
+    """The tables as the latest complete build or load left them."""
+    star = stored_star(warehouse).read()
+    if not star:
+        raise FileNotFoundError(f"no star has been published in {warehouse.location}")
+    return star
+
+
+def build_tables(
+    star: Change, tables: Tables, names: Collection[str], progress: Progress = lambda step: None
+) -> None:
+    """Replace the named tables of a star that is being changed by new builds from ``tables``."""
+
+    def run(step: _Step) -> None:
+        def build(outputs: tuple[str, ...]) -> None:
+            built = dict(zip(outputs, step[outputs](tables, star)))
+            side_by_side(star.spark, lambda name: star.replace(name, built[name]), outputs)
+
+        side_by_side(star.spark, build, [outputs for outputs in step if outputs[0] in names])
+
+    run(_DIMENSION_STEP)
+    progress("dimensions")
+    run(_FACT_STEP)
+    run(_BRIDGE_STEP)
+    progress("facts")
 
 
 def publish_star(
@@ -53,41 +110,30 @@ def publish_star(
 ) -> Star:
     """Build and store the six dimensions and ``fact_ratings``, and return them as stored.
 
-    All tables of a build share one folder and one commit, so the earlier star stays in use until
-    the new one is whole. ``rating_grain`` adds the sound fact table and its bridges. ``progress``
-    is told when ``dimensions`` and ``facts`` are written.
+    All tables of a build share one commit, so the earlier star stays in use until the new one is
+    whole. ``rating_grain`` adds the sound fact table and its bridges. ``progress`` is told when
+    ``dimensions`` and ``facts`` are written.
     """
-    spark = warehouse.spark
-    earlier = _stored_tables(warehouse)
-    with short_lived(spark), _builds(warehouse).write(FULL) as folder:
-
-        def store(name: str, rows: DataFrame) -> DataFrame:
-            return write_and_read(rows, f"{folder}/{name}")
-
-        star = side_by_side(spark, lambda name: store(name, DIMENSIONS[name](tables)), DIMENSIONS)
-        progress("dimensions")
-        joins = LegacyJoins.from_dimensions(tables, star)
-        facts = {"fact_ratings": build_fact(joins, star["dim_time"], star["dim_date"])}
-        if rating_grain:
-            facts |= build_rating_grain(tables, star)
-        star |= side_by_side(spark, lambda name: store(name, facts[name]), facts)
-        progress("facts")
-
-    # The catalog changes one table at a time. Facts leave it first and return last, so that no SQL
-    # user finds them beside the dimensions of another build.
-    for name in earlier.keys() - DIMENSIONS.keys():
-        warehouse.unregister(name)
-    for name, table in star.items():
-        warehouse.register(name, f"{folder}/{name}", table.schema)
-    return star
+    names = LEGACY_STAR | RATING_GRAIN if rating_grain else LEGACY_STAR
+    with stored_star(warehouse).change(afresh=True) as star:
+        build_tables(star, tables, names, progress)
+    return {name: star[name] for name in names}
 
 
-def read_star(warehouse: Warehouse) -> Star:
-    """The tables of the latest complete build."""
-    stored = _stored_tables(warehouse)
-    if not stored:
-        raise FileNotFoundError(f"no star has been published in {warehouse.location}")
-    return {name: warehouse.spark.read.parquet(folder) for name, folder in stored.items()}
+def refresh_star(warehouse: Warehouse, tables: Tables, changed: str) -> list[str]:
+    """Replace just the stored tables that are made from the source ``changed``; return their names.
+
+    The files of all other tables stay as they are. ``tables`` must hold all rows that the star was
+    built from or has been extended with. A star that was extended has other keys than a rebuild
+    would give it, but stays consistent: each table with a renewed key is renewed too.
+    """
+    if changed not in FEEDS:
+        raise ValueError(f"no source is called {changed!r}; choose from {', '.join(FEEDS)}")
+    stored, made_from = read_star(warehouse), LEGACY_STAR | RATING_GRAIN
+    names = [name for name, sources in made_from.items() if name in stored and changed in sources]
+    with stored_star(warehouse).change() as star:
+        build_tables(star, tables, names)
+    return names
 
 
 def resolve_facts(star: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,16 +12,20 @@ from reelmart.functions.measures import TOTALS, mean_rating, rating_totals, summ
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
-from reelmart.operators.ranking import greatest_per_key
+from reelmart.operators.ranking import greatest_per_id, greatest_per_key, hot_values
 from reelmart.plans.common import movie_genres
 from reelmart.plans.star import dimensions
 from reelmart.plans.star.legacy_fact import fact_columns
+from reelmart.session import all_at_once
 from reelmart.sources.tables import Tables, open_tables
 from reelmart.storage.export import replace_export
-from reelmart.storage.scratch import materialize, scratch_folder
+from reelmart.storage.scratch import materialize, short_lived
 from reelmart.storage.warehouse import default_warehouse
 
 CHART_KEYS = ("chart", "label_1", "label_2")
+# Of the ratings rows that share an id, the greatest by these columns counts.
+PRECEDENCE = ("rated_at", "rating", "user_id", "movie_id")
+FACT_NAMES = {"id": "fact_rating_id", "user_id": "dim_user_id", "movie_id": "dim_movie_id"}
 
 
 def _account_rows(tables: Tables) -> DataFrame:
@@ -29,11 +33,18 @@ def _account_rows(tables: Tables) -> DataFrame:
     return users.withColumnRenamed("dim_user_id", "user_id")
 
 
-def _one_per_id(ratings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Eligible ratings, with the columns of ``accounts``, which has one row per ``user_id``."""
-    complete = ratings.where(present("id", "rated_at"))
-    eligible = skew_join(complete, materialize(accounts, "accounts"), "user_id")
-    return greatest_per_key(eligible, ["id"], by=["rated_at", "rating", "user_id", "movie_id"])
+def one_per_id(ratings: DataFrame, accounts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Eligible ratings, with the columns of ``accounts``, which has one row per ``user_id``.
+
+    ``ids`` may offer the same ids from a table that is cheaper to scan than ``ratings``.
+    """
+    stored, hot_ids = all_at_once(
+        ratings.sparkSession,
+        lambda: materialize(accounts, "accounts"),
+        lambda: hot_values(ratings if ids is None else ids, "id"),
+    )
+    eligible = skew_join(ratings.where(present("id", "rated_at")), stored, "user_id")
+    return greatest_per_id(eligible, "id", PRECEDENCE, hot_ids)
 
 
 def _account_ids(tables: Tables) -> DataFrame:
@@ -42,40 +53,33 @@ def _account_ids(tables: Tables) -> DataFrame:
 
 def selected_ratings(tables: Tables) -> DataFrame:
     """One ratings row per id: the latest among those with a time and a user in the dimension."""
-    return _one_per_id(tables.ratings, _account_ids(tables))
+    return one_per_id(tables.ratings, _account_ids(tables))
 
 
 def build_grain_fact(tables: Tables, times: DataFrame, dates: DataFrame) -> DataFrame:
     """The selected ratings as fact rows, with keys from the given time and date dimensions."""
     keyed = dimensions.with_calendar_keys(tables.ratings, times, dates)
-    return _one_per_id(keyed, _account_ids(tables)).select(*fact_columns())
+    return one_per_id(keyed, _account_ids(tables), tables.ratings).select(*fact_columns())
 
 
 def build_genre_bridge(tables: Tables, dim_genres: DataFrame) -> DataFrame:
     """Each movie with each of its genres, whose key is found by name."""
-    return (
-        movie_genres(tables)
-        .join(dim_genres, "genre")
-        .select(F.col("movie_id").alias("dim_movie_id"), "dim_genres_id", "genre")
-    )
+    links = movie_genres(tables).toDF("dim_movie_id", "name")
+    keyed = links.join(dim_genres, F.col("name").eqNullSafe(F.col("genre")))
+    return keyed.select("dim_movie_id", "dim_genres_id", "genre")
 
 
-def build_tag_bridge(tables: Tables, dim_tags: DataFrame) -> DataFrame:
-    """Each selected rating with each distinct text that its user put on the same movie."""
-    posted = tables.tags.select("user_id", "movie_id", F.col("tags").alias("tag"))
-    keyed = skew_join(posted, dim_tags, "tag").drop("tag").distinct()
-    return skew_join(selected_ratings(tables), keyed, ["user_id", "movie_id"]).select(
-        F.col("id").alias("fact_rating_id"), "dim_tags_id"
-    )
+def build_tag_posts(tags: DataFrame, dim_tags: DataFrame) -> DataFrame:
+    """Each distinct text that a user put on a movie, whether or not they have rated it yet."""
+    posted = tags.where(present("user_id", "movie_id")).withColumnRenamed("tags", "tag")
+    keyed = skew_join(posted, dim_tags, "tag").withColumnsRenamed(FACT_NAMES)
+    return keyed.select("dim_user_id", "dim_movie_id", "dim_tags_id").distinct()
 
 
-def build_rating_grain(tables: Tables, dims: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The fact table and both bridges by name, with keys from the given dimensions."""
-    return {
-        "rating_grain_fact": build_grain_fact(tables, dims["dim_time"], dims["dim_date"]),
-        "genre_bridge": build_genre_bridge(tables, dims["dim_genres"]),
-        "tag_bridge": build_tag_bridge(tables, dims["dim_tags"]),
-    }
+def build_tag_bridge(facts: DataFrame, tag_posts: DataFrame) -> DataFrame:
+    """Each fact row with each distinct text that its user put on the same movie."""
+    linked = skew_join(facts, tag_posts, ["dim_user_id", "dim_movie_id"])
+    return linked.select("fact_rating_id", "dim_tags_id")
 
 
 def _audience_labels(users: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def _charts(facts: DataFrame, genres: DataFrame) -> DataFrame:
 
 def sound_charts(tables: Tables) -> DataFrame:
     """The four fact-based charts, with each rating counted once per label combination."""
-    facts = _one_per_id(tables.ratings, _audience_labels(_account_rows(tables)))
+    facts = one_per_id(tables.ratings, _audience_labels(_account_rows(tables)))
     clock = {"hour": F.hour("rated_at"), "month": F.month("rated_at")}
     return _charts(facts.withColumns(clock), movie_genres(tables))
 
@@ -145,7 +149,7 @@ def wide_ratings(tables: Tables) -> DataFrame:
     movies = greatest_per_key(
         tables.movies.withColumnRenamed("id", "movie_id"), ["movie_id"], ["title", "release_year"]
     )
-    return skew_join(_one_per_id(tables.ratings, accounts), movies, "movie_id", "left").select(
+    return skew_join(one_per_id(tables.ratings, accounts), movies, "movie_id", "left").select(
         F.col("id").alias("fact_rating_id"),
         "rating",
         "user_id",
@@ -168,24 +172,28 @@ def wide_ratings(tables: Tables) -> DataFrame:
 def rating_grain_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the fact table with exactly one row per rating."""
     tables = open_tables(spark, data_dir)
-    fact = build_grain_fact(tables, *dimensions.build_calendar(tables.ratings))
-    return default_warehouse(spark).replace("rating_grain_fact", fact)
+    with short_lived(spark):
+        fact = build_grain_fact(tables, *dimensions.build_calendar(tables.ratings))
+        return default_warehouse(spark).replace("rating_grain_fact", fact)
 
 
 @job
 def genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the bridge from movies to genres."""
     tables = open_tables(spark, data_dir)
-    bridge = build_genre_bridge(tables, dimensions.build_genres(tables.genres))
-    return default_warehouse(spark).replace("genre_bridge", bridge)
+    with short_lived(spark):
+        bridge = build_genre_bridge(tables, dimensions.build_genres(tables.genres))
+        return default_warehouse(spark).replace("genre_bridge", bridge)
 
 
 @job
 def tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the bridge from ratings to the tags their user put on the same movie."""
     tables = open_tables(spark, data_dir)
-    bridge = build_tag_bridge(tables, dimensions.build_tags(tables.tags))
-    return default_warehouse(spark).replace("tag_bridge", bridge)
+    with short_lived(spark):
+        posts = build_tag_posts(tables.tags, dimensions.build_tags(tables.tags))
+        facts = selected_ratings(tables).withColumnsRenamed(FACT_NAMES)
+        return default_warehouse(spark).replace("tag_bridge", build_tag_bridge(facts, posts))
 
 
 @job
@@ -215,6 +223,10 @@ def extended_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_wide_export(
     spark: SparkSession, data_dir: str, export_dir: str | None = None
 ) -> DataFrame:
-    """Export one flat row per rating for reporting tools, in a subfolder per year."""
-    rows = wide_ratings(open_tables(spark, data_dir))
-    return replace_export(rows, export_dir or scratch_folder(spark, "ratings-wide"), ["year"])
+    """Export one flat row per rating for reporting tools, in a subfolder per year.
+
+    An earlier export is replaced. The folder defaults to ``ratings_wide_export`` in the warehouse.
+    """
+    export_dir = export_dir or f"{default_warehouse(spark).location}/ratings_wide_export"
+    with short_lived(spark):
+        return replace_export(wide_ratings(open_tables(spark, data_dir)), export_dir, ["year"])

@@ -33,12 +33,13 @@ def rebuild(
 ) -> Star:
     """Load the eight feeds into staging, replace the star, and only then drop staging.
 
-    A rebuild that stops leaves the earlier star in use and needs no clean-up: run it again. Landed
-    files and unrelated tables are never touched. It stops by itself if more than the share
+    A rebuild that stops leaves the earlier star in use and needs no clean-up: run it again. Its
+    staging files lie in scratch space, and its unfinished star goes when the application ends.
+    Landed files and unrelated tables are never touched. It stops by itself if more than the share
     ``max_rejected`` of a feed's records is bad. ``progress`` is told when ``staging``,
     ``dimensions`` and ``facts`` are written.
     """
-    loads = load_feeds(warehouse, landing_dir, crlf=crlf)
+    loads = load_feeds(warehouse, landing_dir, crlf=crlf, temporary=True)
     progress("staging")
     for feed, load in loads.items():
         if load.rejected > max_rejected * load.records:

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from reelmart.jobs import all_jobs
-from reelmart.plans.star.dimensions import build_calendar, with_calendar_keys
+from reelmart.plans.star.dimensions import build_calendar, build_movies, with_calendar_keys
+from reelmart.plans.star.rating_grain import selected_ratings
 from reelmart.session import overridden
 from reelmart.sources.tables import open_tables
-from tests.support import physical_plan
+from reelmart.storage.scratch import materialize
+from tests.support import assert_scalable, before_each_write, physical_plan
 
 
 def ratings_scans(spark, result) -> list[tuple[set[str], set[str]]]:
@@ -53,3 +55,28 @@ def test_only_fractions_of_a_second_are_shuffled_to_find_keys(spark, small_data,
     ratings = open_tables(spark, small_data).ratings
     plan = physical_plan(with_calendar_keys(ratings, *build_calendar(ratings)))
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
+
+
+def test_the_calendar_comes_from_one_scan(spark, small_data):
+    scans = []
+    with before_each_write(lambda rows: scans.extend(ratings_scans(spark, rows))):
+        for dimension in build_calendar(open_tables(spark, small_data).ratings):
+            materialize(dimension, "dimension")
+    assert scans == [({"rated_at"}, set())]
+
+
+def test_ratings_are_sorted_once_to_pick_a_row_per_id(spark, small_data):
+    plan = physical_plan(selected_ratings(open_tables(spark, small_data)))
+    assert plan.count("Sort [") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_totals_per_movie_are_joined_where_they_are(spark, small_data, many_partitions):
+    tables = open_tables(spark, small_data)
+    assert physical_plan(build_movies(tables.movies, tables.ratings)).count("Exchange") == 3
+
+
+def test_the_plan_check_sees_a_cross_join_behind_a_write(spark, warehouse):
+    product = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    for store in (lambda: materialize(product, "all"), lambda: warehouse.replace("all", product)):
+        with before_each_write(assert_scalable), pytest.raises(AssertionError, match="plan has"):
+            store()

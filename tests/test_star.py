@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 
@@ -225,6 +227,34 @@ def test_a_killed_rebuild_keeps_the_earlier_star_and_can_be_run_again(spark, tmp
     assert {path: path.read_bytes() for path in tmp_path.iterdir()} == landed
 
 
+KILLED_REBUILD = """
+import os, signal, sys
+from reelmart.plans.star.rebuild import rebuild
+from reelmart.session import build_session
+from reelmart.storage.warehouse import Warehouse
+
+def kill(step):
+    if step == "dimensions":
+        os.kill(os.getpid(), signal.SIGKILL)
+
+landing_dir, location, folder = sys.argv[1:]
+settings = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": folder}
+spark = build_session("local[2]", settings | {"spark.sql.shuffle.partitions": "2"})
+rebuild(Warehouse(spark, "killed", location), landing_dir, progress=kill)
+"""
+
+
+def test_a_rebuild_killed_in_another_process_leaves_nothing_behind(tmp_path, warehouse):
+    landing_dir, shared = land(tmp_path / "landing", SITE), tmp_path / "shared"
+    command = [sys.executable, "-c", KILLED_REBUILD, landing_dir, warehouse.location, str(shared)]
+    # Its output ends only when the orphaned JVM has exited too.
+    root = Path(__file__).parents[1]
+    killed = subprocess.run(command, cwd=root, capture_output=True, timeout=600)
+    assert killed.returncode == -9, killed.stderr.decode()[-2000:]
+    assert_same_rows(rebuild(warehouse, landing_dir)["fact_ratings"], FACTS)
+    assert warehouse.unused_folders() == [] and not list(shared.rglob("*.parquet"))
+
+
 def test_command_line_from_files_to_charts(spark, tmp_path, capsys):
     target = ["--database", "from_cli", "--location", str(tmp_path / "warehouse")]
     main(["rebuild", "--landing", land(tmp_path / "landing", SITE), *target])
@@ -234,12 +264,26 @@ def test_command_line_from_files_to_charts(spark, tmp_path, capsys):
     assert "|January     |4.4" in printed
 
 
-def test_command_line_does_not_publish_a_feed_that_was_mostly_rejected(spark, tmp_path):
+def test_command_line_refuses_a_mostly_rejected_feed_only_on_request(spark, tmp_path):
     landing_dir = land(tmp_path / "landing", SITE | {"ratings": [("too", "few")]})
     location = tmp_path / "warehouse"
+    command = ["rebuild", "--landing", landing_dir, "--database", "bad", f"--location={location}"]
     with pytest.raises(RebuildStopped, match="ratings: 1 of 1"):
-        main(["rebuild", "--landing", landing_dir, "--database", "bad", f"--location={location}"])
+        main([*command, "--max-rejected", "0.5"])
     assert not (location / "star").exists()
+    main(command)
+    assert spark.table("bad.fact_ratings").count() == 0
+
+
+def test_command_line_jobs_replace_their_output_in_a_named_database(spark, tmp_path):
+    target = ["--database", "named", "--location", str(tmp_path / "warehouse")]
+    for size in (3, 1):
+        data = write_sources(tmp_path / str(size), SITE | {"ratings": SITE["ratings"][:size]})
+        main(["run", "ratings_wide_export", "--data", data, *target])
+        main(["run", "dim_date", "--data", data, *target])
+        assert spark.read.parquet(f"{tmp_path}/warehouse/ratings_wide_export").count() == size
+        assert spark.table("named.dim_date").count() == size
+    assert len(Warehouse(spark, "named").unused_folders()) == 2
 
 
 def test_command_line_passes_parameters_to_a_job(spark, tmp_path):
