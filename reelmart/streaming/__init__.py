@@ -2,5 +2,6 @@
 
 Each ``start_*`` function takes streaming DataFrames and a target, and returns the running query.
 Calling it again with the same target resumes where it stopped. Ratings can arrive more than a year
-late and none may be lost, so no job sets a watermark on their time; state is kept in RocksDB.
+late and none may be lost, so no job sets a watermark on their time. What grows with the stream is
+therefore kept in stored tables, of which a batch reads only its part, and not in streaming state.
 """

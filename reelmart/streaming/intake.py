@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.jobs import job
-from reelmart.operators.copies import fold_copies
-from reelmart.operators.joins import stack
-from reelmart.plans.ingest.staging import land_export
+from reelmart.operators.joins import missing_from, stack
 from reelmart.sources.csv_records import join_lines, with_origin
-from reelmart.sources.landing import delivered_name
+from reelmart.sources.landing import delivered_name, deliveries, lay_out
 from reelmart.sources.tables import open_tables
 from reelmart.sources.validation import accepted, rejected, validate_records
 from reelmart.storage import files
+from reelmart.storage.dated import DatedTable, days_around
 from reelmart.storage.scratch import materialize, scratch_folder, short_lived
 from reelmart.storage.stored import StoredTable, scratch_table
 from reelmart.streaming.replay import replay
-from reelmart.streaming.sinks import append_to_folder, for_each_load
+from reelmart.streaming.sinks import for_each_load
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
 
+def landed_lines(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
+    """A stream of the lines of all files that land under ``folder``, which is created if absent."""
+    files.make_folder(spark, folder)
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_FILE_AGE
+    )
+    return with_origin(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+
+
 def start_feed_load(
     feed_dir: str,
     feed: str,
@@ -51,13 +59,9 @@ def start_feed_load(
         with short_lived(spark):
             store(join_lines(lines, crlf), load_no)
 
-    files.make_folder(spark, feed_dir)
     if not quarantine.exists():
         store(spark.range(0).selectExpr("'' AS file", "id AS line_no", "'' AS record_text"), 0)
-    reader = spark.readStream.options(
-        maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_FILE_AGE
-    )
-    lines = with_origin(reader.text(feed_dir, lineSep="\n"))
+    lines = landed_lines(spark, feed_dir, max_files_per_batch)
     return for_each_load(lines, load, staging.folder, every)
 
 
@@ -69,38 +73,35 @@ def report_by_file(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
         .agg(
             F.count_if(F.col("reason").isNull()).alias("loaded"),
             F.count("reason").alias("rejected"),
-            F.try_sum("rating").alias("rating_sum"),
+            F.sum(F.col("rating").cast("decimal(38,0)")).try_cast("long").alias("rating_sum"),
             F.max("rated_at").alias("last_rated_at"),
         )
     )
 
 
 def start_deduplication(
-    rows: DataFrame, folder: str, every: str | None = None, forget_after: str | None = None
+    rows: DataFrame, table: StoredTable, time_column: str = "rated_at", every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct row once, however long after the first a copy arrives.
+    """Append each distinct row to ``table`` once, however long after the first a copy arrives.
 
-    That takes state for every row. If the source is known not to redeliver after some time,
-    ``forget_after``, such as ``"400 days"``, bounds the state. No row is lost either way.
+    A copy has its original's time, so a batch is compared only with the stored rows of its days.
     """
-    thinned = fold_copies(rows, "copies").drop("copies")
-    if forget_after is None:
-        return append_to_folder(thinned.dropDuplicates(), folder, every)
-    stamped = thinned.withColumn("arrived", F.current_timestamp())
-    new = stamped.withWatermark("arrived", forget_after).dropDuplicatesWithinWatermark(rows.columns)
-    return append_to_folder(new.drop("arrived"), folder, every)
+    dated = DatedTable(table, rows.schema, time_column)
+
+    def load(batch: DataFrame, load_no: int) -> None:
+        dated.append(missing_from(batch, dated.read_days(days_around(batch, time_column))), load_no)
+
+    return for_each_load(rows, load, table.folder, every)
 
 
 @job
 def stream_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ratings files as they land, stopping and resuming half-way; report on each file."""
-    waiting = f"{land_export(spark, data_dir, ['ratings'])}/ratings"
-    feed_dir = scratch_folder(spark, "landed-ratings")
+    records = open_tables(spark, data_dir).landing_records.where(F.col("feed") == "ratings")
+    landing_dir = scratch_folder(spark, "landing")
     staging, quarantine = scratch_table(spark, "staging"), scratch_table(spark, "quarantine")
-    names = files.list_names(spark, waiting)
-    for delivery in (names[: len(names) // 2], names[len(names) // 2 :]):
-        for name in delivery:
-            files.move(spark, f"{waiting}/{name}", f"{feed_dir}/{name}")
+    for delivery in deliveries(records, 2):
+        feed_dir = f"{lay_out(delivery, landing_dir)}/ratings"
         start_feed_load(feed_dir, "ratings", staging, quarantine).awaitTermination()
     return report_by_file(staging.read(), quarantine.read())
 
@@ -108,6 +109,6 @@ def stream_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered rows from the ratings stream before they reach the warehouse."""
-    ratings, folder = open_tables(spark, data_dir).ratings, scratch_folder(spark, "distinct")
-    replay(lambda stream: start_deduplication(stream, folder), ratings)
-    return spark.read.schema(ratings.schema).parquet(folder)
+    ratings, table = open_tables(spark, data_dir).ratings, scratch_table(spark, "distinct_ratings")
+    replay(lambda stream: start_deduplication(stream, table), ratings)
+    return table.read()

@@ -36,7 +36,7 @@ class GenreDashboard:
     KEYS = ("genre", "gender", "age_group")
 
     def __init__(self, table: StoredTable, tables: Tables):
-        self._target = UpsertTable(table, self._add_up)
+        self._target = UpsertTable(table, self.KEYS, self._add_up)
         profiles = user_demographics(with_occupation(tables.users, tables.occupations))
         self._profiles = materialize(profiles.distinct(), "profiles")
         self._genres = movie_genres(tables)
@@ -62,7 +62,7 @@ class MovieAverages:
     """The count, mean and latest time of each catalogued movie's ratings."""
 
     def __init__(self, table: StoredTable, movies: DataFrame):
-        self._target = UpsertTable(table, self._add_up)
+        self._target = UpsertTable(table, ["movie_id"], self._add_up)
         self._movies = materialize(distinct_ids(movies, "movie_id"), "movie-ids")
         nothing = F.lit(None)
         unrated = self._movies.withColumns(
@@ -104,15 +104,14 @@ class CurrentUsers:
     PRECEDENCE = ("as_of", "delivered_on", "age", "occupation_id", "gender", "zip_code")
 
     def __init__(self, table: StoredTable, occupations: DataFrame):
-        self._target = UpsertTable(table, self._newest)
+        self._target = UpsertTable(table, ["user_id"], self._newest)
         self._occupations = occupations
 
     def _newest(self, snapshots: DataFrame) -> DataFrame:
         return greatest_per_key(snapshots, ["user_id"], self.PRECEDENCE)
 
     def _changes(self, snapshots: DataFrame) -> DataFrame:
-        newest = self._newest(snapshots.where(present("user_id")))
-        described = with_occupation(newest, self._occupations, "left")
+        described = with_occupation(snapshots.where(present("user_id")), self._occupations, "left")
         return described.withColumn("age_group", age_band("age"))
 
     def start(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:

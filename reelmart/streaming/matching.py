@@ -1,76 +1,83 @@
-"""A stream-stream join of tags and ratings."""
+"""Pairing a stream of tags with a stream of ratings, however late either side arrives.
+
+Each batch meets the other side's stored rows of the days that it touches. So rows wait for their
+partners in Parquet, not in streaming state, and a batch costs no more as the streams grow older.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.predicates import present
-from reelmart.functions.wall_clock import MINUTE, epoch_micros, whole_units
+from reelmart.functions.wall_clock import DAY, MINUTE, epoch_micros, whole_units
 from reelmart.jobs import job
-from reelmart.operators.copies import fold_copies, unfold_copies
+from reelmart.operators.joins import skew_join, stack
+from reelmart.session import all_at_once
 from reelmart.sources.tables import open_tables
-from reelmart.storage.scratch import scratch_folder
+from reelmart.storage.dated import DatedTable, days_around
+from reelmart.storage.stored import StoredTable, scratch_table
 from reelmart.streaming.replay import replay
-from reelmart.streaming.sinks import append_to_folder
-
-
-def _stamped(stream: DataFrame, name: str) -> DataFrame:
-    return stream.withColumn(name, F.current_timestamp()).withWatermark(name, "0 seconds")
+from reelmart.streaming.sinks import for_each_load, side_table
 
 
-def match_tags(
-    tags: DataFrame, ratings: DataFrame, within_minutes: int = 60, forget_after: str | None = None
-) -> DataFrame:
+def match_tags(tags: DataFrame, ratings: DataFrame, within_minutes: int = 60) -> DataFrame:
     """Pairs of a tag and a rating by one user of one movie, at most ``within_minutes`` apart.
 
-    A time slot is part of the join key, so a user-movie pair with a long history is spread over the
-    state partitions and a row is compared only with its neighbours in time. Slots are twice as long
-    as the tolerance, so each tag, from the smaller stream, needs to go to exactly two.
-
-    Rows wait for partners forever, unless the two are known to arrive within ``forget_after``.
+    A time slot is part of the join key, so a row of a user-movie pair with a long history is
+    compared only with its neighbours in time. Slots are twice as long as the tolerance, so each
+    tag, from the smaller table, needs to go to exactly two.
     """
     post, tolerance = ["user_id", "movie_id"], within_minutes * MINUTE
     earliest_slot = whole_units(epoch_micros("created_at") - tolerance, 2 * tolerance)
-    tagged = fold_copies(tags.where(present(*post, "created_at")), "tag_copies").select(
-        *post,
-        F.col("id").alias("tag_id"),
-        F.col("tags").alias("tag"),
-        "created_at",
-        "tag_copies",
-        F.explode(F.array(earliest_slot, earliest_slot + 1)).alias("slot"),
+    tagged = tags.withColumnsRenamed({"id": "tag_id", "tags": "tag"}).withColumn(
+        "slot", F.explode(F.array(earliest_slot, earliest_slot + 1))
     )
-    rated = (
-        fold_copies(ratings.where(present(*post, "rated_at")), "rating_copies")
-        .withColumnRenamed("id", "rating_id")
-        .withColumn("slot", whole_units(epoch_micros("rated_at"), 2 * tolerance))
+    rated = ratings.withColumnRenamed("id", "rating_id").withColumn(
+        "slot", whole_units(epoch_micros("rated_at"), 2 * tolerance)
     )
     apart = F.abs(F.col("created_at") - F.col("rated_at"))
     near = apart <= F.make_dt_interval(mins=F.lit(within_minutes))
-    if forget_after is not None:
-        tagged, rated = _stamped(tagged, "tag_came"), _stamped(rated, "rating_came")
-        wait = f"INTERVAL {forget_after}"
-        near &= F.expr(f"tag_came >= rating_came - {wait} AND tag_came <= rating_came + {wait}")
-    pairs = tagged.join(rated, [*post, "slot"]).where(near)
-    unfolded = unfold_copies(unfold_copies(pairs, "tag_copies"), "rating_copies")
-    return unfolded.select("tag_id", "rating_id", *post, "tag", "rating", "created_at", "rated_at")
+    pairs = skew_join(tagged, rated, [*post, "slot"]).where(near)
+    return pairs.select("tag_id", "rating_id", *post, "tag", "rating", "created_at", "rated_at")
 
 
 def start_tag_matching(
     tags: DataFrame,
     ratings: DataFrame,
-    folder: str,
+    pairs: StoredTable,
+    within_minutes: int = 60,
     every: str | None = None,
-    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each pair once, whichever side arrives first; see :func:`match_tags`."""
-    return append_to_folder(match_tags(tags, ratings, forget_after=forget_after), folder, every)
+    seen_tags = DatedTable(side_table(pairs, "tags"), tags.schema, "created_at")
+    seen_ratings = DatedTable(side_table(pairs, "ratings"), ratings.schema, "rated_at")
+    reach = math.ceil(within_minutes * MINUTE / DAY)
+
+    def load(batch: DataFrame, load_no: int) -> None:
+        new_tags = batch.where(present("created_at")).select(tags.columns)
+        new_ratings = batch.where(present("rated_at")).select(ratings.columns)
+        old_tags = seen_tags.read_days(days_around(new_ratings, "rated_at", reach))
+        old_ratings = seen_ratings.read_days(days_around(new_tags, "created_at", reach))
+        sides = ((new_tags, old_ratings.union(new_ratings)), (old_tags, new_ratings))
+        # The pairs go first, so that a replayed batch never meets itself among the old rows.
+        pairs.append(stack(match_tags(*side, within_minutes) for side in sides), load_no)
+        all_at_once(
+            pairs.spark,
+            lambda: seen_tags.append(new_tags, load_no),
+            lambda: seen_ratings.append(new_ratings, load_no),
+        )
+
+    both = stack([tags, ratings]).where(present("user_id", "movie_id"))
+    return for_each_load(both, load, pairs.folder, every)
 
 
 @job
 def stream_tag_rating_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair streamed tags with the streamed ratings that were given within an hour of them."""
-    tables, folder = open_tables(spark, data_dir), scratch_folder(spark, "tag-matches")
-    replay(lambda *streams: start_tag_matching(*streams, folder), tables.tags, tables.ratings)
-    return spark.read.schema(match_tags(tables.tags, tables.ratings).schema).parquet(folder)
+    tables, pairs = open_tables(spark, data_dir), scratch_table(spark, "tag_matches")
+    replay(lambda *streams: start_tag_matching(*streams, pairs), tables.tags, tables.ratings)
+    return pairs.read()

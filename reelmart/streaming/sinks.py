@@ -5,33 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.session import overridden
-from reelmart.storage.stored import UpsertTable
+from reelmart.storage.stored import StoredTable, UpsertTable
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-def _start(
-    rows: DataFrame, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
-    """Run a batch at the interval ``every``; without one, process what has arrived and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    # A query takes its own copy of the session's settings when it starts.
-    with overridden(rows.sparkSession, _STATE_ON_DISK):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoint")
-
-
-def append_to_folder(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each row once to the Parquet table in ``folder``."""
-    return _start(rows, rows.writeStream.format("parquet").option("path", folder), folder, every)
+def side_table(target: StoredTable, name: str) -> StoredTable:
+    """A table in which a stream keeps what it needs to maintain ``target``."""
+    return StoredTable(target.spark, f"{target.folder}/kept_{name}")
 
 
 def for_each_load(
@@ -40,11 +21,14 @@ def for_each_load(
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to ``apply`` with a load number. Numbers start at 1; 0 is for seed rows."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: apply(batch, batch_id + 1)
-    )
-    return _start(rows, writer, folder, every)
+    """Hand each batch to ``apply`` with a load number. Numbers start at 1; 0 is for seed rows.
+
+    A batch runs at the interval ``every``; without one, what has arrived is processed once.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").trigger(**trigger)
+    writer = writer.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
+    return writer.start(checkpointLocation=f"{folder}/_checkpoint")
 
 
 def upsert_into(
@@ -56,7 +40,7 @@ def upsert_into(
     """Upsert ``prepare(batch)`` for each batch. A replayed batch leaves the table as it is."""
 
     def apply(batch: DataFrame, load_no: int) -> None:
-        if target.table.has_load(load_no):
+        if target.table.commits.has_load(load_no):
             # Stateful operators save their state only if the batch is computed in full.
             batch.write.format("noop").mode("append").save()
         else:

@@ -1,49 +1,77 @@
 """Live summaries of the ratings stream.
 
-Spark aggregates each batch into its state and emits the groups that changed, which are upserted
-into the stored summary. A late row simply revises the group it belongs to.
+The groups that a batch changes are upserted into the stored summary, so a late row simply revises
+the group it belongs to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.functions.measures import TOTALS, mean_rating, rating_totals, summed
 from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import date_of, hour_start
 from reelmart.jobs import job
+from reelmart.operators.joins import stack
 from reelmart.operators.ranking import greatest_per_key
+from reelmart.session import overridden
 from reelmart.sources.tables import open_tables
+from reelmart.storage.dated import DatedTable, days_around
+from reelmart.storage.scratch import materialize, short_lived
 from reelmart.storage.stored import StoredTable, UpsertTable, scratch_table
 from reelmart.streaming.replay import replay
-from reelmart.streaming.sinks import upsert_into
+from reelmart.streaming.sinks import for_each_load, side_table, upsert_into
 
-_MEASURES = ("rating_count", "avg_rating")
+# A century has under a million hours, so their state needs few partitions on any cluster.
+_HOURLY_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 
-def _measures() -> list[Column]:
-    return [F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating")]
+def _summary(table: StoredTable, keys: Sequence[str]) -> UpsertTable:
+    # A group's count only ever rises, so its greatest count marks its latest revision.
+    return UpsertTable(table, keys, lambda rows: greatest_per_key(rows, keys, ["rating_count"]))
 
 
-def _latest_revisions(rows: DataFrame) -> DataFrame:
-    """A group's count only ever rises, so its greatest count marks its latest revision."""
-    keys = [name for name in rows.columns if name not in _MEASURES]
-    return greatest_per_key(rows, keys, by=["rating_count"])
+def hourly_activity(table: StoredTable) -> UpsertTable:
+    """The stored table as the target for, and a view of, :func:`start_hourly_activity`."""
+    return _summary(table, ["hour_start"])
 
 
-def summary_table(table: StoredTable) -> UpsertTable:
-    """The stored table as a target for, and a view of, the summaries in this module."""
-    return UpsertTable(table, _latest_revisions)
+def busy_movies(table: StoredTable) -> UpsertTable:
+    """The stored table as the target for, and a view of, :func:`start_busy_movies`."""
+    return _summary(table, ["first_day", "movie_id"])
 
 
 def start_hourly_activity(
     ratings: DataFrame, table: StoredTable, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the count and mean of ratings per clock hour."""
-    timed = ratings.where(present("rated_at"))
-    hours = timed.groupBy(hour_start("rated_at").alias("hour_start")).agg(*_measures())
-    return upsert_into(hours, summary_table(table), every=every)
+    """Keep the count and mean of ratings per clock hour. The calendar bounds the state."""
+    hours = ratings.where(present("rated_at")).groupBy(hour_start("rated_at").alias("hour_start"))
+    totals = hours.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("avg_rating"))
+    # A query takes its own copy of the session's settings when it starts.
+    with overridden(ratings.sparkSession, _HOURLY_STATE):
+        return upsert_into(totals, hourly_activity(table), every=every)
+
+
+def _daily_totals(ratings: DataFrame) -> DataFrame:
+    complete = ratings.where(present("movie_id", "rating", "rated_at"))
+    return complete.groupBy("movie_id", date_of("rated_at").alias("day")).agg(*rating_totals())
+
+
+def _changed_windows(new: DataFrame, old: DataFrame, days: int) -> DataFrame:
+    """The windows that hold one of the ``new`` daily totals, given the ``old`` ones around them."""
+    totals = stack([new.withColumn("is_new", F.lit(True)), old.join(new, "movie_id", "left_semi")])
+    first_days = F.array(*(F.date_sub("day", before) for before in range(days)))
+    return (
+        totals.withColumn("first_day", F.explode(first_days))
+        .groupBy("first_day", "movie_id")
+        .agg(*summed(*TOTALS), F.max("is_new").alias("is_new"))
+        .where("is_new")
+        .select("first_day", "movie_id", "rating_count", mean_rating())
+    )
 
 
 def start_busy_movies(
@@ -55,31 +83,21 @@ def start_busy_movies(
 ) -> StreamingQuery:
     """Keep every run of ``days`` calendar days in which a movie got ``min_ratings``.
 
-    One state row holds all of a movie's windows that begin in the same period of ``days`` days. A
-    rating then updates at most two state rows, where a sliding ``window`` would update ``days``.
+    Totals per movie and day are stored beside the result. A batch reads those of the days that
+    share a window with its own.
     """
-    day_no, period = F.unix_date(date_of("rated_at")), F.col("period")
-    periods = F.sequence(F.floor((day_no - (days - 1)) / days), F.floor(day_no / days))
-
-    def window(offset: int) -> Column:
-        rating = F.when(F.col("into_period").between(offset, offset + days - 1), F.col("rating"))
-        return F.struct(
-            F.date_from_unix_date((period * days + offset).cast("int")).alias("first_day"),
-            F.count(rating).alias("rating_count"),
-            F.avg(rating).alias("avg_rating"),
-        )
-
-    windows = (
-        ratings.where(present("movie_id", "rating", "rated_at"))
-        .withColumn("period", F.explode(periods))
-        .withColumn("into_period", day_no - period * days)
-        .groupBy("movie_id", "period")
-        .agg(F.array(*map(window, range(days))).alias("windows"))
-        .select("movie_id", F.inline("windows"))
-        .where(F.col("rating_count") >= min_ratings)
-        .select("first_day", "movie_id", *_MEASURES)
-    )
-    return upsert_into(windows, summary_table(table), every=every)
+    daily = DatedTable(side_table(table, "days"), _daily_totals(ratings).schema, "day")
+
+    def load(batch: DataFrame, load_no: int) -> None:
+        with short_lived(table.spark):
+            new = materialize(_daily_totals(batch), "daily-totals")
+            old = daily.read_days(days_around(new, "day", days - 1))
+            windows = _changed_windows(new, old, days)
+            # The windows go first, so that a replayed batch never meets itself among the totals.
+            busy_movies(table).upsert(windows.where(F.col("rating_count") >= min_ratings), load_no)
+            daily.append(new, load_no)
+
+    return for_each_load(ratings, load, table.folder, every)
 
 
 @job
@@ -87,7 +105,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts and mean ratings per clock hour as ratings stream in."""
     ratings, table = open_tables(spark, data_dir).ratings, scratch_table(spark, "hourly_activity")
     replay(lambda stream: start_hourly_activity(stream, table), ratings)
-    return summary_table(table).read()
+    return hourly_activity(table).read()
 
 
 @job
@@ -95,4 +113,4 @@ def stream_busy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a sliding week of streamed ratings for movies that are drawing attention."""
     ratings, table = open_tables(spark, data_dir).ratings, scratch_table(spark, "busy_movies")
     replay(lambda stream: start_busy_movies(stream, table), ratings)
-    return summary_table(table).read()
+    return busy_movies(table).read()

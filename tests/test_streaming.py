@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import time
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -15,8 +14,13 @@ from reelmart.storage.stored import StoredTable
 from reelmart.streaming.intake import report_by_file, start_deduplication, start_feed_load
 from reelmart.streaming.live_tables import MovieAverages
 from reelmart.streaming.matching import start_tag_matching
-from reelmart.streaming.summaries import start_hourly_activity, summary_table
-from tests.support import assert_same_rows, rows_of, source
+from reelmart.streaming.summaries import (
+    busy_movies,
+    hourly_activity,
+    start_busy_movies,
+    start_hourly_activity,
+)
+from tests.support import assert_same_rows, before_each_write, rows_of, source
 
 NOW = (1, 1, 1, 5, "2024-03-10 02:30:00")
 YEARS_LATE = (2, 1, 1, 2, "2019-01-01 00:00:00")
@@ -64,7 +68,7 @@ def test_a_replayed_batch_is_not_counted_twice_in_state(spark, tmp_path, ratings
     table = StoredTable(spark, str(folder))
     run_with_a_replay(lambda: start_hourly_activity(ratings.stream, table), ratings, folder)
     expected = [(datetime(2024, 3, 10, 2), 3, 14 / 3), (datetime(2019, 1, 1), 1, 2.0)]
-    assert_same_rows(summary_table(table).read(), expected)
+    assert_same_rows(hourly_activity(table).read(), expected)
 
 
 def test_a_replayed_batch_is_not_added_twice_to_a_table(spark, tmp_path, ratings):
@@ -83,19 +87,28 @@ def test_a_correction_between_runs_does_not_displace_a_batch(spark, tmp_path, ra
     for row in (NOW, YEARS_LATE):
         ratings.send(row)
         start_hourly_activity(ratings.stream, table).awaitTermination()
-        table.replace(summary_table(table).read())
-    assert summary_table(table).read().count() == 2
+        table.replace(hourly_activity(table).read())
+    assert hourly_activity(table).read().count() == 2
 
 
 def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path, ratings):
     folder = tmp_path / "out"
-    run_with_a_replay(lambda: start_deduplication(ratings.stream, str(folder)), ratings, folder)
-    assert_same_rows(spark.read.parquet(str(folder)).select("id"), [(1,), (2,), (3,)])
+    table = StoredTable(spark, str(folder))
+    run_with_a_replay(lambda: start_deduplication(ratings.stream, table), ratings, folder)
+    assert_same_rows(table.read().select("id"), [(1,), (2,), (3,)])
+
+
+def test_a_replayed_batch_is_not_counted_twice_in_windows(spark, tmp_path, ratings):
+    table = StoredTable(spark, str(tmp_path / "out"))
+    start = partial(start_busy_movies, ratings.stream, table, days=2, min_ratings=3)
+    run_with_a_replay(start, ratings, tmp_path / "out")
+    expected = [(date(2024, 3, day), 1, 3, 14 / 3) for day in (9, 10)]
+    assert_same_rows(busy_movies(table).read(), expected)
 
 
 def test_a_running_join_pairs_whichever_side_comes_late(spark, tmp_path, ratings):
-    tags, folder = Feed(spark, tmp_path / "tags", "tags"), str(tmp_path / "out")
-    query = start_tag_matching(tags.stream, ratings.stream, folder, every="0 seconds")
+    tags, pairs = Feed(spark, tmp_path / "tags", "tags"), StoredTable(spark, str(tmp_path / "out"))
+    query = start_tag_matching(tags.stream, ratings.stream, pairs, every="0 seconds")
     try:
         ratings.send(NOW)
         tags.send((1, 1, 1, "an hour early", "2018-12-31 23:00:00"))
@@ -108,24 +121,21 @@ def test_a_running_join_pairs_whichever_side_comes_late(spark, tmp_path, ratings
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(spark.read.parquet(folder).select("tag_id", "rating_id"), [(1, 2), (2, 1)])
-
-
-@pytest.mark.parametrize("joined", [False, True])
-@pytest.mark.parametrize("forget_after", [None, "0.1 seconds"])
-def test_state_is_forgotten_only_on_request(spark, tmp_path, ratings, joined, forget_after):
-    tags, folder = Feed(spark, tmp_path / "tags", "tags"), str(tmp_path / "out")
-    start = partial(start_tag_matching, tags.stream) if joined else start_deduplication
-    removed = 0
-    for row in (NOW, YEARS_LATE):
-        ratings.send(row)
-        tags.send((1, 1, 1, "at once", row[-1]))
-        query = start(ratings.stream, folder, forget_after=forget_after)
+    forget_last_batch(tmp_path / "out")
+    start_tag_matching(tags.stream, ratings.stream, pairs).awaitTermination()
+    assert_same_rows(pairs.read().select("tag_id", "rating_id"), [(1, 2), (2, 1)])
+
+
+def test_a_batch_reads_only_the_stored_days_near_its_own(spark, tmp_path, ratings):
+    table, opened = StoredTable(spark, str(tmp_path / "out")), []
+    ratings.send(NOW, YEARS_LATE, (4, 1, 1, 1, None))
+    start_deduplication(ratings.stream, table).awaitTermination()
+    ratings.send(SAME_HOUR, NOW)
+    with before_each_write(lambda rows: opened.extend(rows.inputFiles())):
+        query = start_deduplication(ratings.stream, table)
         query.awaitTermination()
-        removed += sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress)
-        time.sleep(0.3)
-    assert spark.read.parquet(folder).count() == 2
-    assert bool(removed) == bool(forget_after)
+    assert rows_of(spark.read.parquet(*opened).select("id")) == [(1,)]
+    assert table.read().count() == 4 and not query.lastProgress.stateOperators
 
 
 def test_a_streamed_file_may_be_read_in_many_splits(spark, tmp_path):
@@ -167,5 +177,5 @@ def test_a_file_load_that_stops_between_its_two_tables_resumes(spark, tmp_path):
 
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, tmp_path, ratings):
     before = spark.conf.getAll
-    start_deduplication(ratings.stream, str(tmp_path / "out")).awaitTermination()
+    start_hourly_activity(ratings.stream, StoredTable(spark, f"{tmp_path}/out")).awaitTermination()
     assert spark.conf.getAll == before
