@@ -12,6 +12,7 @@ import pytest
 from reelmart.equivalent_sql import equivalent_sql
 from reelmart.plans.models.forecast import activity_forecast, backtest
 from reelmart.plans.models.genre_classifier import genre_from_tags
+from reelmart.plans.models.lapse import lapse_prediction, predict_lapses
 from reelmart.plans.models.offsets import rating_prediction
 from reelmart.plans.models.segments import segment_users, taste_segments
 from reelmart.plans.models.sentiment import tag_sentiment
@@ -238,3 +239,29 @@ def test_every_movie_with_a_word_gets_a_whole_mix(spark, odd_data):
     shares = grouped((row[0], row[2]) for row in rows_of(tag_topics(spark, odd_data)))
     assert shares.keys() == {row[2] for row in odd_site()["tags"] if row[2] is not None}
     assert all(sum(mix) == pytest.approx(1) for mix in shares.values())
+
+
+LAPSES = """
+    SELECT user_id, count(DISTINCT age) FILTER (age BETWEEN 180 AND 359) AS days, min(age) >= 180
+    FROM (SELECT user_id, max(rated_at::DATE) OVER () - rated_at::DATE AS age FROM ratings
+          WHERE user_id IS NOT NULL AND rated_at IS NOT NULL)
+    GROUP BY user_id HAVING days > 0"""
+
+
+def test_lapse_risks_beat_the_share_of_lapses(spark, medium_data):
+    rows = rows_of(lapse_prediction(spark, medium_data))
+    assert_same_rows([row[:3] for row in rows], query(medium_data, LAPSES))
+    lapsed, risk = np.array([row[2:] for row in rows], float).T
+    assert np.mean((risk - lapsed) ** 2) <= 0.96 * lapsed.var()
+
+
+@pytest.mark.parametrize("users", [3, 300])
+def test_held_out_activity_does_not_move_lapse_risks(spark, users):
+    chance, end = random.Random(0), datetime(2024, 12, 31)
+    ages = [(user, chance.randrange(180, 700)) for user in range(users) for _ in range(user % 9)]
+    risks = []
+    for held_out in ([(-1, 0)], [(-1, 0), *((user, 179) for user in range(0, users, 2))]):
+        rows = [(1, user, 1, 5, end - timedelta(age)) for user, age in [(0, 180), *ages, *held_out]]
+        risks.append(predict_lapses(source(spark, "ratings", rows), 180).select("user_id", "risk"))
+    assert_same_rows(risks[0], rows_of(risks[1]))
+    assert risks[0].where("risk BETWEEN 0 AND 1").count() == risks[0].count() > 0
