@@ -48,16 +48,22 @@ def many_partitions(spark):
         yield
 
 
+def _sample_data(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """About 5,000 ratings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """About 50,000 ratings: enough to judge models and estimates."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")

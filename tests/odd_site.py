@@ -115,4 +115,15 @@ def odd_site(seed: int = 1) -> dict[str, list[tuple]]:
             (*row, chance.choice(DAYS)) for row in _rows(chance, 80, range(15, 35), TITLES, YEARS)
         ],
     }
-    return {**tables, "landing_records": as_landing_records(tables, damage=0.1)}
+    records = as_landing_records(tables, damage=0.1)
+    # A record is "repaired" with the text of one nearby, which may be bad or of another feed.
+    repaired = [*chance.choices(range(len(records)), k=3000), *[len(records) - 1] * 300]
+    texts = [records[record_id - chance.randrange(4)][-1] for record_id in repaired]
+    repairs = [*zip(repaired, texts), (None, "1,a"), (-1, "1,a")]
+    leavers = [7, 7, 2, 3, 999, None, LEAST, 12345]
+    return {
+        **tables,
+        "landing_records": records,
+        "record_repairs": [(no, *repair) for no, repair in enumerate(repairs)],
+        "erasure_requests": [(no, user, DAYS[0]) for no, user in enumerate(leavers)],
+    }

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmart.sources.schemas import DATE, INTEGER, SOURCES, TEXT, TIMESTAMP, schema_of
@@ -26,6 +26,8 @@ ARROW_TYPES = {
 }
 FROM_TEXT = {TIMESTAMP: datetime.fromisoformat, DATE: date.fromisoformat}
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 Rows = Sequence[tuple]
 
 
@@ -62,9 +64,26 @@ def failing(rows: DataFrame) -> DataFrame:
 
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan; after an action, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """Require a plan without cross joins and without Python called row by row."""
+    plan = physical_plan(rows)
+    assert not (found := [step for step in UNSCALABLE_STEPS if step in plan]), f"plan has {found}"
+
+
+@contextmanager
+def before_each_write(inspect) -> Iterator[None]:
+    """Pass every DataFrame to ``inspect`` that any thread stores, as a table or as scratch."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        inspect(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        yield
 
 
 def write_sources(folder: Path, rows: Mapping[str, Rows]) -> str:

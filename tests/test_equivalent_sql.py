@@ -8,7 +8,7 @@ import pytest
 
 from reelmart.equivalent_sql import equivalent_sql, has_equivalent_sql
 from reelmart.jobs import all_jobs
-from tests.support import assert_same_rows, duck, physical_plan, rows_of
+from tests.support import assert_same_rows, assert_scalable, before_each_write, duck, rows_of
 
 JOBS = all_jobs()
 EXACT_JOBS = [name for name in JOBS if has_equivalent_sql(name)]
@@ -21,7 +21,8 @@ ORDERED_CHARTS = {
     "avg_by_month",
     "avg_by_genre_age",
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# These report on each table or column of a star, even an empty one.
+ROWS_WITHOUT_DATA = {"star_partial_rebuild": 66, "rebuild_changes": 7}
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +40,10 @@ def outcome(spark, request):
         return {data: (result, rows_of(result)) for data, result in results}
 
     pool = ThreadPoolExecutor(max_workers=4)
-    runs = {name: pool.submit(run, name) for name in selected}
-    yield lambda name, data: runs[name].result()[data]
-    pool.shutdown(cancel_futures=True)
+    with before_each_write(assert_scalable):
+        runs = {name: pool.submit(run, name) for name in selected}
+        yield lambda name, data: runs[name].result()[data]
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", DATA_SETS)
@@ -52,12 +54,11 @@ def test_job_returns_what_its_sql_states(outcome, request, name, data):
     assert result.columns == expected.columns
     assert_same_rows(rows, expected.fetchall(), ordered=name in ORDERED_CHARTS)
     assert rows or data == "empty_data"
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
 
 
 @pytest.mark.parametrize("data", ["empty_data"])
 @pytest.mark.parametrize("name", OTHER_JOBS)
-def test_other_jobs_return_nothing_for_empty_tables(outcome, name, data):
+def test_other_jobs_take_empty_tables(outcome, name, data):
     _, rows = outcome(name, data)
-    assert rows == []
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
