@@ -15,16 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import reelmart
-from reelmart.session import overridden
 from reelmart.storage import files
-from reelmart.storage.scratch import lasting_scratch_folder, materialize
+from reelmart.storage.scratch import lasting_scratch_folder
 
 SLICE_BYTES = 2 << 20
 
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
 _applications_with_library: set[str] = set()
 
 
@@ -42,12 +37,6 @@ def ship_library(spark: SparkSession) -> None:
     _applications_with_library.add(context.applicationId)
 
 
-def store_step(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared storage, and free the shuffle files that led to them."""
-    with overridden(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows, label)
-
-
 def text_or_empty(column: Column | str = "text") -> Column:
     """The text with null as empty, and with broken UTF-8 replaced so that Python can decode it."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))

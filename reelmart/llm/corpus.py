@@ -1,4 +1,4 @@
-"""The corpus tables, their held-out folds, and ways to tell their rows apart."""
+"""The corpus tables, their held-out folds, stored steps, and ways to tell their rows apart."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import top_per_group
+from reelmart.session import overridden
+from reelmart.storage.scratch import materialize
+
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def store_step(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into shared storage, and free the shuffle files that led to them."""
+    with overridden(rows.sparkSession, _STEP_SETTINGS):
+        return materialize(rows, label)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file. The folder defaults to the variable ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

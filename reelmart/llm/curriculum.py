@@ -15,9 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import store_step
-from reelmart.llm.corpus import attach_rows, row_key
-from reelmart.llm.words import WORD_PATTERN
+from reelmart.llm.corpus import WORD_PATTERN, attach_rows, row_key, store_step
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ordering import number_rows, with_sum_before
 

@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import as_lists, as_struct, per_text, store_step, text_or_empty
+from reelmart.llm.batches import as_lists, as_struct, per_text, text_or_empty
+from reelmart.llm.corpus import store_step
 from reelmart.llm.edit_distance import WORD_BITS, best_distance, best_distances
 from reelmart.llm.words import offsets_of, ranges
 from reelmart.operators.joins import stack

@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import as_lists, as_struct, map_slices, store_step
+from reelmart.llm.batches import as_lists, as_struct, map_slices
+from reelmart.llm.corpus import store_step
 from reelmart.llm.subword_lattice import Lattice, UnigramModel
 from reelmart.llm.words import Words
 from reelmart.operators.joins import skew_join

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import per_text, rows_as_lists, ship_library, store_step
+from reelmart.llm.batches import per_text, rows_as_lists, ship_library
+from reelmart.llm.corpus import store_step
 from reelmart.llm.text_statistics import TextStatistics
 from reelmart.operators.joins import skew_join
 

@@ -28,14 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import (
-    as_lists,
-    as_struct,
-    map_slices,
-    ship_library,
-    store_step,
-    text_or_empty,
-)
+from reelmart.llm.batches import as_lists, as_struct, map_slices, ship_library, text_or_empty
+from reelmart.llm.corpus import store_step
 from reelmart.llm.words import Words, covered, offsets_of, owners_of, ranges, spaced, totals
 from reelmart.operators.joins import skew_join, stack
 

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelmart.llm.batches import per_text, ship_library, store_step
-from reelmart.llm.corpus import attach_rows, row_key
+from reelmart.llm.batches import per_text, ship_library
+from reelmart.llm.corpus import attach_rows, row_key, store_step
 from reelmart.llm.words import Words, offsets_of, owners_of, ranges, spaced
 from reelmart.operators.graphs import connected_components
 from reelmart.operators.joins import skew_join

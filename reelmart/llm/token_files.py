@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelmart.llm.batches import ship_library, slice_bounds, store_step, text_or_empty
+from reelmart.llm.batches import ship_library, slice_bounds, text_or_empty
+from reelmart.llm.corpus import store_step
 from reelmart.llm.encoding import encoder_for, ignores_white_space
 from reelmart.llm.shards import ShardFolder, locate, read_manifest, spread
 from reelmart.operators.ordering import with_sum_before

@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import as_struct, map_slices, per_text, store_step
+from reelmart.llm.batches import as_struct, map_slices, per_text
+from reelmart.llm.corpus import store_step
 from reelmart.llm.words import Words
 from reelmart.storage.scratch import short_lived
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmart.llm.batches import SLICE_BYTES, ship_library, slice_bounds, store_step
+from reelmart.llm.batches import SLICE_BYTES, ship_library, slice_bounds
+from reelmart.llm.corpus import store_step
 from reelmart.llm.shards import Attempt, ShardFolder, locate, read_manifest, spread
 from reelmart.llm.warc_records import Capture, info_record, page_record, read_pages
 from reelmart.operators.joins import skew_join, stack

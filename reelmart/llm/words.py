@@ -13,8 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """The offsets of consecutive stretches of these sizes."""
