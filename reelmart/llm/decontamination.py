@@ -59,7 +59,8 @@ class _Matcher:
             for pieces in np.array_split(range(budget + 1), math.ceil((budget + 1) / per_run)):
                 start, stop = cuts[pieces[0]], cuts[pieces[-1] + 1]
                 for number in pieces:
-                    first, end = cuts[number : number + 2]
+                    # The head of a long piece finds every hit of the whole.
+                    first, end = cuts[number], min(cuts[number + 1], cuts[number] + WORD_BITS)
                     uses[item[first:end]].append((len(runs), end))
                 runs.append((item_no, start, min(stop - start, WORD_BITS), len(pieces) - 1))
 

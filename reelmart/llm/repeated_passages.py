@@ -9,7 +9,7 @@
 
 So an automaton holds only what its shard can contain, and each document passes through one: work
 and shuffles grow in proportion to the corpus, and a passage in a third of all documents costs one
-entry per shard. Hashes only propose passages. Whatever is removed was matched letter by letter.
+entry per shard. Hashes only propose passages. Whatever is removed was matched word by word.
 """
 
 from __future__ import annotations
@@ -30,13 +30,16 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.batches import as_lists, as_struct, map_slices, ship_library, text_or_empty
 from reelmart.llm.corpus import store_step
-from reelmart.llm.words import Words, covered, offsets_of, owners_of, ranges, spaced, totals
+from reelmart.llm.words import Words, covered, offsets_of, owners_of, ranges, totals
 from reelmart.operators.joins import skew_join, stack
 
 _LAST = np.iinfo(np.int64).max
 _ROW_BYTES = 64
 _WINDOWS_PER_STRETCH = 32
 _SHARDS_PER_BUCKET = 2
+# An automaton frees its nodes recursively, so a very long pattern would overflow the stack.
+_WINDOWS_PER_PASSAGE = 1024
+_BITS_PER_LETTER = 5
 _SIGHTINGS = "bucket long, shard long, hash array<long>, doc_id array<long>, stretch array<int>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start: long, stop: long>>, "
@@ -157,31 +160,42 @@ def _recurring_passages(words: Words, ranks: np.ndarray, width: int) -> tuple[np
     is_later = ranks[words.text_nos[starts]] > ranks[words.text_nos[sources]]
     starts, sources = starts[is_later], sources[is_later]
     opens = (np.diff(starts, prepend=-2) != 1) | (np.diff(sources, prepend=-2) != 1)
+    opens |= sources % _WINDOWS_PER_PASSAGE == 0
     cuts = np.union1d(sources[opens], sources[np.roll(opens, -1)] + 1)
     is_repeated = np.isin(cuts[:-1], sources)
     return cuts[:-1][is_repeated], cuts[1:][is_repeated] + width - 1
 
 
+def _spelt_evenly(words: Words) -> tuple[str, int]:
+    """All words as one string in which each has the same number of letters, and that number.
+
+    The letters are the digits of the word's id. No other letter looks like a first one, so a match
+    cannot begin inside a word.
+    """
+    shifts = range(0, len(words.vocabulary).bit_length(), _BITS_PER_LETTER)
+    digits = [(words.ids >> shift).astype(np.uint8) % (1 << _BITS_PER_LETTER) for shift in shifts]
+    digits[0] += 1 << _BITS_PER_LETTER
+    return np.column_stack(digits).tobytes().decode("ascii"), len(digits)
+
+
 def _repeated_words(words: Words, ranks: np.ndarray, scanned: np.ndarray, width: int) -> np.ndarray:
     """Which words of the ``scanned`` texts lie in a passage of a text of lower rank."""
     starts, stops = _recurring_passages(words, ranks, width)
     if not len(starts):
         return np.zeros(len(words), bool)
-    utf8, spaces = spaced(words.all)
-    # One character per byte; the spaces around a passage make it match whole words only.
-    text = utf8.decode("latin-1")
+    text, letters = _spelt_evenly(words)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, (first, last) in enumerate(zip(spaces[starts].tolist(), spaces[stops].tolist())):
-        automaton.add_word(text[first : last + 1], number)
+    for number, (start, stop) in enumerate(zip(starts.tolist(), stops.tolist())):
+        automaton.add_word(text[start * letters : stop * letters], number)
     automaton.make_automaton()
 
     hits = [np.empty((0, 2), np.int64)]
     for text_no in scanned:
-        first, last = spaces[words.offsets[text_no : text_no + 2]]
-        found = np.fromiter(chain.from_iterable(automaton.iter(text[first : last + 1])), np.int64)
-        hits.append(found.reshape(-1, 2) + (first, 0))
-    last_spaces, passages = np.concatenate(hits).T
-    ends = np.searchsorted(spaces, last_spaces)
+        start, stop = words.offsets[text_no : text_no + 2] * letters
+        found = np.fromiter(chain.from_iterable(automaton.iter(text[start:stop])), np.int64)
+        hits.append(found.reshape(-1, 2) + (start, 0))
+    last_letters, passages = np.concatenate(hits).T
+    ends = last_letters // letters + 1
     is_later = ranks[words.text_nos[ends - 1]] > ranks[words.text_nos[starts[passages]]]
     ends, lengths = ends[is_later], (stops - starts)[passages[is_later]]
     return covered(ends - lengths, ends, len(words))

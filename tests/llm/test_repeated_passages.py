@@ -59,6 +59,12 @@ def test_densely_overlapping_repeats_are_all_found(spark, width):
     assert_same_rows(result, cleaned(rows, width))
 
 
+def test_copies_of_a_very_long_text_with_a_very_long_word_go(spark):
+    text = " ".join(map(str, range(300_000))) + " " + "y" * 2_000_000
+    result = remove_repeated_passages(documents(spark, [(1, text), (2, f"new {text}")]))
+    assert_same_rows(result.select("doc_id", "n_removed"), [(1, 0), (2, 300_001)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words_loses_none(spark, rows):
     assert_same_rows(remove_repeated_passages(documents(spark, rows)), cleaned(rows, 13))
