@@ -71,9 +71,9 @@ def _in_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
 
 
 def _sightings(
-    batches: Iterator[pa.RecordBatch], width: int, n_buckets: int, rounds: int, round_no: int
+    batches: Iterator[pa.RecordBatch], width: int, n_buckets: int, passes: int, pass_no: int
 ) -> Iterator[pa.RecordBatch]:
-    """Where each shard first has each of this round's window hashes, in one row per bucket."""
+    """Where each shard first has each of this pass's window hashes, in one row per bucket."""
     for batch in batches:
         shards = batch["shard"].to_numpy()
         for start, stop in pairwise([*_group_starts(shards), len(batch)]):
@@ -81,7 +81,7 @@ def _sightings(
             words = Words(docs["text"])
             hashes = words.window_hashes(width)
             buckets = ((hashes >> np.uint64(24)) % np.uint64(n_buckets)).astype(np.int64)
-            chosen = np.flatnonzero(buckets % rounds == round_no)
+            chosen = np.flatnonzero(buckets % passes == pass_no)
             chosen = chosen[~pd.Index(hashes[chosen]).duplicated()]
             chosen = np.sort(buckets[chosen] * len(hashes) + chosen) % max(len(hashes), 1)
             starts = words.window_starts(width)[chosen]
@@ -126,14 +126,14 @@ def _stretch_texts(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"doc_id": doc_ids, "stretch": numbers, "text": texts})
 
 
-def _earlier_stretches(shards: DataFrame, width: int, shard_bytes: int, rounds: int) -> DataFrame:
+def _earlier_stretches(shards: DataFrame, width: int, shard_bytes: int, passes: int) -> DataFrame:
     """For each ``shard``, the ``text`` and ``doc_id`` around each shared window's first use."""
     total = shards.agg(F.sum("bytes")).first()[0] or 1
-    n_buckets = rounds * math.ceil(total / (shard_bytes * _SHARDS_PER_BUCKET * rounds))
+    n_buckets = passes * math.ceil(total / (shard_bytes * _SHARDS_PER_BUCKET * passes))
     requests = []
-    for round_no in range(rounds):
+    for pass_no in range(passes):
         report = partial(
-            _sightings, width=width, n_buckets=n_buckets, rounds=rounds, round_no=round_no
+            _sightings, width=width, n_buckets=n_buckets, passes=passes, pass_no=pass_no
         )
         buckets = shards.mapInArrow(report, _SIGHTINGS).groupBy("bucket")
         found = buckets.applyInArrow(_requests, "doc_id long, stretch int, shard long")
@@ -224,7 +224,7 @@ def _clean_shard(rows: pa.Table, width: int) -> pa.Table:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 13, shard_bytes: int = 4 << 20, rounds: int = 2
+    docs: DataFrame, window_words: int = 13, shard_bytes: int = 4 << 20, passes: int = 2
 ) -> DataFrame:
     """Remove each word in ``window_words`` consecutive words that a smaller ``doc_id`` also has.
 
@@ -237,15 +237,15 @@ def remove_repeated_passages(
     ids, repeated rows included, take nothing from one another, and a null id counts as the largest.
     Other columns are ignored, and an empty table gives an empty result.
 
-    ``shard_bytes`` sets a task's memory. The hashes are shuffled in ``rounds`` parts, which divides
+    ``shard_bytes`` sets a task's memory. The hashes are shuffled in ``passes`` parts, which divides
     the disk that they need. Neither changes the result.
     """
-    if min(window_words, shard_bytes, rounds) < 1:
-        raise ValueError("window_words, shard_bytes and rounds must be positive")
+    if min(window_words, shard_bytes, passes) < 1:
+        raise ValueError("window_words, shard_bytes and passes must be positive")
 
     def clean(rows: pa.Table) -> pa.Table:
         return _clean_shard(rows, window_words)
 
     shards = _in_shards(docs, shard_bytes)
-    stretches = _earlier_stretches(shards, window_words, shard_bytes, rounds)
+    stretches = _earlier_stretches(shards, window_words, shard_bytes, passes)
     return stack([shards, stretches]).groupBy("shard").applyInArrow(clean, _RESULT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,9 @@ CLASHING = [
     *("features", "item_id", "distance", "digest", "payload", "time", "offset", "trains", "a.`b"),
 ]
 
+# Nonsense words that stand for insults.
+INSULTS = ("zorx", "Quaffle!", "grumvex", "grumvexes", "grumvexing")
+
 ODD_TEXTS = [
     None,
     "",
@@ -51,6 +54,14 @@ def prose(chance: random.Random, n_words: int) -> str:
     return "".join(" ".join(s).capitalize() + chance.choice([". ", ". ", ".\n"]) for s in sentences)
 
 
+def abusive(chance: random.Random, n_words: int, insults: Sequence[str] = INSULTS) -> str:
+    """Prose with a few insults strewn in."""
+    words = prose(chance, n_words).split(" ")
+    for _ in range(2 + n_words // 60):
+        words.insert(chance.randrange(len(words)), chance.choice(insults))
+    return " ".join(words)
+
+
 def with_odd_rows(texts: Iterable[str | None]) -> list[tuple]:
     """The texts with ids in a random order, then odd texts, odd ids and repeated rows."""
     texts = [*texts, *ODD_TEXTS, prose(random.Random(99), 30_000)]

@@ -16,8 +16,7 @@ from reelmart.equivalent_sql import equivalent_sql
 from reelmart.llm import queries
 from reelmart.llm.corpus import read_table, tokenizer_file
 from reelmart.storage.scratch import materialize
-from tests.llm.corpora import documents, labels, prose, with_odd_rows
-from tests.llm.test_toxicity import abusive
+from tests.llm.corpora import abusive, documents, labels, prose, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
 SCORES = "doc_id bigint, held_out boolean, score double, predicted int"

@@ -35,8 +35,8 @@ def test_a_case_worked_by_hand(spark):
     )
 
 
-@pytest.mark.parametrize("shard_bytes, rounds", [(1 << 22, 1), (3000, 3)])
-def test_planted_passages_go_and_all_else_stays(spark, shard_bytes, rounds):
+@pytest.mark.parametrize("shard_bytes, passes", [(1 << 22, 1), (3000, 3)])
+def test_planted_passages_go_and_all_else_stays(spark, shard_bytes, passes):
     chance = random.Random(19)
     passages = [prose(chance, size) for size in (12, 13, 14, 31, 44, 45, 200)] + ["la " * 60]
     texts = []
@@ -45,7 +45,7 @@ def test_planted_passages_go_and_all_else_stays(spark, shard_bytes, rounds):
         part = words[chance.randrange(3) : len(words) - chance.randrange(len(words) // 3)]
         texts.append(prose(chance, chance.randrange(70)) + " ".join(part) + " " + passages[3])
     rows = with_odd_rows([*texts, *passages, *[texts[0]] * 60])
-    result = remove_repeated_passages(documents(spark, rows), 13, shard_bytes, rounds)
+    result = remove_repeated_passages(documents(spark, rows), 13, shard_bytes, passes)
     assert_same_rows(result, cleaned(rows, 13))
 
 

@@ -7,19 +7,9 @@ import random
 import pytest
 
 from reelmart.llm.toxicity import KneserNey, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpora import documents, labels, prose, with_odd_rows
+from tests.llm.corpora import abusive, documents, labels, prose, with_odd_rows
 from tests.support import assert_same_rows, rows_of
 
-# Nonsense words that stand for insults in these made-up documents.
-INSULTS = ["zorx", "Quaffle!", "grumvex", "grumvexes", "grumvexing"]
-
-
-def abusive(chance: random.Random, size: int, insults=INSULTS) -> str:
-    words = prose(chance, size).split(" ")
-    for _ in range(2 + size // 60):
-        words.insert(chance.randrange(len(words)), chance.choice(insults))
-    return " ".join(words)
-
 
 @pytest.fixture(scope="module")
 def copied() -> str:
