@@ -46,7 +46,7 @@ class DatedTable(StoredTable):
         ]
         if not paths:
             nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(0).select(*nothing)
+            return self.spark.range(0).limit(0).select(*nothing)
         listed = ", ".join(map(str, days - {None})) or "NULL"
         on_day = F.expr(f"unix_date(CAST(`{self._column}` AS date)) IN ({listed})")
         return self.read_folders(paths).where(on_day | F.isnull(self._column))

@@ -12,6 +12,9 @@ from reelmart.storage.warehouse import Warehouse
 from tests.odd_site import odd_site
 from tests.support import write_sources
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
