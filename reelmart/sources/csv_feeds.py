@@ -26,7 +26,9 @@ _READER_MAX_COLUMNS = 20_480
 
 def _defeats_csv_reader(line: Column) -> Column:
     too_wide = F.octet_length(line) >= _READER_MAX_COLUMNS
-    return too_wide | ~line.rlike(_PLAIN_RECORD) | line.contains(f'"{NULL_MARKER}"')
+    # Most lines have none of these, and are spared the regular expression.
+    suspect = line.contains('"') | line.contains("\r") | line.contains("\0") | (line < "!")
+    return too_wide | suspect & (~line.rlike(_PLAIN_RECORD) | line.contains(f'"{NULL_MARKER}"'))
 
 
 def read_feed(

@@ -53,10 +53,11 @@ def _unquote(token: Column) -> Column:
 
 def split_fields(records: DataFrame, feed: str) -> DataFrame:
     """Add the feed's fields as text, and ``well_formed``, to rows with a ``record_text``."""
-    fields = FEEDS[feed]
-    tokens = F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(_FIELD), 1)
+    fields, text = FEEDS[feed], F.col("record_text")
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+    tokens = F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
     # Matching stops at a field whose quotes do not close properly.
-    all_read = F.array_join("_tokens", ",") == F.col("record_text")
+    all_read = F.array_join("_tokens", ",") == text
     # Exploding a one-element array keeps later filters from repeating the regex for each field.
     return records.withColumn("_tokens", F.explode(F.array(tokens))).select(
         *records.columns,
