@@ -7,8 +7,8 @@ users looked one and two spans ago, and whether they came back in the span after
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.predicates import present
@@ -44,6 +44,16 @@ def _user_states(ratings: DataFrame, today: int, span: int) -> DataFrame:
     ).where("active_days > 0")
 
 
+def _fitted_risk(examples: DataFrame) -> Column:
+    """The regression's probability as a plain expression over ``features``."""
+    vectors = array_to_vector(F.col("features")).alias("features")
+    labelled = examples.select(vectors, F.col("lapsed").cast("double").alias("label"))
+    model = LogisticRegression(maxIter=25, regParam=0.01).fit(labelled)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(F.col("features")[at] * weight for at, weight in weights)
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def predict_lapses(ratings: DataFrame, held_out_days: int = 0, span: int = SPAN_DAYS) -> DataFrame:
     """The ``risk`` that each user active in the last ``span`` days rates nothing in the next.
 
@@ -55,14 +65,11 @@ def predict_lapses(ratings: DataFrame, held_out_days: int = 0, span: int = SPAN_
     (last_day,) = ratings.agg(F.unix_date(date_of(F.max("rated_at")))).first()
     today = (last_day or 0) - held_out_days
     states = materialize(_user_states(ratings, today, span), "user-states")
-    states = states.withColumn("features", array_to_vector(F.col("features")))
-    examples = states.where("spans_ago > 0").withColumn("label", F.col("lapsed").cast("double"))
+    examples = states.where("spans_ago > 0")
     n_examples, n_lapsed = examples.agg(F.count("*"), F.count_if("lapsed")).first()
-
-    current, risk = states.where("spans_ago = 0"), F.lit((n_lapsed + 1) / (n_examples + 2))
-    if n_examples >= _LEAST_EXAMPLES and 0 < n_lapsed < n_examples:
-        current = LogisticRegression(maxIter=25, regParam=0.01).fit(examples).transform(current)
-        risk = vector_to_array(F.col("probability"))[1]
+    can_learn = n_examples >= _LEAST_EXAMPLES and 0 < n_lapsed < n_examples
+    risk = _fitted_risk(examples) if can_learn else F.lit((n_lapsed + 1) / (n_examples + 2))
+    current = states.where("spans_ago = 0")
     return current.select("user_id", "active_days", "lapsed", risk.alias("risk"))
 
 
