@@ -46,7 +46,7 @@ class DatedTable(StoredTable):
         ]
         if not paths:
             nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self.spark.range(0).limit(0).select(*nothing)
+            return self.spark.range(1).where("false").select(*nothing)
         listed = ", ".join(map(str, days - {None})) or "NULL"
         on_day = F.expr(f"unix_date(CAST(`{self._column}` AS date)) IN ({listed})")
         return self.read_folders(paths).where(on_day | F.isnull(self._column))
@@ -55,3 +55,6 @@ class DatedTable(StoredTable):
         run = F.floor(day_number(self._column) / DAYS_PER_FOLDER).cast("string")
         laid_out = rows.withColumn("run", F.coalesce(run, F.lit(_UNDATED))).hint("rebalance", "run")
         laid_out.sortWithinPartitions("run", self._column).write.parquet(path, partitionBy="run")
+        if not any(name.startswith("run=") for name in files.list_names(self.spark, path)):
+            # Readers learn the columns from a file, and a partitioned write of no rows leaves none.
+            rows.limit(0).write.parquet(f"{path}/empty")
