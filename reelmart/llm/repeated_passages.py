@@ -32,6 +32,7 @@ from reelmart.llm.batches import as_lists, as_struct, map_slices, ship_library,
 from reelmart.llm.corpus import store_step
 from reelmart.llm.words import Words, covered, offsets_of, owners_of, ranges, totals
 from reelmart.operators.joins import skew_join, stack
+from reelmart.session import shuffle_partitions
 
 _LAST = np.iinfo(np.int64).max
 _ROW_BYTES = 64
@@ -40,7 +41,7 @@ _SHARDS_PER_BUCKET = 2
 # An automaton frees its nodes recursively, so a very long pattern would overflow the stack.
 _WINDOWS_PER_PASSAGE = 1024
 _BITS_PER_LETTER = 5
-_SIGHTINGS = "bucket long, shard long, hash array<long>, doc_id array<long>, stretch array<int>"
+_SIGHTINGS = "bucket int, shard long, hash array<long>, doc_id array<long>, stretch array<int>"
 _RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start: long, stop: long>>, "
     "text string"
@@ -90,7 +91,7 @@ def _sightings(
             bounds = np.append(firsts, len(chosen))
             yield pa.record_batch(
                 {
-                    "bucket": buckets[chosen[firsts]],
+                    "bucket": (buckets[chosen[firsts]] // passes).astype(np.int32),
                     "shard": np.full(len(firsts), shards[start]),
                     "hash": as_lists(hashes[chosen].view(np.int64), bounds),
                     "doc_id": as_lists(_ranks(docs["doc_id"])[text_nos], bounds),
@@ -130,12 +131,14 @@ def _earlier_stretches(shards: DataFrame, width: int, shard_bytes: int, passes:
     """For each ``shard``, the ``text`` and ``doc_id`` around each shared window's first use."""
     total = shards.agg(F.sum("bytes")).first()[0] or 1
     n_buckets = passes * math.ceil(total / (shard_bytes * _SHARDS_PER_BUCKET * passes))
-    requests = []
+    # Buckets are few and equally large. Dealing them out in turn is more even than hashing them.
+    tasks, requests = min(n_buckets // passes, shuffle_partitions(shards.sparkSession)), []
     for pass_no in range(passes):
         report = partial(
             _sightings, width=width, n_buckets=n_buckets, passes=passes, pass_no=pass_no
         )
-        buckets = shards.mapInArrow(report, _SIGHTINGS).groupBy("bucket")
+        sightings = shards.mapInArrow(report, _SIGHTINGS)
+        buckets = sightings.repartitionById(tasks, "bucket").groupBy("bucket")
         found = buckets.applyInArrow(_requests, "doc_id long, stretch int, shard long")
         requests.append(store_step(found.distinct(), "requests"))
     requests = stack(requests).distinct()
