@@ -55,8 +55,9 @@ def row_key(docs: DataFrame) -> Column:
     """
     columns = _columns(docs)
     content = F.xxhash64(*(c.cast("string") for c in columns), *(c.isNull() for c in columns))
-    unnamed = F.col("doc_id").isNull().alias("unnamed")
-    return F.struct(unnamed, "doc_id", content.alias("content")).alias("key")
+    # A stored key comes back with this very type. Any other would be cast, and shuffled again.
+    fields = f"unnamed: boolean, doc_id: {dict(docs.dtypes)['doc_id']}, content: long"
+    return F.struct(F.isnull("doc_id"), "doc_id", content).cast(f"struct<{fields}>").alias("key")
 
 
 def attach_rows(wanted: DataFrame, docs: DataFrame) -> DataFrame:
