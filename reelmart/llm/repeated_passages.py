@@ -2,20 +2,21 @@
 
 1. The corpus is stored in shards of a few megabytes, as it comes.
 2. Each shard reports the hash of each distinct window once. Grouping the hashes shows, for every
-   window that several shards have, the earliest document that has it.
+   shard with a window of an earlier document, which document that is.
 3. The stretch of that document around the window is sent, as text, to the other shards.
 4. Each shard confirms which passages recur, among its own documents and those stretches, compiles
    them into an automaton, and streams all its documents through it to locate every occurrence.
 
 So an automaton holds only what its shard can contain, and each document passes through one: work
 and shuffles grow in proportion to the corpus, and a passage in a third of all documents costs one
-entry per shard. Hashes only propose passages. Whatever is removed was matched word by word.
+entry per shard, which no task holds all at once. Hashes only propose passages. Whatever is removed
+was matched word by word.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -100,21 +101,39 @@ def _sightings(
             )
 
 
-def _requests(bucket: pa.Table) -> pa.Table:
-    """The ``stretch`` of an earlier ``doc_id`` that a ``shard`` needs, for one bucket's hashes."""
-    hashes, doc_ids, stretches = (
-        pc.list_flatten(bucket[name]).to_numpy() for name in ("hash", "doc_id", "stretch")
-    )
-    shards = np.repeat(bucket["shard"].to_numpy(), pc.list_value_length(bucket["hash"]).to_numpy())
+def _settle(sightings: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+    """A request for each sighting that has an earlier one, and the sightings that have none."""
+    hashes, doc_ids, stretches, shards = (column.to_numpy() for column in sightings.columns)
     later = np.flatnonzero(pd.Index(hashes).duplicated(keep=False))
     later = later[np.lexsort((doc_ids[later], hashes[later]))]
     firsts = _group_starts(hashes[later])
     earliest = later[firsts][owners_of(np.append(firsts, len(later)))]
-    needed = (shards[later] != shards[earliest]) & (doc_ids[later] > doc_ids[earliest])
+    is_settled, is_open = doc_ids[later] > doc_ids[earliest], np.ones(len(hashes), bool)
+    is_open[later[is_settled]] = False
+    needed = is_settled & (shards[later] != shards[earliest])
     later, earliest = later[needed], earliest[needed]
-    return pa.table(
-        {"doc_id": doc_ids[earliest], "stretch": stretches[earliest], "shard": shards[later]}
-    )
+    requests = {"doc_id": doc_ids[earliest], "stretch": stretches[earliest], "shard": shards[later]}
+    return pa.record_batch(requests), sightings.filter(is_open)
+
+
+def bucket_requests(bucket: Iterable[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """The ``stretch`` of an earlier ``doc_id`` that a ``shard`` needs, for one bucket's hashes.
+
+    Any earlier document proves a repeat. So sightings are settled about ``at_once`` at a time, and
+    only the earliest of each hash are carried on.
+    """
+    held, fresh = [], 0
+    for batch in bucket:
+        columns = {name: batch[name].flatten() for name in ("hash", "doc_id", "stretch")}
+        shards = np.repeat(batch["shard"].to_numpy(), batch["hash"].value_lengths().to_numpy())
+        held.append(pa.table({**columns, "shard": shards}))
+        fresh += len(shards)
+        if fresh >= at_once:
+            requests, carried = _settle(pa.concat_tables(held))
+            held, fresh = [carried], 0
+            yield requests
+    if fresh:
+        yield _settle(pa.concat_tables(held))[0]
 
 
 def _stretch_texts(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
@@ -133,13 +152,17 @@ def _earlier_stretches(shards: DataFrame, width: int, shard_bytes: int, passes:
     n_buckets = passes * math.ceil(total / (shard_bytes * _SHARDS_PER_BUCKET * passes))
     # Buckets are few and equally large. Dealing them out in turn is more even than hashing them.
     tasks, requests = min(n_buckets // passes, shuffle_partitions(shards.sparkSession)), []
+
+    def request(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from bucket_requests(bucket, at_once=shard_bytes // 2)
+
     for pass_no in range(passes):
         report = partial(
             _sightings, width=width, n_buckets=n_buckets, passes=passes, pass_no=pass_no
         )
         sightings = shards.mapInArrow(report, _SIGHTINGS)
         buckets = sightings.repartitionById(tasks, "bucket").groupBy("bucket")
-        found = buckets.applyInArrow(_requests, "doc_id long, stretch int, shard long")
+        found = buckets.applyInArrow(request, "doc_id long, stretch int, shard long")
         requests.append(store_step(found.distinct(), "requests"))
     requests = stack(requests).distinct()
 

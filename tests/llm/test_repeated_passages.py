@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
-from reelmart.llm.repeated_passages import remove_repeated_passages
+from reelmart.llm.repeated_passages import bucket_requests, remove_repeated_passages
+from reelmart.session import overridden
 from tests.llm.corpora import documents, prose, with_odd_rows, words_of
 from tests.support import assert_same_rows
 
@@ -59,6 +61,28 @@ def test_densely_overlapping_repeats_are_all_found(spark, width):
     assert_same_rows(result, cleaned(rows, width))
 
 
+def test_a_passage_in_every_shard_is_settled_a_portion_at_a_time():
+    doc_ids = random.Random(3).sample(range(1000), 1000)
+    bucket = (
+        pa.record_batch({"shard": [no], "hash": [[7]], "doc_id": [[no]], "stretch": [[0]]})
+        for no in doc_ids
+    )
+    portions = list(bucket_requests(bucket, at_once=30))
+    requests = pa.Table.from_batches(portions).to_pylist()
+    assert max(map(len, portions)) <= 30
+    assert sorted(request["shard"] for request in requests) == list(range(1, 1000))
+    assert all(request["doc_id"] < request["shard"] for request in requests)
+
+
+def test_settling_in_portions_loses_no_repeat(spark):
+    chance = random.Random(4)
+    keys = [None, 0, 0, *range(150)] * 2
+    rows = [(key, "a b c " + prose(chance, 2)) for key in chance.sample(keys, len(keys))]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        result = remove_repeated_passages(documents(spark, rows), 3, shard_bytes=60, passes=1)
+        assert_same_rows(result, cleaned(rows, 3))
+
+
 def test_copies_of_a_very_long_text_with_a_very_long_word_go(spark):
     text = " ".join(map(str, range(300_000))) + " " + "y" * 2_000_000
     result = remove_repeated_passages(documents(spark, [(1, text), (2, f"new {text}")]))
