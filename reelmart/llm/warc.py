@@ -56,28 +56,38 @@ _RECORDS = pa.schema(
 )
 
 
+def _tie() -> Column:
+    """Orders the pages that share an id, in a way that ranges can be cut between them."""
+    return F.xxhash64("url", "digest")
+
+
+def _sort_keys(page_ids: pa.Array, ties: pa.Array) -> np.ndarray:
+    """Values that compare as the pages are ordered: by id, null last, and then by :func:`_tie`."""
+    parts = (page_ids.is_null(), page_ids.fill_null(0), ties)
+    return np.rec.fromarrays([part.to_numpy(zero_copy_only=False) for part in parts])
+
+
 def _repeat_notes(index: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page whose payload repeats, with the ``original`` that is to hold the payload."""
     large = index.where(F.col("bytes") >= min_revisit_bytes).drop("bytes")
-    first = F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url"))
+    first = F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", _tie(), "url"))
     groups = large.groupBy("digest").agg(first.alias("original"), F.count("*").alias("pages"))
     return skew_join(large, groups.where("pages > 1").drop("pages"), "digest").distinct()
 
 
 def _ranges(index: DataFrame, range_bytes: int) -> tuple[Column, int]:
-    """Cut ``page_id`` into ranges of about ``range_bytes``: a row's range, and their count."""
+    """Cut the pages into ranges of about ``range_bytes``: a row's range, and their count."""
     size = F.col("bytes") + _HEADER_BYTES
     total = index.agg(F.sum(size)).first()[0] or 0
     step = max(range_bytes, total // MAX_RANGES) // _SAMPLES_PER_RANGE + 1
-    sample = index.where(F.pmod(F.xxhash64("page_id"), step) < size).select("page_id").dropna()
-    sampled_ids = np.sort(sample.distinct().toArrow()["page_id"].to_numpy())
-    bounds = sampled_ids[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    sample = index.where(F.pmod(F.xxhash64("page_id", _tie()), step) < size)
+    sampled = _sort_keys(*sample.select("page_id", _tie()).distinct().toArrow().columns)
+    bounds = np.sort(sampled)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
-    def look_up(page_ids: pa.Array) -> pa.Array:
-        nulls_last = page_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
-        return pa.array(np.searchsorted(bounds, nulls_last, side="right"), pa.int32())
+    def look_up(page_ids: pa.Array, ties: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, _sort_keys(page_ids, ties), "right"), pa.int32())
 
-    return F.arrow_udf(look_up, "int")("page_id"), len(bounds) + 1
+    return F.arrow_udf(look_up, "int")("page_id", _tie()), len(bounds) + 1
 
 
 def _records(rows: Iterable[dict], date: str) -> Iterator[tuple[int | None, bytes]]:
@@ -129,9 +139,10 @@ def write_warc(
     ``max_file_bytes`` compressed, unless it holds no page yet. All records carry ``date``.
 
     Of equal payloads of ``min_revisit_bytes`` or more, the first in that order is a response and
-    the others revisit it; the url settles ties. Every row gets a record, repeated rows too. Null
-    html is an empty payload, and an empty url is read back as null. Other columns are ignored, and
-    an empty table gives a manifest without files.
+    the others revisit it. A hash of url and payload settles ties, so pages that share an id, or
+    have none, are spread over tasks like any others. Every row gets a record, repeated rows too.
+    Null html is an empty payload, and an empty url is read back as null. Other columns are ignored,
+    and an empty table gives a manifest without files.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     url = F.make_valid_utf8("url").alias("url")
@@ -156,7 +167,7 @@ def write_warc(
         range_no, n_ranges = _ranges(index, range_bytes)
         ranges = stack([pages, notes]).withColumn("range_no", range_no)
         ordered = ranges.repartitionById(n_ranges, "range_no").sortWithinPartitions(
-            "range_no", F.asc_nulls_last("page_id"), "url", "digest", F.isnull("original")
+            "range_no", F.asc_nulls_last("page_id"), _tie(), "url", "digest", F.isnull("original")
         )
         written = ordered.mapInArrow(write, from_arrow_schema(_MANIFEST))
         return target.commit(store_step(written, "archives"))

@@ -93,6 +93,16 @@ def test_the_files_do_not_depend_on_the_partitioning(spark, site, written, tmp_p
     assert archives(tmp_path) == archives(written)
 
 
+@pytest.mark.parametrize("hot_id", [None, 5])
+def test_pages_that_share_an_id_are_spread_over_ranges(spark, tmp_path, hot_id):
+    rows = [(hot_id if no % 3 else no, f"u{no}", f"{no % 40} " * 60) for no in range(900)]
+    manifest = write_warc(pages(spark, rows), str(tmp_path), range_bytes=30_000)
+    assert max(row.records for row in manifest.collect()) < 100
+    records = read_warc(spark, str(tmp_path))
+    assert records.where("record_type = 'response'").count() == 40
+    assert_same_rows(restore_pages(records), rows)
+
+
 def test_a_changed_payload_is_noticed(spark, tmp_path):
     write_warc(pages(spark, [(1, "u", "original")]), str(tmp_path))
     ((name, content),) = archives(tmp_path).items()
