@@ -4,19 +4,26 @@ Each stage takes a session, the documents that the stage before it kept, and the
 source tables, from which it may read ``labels`` and ``benchmark``. All but the last return the
 columns of their input, extra ones included. A null text counts as empty, null and repeated ids are
 allowed, and no documents give no rows; the operators say how each case is decided.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES TOKENS --work-dir STAGES``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmart.llm.corpus import read_table
+from reelmart.llm.corpus import read_table, tables_version
 from reelmart.llm.curriculum import in_turn, mix_sources
 from reelmart.llm.decontamination import drop_contaminated
 from reelmart.llm.queries import SCHEDULES, training_labels, write_and_check_tokens
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.token_files import stored_order
 from reelmart.llm.toxicity import drop_toxic, fit_toxicity
+from reelmart.session import build_session
 from reelmart.storage import files
 from reelmart.storage.scratch import scratch_folder, short_lived, write_and_read
 
@@ -76,3 +83,44 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
         if len(stored) > 1:
             files.remove_if_own(spark, stored.pop(0))
     return last_stage(spark, docs, sf_dir, folder)
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """The documents that each stage but the last keeps, by its name, stored under ``work_dir``.
+
+    Stages that an earlier call finished are read instead of run, so a stopped application loses one
+    stage at most. Results are tied to the files of the source tables: once those change, all stages
+    run again. Take a new ``work_dir`` after changing a stage. No finished result is ever removed.
+    """
+    parent = f"{work_dir}/{tables_version(spark, sf_dir, 'documents', 'labels', 'benchmark')}"
+    docs, kept = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES[:-1]:
+        if not files.exists(spark, finished := f"{parent}/{name}"):
+            draft = files.new_folder(parent, f"unfinished-{name}")
+            try:
+                with short_lived(spark):
+                    stage(spark, docs, sf_dir).write.parquet(draft)
+                files.move(spark, draft, finished)
+            finally:
+                files.remove_if_own(spark, draft)
+        docs = kept[name] = spark.read.parquet(finished)
+    return kept
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the token files, and print how many rows each stage passed on."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    parser.add_argument("--work-dir", required=True, help="keeps finished stages for a restart")
+    options, spark = parser.parse_args(arguments), build_session()
+    kept = resume(spark, options.tables, options.work_dir)
+    written = write_tokens(spark, kept["mixing"], options.tables, options.tokens)
+    for name, docs in {"documents": read_table(spark, options.tables, "documents"), **kept}.items():
+        print(f"{name}: {docs.count()} rows")
+    rows, tokens = written.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"token_files: {rows} rows, {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()

@@ -24,6 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tables_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name that changes with the paths, sizes and times of the tables' files. None is opened."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listed.agg(F.format_string("%016x", F.zeroifnull(digest))).first()[0]
+
+
 def store_step(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, and free the shuffle files that led to them."""
     with overridden(rows.sparkSession, _STEP_SETTINGS):

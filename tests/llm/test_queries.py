@@ -8,6 +8,7 @@ import zlib
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ from reelmart.llm import queries
 from reelmart.llm.corpus import read_table, tokenizer_file
 from reelmart.storage.scratch import materialize
 from tests.llm.corpora import abusive, documents, labels, prose, with_odd_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, failing, rows_of
 
 SCORES = "doc_id bigint, held_out boolean, score double, predicted int"
 LEADING_COLUMNS = {
@@ -119,6 +120,39 @@ def test_each_pipeline_stage_removes_what_was_planted_for_it(spark, tmp_path):
     ]
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(
+    spark, tmp_path, monkeypatch, capsys
+):
+    tables = write_tables(spark, tmp_path, [(no, "some words") for no in range(6)], [], [])
+    work, calls = tmp_path / "work", []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs.where("doc_id % 2 = 0")
+
+    def use_mixing(stage):
+        stages = [("even", keep_even), ("mixing", stage), corpus_pipeline.STAGES[-1]]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    use_mixing(lambda spark, docs, sf_dir: failing(docs))
+    with pytest.raises(PySparkException, match="made to fail"):
+        corpus_pipeline.resume(spark, tables, str(work))
+    assert [path.parent.name for path in work.glob("*/*/_SUCCESS")] == ["even"]
+
+    use_mixing(lambda spark, docs, sf_dir: docs)
+    corpus_pipeline.main([tables, str(tmp_path / "tokens"), "--work-dir", str(work)])
+    assert len(calls) == 1
+    assert capsys.readouterr().out.splitlines() == [
+        "documents: 6 rows",
+        "even: 3 rows",
+        "mixing: 3 rows",
+        "token_files: 3 rows, 9 tokens",
+    ]
+
+    documents(spark, [(8, "new")]).write.parquet(f"{tables}/documents.parquet", mode="append")
+    assert corpus_pipeline.resume(spark, tables, str(work))["mixing"].count() == 4
+
+
 @pytest.mark.parametrize("rows", [[], with_odd_rows("abcde")], ids=["empty", "odd"])
 def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, rows):
     written = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [], [])).collect()
