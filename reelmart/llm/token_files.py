@@ -69,6 +69,8 @@ def write_token_files(
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
 
     order = order or [F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text")]
+    # Lets ranges end between equal rows. Unlike a random salt, it is the same in a repeated task.
+    order = [*order, F.spark_partition_id()]
     keys = [key.alias(f"key_{number}") for number, key in enumerate(order)]
     keyed = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *keys)
     names = keyed.columns[2:]

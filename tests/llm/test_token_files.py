@@ -84,3 +84,12 @@ def test_a_tokenizer_that_encodes_spaces_is_not_used_word_by_word(spark, tmp_pat
     with pytest.raises(ValueError, match="white space"):
         docs, path = documents(spark, []), tokenizer_file(BY_BYTE)
         write_token_files(docs, str(tmp_path), path, 1, word_by_word=True)
+
+
+def test_a_much_repeated_row_is_spread_over_shards(spark, tmp_path, many_partitions):
+    keys = [no if no % 4 == 0 else 1 for no in range(800)]
+    docs = documents(spark, [(key, "two words") for key in keys], partitions=16)
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file("word_bpe_49k.json"), 1)
+    assert max(shard.docs for shard in manifest.collect()) < 250
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [(row.start, row.doc_id) for row in stored] == [*zip(range(0, 2400, 3), sorted(keys))]
