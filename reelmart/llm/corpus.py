@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.session import overridden
 from reelmart.storage.scratch import materialize
@@ -68,11 +69,12 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(F.isnull("doc_id"), "doc_id", content).cast(f"struct<{fields}>").alias("key")
 
 
-def attach_rows(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+def attach_rows(wanted: DataFrame, docs: DataFrame, has_hot_keys: bool = False) -> DataFrame:
     """Add to each row of ``wanted`` the document with its :func:`row_key`, as the struct ``row``.
 
-    Inside the struct no column of the documents can clash with one of ``wanted``.
+    Inside the struct no column of the documents can clash with one of ``wanted``. With
+    ``has_hot_keys`` the texts are shuffled twice, so that Spark can split a much wanted key.
     """
     keyed = docs.select(row_key(docs), F.struct(*_columns(docs)).alias("row"))
     distinct = top_per_group(keyed, ["key"], ["key"], 1).select("key", "row")
-    return wanted.join(distinct, "key")
+    return skew_join(wanted, distinct, "key") if has_hot_keys else wanted.join(distinct, "key")

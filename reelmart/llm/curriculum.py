@@ -19,6 +19,8 @@ from reelmart.llm.corpus import WORD_PATTERN, attach_rows, row_key, store_step
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ordering import number_rows, with_sum_before
 
+HOT_KEY_USES = 10_000
+
 
 def _weights(schedule: Sequence[float]) -> Column:
     if not schedule or min(schedule) < 0:
@@ -111,7 +113,7 @@ class Curriculum(NamedTuple):
         )
 
 
-_TRAINING_ORDER = ("time", "key", "epoch")
+_TRAINING_ORDER = ("time", "key", "epoch", "slot")
 
 
 def plan_curriculum(
@@ -132,8 +134,10 @@ def plan_curriculum(
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
     # Inside a struct, a null source joins and sorts like any other.
     origin = F.struct(F.isnull("source").alias("unnamed"), "source").alias("origin")
-    sized = store_step(docs.select(row_key(docs), origin, size), "sizes")
-    shuffled = ["origin", F.xxhash64("key.doc_id", F.lit(seed)), "key"]
+    # Equal rows may stand in any order. Sorting them by their partition lets ranges divide them.
+    part = F.spark_partition_id().alias("part")
+    sized = store_step(docs.select(row_key(docs), origin, size, part), "sizes")
+    shuffled = ["origin", F.xxhash64("key.doc_id", F.lit(seed)), "key", "part"]
     queued = with_sum_before(sized, shuffled, "size", "offset")
     queued = store_step(queued.withColumn("slot", F.monotonically_increasing_id()), "queues")
 
@@ -165,4 +169,6 @@ def mix_sources(
     They are range-sorted into training order, which files written from the result preserve.
     """
     uses = plan_curriculum(docs, schedule, budget, max_epochs, seed).sequence
-    return attach_rows(uses, docs).orderBy("position", *_TRAINING_ORDER).select("row.*")
+    hot_keys = uses.groupBy("key").count().where(F.col("count") > HOT_KEY_USES)
+    mixed = attach_rows(uses, docs, has_hot_keys=hot_keys.count() > 0)
+    return mixed.orderBy("position", *_TRAINING_ORDER).select("row.*")

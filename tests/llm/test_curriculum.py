@@ -90,3 +90,12 @@ def test_nothing_is_taken_from_a_corpus_without_words(spark, rows):
 def test_a_negative_weight_is_refused(spark):
     with pytest.raises(ValueError):
         in_turn((1, -1))
+
+
+def test_a_much_repeated_row_is_spread_over_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("reelmart.llm.curriculum.HOT_KEY_USES", 100)
+    rows = [(no if no % 4 == 0 else 1, "two words", "a") for no in range(800)]
+    mixed = mix_sources(documents(spark, rows, partitions=16), in_turn((1,)))
+    placed = mixed.selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    assert sorted(row.doc_id for row in placed) == sorted(row[0] for row in rows)
+    assert max(Counter(row.task for row in placed).values()) < 250
