@@ -23,6 +23,7 @@ MOST_LINE_BREAKS = max(sum(field.width or 0 for field in fields) for fields in F
 _MOST_FIELDS = max(map(len, FEEDS.values()))
 
 _SPLIT = ["file", "split"]
+_IS_LAST = "mark_no = marks - 1"
 _SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 _LINES_PER_BLOCK = 64
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -61,52 +62,60 @@ def _over_earlier_splits(aggregate: Column) -> Column:
 
 
 def _outline(placed: DataFrame) -> DataFrame:
-    """For each split, a row for each ``mark`` and one for all its other lines."""
+    """For each split, a row for each mark and one for all its other lines, with the split's totals.
+
+    In a sound file the even marks open and the odd ones close. A stray or missing quote upsets that
+    rhythm, so it is taken up again from every mark that can only do one of the two: ``sure`` is the
+    latest ``mark_no`` at which a record must open. Numbers and places count within the split.
+    """
     line = F.col("line")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     roles = (line.rlike(_CAN_OPEN).alias("can_open"), line.rlike(_CAN_CLOSE).alias("can_close"))
     mark = F.when(quotes % 2 == 1, F.struct("place", *roles)).alias("mark")
-    extent = (F.min("place").alias("top"), F.count("*").alias("size"))
-    return placed.groupBy(*_SPLIT, mark).agg(*extent)
+    extent = (F.min("place").alias("first"), F.count("*").alias("lines"))
+    rows = placed.groupBy(*_SPLIT, mark).agg(*extent).select(*_SPLIT, "first", "lines", "mark.*")
+
+    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
+    whole = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sure = F.expr("CASE WHEN NOT can_open THEN mark_no + 1 WHEN NOT can_close THEN mark_no END")
+    close = F.expr("IF(can_close, place, NULL)")
+    return rows.withColumn("mark_no", F.count("place").over(in_split) - 1).withColumns(
+        {
+            "sure": F.max(sure).over(in_split),
+            "next_close": F.lead(close).over(in_split),
+            "first_close": F.min_by(close, "place").over(whole),
+            "top": F.min("first").over(whole),
+            "size": F.sum("lines").over(whole),
+            "marks": F.count("place").over(whole),
+        }
+    )
 
 
 def _splits(outline: DataFrame) -> DataFrame:
-    """Each split with the ``shift`` from its places to line numbers, and the marks before it."""
-    splits = outline.groupBy(*_SPLIT).agg(
-        F.min("top").alias("top"), F.sum("size").alias("size"), F.count("mark").alias("marks")
-    )
-    shift = _over_earlier_splits(F.sum("size")) + 1 - F.col("top")
+    """Each split with the ``shift`` from its places to line numbers, and what its neighbours tell.
+
+    Those before it leave a rhythm, ``sure_before``; the next with a mark may close its last record.
+    """
     marks_before = _over_earlier_splits(F.sum("marks"))
-    return splits.withColumns({"shift": shift, "marks_before": marks_before})
+    shift = _over_earlier_splits(F.sum("size")) + 1 - F.col("top")
+    splits = outline.where(_IS_LAST).withColumns({"shift": shift, "marks_before": marks_before})
+    sure_before = _over_earlier_splits(F.expr("max(marks_before + sure)")) - F.col("marks_before")
+    marked_first = Window.partitionBy("file").orderBy(F.col("marks") == 0, "split")
+    close_after = F.lead(F.expr("first_close + shift")).over(marked_first)
+    neighbours = (sure_before.alias("sure_before"), close_after.alias("close_after"))
+    return splits.select(*_SPLIT, "top", "size", "shift", *neighbours)
 
 
 def _long_records(outline: DataFrame, splits: DataFrame) -> DataFrame:
-    """The ``first_line`` and ``last_line`` of each record that spans lines.
-
-    In a sound file the even marks open and the odd ones close. A stray or missing quote upsets that
-    rhythm, so it is taken up again from every mark that can only do one of the two. Each split
-    starts from the rhythm that those before it left, and looks into the next for its last close.
-    """
-    in_split, mark_no = Window.partitionBy(*_SPLIT).orderBy("place"), F.col("mark_no")
-    sure_opening = F.when(~F.col("can_open"), mark_no + 1).when(~F.col("can_close"), mark_no)
-    marks = (
-        outline.where("mark IS NOT NULL")
-        .select(*_SPLIT, "mark.*")
+    """The ``first_line`` and ``last_line`` of each record that spans lines."""
+    last_line = f"IF({_IS_LAST}, close_after, next_close + shift) AS last_line"
+    return (
+        outline.where("place IS NOT NULL")
         .join(splits, _SPLIT)
-        .withColumn("mark_no", F.col("marks_before") + F.row_number().over(in_split) - 1)
-        .withColumn("first_line", F.col("place") + F.col("shift"))
-        .withColumns({"sure": sure_opening, "close": F.expr("IF(can_close, first_line, NULL)")})
-    )
-    next_split = Window.partitionBy("file").orderBy("split")
-    handovers = marks.groupBy(*_SPLIT).agg(
-        _over_earlier_splits(F.max(F.max("sure"))).alias("sure_before"),
-        F.lead(F.min_by("close", "place")).over(next_split).alias("close_after"),
+        .where("(mark_no - coalesce(sure, sure_before)) % 2 = 0")
+        .selectExpr("file", "place + shift AS first_line", last_line)
+        .where("last_line IS NOT NULL")
     )
-    opens = (mark_no - F.greatest(F.max("sure").over(in_split), "sure_before")) % 2 == 0
-    is_last = F.lead("place").over(in_split).isNull()
-    last_line = F.when(is_last, F.col("close_after")).otherwise(F.lead("close").over(in_split))
-    ranges = marks.join(handovers, _SPLIT).withColumn("last_line", F.when(opens, last_line))
-    return ranges.where("last_line IS NOT NULL").select("file", "first_line", "last_line")
 
 
 def _abridged(inside: DataFrame) -> DataFrame:
