@@ -4,6 +4,8 @@ No basket is capped or sampled, and baskets are never joined with themselves. Th
 keep the work affordable and even:
 
 * Items too rare to reach the threshold are removed first.
+* Of large equal baskets, only as many as the threshold are searched. All their sets are frequent
+  anyway, and the further copies are added to those as a weight.
 * The smallest of ``n`` baskets that hold a set is not among the ``n - 1`` largest of any of its
   items. So each item is left out of its own ``n - 1`` largest giant baskets, and what those add to
   the sets that were found is looked up afterwards.
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import skew_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.session import shuffle_partitions
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import Iterations, materialize
 
 TILE_SIDE = 256
 
@@ -82,6 +84,29 @@ def tiled_pairs(
     return lists.select(*group, "item_1", F.explode("partners").alias("item_2"))
 
 
+def _fold_copies(
+    members: DataFrame, large: DataFrame, basket: Sequence[str], keep: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Leave ``keep`` of each kind of equal ``large`` baskets in ``members``.
+
+    Also returns the ``content``, ``surplus`` and each ``item`` of the kinds that had more, if any.
+    The hash ``content`` only proposes a kind; it is folded if all its baskets hold all its items.
+    """
+    kinds = large.groupBy("content").agg((F.count("*") - keep).alias("surplus"))
+    kinds = kinds.where(F.col("surplus") > 0)
+    if kinds.isEmpty():
+        return members, None
+    copies = materialize(skew_join(large.select(*basket, "content"), kinds, "content"), "copies")
+    held = skew_join(members, copies, basket).groupBy("content", "surplus", "item").count()
+    held = materialize(held, "copied-items")
+    unequal = held.where(F.col("count") != F.col("surplus") + keep).select("content").distinct()
+    copies, held = (skew_join(rows, unequal, "content", "left_anti") for rows in (copies, held))
+    staying = top_per_group(copies, ["content"], basket, keep).select(*basket)
+    leaving = skew_join(copies.select(*basket), staying, basket, "left_anti")
+    searched = materialize(skew_join(members, leaving, basket, "left_anti"), "folded-baskets")
+    return searched, materialize(held.drop("count"), "surplus")
+
+
 class Baskets:
     """The sets of one, two and three items that at least ``min_support`` baskets hold."""
 
@@ -98,12 +123,19 @@ class Baskets:
         giant_above, partners_per_array = 4 * tile_side, 4 * tile_side**2
         placed = rows.select(*basket, F.col(item).alias("item")).dropna()
         self.members = materialize(placed.distinct(), "baskets")
-        sizes = materialize(self.members.groupBy(*basket).count(), "basket-sizes")
+        content = F.bit_xor(F.xxhash64("item")).alias("content")
+        sizes, (greatest,) = Iterations("basket-sizes").keep_and_measure(
+            self.members.groupBy(*basket).agg(F.count("*").alias("count"), content),
+            F.zeroifnull(F.max("count")),
+        )
+        large = sizes.where(F.col("count") > tile_side // 4)
+        members, self._surplus = _fold_copies(self.members, large, basket, max(min_support, 1))
+        sizes = sizes.drop("content")
 
-        sized = skew_join(self.members, sizes, basket)
+        sized = skew_join(members, sizes, basket)
         giants = sizes.where(F.col("count") > giant_above)
-        self._in_giants = skew_join(self.members, giants, basket)
-        self._spares = min_support > 1 and not giants.isEmpty()
+        self._in_giants = skew_join(members, giants, basket)
+        self._spares = min_support > 1 and greatest > giant_above
         bulk = F.struct("count", *basket)
         if self._spares:
             largest = top_per_group(self._in_giants, ["item"], [bulk.desc()], min_support - 1)
@@ -122,9 +154,20 @@ class Baskets:
             .where(F.col("support") >= min_support),
             "frequent-items",
         )
-        self.items = self._items.select("item", "support")
-        kept = sized.where(~is_spared).select(*basket, "item") if self._spares else self.members
-        self.expanded = skew_join(kept, self.items, "item", "left_semi")
+        self.items = self._with_surplus(self._items.select("item", "support"))
+        kept = sized.where(~is_spared).select(*basket, "item") if self._spares else members
+        self.expanded = skew_join(kept, self._items.select("item"), "item", "left_semi")
+
+    def _with_surplus(self, counts: DataFrame) -> DataFrame:
+        """Add the copies that were not searched to the ``support`` of each frequent item set."""
+        if self._surplus is None:
+            return counts
+        items, sets = counts.columns[:-1], self._surplus
+        for no in range(1, len(items)):
+            group = sets.columns[:-1]
+            sets = tiled_pairs(sets, group, "item", self._tile_side).toDF(*group, f"_{no}", "item")
+        both = counts.union(sets.select(*sets.columns[-len(items) :], "surplus"))
+        return both.groupBy(*items).agg(F.sum("support").alias("support"))
 
     def _frequent(self, counts: DataFrame) -> DataFrame:
         """Add the spared baskets to each item set's ``support`` so far; keep the frequent sets.
@@ -146,7 +189,7 @@ class Baskets:
                 extra = skew_join(extra, holders, [name, *self._basket], "left_semi")
             both = counts.drop("spared").union(extra.select(*items, F.lit(1)))
             counts = both.groupBy(*items).agg(F.sum("support").alias("support"))
-        return counts.where(F.col("support") >= self._min_support)
+        return self._with_surplus(counts.where(F.col("support") >= self._min_support))
 
     def _recurring_pairs(self) -> DataFrame:
         """The pairs that may be frequent, with their ``support`` where neither item is spared.

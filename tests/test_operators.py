@@ -174,10 +174,11 @@ def test_tiled_pairs_spread_a_large_group(spark):
     assert largest_share(pairs) < 0.25
 
 
-@pytest.mark.parametrize("giants", [0, 2, 5])
-def test_frequent_sets_are_exact_with_giant_baskets(spark, chance, giants):
+@pytest.mark.parametrize("giants, copies", [(0, 0), (2, 0), (5, 13)])
+def test_frequent_sets_are_exact_with_giant_and_equal_baskets(spark, chance, giants, copies):
     sets = {no: chance.sample(range(25), chance.randrange(1, 7)) for no in range(80)}
     sets |= {-no: chance.sample(range(30), 22) for no in range(1, giants + 1)}
+    sets |= {100 + no: sets[(-1, -1, -2, 0, 1)[no % 5]] for no in range(copies)}
     counts = Counter(
         chosen
         for items in sets.values()
@@ -211,6 +212,14 @@ def test_many_large_baskets_that_hardly_overlap_are_not_expanded(spark):
     assert_same_rows(baskets.pairs().groupBy("support").count(), [(3, 25_000), (10, 10)])
 
 
+def test_equal_baskets_are_searched_only_as_often_as_the_threshold(spark):
+    copies = spark.range(200_000).selectExpr("id DIV 400 AS basket", "pmod(id, 400) AS item")
+    baskets = Baskets(copies, ["basket"], "item", min_support=3)
+    assert baskets.expanded.count() == 3 * 400
+    supports = baskets.pairs().groupBy("support", "support_1", "support_2").count()
+    assert rows_of(supports) == [(500, 500, 500, 400 * 399 // 2)]
+
+
 @pytest.mark.parametrize("crowded_from", [1, 1000])
 def test_similar_sets_are_exact_and_include_all_copies(spark, chance, monkeypatch, crowded_from):
     monkeypatch.setattr("reelmart.operators.similar_sets.CROWDED_BUCKET", crowded_from)
