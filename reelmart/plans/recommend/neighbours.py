@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import is_liked
+from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.cooccurrence import Baskets, jaccard
 from reelmart.operators.joins import skew_join, stack
+from reelmart.operators.portions import in_portions
 from reelmart.operators.ranking import top_per_group
-from reelmart.plans.common import seen_movies
 from reelmart.sources.tables import open_tables
 from reelmart.storage.scratch import materialize
 
@@ -32,26 +33,37 @@ def nearest_movies(ratings: DataFrame, k: int = 10, min_shared: int = 3) -> Data
 
 
 def recommend_neighbours(ratings: DataFrame, neighbours: DataFrame, k: int = 5) -> DataFrame:
-    """Each user's ``k`` unseen movies that most of their liked movies have as a neighbour."""
-    votes = skew_join(seen_movies(ratings.where(is_liked())), neighbours, "movie_id").select(
-        "user_id", F.col("neighbour_id").alias("movie_id"), "similarity"
-    )
-    # A rating enters the count as a veto, which saves shuffling all candidates a second time.
-    vetoes = ratings.select("user_id", "movie_id", F.lit(True).alias("seen"))
-    candidates = (
-        stack([votes, vetoes])
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.count("similarity").alias("votes"),
-            F.max("similarity").alias("best_similarity"),
-            F.max("seen").alias("seen"),
+    """Each user's ``k`` unseen movies that most of their liked movies have as a neighbour.
+
+    A liked movie brings its neighbours to the user as one row, and the votes are counted there.
+    """
+
+    def elect(rows: DataFrame) -> DataFrame:
+        # A rating enters the count as a veto, which saves shuffling all candidates a second time.
+        ballots = rows.select(
+            "user_id", "movie_id", F.inline_outer(F.arrays_zip("neighbour_id", "similarity"))
         )
-        .where(F.col("seen").isNull())
-    )
-    order = [F.desc("votes"), F.desc("best_similarity"), "movie_id"]
-    return top_per_group(candidates, ["user_id"], order, k).select(
-        "user_id", "position", "movie_id", "votes", "best_similarity"
-    )
+        candidates = (
+            ballots.groupBy("user_id", F.coalesce("neighbour_id", "movie_id").alias("candidate"))
+            .agg(
+                F.count("similarity").alias("votes"),
+                F.max("similarity").alias("best_similarity"),
+                F.count("movie_id").alias("vetoes"),
+            )
+            .where(F.col("vetoes") == 0)
+        )
+        order = [F.desc("votes"), F.desc("best_similarity"), "candidate"]
+        return top_per_group(candidates, ["user_id"], order, k).selectExpr(
+            "user_id", "position", "candidate AS movie_id", "votes", "best_similarity"
+        )
+
+    pair = ["user_id", "movie_id"]
+    rated = ratings.where(present(*pair))
+    near = F.collect_list(F.struct("neighbour_id", "similarity")).alias("near")
+    lists = neighbours.groupBy("movie_id").agg(near)
+    lists = lists.select("movie_id", "near.neighbour_id", "near.similarity")
+    votes = skew_join(rated.where(is_liked())[pair].distinct(), lists, "movie_id").drop("movie_id")
+    return in_portions(stack([votes, rated[pair]]), ["user_id"], elect, like=rated, weight=8)
 
 
 @job

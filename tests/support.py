@@ -67,6 +67,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute a result, and count the rows that its shuffles write."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        is_shuffle, inputs = step.nodeName() == "Exchange", step.children()
+        own = step.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(inputs.apply(no)) for no in range(inputs.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """Require a plan without cross joins and without Python called row by row."""
     plan = physical_plan(rows)
