@@ -12,6 +12,7 @@ from reelmart.functions.measures import TOTALS, mean_rating, rating_totals, summ
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
+from reelmart.operators.portions import small_tasks
 from reelmart.operators.ranking import greatest_per_id, greatest_per_key, hot_values
 from reelmart.plans.common import movie_genres
 from reelmart.plans.star import dimensions
@@ -228,5 +229,6 @@ def ratings_wide_export(
     An earlier export is replaced. The folder defaults to ``ratings_wide_export`` in the warehouse.
     """
     export_dir = export_dir or f"{default_warehouse(spark).location}/ratings_wide_export"
-    with short_lived(spark):
-        return replace_export(wide_ratings(open_tables(spark, data_dir)), export_dir, ["year"])
+    tables = open_tables(spark, data_dir)
+    with short_lived(spark), small_tasks(tables.ratings, weight=4):
+        return replace_export(wide_ratings(tables), export_dir, ["year"])
