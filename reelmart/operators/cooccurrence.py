@@ -3,7 +3,8 @@
 No basket is capped or sampled, and baskets are never joined with themselves. These exact measures
 keep the work affordable and even:
 
-* Items too rare to reach the threshold are removed first.
+* Items too rare to reach the threshold are removed first. The others travel as short numbers, given
+  out from rare to common. A set is counted at its first item, so common ones have few partners.
 * Of large equal baskets, only as many as the threshold are searched. All their sets are frequent
   anyway, and the further copies are added to those as a weight.
 * The smallest of ``n`` baskets that hold a set is not among the ``n - 1`` largest of any of its
@@ -21,7 +22,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join
-from reelmart.operators.ranking import top_per_group
+from reelmart.operators.ordering import number_rows
+from reelmart.operators.portions import distinct_by, tasks_for
+from reelmart.operators.ranking import hot_values, top_per_group
 from reelmart.session import shuffle_partitions
 from reelmart.storage.scratch import Iterations, materialize
 
@@ -33,18 +36,24 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def _tiles(members: DataFrame, group: Sequence[str], item: str, tile_side: int) -> DataFrame:
+def _tiles(
+    members: DataFrame, group: Sequence[str], item: str, tile_side: int, large: DataFrame | None
+) -> DataFrame:
     """Hash each group's items into blocks, and bring every two blocks together as a tile.
 
     A tile has the sorted items of its ``_row`` and ``_column`` block as ``_sides``, and all of them
     as ``_merged``. Most groups fit into one block, and so into one tile with equal sides.
+    ``large`` may give the ``count`` of all groups that need more, which saves counting again.
     """
-    sizes = members.groupBy(*group).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / tile_side)
+    if large is None:
+        sizes = members.groupBy(*group).count().where(F.col("count") > 1)
+        sized = skew_join(members.select(*group, item), sizes, group)
+    else:
+        sized = skew_join(members.select(*group, item), large, group, "left")
+    blocks = F.ceil(F.coalesce("count", F.lit(1)) / tile_side)
     own, other = F.col("_own_block"), F.col("_other_block")
     placed = (
-        skew_join(members.select(*group, item), sizes, group)
-        .withColumn("_own_block", F.pmod(F.xxhash64(item), blocks))
+        sized.withColumn("_own_block", F.pmod(F.xxhash64(item), blocks))
         .withColumn("_other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"_row": F.least(own, other), "_column": F.greatest(own, other)})
     )
@@ -58,10 +67,8 @@ def _tiles(members: DataFrame, group: Sequence[str], item: str, tile_side: int)
     )
 
 
-def _partner_lists(
-    members: DataFrame, group: Sequence[str], item: str, tile_side: int
-) -> DataFrame:
-    """Each ``item_1`` with the greater items of its group, in lists of about ``tile_side``."""
+def _partner_lists(tiles: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each ``item_1`` with the greater items of its group, in one list per tile."""
     side, own_place = F.col("_side"), F.col("_at") + 1
     off_diagonal = F.col("_row") != F.col("_column")
     opposite = F.col("_sides")[1 - side]
@@ -69,8 +76,7 @@ def _partner_lists(
     not_greater = F.when(off_diagonal, F.array_position("_merged", F.col("item_1")) - own_place)
     greater = F.slice(opposite, not_greater.otherwise(own_place).cast("int") + 1, F.size(opposite))
     return (
-        _tiles(members, group, item, tile_side)
-        .withColumn("_side", F.explode(F.sequence(F.lit(0), off_diagonal.cast("int"))))
+        tiles.withColumn("_side", F.explode(F.sequence(F.lit(0), off_diagonal.cast("int"))))
         .select("*", F.posexplode(F.col("_sides")[side]).alias("_at", "item_1"))
         .select(*group, "item_1", greater.alias("partners"))
     )
@@ -80,10 +86,24 @@ def tiled_pairs(
     members: DataFrame, group: Sequence[str], item: str, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """The pairs ``item_1 < item_2`` among each group's distinct items, made in bounded tiles."""
-    lists = _partner_lists(members, group, item, tile_side)
+    lists = _partner_lists(_tiles(members, group, item, tile_side, None), group)
     return lists.select(*group, "item_1", F.explode("partners").alias("item_2"))
 
 
+def _recurring(lists: GroupedData, keys: Sequence[str]) -> DataFrame:
+    """Each ``item_2`` in more than ``lead`` of a group's lists of partners, with its ``support``.
+
+    In a sorted array a value occurs that often exactly if it is found again ``lead`` places on.
+    """
+    return (
+        lists.agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
+        .select("*", F.posexplode("partners").alias("at", "item_2"))
+        .where(F.get("partners", F.col("at") + F.col("lead")) == F.col("item_2"))
+        .groupBy(*keys, F.col("item_2").cast("long").alias("item_2"))
+        .agg((F.count("*") + F.max("lead")).alias("support"))
+    )
+
+
 def _fold_copies(
     members: DataFrame, large: DataFrame, basket: Sequence[str], keep: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -122,41 +142,67 @@ class Baskets:
         self._basket, self._min_support, self._tile_side = list(basket), min_support, tile_side
         giant_above, partners_per_array = 4 * tile_side, 4 * tile_side**2
         placed = rows.select(*basket, F.col(item).alias("item")).dropna()
-        self.members = materialize(placed.distinct(), "baskets")
+        self.members = materialize(distinct_by(placed, basket), "baskets")
         content = F.bit_xor(F.xxhash64("item")).alias("content")
         sizes, (greatest,) = Iterations("basket-sizes").keep_and_measure(
             self.members.groupBy(*basket).agg(F.count("*").alias("count"), content),
             F.zeroifnull(F.max("count")),
         )
         large = sizes.where(F.col("count") > tile_side // 4)
-        members, self._surplus = _fold_copies(self.members, large, basket, max(min_support, 1))
+        members, surplus = _fold_copies(self.members, large, basket, max(min_support, 1))
         sizes = sizes.drop("content")
+        self._large = materialize(sizes.where(F.col("count") > tile_side), "large-baskets")
 
         sized = skew_join(members, sizes, basket)
-        giants = sizes.where(F.col("count") > giant_above)
-        self._in_giants = skew_join(members, giants, basket)
+        giants = self._large.where(F.col("count") > giant_above)
+        in_giants = skew_join(members, giants, basket)
         self._spares = min_support > 1 and greatest > giant_above
         bulk = F.struct("count", *basket)
         if self._spares:
-            largest = top_per_group(self._in_giants, ["item"], [bulk.desc()], min_support - 1)
+            largest = top_per_group(in_giants, ["item"], [bulk.desc()], min_support - 1)
             largest = materialize(largest.drop("count"), "spared")
             sized = skew_join(sized, largest, ["item", *basket], "left")
         is_spared = F.col("position").isNotNull() if self._spares else F.lit(False)
 
         partners = F.sum(F.when(~is_spared, F.col("count")))
-        self._items = materialize(
+        salts = F.ceil(partners / partners_per_array)
+        lead = min_support - 1 - F.count_if(is_spared)
+        frequent = materialize(
             sized.groupBy("item")
             .agg(
                 F.count("*").alias("support"),
                 F.sort_array(F.collect_list(F.when(is_spared, bulk))).alias("spared"),
-                F.ceil(partners / partners_per_array).alias("salts"),
+                F.when(salts > 1, F.ceil(F.log2(salts))).otherwise(-lead).alias("level"),
             )
-            .where(F.col("support") >= min_support),
+            .where(F.col("support") >= min_support)
+            .withColumnRenamed("item", "_name"),
             "frequent-items",
         )
-        self.items = self._with_surplus(self._items.select("item", "support"))
-        kept = sized.where(~is_spared).select(*basket, "item") if self._spares else members
-        self.expanded = skew_join(kept, self._items.select("item"), "item", "left_semi")
+        self._items = number_rows(frequent, ["level", "support", "_name"], "item")
+        self._level_ends = sorted(self._items.groupBy("level").agg(F.max("item")).collect())
+        self._short = "int" if all(last < 2**31 for _, last in self._level_ends) else "long"
+
+        self._in_giants = self._numbered(in_giants, "item")
+        if self._spares:
+            self._in_giants = materialize(self._in_giants, "giant-baskets")
+            members = skew_join(members, largest, ["item", *basket], "left_anti")
+        self.expanded = self._numbered(members, "item")
+        self._surplus, self._named = None, self._items.select("item", "_name", "support")
+        if surplus is not None:
+            self._surplus = self._numbered(surplus, "item")
+            supports = self._with_surplus(self._items.select("item", "support"))
+            self._named = self._named.drop("support").join(supports, "item")
+        self.items = self._named.selectExpr("_name AS item", "support")
+
+    def _numbered(self, rows: DataFrame, column: str) -> DataFrame:
+        """The ``rows`` with a frequent item in ``column``, which is replaced by its number."""
+        numbers = self._items.select("_name", "item").toDF(column, "_number")
+        return skew_join(rows, numbers, column).withColumn(column, F.col("_number"))[rows.columns]
+
+    def _partners(self, members: DataFrame) -> DataFrame:
+        short = members.withColumn("item", F.col("item").cast(self._short))
+        tiles = _tiles(short, self._basket, "item", self._tile_side, self._large)
+        return _partner_lists(tiles, self._basket).withColumn("item_1", F.expr("bigint(item_1)"))
 
     def _with_surplus(self, counts: DataFrame) -> DataFrame:
         """Add the copies that were not searched to the ``support`` of each frequent item set."""
@@ -194,71 +240,75 @@ class Baskets:
     def _recurring_pairs(self) -> DataFrame:
         """The pairs that may be frequent, with their ``support`` where neither item is spared.
 
-        In a sorted array a value occurs more than ``lead`` times exactly if it is found again
-        ``lead`` places on. Each basket that the item spares lowers that bar by one. An item with
-        too many partners for one array is salted; its arrays hold only parts of each count, so
-        nothing is skipped in them.
+        Each basket that the item spares lowers the bar by one. An item with too many partners for
+        one array is salted; its arrays hold only parts of each count, so nothing is skipped in
+        them. An item's number tells its level: minus its lead, or the doublings of its salts.
         """
-        is_salted = F.col("salts") > 1
-        sparing = self._items.withColumn("spared", F.size("spared"))
-        special = sparing.where(is_salted | (F.col("spared") > 0))
-        lead = self._min_support - 1 - F.zeroifnull("spared")
-        lists = skew_join(
-            _partner_lists(self.expanded, self._basket, "item", self._tile_side),
-            special.withColumnRenamed("item", "item_1"),
-            "item_1",
-            "left",
-        ).withColumns(
+        steps = "".join(f"WHEN item_1 <= {last} THEN {level} " for level, last in self._level_ends)
+        level = F.expr(f"CASE {steps}END" if steps else "0")
+        salts = F.pow(F.lit(2), F.greatest(level, F.lit(0))).cast("long")
+        lists = self._partners(self.expanded).withColumns(
             {
-                "salt": F.pmod(F.xxhash64(*self._basket, F.array_min("partners")), "salts"),
-                "lead": F.when(is_salted, 0).otherwise(lead),
+                "salt": F.pmod(F.xxhash64(*self._basket, F.array_min("partners")), salts),
+                "lead": F.greatest(-level, F.lit(0)),
             }
         )
-        return (
-            _spread(lists, "item_1", "salt", "lead")
-            .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
-            .select("*", F.posexplode("partners").alias("at", "item_2"))
-            .where(F.get("partners", F.col("at") + F.col("lead")) == F.col("item_2"))
-            .groupBy("item_1", "item_2")
-            .agg((F.count("*") + F.max("lead")).alias("support"))
-        )
+        return _recurring(_spread(lists, "item_1", "salt", "lead"), ["item_1"])
 
     def pairs(self) -> DataFrame:
         """``item_1 < item_2`` with their joint ``support`` and own ``support_1``, ``support_2``."""
         pairs = self._frequent(self._recurring_pairs())
         for no in (1, 2):
-            pairs = skew_join(pairs, self.items.toDF(f"item_{no}", f"support_{no}"), f"item_{no}")
-        return pairs.select("item_1", "item_2", "support", "support_1", "support_2")
+            named = self._named.selectExpr(f"item AS item_{no}", f"(_name, support) AS end_{no}")
+            pairs = skew_join(pairs, named, f"item_{no}")
+        low, high = F.least("end_1", "end_2"), F.greatest("end_1", "end_2")
+        pairs = pairs.select(low["_name"], high["_name"], "support", low.support, high.support)
+        return pairs.toDF("item_1", "item_2", "support", "support_1", "support_2")
 
     def triples(self, pairs: DataFrame) -> DataFrame:
         """``item_1 < item_2 < item_3`` with their ``support``, given the result of :meth:`pairs`.
 
         A triple is formed only from two frequent pairs that share its rarest item, so an item that
-        is in nearly every basket never has its many partners combined.
+        is in nearly every basket never has its many partners combined. Baskets are brought to that
+        item and its triples are counted there, so those that are too rare are never shuffled.
         """
-        first_is_rarer = F.col("support_1") <= F.col("support_2")
         ends = ["item_1", "item_2"]
+        pairs = self._numbered(self._numbered(pairs[ends], "item_1"), "item_2")
+        pairs = materialize(pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends), "pairs")
         paired = pairs.select(F.explode(F.array(*ends)).alias("item")).distinct()
         promising = skew_join(self.expanded, materialize(paired, "paired"), "item", "left_semi")
-        held = tiled_pairs(promising, self._basket, "item", self._tile_side)
-        anchored = skew_join(held, pairs, ends).select(
-            *self._basket,
-            F.when(first_is_rarer, F.col("item_1")).otherwise(F.col("item_2")).alias("rarest"),
-            F.when(first_is_rarer, F.col("item_2")).otherwise(F.col("item_1")).alias("partner"),
-        )
-        wedges = tiled_pairs(
-            materialize(anchored, "frequent-pairs-per-basket"),
-            [*self._basket, "rarest"],
-            "partner",
-            self._tile_side,
-        )
-        in_order = F.sort_array(F.array("rarest", *ends))
-        return self._frequent(
-            skew_join(wedges, pairs, ends, "left_semi")
-            .groupBy("rarest", *ends)
-            .agg(F.count("*").alias("support"))
-            .select(*(in_order[at].alias(f"item_{at + 1}") for at in range(3)), "support")
+        partners = F.collect_list(F.col("item_2").cast(self._short))
+        frequent = pairs.groupBy("item_1").agg(partners.alias("frequent"))
+        held = skew_join(self._partners(promising), materialize(frequent, "partners"), "item_1")
+        shared = F.array_intersect("frequent", "partners").alias("partners")
+        anchored = held.select(*self._basket, F.col("item_1").alias("rarest"), shared)
+        anchored = materialize(anchored.where("size(partners) > 0"), "frequent-pairs-per-basket")
+        hot = hot_values(anchored, "rarest")
+        is_hot, group = F.col("rarest").isin(hot), [*self._basket, "rarest"]
+
+        lists = (
+            anchored.where(~is_hot)
+            .repartition(tasks_for(anchored, weight=16), "rarest")
+            .groupBy(*group)
+            .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("held"))
+            .select("rarest", "held", F.posexplode("held").alias("at", "item"))
+            .selectExpr("rarest", "bigint(item) item_1", "slice(held, at + 2, size(held)) partners")
+            .withColumn("lead", F.lit(0 if self._spares else max(self._min_support - 1, 0)))
         )
+        counts = _recurring(lists.groupBy("rarest", "item_1", "lead"), ["rarest", "item_1"])
+        if hot:
+            # These items are in too many baskets for one task, so their triples are made in tiles.
+            single = anchored.where(is_hot).select(*group, F.explode("partners").alias("partner"))
+            wedges = tiled_pairs(single, group, "partner", self._tile_side)
+            counts = counts.union(wedges.groupBy("rarest", *ends).count())
+        if self._spares:
+            counts = skew_join(counts, pairs, ends, "left_semi")[counts.columns]
+        triples = self._frequent(counts)
+        for no, column in enumerate(["rarest", *ends]):
+            names = self._items.select("item", "_name").toDF(column, f"name_{no}")
+            triples = skew_join(triples, names, column)
+        in_order = F.sort_array(F.array("name_0", "name_1", "name_2"))
+        return triples.select(*(in_order[at].alias(f"item_{at + 1}") for at in range(3)), "support")
 
 
 def jaccard() -> Column:
