@@ -128,13 +128,19 @@ def extend_star(warehouse: Warehouse, arrivals: Tables) -> None:
 
 def describe_facts(star: Star) -> DataFrame:
     """Each fact row per linked tag, with its movie's title and its user as of the rating's date."""
-    user_day = ["dim_user_id", "dim_date_id"]
-    days = star[FACTS].select(*user_day).distinct().join(star["dim_date"], "dim_date_id")
-    versions = days.join(star["scd2_users"], F.col("user_id") == F.col("dim_user_id"))
-    valid = versions.where("valid_from <= timestamp AND (is_current OR timestamp < valid_to)")
-    rows = skew_join(star[FACTS], star["tag_bridge"], "fact_rating_id", "left")
+    version = F.struct("valid_from", "valid_to", *TRACKED)
+    timelines = star["scd2_users"].groupBy("user_id").agg(F.collect_list(version))
+    # The calendar bounds the dates. Texts are joined last, so that shuffles hardly carry them.
+    dates = F.broadcast(star["dim_date"].select("dim_date_id", "timestamp"))
+    valid = "v -> v.valid_from <= timestamp AND (v.valid_to IS NULL OR timestamp < v.valid_to)"
+    linked = skew_join(star[FACTS], star["tag_bridge"], "fact_rating_id", "left")
+    rows = (
+        skew_join(linked, timelines.toDF("dim_user_id", "versions"), "dim_user_id", "left")
+        .join(dates, "dim_date_id", "left")
+        .selectExpr("*", f"inline_outer(filter(versions, {valid}))")
+        .select(*linked.columns, *TRACKED)
+    )
     rows = skew_join(rows, star["dim_movies"], "dim_movie_id", "left")
-    rows = skew_join(rows, valid, user_day, "left")
     return rows.select(*star[FACTS].columns, "dim_tags_id", "title", *TRACKED)
 
 
