@@ -9,7 +9,8 @@ keep the work affordable and even:
   anyway, and the further copies are added to those as a weight.
 * The smallest of ``n`` baskets that hold a set is not among the ``n - 1`` largest of any of its
   items. So each item is left out of its own ``n - 1`` largest giant baskets, and what those add to
-  the sets that were found is looked up afterwards.
+  the sets that were found is looked up afterwards. That lets many more candidates through, so it is
+  done only where giant baskets hold over a third of all pairs.
 * What is left of a basket is cut into tiles of bounded size, which are spread over all tasks.
 * Partners travel as arrays. Sorted, they show which ones recur, and only those become rows.
 """
@@ -144,9 +145,11 @@ class Baskets:
         placed = rows.select(*basket, F.col(item).alias("item")).dropna()
         self.members = materialize(distinct_by(placed, basket), "baskets")
         content = F.bit_xor(F.xxhash64("item")).alias("content")
-        sizes, (greatest,) = Iterations("basket-sizes").keep_and_measure(
+        square = F.pow("count", 2)
+        sizes, (all_pairs, giant_pairs) = Iterations("basket-sizes").keep_and_measure(
             self.members.groupBy(*basket).agg(F.count("*").alias("count"), content),
-            F.zeroifnull(F.max("count")),
+            F.zeroifnull(F.sum(square)),
+            F.zeroifnull(F.sum(F.when(F.col("count") > giant_above, square))),
         )
         large = sizes.where(F.col("count") > tile_side // 4)
         members, surplus = _fold_copies(self.members, large, basket, max(min_support, 1))
@@ -156,7 +159,7 @@ class Baskets:
         sized = skew_join(members, sizes, basket)
         giants = self._large.where(F.col("count") > giant_above)
         in_giants = skew_join(members, giants, basket)
-        self._spares = min_support > 1 and greatest > giant_above
+        self._spares = min_support > 1 and 3 * giant_pairs > all_pairs
         bulk = F.struct("count", *basket)
         if self._spares:
             largest = top_per_group(in_giants, ["item"], [bulk.desc()], min_support - 1)
