@@ -11,6 +11,7 @@ from reelmart.functions.measures import HIGHEST_STARS, LOWEST_STARS, mean_rating
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join, stack
+from reelmart.operators.portions import small_tasks
 from reelmart.operators.propagation import Links
 from reelmart.plans.models.holdout import hold_out_latest
 from reelmart.sources.tables import open_tables
@@ -97,7 +98,9 @@ def rater_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a rating model, and score each user's held-out latest rating with it."""
-    split = hold_out_latest(open_tables(spark, data_dir).ratings)
-    fitted = fit_offsets(split.training, iterations=3, damping=3)
-    stored = default_warehouse(spark).replace("rating_model", fitted.as_table())
+    ratings = open_tables(spark, data_dir).ratings
+    with small_tasks(ratings):
+        split = hold_out_latest(ratings)
+        fitted = fit_offsets(split.training, iterations=3, damping=3)
+        stored = default_warehouse(spark).replace("rating_model", fitted.as_table())
     return OffsetModel.from_table(stored).predict(split.held_out)
