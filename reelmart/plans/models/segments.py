@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
+from reelmart.operators.portions import small_tasks
 from reelmart.plans.common import movie_genres, seen_movies
 from reelmart.session import side_by_side
 from reelmart.sources.tables import Tables, open_tables
@@ -77,7 +78,8 @@ def segment_users(
 ) -> Segmentation:
     """Cluster users with ``min_movies``. Given ``k`` different profiles, no segment is empty."""
     genres = sorted(name for (name,) in tables.genres.select("name").dropna().distinct().collect())
-    profiles = materialize(_profiles(tables, genres, min_movies), "genre-profiles")
+    with small_tasks(tables.ratings):
+        profiles = materialize(_profiles(tables, genres, min_movies), "genre-profiles")
     assigned = _best_k_means(profiles, k, restarts)
     centres = _centres(assigned, len(genres))
 
