@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,7 @@ from reelmart.functions.predicates import present
 from reelmart.functions.wall_clock import date_of, hour_start
 from reelmart.jobs import job
 from reelmart.operators.joins import stack
+from reelmart.operators.portions import tasks_for
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.session import overridden
 from reelmart.sources.tables import open_tables
@@ -62,8 +63,17 @@ def _daily_totals(ratings: DataFrame) -> DataFrame:
 
 
 def _changed_windows(new: DataFrame, old: DataFrame, days: int) -> DataFrame:
-    """The windows that hold one of the ``new`` daily totals, given the ``old`` ones around them."""
-    totals = stack([new.withColumn("is_new", F.lit(True)), old.join(new, "movie_id", "left_semi")])
+    """The windows that hold one of the ``new`` daily totals, given the ``old`` ones around them.
+
+    Totals are shuffled by movie before they are repeated for their windows. The calendar bounds
+    how many a load has for one movie.
+    """
+    both = stack([new.withColumn("is_new", F.lit(True)), old])
+    totals = (
+        both.repartition(tasks_for(both, weight=days), "movie_id")
+        .withColumn("has_news", F.max("is_new").over(Window.partitionBy("movie_id")))
+        .where("has_news")
+    )
     first_days = F.array(*(F.date_sub("day", before) for before in range(days)))
     return (
         totals.withColumn("first_day", F.explode(first_days))
