@@ -28,6 +28,9 @@ class Links:
     sending keys are counted to be few enough, their values are broadcast to links laid out by the
     receiving end, and nothing else moves. Otherwise the values are shuffled to links laid out by
     the sending end. In either layout a key with more links than a partition should hold is salted.
+
+    Wide values are costly to shuffle once per link. So where the keys that fit a broadcast have
+    most of the links, these go the first way and only the rest goes the second.
     """
 
     def __init__(
@@ -41,6 +44,7 @@ class Links:
         self._max_broadcast_values = max_broadcast_values
         self._ends: dict[str, _End] = {}
         self._layouts: dict[str, DataFrame] = {}
+        self._popular_keys: dict[tuple[str, int], DataFrame | None] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -56,17 +60,35 @@ class Links:
         """
         sender = values.columns[0]
         (receiver,) = set(self._links.columns[:2]) - {sender}
-        keys, _, hot = self._end(sender)
-        if keys * (width + 1) <= self._max_broadcast_values:
+        room = self._max_broadcast_values // (width + 1)
+        if self._end(sender).keys <= room:
             joined = self._layout(receiver).join(F.broadcast(values), sender)
-        elif hot is None:
-            joined = self._layout(sender).join(values, sender)
+        elif width > 1 and (popular := self._popular(sender, room)) is not None:
+            few, rest = (values.join(popular, sender, how) for how in ("left_semi", "left_anti"))
+            in_place = self._layout(receiver).join(F.broadcast(few), sender).drop("_salt")
+            joined = in_place.unionByName(self._at_sender(rest).drop("_salt", "_salts"))
         else:
-            every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-            copies = values.join(hot, sender, "left").withColumn("_salt", every_salt)
-            joined = self._layout(sender).join(copies, [sender, "_salt"])
+            joined = self._at_sender(values)
         return joined.groupBy(receiver).agg(*aggregates)
 
+    def _at_sender(self, values: DataFrame) -> DataFrame:
+        sender = values.columns[0]
+        if (hot := self._end(sender).hot) is None:
+            return self._layout(sender).join(values, sender)
+        every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+        copies = values.join(hot, sender, "left").withColumn("_salt", every_salt)
+        return self._layout(sender).join(copies, [sender, "_salt"])
+
+    def _popular(self, name: str, room: int) -> DataFrame | None:
+        """The ``room`` keys of an end with the most links, if they have over half of all."""
+        if (name, room) not in self._popular_keys:
+            top = self._links.groupBy(name).count().orderBy(F.desc("count"), name).limit(room)
+            top = materialize(top, "popular-keys")
+            (covered,) = top.agg(F.zeroifnull(F.sum("count"))).first()
+            pays = 2 * covered > self._links.count()
+            self._popular_keys[name, room] = F.broadcast(top.select(name)) if pays else None
+        return self._popular_keys[name, room]
+
     def _end(self, name: str) -> _End:
         if name not in self._ends:
             per_key, count = self._links.groupBy(name).count(), F.col("count")
