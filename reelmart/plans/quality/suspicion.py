@@ -23,6 +23,7 @@ from reelmart.functions.measures import HIGHEST_STARS, LOWEST_STARS
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
+from reelmart.operators.portions import distinct_by
 from reelmart.operators.similar_sets import SimilarSets
 from reelmart.plans.common import distinct_ids
 from reelmart.plans.quality.bursts import find_bursts
@@ -58,6 +59,7 @@ def _in_context(ratings: DataFrame) -> DataFrame:
     )
     campaigns = find_bursts(ratings).select("movie_id", "day", pushed.alias("pushed")).dropna()
     dated = ratings.withColumn("day", wall_clock.date_of("rated_at"))
+    campaigns = materialize(campaigns, "campaigns")
     compared = skew_join(dated, consensus, "movie_id")
     return skew_join(compared, campaigns, ["movie_id", "day"], "left").withColumns(
         {
@@ -69,15 +71,8 @@ def _in_context(ratings: DataFrame) -> DataFrame:
 
 def _behaviour(ratings: DataFrame) -> DataFrame:
     per_star = (F.count_if(F.col("rating") == n) for n in range(LOWEST_STARS, HIGHEST_STARS + 1))
-    counts = (
-        _in_context(ratings)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("rating_count"),
-            F.greatest(*per_star).alias("commonest"),
-            F.count_if("contrary").alias("contrary"),
-            F.count_if("campaign").alias("campaign"),
-        )
+    counts = ratings.groupBy("user_id").agg(
+        F.count("*").alias("rating_count"), F.greatest(*per_star).alias("commonest")
     )
     minute = wall_clock.whole_units(wall_clock.epoch_micros("rated_at"), wall_clock.MINUTE)
     rapid = (
@@ -88,6 +83,15 @@ def _behaviour(ratings: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sum("count").alias("rapid"))
     )
+    # Only the ratings that stand out travel back from their movie to their user.
+    marks = ["contrary", "campaign"]
+    marked = (
+        _in_context(ratings)
+        .where(" OR ".join(marks))
+        .groupBy("user_id")
+        .agg(*(F.count_if(name).alias(name) for name in marks))
+    )
+    counts = counts.join(marked, "user_id", "left").fillna(0, marks)
     return counts.join(rapid, "user_id", "left").withColumns(
         {
             "uniform": F.greatest(3 * _share(F.col("commonest")) - 2, F.lit(0.0)),
@@ -107,7 +111,7 @@ def score_accounts(ratings: DataFrame, users: DataFrame) -> DataFrame:
     A rating that was merely delivered twice counts once.
     """
     complete = ratings.where(present("user_id", "movie_id", "rating")).drop("id")
-    given = materialize(complete.distinct(), "given-ratings")
+    given = materialize(distinct_by(complete, ["user_id"]), "given-ratings")
     registered = distinct_ids(users, "user_id").withColumn("unregistered", F.lit(0.0))
     innocence = math.prod(1 - weight * F.col(name) for name, weight in SIGNAL_WEIGHTS.items())
     return (
