@@ -10,10 +10,12 @@ from reelmart.functions.measures import is_liked
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
+from reelmart.operators.portions import small_tasks
 from reelmart.operators.ranking import greatest_per_key
 from reelmart.operators.unseen import best_unseen
 from reelmart.plans.common import seen_movies
 from reelmart.sources.tables import open_tables
+from reelmart.storage.scratch import materialize
 
 
 def recommend_by_segment(users: DataFrame, ratings: DataFrame, k: int = 5) -> DataFrame:
@@ -28,7 +30,10 @@ def recommend_by_segment(users: DataFrame, ratings: DataFrame, k: int = 5) -> Da
         .groupBy("segment", "movie_id")
         .agg(F.count("*").alias("fans"))
     )
-    best = best_unseen(favourites, [F.desc("fans"), "movie_id"], members, seen_movies(ratings), k)
+    with small_tasks(ratings):
+        offers = materialize(favourites, "favourites")
+        seen = materialize(seen_movies(ratings), "seen-movies")
+        best = best_unseen(offers, [F.desc("fans"), "movie_id"], members, seen, k)
     return best.select("user_id", "position", "movie_id", "fans")
 
 
