@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.cooccurrence import tiled_pairs
 from reelmart.operators.joins import skew_join
+from reelmart.operators.portions import distinct_by
 from reelmart.session import shuffle_partitions
 from reelmart.storage.scratch import materialize
 
@@ -155,7 +156,7 @@ class SimilarSets:
     ):
         """``rows`` puts an ``item`` in an ``owner``'s set. Repeats and nulls are ignored."""
         placed = rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).dropna()
-        members = materialize(placed.distinct(), "sets")
+        members = materialize(distinct_by(placed, ["owner"]), "sets")
         prints = members.groupBy("owner").agg(_fingerprint("item").alias("print"))
         prints = prints.where(F.col("print.size") >= min_size)
         originals = prints.groupBy("print").agg(F.min("owner").alias("original"))
@@ -164,7 +165,7 @@ class SimilarSets:
 
         self._threshold, self._chunk_size = threshold, chunk_size
         sizes = self._owners.where("owner = original").select("owner", "size")
-        self._searched = skew_join(members, sizes, "owner")
+        self._searched = materialize(skew_join(members, sizes, "owner"), "searched-sets")
         bands = bands_needed(threshold, min_size, miss_rate)
         buckets = materialize(_buckets(self._searched, bands, chunk_size), "buckets")
         in_company = buckets.groupBy("bucket").count().where(F.col("count") > 1)
