@@ -12,7 +12,7 @@ from reelmart.functions.measures import TOTALS, mean_rating, rating_totals, summ
 from reelmart.functions.predicates import present
 from reelmart.jobs import job
 from reelmart.operators.joins import skew_join
-from reelmart.operators.portions import small_tasks
+from reelmart.operators.portions import in_portions, small_tasks
 from reelmart.operators.ranking import greatest_per_id, greatest_per_key, hot_values
 from reelmart.plans.common import movie_genres
 from reelmart.plans.star import dimensions
@@ -37,15 +37,26 @@ def _account_rows(tables: Tables) -> DataFrame:
 def one_per_id(ratings: DataFrame, accounts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Eligible ratings, with the columns of ``accounts``, which has one row per ``user_id``.
 
-    ``ids`` may offer the same ids from a table that is cheaper to scan than ``ratings``.
+    ``ids`` may offer the same ``id`` and ``user_id`` from a table that is cheaper to scan.
+    Unknown users and repeated ids are found from those two columns alone. Where they are few, no
+    other row is shuffled to be checked.
     """
-    stored, hot_ids = all_at_once(
+    ids = ratings if ids is None else ids
+    stored = materialize(accounts, "accounts")
+    unknown = ids.select("user_id").distinct().join(stored, "user_id", "left_anti")
+    counts = in_portions(ids.select("id").dropna(), ["id"], lambda rows: rows.groupBy("id").count())
+    unknown_users, repeated_ids, hot_ids = all_at_once(
         ratings.sparkSession,
-        lambda: materialize(accounts, "accounts"),
-        lambda: hot_values(ratings if ids is None else ids, "id"),
+        lambda: materialize(unknown, "unknown-users"),
+        lambda: materialize(counts.where("count > 1").select("id"), "repeated-ids"),
+        lambda: hot_values(ids, "id"),
     )
-    eligible = skew_join(ratings.where(present("id", "rated_at")), stored, "user_id")
-    return greatest_per_id(eligible, "id", PRECEDENCE, hot_ids)
+    complete = ratings.where(present("id", "user_id", "rated_at"))
+    eligible = skew_join(complete, unknown_users, "user_id", "left_anti")
+    sole = skew_join(eligible, repeated_ids, "id", "left_anti")
+    tied = skew_join(eligible, repeated_ids, "id", "left_semi")
+    picked = sole.union(greatest_per_id(tied, "id", PRECEDENCE, hot_ids))
+    return picked if stored.columns == ["user_id"] else skew_join(picked, stored, "user_id")
 
 
 def _account_ids(tables: Tables) -> DataFrame:
